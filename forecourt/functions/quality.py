@@ -6,6 +6,10 @@ from forecourt.functions.sql import all_of, any_of, first_match, is_in, literal
 from forecourt.functions.text import is_blank
 from forecourt.rules import DEFAULT_RULES, Rules
 
+# The model years that market statistics take at face value. Ages count back from the later one.
+OLDEST_MODEL_YEAR = 1950
+REPORTING_YEAR = 2025
+
 # The explanation shown in the audit queue for each failing price grade.
 PRICE_REASONS = {
     "missing": "Listing price is missing",
@@ -103,6 +107,15 @@ def is_admitted(route: str) -> str:
     return all_of(f"NOT {blocker}" for blocker in BLOCKERS[route].values())
 
 
+def is_plausible_vehicle(as_of_year: int = REPORTING_YEAR, rules: Rules = DEFAULT_RULES) -> str:
+    """Whether year, price and mileage are ordinary enough to fit statistics on."""
+    return (
+        f"year BETWEEN {OLDEST_MODEL_YEAR} AND {as_of_year}"
+        f" AND listing_price BETWEEN {rules.lowest_price} AND {rules.highest_price}"
+        f" AND mileage < {rules.suspicious_mileage}"
+    )
+
+
 def default_review_status(status: str) -> str:
     """A review status, with an omitted one read as 'pending'."""
     return f"ifnull({status}, 'pending')"

@@ -43,3 +43,9 @@ def match_key_or_null(text: str) -> str:
 def words(text: str) -> str:
     """The runs of characters other than the space, as an array."""
     return f"array_remove(split({text}, ' '), '')"
+
+
+def name_words(text: str) -> str:
+    """The lower-cased words of a name, as an array. Words keep inner hyphens, dots and apostrophes."""
+    word = r"[\p{L}\p{N}]++(?:[-.\x27][\p{L}\p{N}]++)*+"
+    return f"regexp_extract_all(lower({text}), r'{word}', 0)"

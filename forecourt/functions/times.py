@@ -1,5 +1,12 @@
 """Arithmetic on zoneless timestamps that does not depend on the session's time zone."""
 
+from forecourt.functions.sql import literal
+
+
+def is_before(time: str, cutoff: str) -> str:
+    """Whether `time` is known and earlier than `cutoff`, which is written like "2024-10-01"."""
+    return f"({time} IS NOT NULL AND {time} < TIMESTAMP_NTZ {literal(cutoff)})"
+
 
 def hours(count: int) -> str:
     """An interval of `count` hours."""

@@ -12,6 +12,7 @@ from forecourt.scale.ordered import ROW_NUMBER, in_order
 from forecourt.scale.ranking import latest_per_key
 
 HISTORY_COLUMNS = tuple(schemas.ACCEPTED_LISTING.names)
+REVIEW_ROUTES = ("updated", "approved")
 
 # A vehicle's listings from oldest to newest, with nulls first. The columns after the id only
 # settle ties, so that no result depends on the order in which rows arrive.
@@ -35,7 +36,7 @@ def accept_automatically(graded: DataFrame) -> DataFrame:
     return graded.where(is_admitted("automated"))
 
 
-def release(resolved: DataFrame, routes: Iterable[str] = ("updated", "approved")) -> DataFrame:
+def release(resolved: DataFrame, routes: Iterable[str] = REVIEW_ROUTES) -> DataFrame:
     """The resolved listings that pass the gate of their own review status."""
     gates = (f"approval_status = '{route}' AND {is_admitted(route)}" for route in routes)
     return resolved.where(any_of(gates))
@@ -51,9 +52,9 @@ def automated_history(graded: DataFrame) -> DataFrame:
     return tag_resolution(accept_automatically(graded), "'automated'")
 
 
-def released_history(resolved: DataFrame) -> DataFrame:
+def released_history(resolved: DataFrame, routes: Iterable[str] = REVIEW_ROUTES) -> DataFrame:
     """The history rows that a review let in."""
-    return tag_resolution(release(resolved), "approval_status")
+    return tag_resolution(release(resolved, routes), "approval_status")
 
 
 def listing_fact(graded: DataFrame, resolved: DataFrame) -> DataFrame:

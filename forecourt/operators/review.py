@@ -12,11 +12,13 @@ from forecourt.scale.ranking import latest_per_key
 # The fields that a review can change. A corrected title is kept on record but never applied.
 CORRECTABLE_FIELDS = ("vin", "make", "model", "listing_price", "mileage")
 
+# A listing's reviews from oldest to newest, undated first. The other columns only settle ties.
+REVIEW_ORDER = ("reviewed_at", *schemas.REVIEWS.names[1:-1])
+
 
 def newest_entry_per_listing(reviews: DataFrame) -> DataFrame:
-    """Each listing's newest review as entered. Undated ones lose; ties go to the greatest row."""
-    order = ["reviewed_at", *schemas.REVIEWS.names[1:-1]]
-    newest = latest_per_key(reviews.where("listing_id IS NOT NULL"), ["listing_id"], order)
+    """Each listing's newest review as it was entered."""
+    newest = latest_per_key(reviews.where("listing_id IS NOT NULL"), ["listing_id"], REVIEW_ORDER)
     return newest.selectExpr(*schemas.REVIEWS.names)
 
 

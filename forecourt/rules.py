@@ -43,6 +43,11 @@ class Rules:
     # Rank an undated listing ahead of the dated listings of its vehicle.
     null_dates_first: bool = False
 
+    def require_off(self, *repairs: str) -> None:
+        """Raise `ValueError` if any of `repairs`, which the calling job can't honour, is on."""
+        if switched_on := [name for name in repairs if getattr(self, name)]:
+            raise ValueError(f"only a full build supports {', '.join(switched_on)}")
+
 
 DEFAULT_RULES = Rules()
 

@@ -91,6 +91,12 @@ class StoredTable:
             rows = rows.join(newest, F.expr(outdated), "left_anti")
         return rows.drop("_write", "_cleared")
 
+    def written(self, label: str) -> DataFrame:
+        """The rows that the write labelled `label` brought."""
+        writes = [write for write in self.writes() if write.label == label]
+        marked = self._scan(writes, schemas.schema(self.schema, _cleared=schemas.FLAG))
+        return marked.where("_cleared IS NULL").drop("_cleared")
+
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
         markers = (name.split(".", 3) for name in files.list_names(self.spark, self._markers))
@@ -100,9 +106,13 @@ class StoredTable:
             if number
         )
 
+    def labels(self) -> list[str]:
+        """The labels of the finished writes, oldest first."""
+        return [write.label for write in self.writes() if write.label]
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(write.label == label for write in self.writes())
+        return label in self.labels()
 
     def current_folders(self) -> list[str]:
         """The folders that make up the content: exactly one after `replace` or `compact`."""

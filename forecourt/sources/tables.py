@@ -1,8 +1,11 @@
 """Batch and streaming scans of the source tables, with declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forecourt.functions.times import is_before
 from forecourt.schemas import SOURCE_TABLES
 from forecourt.sources import files
 
@@ -60,3 +63,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The source table `name` of a data folder, as a stream of its files."""
     return scan_stream(spark, table_path(data_dir, name), SOURCE_TABLES[name])
+
+
+def split_by_time(rows: DataFrame, column: str, cutoffs: Sequence[str]) -> dict[str, DataFrame]:
+    """Divide `rows` into named deliveries at the ascending `cutoffs`. Undated rows come last."""
+    deliveries = {}
+    for cutoff in cutoffs:
+        deliveries[f"before-{cutoff}"] = rows.where(is_before(column, cutoff))
+        rows = rows.where(f"NOT {is_before(column, cutoff)}")
+    return deliveries | {"latest": rows}
