@@ -8,8 +8,13 @@ from pyspark.sql.types import DataType
 
 from forecourt import schemas
 
+# Spark's options for RFC 4180: a quote is escaped by doubling it, and no other character escapes.
+DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true"}
+
 # An RFC 4180 field. The possessive quantifiers keep long fields from exhausting the stack.
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?>"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
+_OPEN_ENDED = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _WHOLE_NUMBER = r"^-?\d+(?:\.0)?\z"
 _REAL_NUMBER = r"^-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?\z"
 _TIME_WITH_OFFSET = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[-+](?:[01]\d|2[0123])[012345]\d\z"
@@ -20,13 +25,26 @@ def is_well_formed(record: str, width: int) -> str:
     return rf"({record} RLIKE r'^{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z')"
 
 
+def opens_field(line: str) -> str:
+    """Whether a physical line, taken as the start of a record, ends inside a quoted field."""
+    return f"({line} RLIKE r'^{_OPEN_ENDED}')"
+
+
+def stays_in_field(line: str) -> str:
+    """Whether a physical line that starts inside a quoted field also ends inside one."""
+    return rf"""({line} RLIKE r'^{_INSIDE_QUOTES}(?:\z|",{_OPEN_ENDED})')"""
+
+
+def closes_record(line: str) -> str:
+    """Whether a physical line that starts inside a quoted field validly ends its record."""
+    return rf"""({line} RLIKE r'^{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z')"""
+
+
 def parse_field(text: str, kind: DataType) -> str:
     """`text` as a value of `kind`, or null if it isn't written as one.
 
     Whole numbers may end in ".0". Times look like 2024-05-04T12:31:18-0500 and become UTC.
     """
-    if kind == schemas.TEXT:
-        return text
     if kind in (schemas.INT, schemas.LONG):
         shape = _WHOLE_NUMBER
         value = f"try_cast(substring_index({text}, '.', 1) AS {kind.simpleString()})"

@@ -32,21 +32,26 @@ def learn_vehicle_segments(vehicles: DataFrame, segments: int = 8) -> DataFrame:
     }
     points = derive(plausible, **standardized)
 
-    cells = _weighted_cells(points, [f"floor({axis} * {CELLS_PER_DEVIATION})" for axis in AXES])
-    if cells.count() < segments * MIN_CELLS_PER_SEGMENT:
-        cells = _weighted_cells(points, list(AXES))
-    clustering = KMeans(k=segments, weightCol="weight", seed=1, maxIter=100, tol=0.01)
-    model = clustering.fit(cells.select(feature_vector(AXES), "weight"))
-
     distances = ", ".join(
         " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(AXES, centre))
-        for centre in sorted(centre.tolist() for centre in model.clusterCenters())
+        for centre in sorted(_centres(points, segments))
     )
     return derive(points, distances=f"array({distances})").selectExpr(
         *shown, "int(array_position(distances, array_min(distances))) - 1 AS segment"
     )
 
 
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
+    cells = _weighted_cells(points, [f"floor({axis} * {CELLS_PER_DEVIATION})" for axis in AXES])
+    if cells.count() < segments * MIN_CELLS_PER_SEGMENT:
+        cells = _weighted_cells(points, list(AXES))
+        if len(few := cells.select(*AXES).take(segments + 1)) <= segments:
+            return [list(point) for point in few]
+    clustering = KMeans(k=segments, weightCol="weight", seed=1, maxIter=100, tol=0.01)
+    model = clustering.fit(cells.select(feature_vector(AXES), "weight"))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _weighted_cells(points: DataFrame, cell: list[str]) -> DataFrame:
     grouped = points.groupBy(*named(**{f"cell_{axis}": at for axis, at in zip(AXES, cell)}))
     centres = grouped.agg(*named(weight="count(*)", **{axis: f"avg({axis})" for axis in AXES}))

@@ -7,3 +7,26 @@ output, call the operator or job that the query names.
 Beside each topic lie plain DuckDB statements of the same results, against which the queries are
 tested; see `plain_sql`.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """All queries by name."""
+    topics = (found.name for found in pkgutil.iter_modules(__path__) if found.ispkg)
+    modules = (import_module(f"{__name__}.{topic}") for topic in topics)
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }

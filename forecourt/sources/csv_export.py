@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
+from forecourt.functions.csv_fields import DIALECT
 from forecourt.functions.sql import literal, named
 from forecourt.sources.stored import StoredTable, empty_table
 
@@ -22,7 +23,7 @@ MANIFEST = schemas.schema(
 # RFC 4180 with nothing trimmed. Null is written as nothing and empty text as "". Naming the line
 # separator keeps the parser from rewriting line breaks inside fields.
 _FORMAT = {
-    "escape": '"',
+    **DIALECT,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -75,9 +76,7 @@ class CsvExport:
     def _scan(self, folder: str) -> DataFrame:
         # By default "" reads as null too. A null marker that occurs nowhere leaves it as empty text.
         reader = self._spark.read.schema(self._schema).options(**_FORMAT, nullValue=uuid4().hex)
-        return reader.csv(
-            folder, header=True, multiLine=True, mode="FAILFAST", recursiveFileLookup=True
-        )
+        return reader.csv(folder, header=True, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def _part_numbers(width: Column, room: int) -> Column:

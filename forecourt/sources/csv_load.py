@@ -3,11 +3,13 @@
 The input has the columns of `schemas.CSV_RECORDS`: one row per record, with the header as record 0.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.functions.csv_fields import is_well_formed, parse_field
+from forecourt.functions.csv_fields import DIALECT, is_well_formed, parse_field
 from forecourt.functions.sql import any_of, derive, literal, named
 from forecourt.scale.joins import attach
 from forecourt.sources.stored import StoredTable
@@ -15,8 +17,10 @@ from forecourt.sources.stored import StoredTable
 COLUMNS = schemas.ADVERTISEMENT.names
 HEADER = ",".join(COLUMNS)
 
-# RFC 4180: a quote is escaped by doubling it, and a backslash is an ordinary character.
-DIALECT = {"quote": '"', "escape": '"', "multiLine": "true"}
+# `from_csv` takes U+FFFF for a line end and carries what follows it over into the next record. So
+# this character passes through the parser under a stand-in that occurs nowhere.
+_RESERVED = "'\\uFFFF'"
+_STAND_IN = literal(f"<{uuid4().hex}>")
 
 # A record with its origin. The text is kept only if it was rejected; its columns are then null.
 PARSED_RECORDS = schemas.schema(
@@ -30,12 +34,16 @@ PARSED_RECORDS = schemas.schema(
 def parse_records(records: DataFrame) -> DataFrame:
     """Every record in the form of `PARSED_RECORDS`. Empty and unreadable fields become null."""
     as_text = ", ".join(f"`{name}` string" for name in COLUMNS)
-    split = derive(records, well_formed=is_well_formed("csv_text", len(COLUMNS))).withColumn(
-        "fields", F.from_csv(F.expr("if(well_formed, csv_text, NULL)"), as_text, DIALECT)
-    )
+    record = F.expr(f"if(well_formed, replace(csv_text, {_RESERVED}, {_STAND_IN}), NULL)")
+    checked = derive(records, well_formed=is_well_formed("csv_text", len(COLUMNS)))
     typed = derive(
-        split,
-        **{f.name: parse_field(f"fields.{f.name}", f.dataType) for f in schemas.ADVERTISEMENT},
+        checked.withColumn("fields", F.from_csv(record, as_text, DIALECT)),
+        **{
+            field.name: f"replace(fields.{field.name}, {_STAND_IN}, {_RESERVED})"
+            if field.dataType == schemas.TEXT
+            else parse_field(f"fields.{field.name}", field.dataType)
+            for field in schemas.ADVERTISEMENT
+        },
         rejected_text="if(well_formed, NULL, csv_text)",
     )
     unreadable = any_of(

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
+from forecourt.functions.csv_fields import DIALECT
 from forecourt.sources.stored import publish_table
 
 
 def read_manufacturers_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """The list as it is spelled, repeats and outer spaces included. A wrong header is an error."""
-    return spark.read.schema(schemas.MANUFACTURERS).csv(
-        csv_path, header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST"
-    )
+    reader = spark.read.schema(schemas.MANUFACTURERS).options(**DIALECT)
+    return reader.csv(csv_path, header=True, enforceSchema=False, mode="FAILFAST")
 
 
 def load_manufacturers(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:

@@ -55,13 +55,12 @@ class StoredTable:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on")
-        writes = self.writes()
         changes = rows.selectExpr(*self.schema.names)
         if clear is not None:
             cleared = clear.selectExpr(*self.key, "true AS _cleared")
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        self._write(derive(changes, _write=f"{_next_number(writes)}L"), "upsert", label)
-        if len(_in_force(writes)) >= UPSERTS_PER_COMPACTION:
+        self._write(changes, "upsert", label)
+        if len(self.current_folders()) > UPSERTS_PER_COMPACTION:
             self.compact()
 
     def compact(self) -> None:
@@ -133,18 +132,17 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
-        if label and self.has(label):
+        writes = self.writes()
+        if label and any(write.label == label for write in writes):
             return
-        folder = uuid4().hex
+        number, folder = writes[-1].number + 1 if writes else 1, uuid4().hex
+        if self.key and mode != "replace":
+            rows = derive(rows, _write=f"{number}L")
         rows.write.parquet(f"{self.path}/{folder}")
-        marker = f"{_next_number(self.writes()):08d}.{mode}.{folder}.{quote(label, safe='')}"
+        marker = f"{number:08d}.{mode}.{folder}.{quote(label, safe='')}"
         files.create_marker(self.spark, f"{self._markers}/{marker}")
 
 
-def _next_number(writes: list[Write]) -> int:
-    return writes[-1].number + 1 if writes else 1
-
-
 def _in_force(writes: list[Write]) -> list[Write]:
     replacements = [index for index, write in enumerate(writes) if write.mode == "replace"]
     return writes[max(replacements, default=0) :]
