@@ -24,6 +24,16 @@ def is_excluded_title(title: str, rules: Rules = DEFAULT_RULES) -> str:
     return is_in(f"lower({title})", (excluded.lower() for excluded in rules.excluded_titles))
 
 
+def _grade(passes: str, faults: dict[str, str]) -> str:
+    """'accepted', or else the first of `faults` that applies; together they cover all failures.
+
+    Most jobs only ask whether a value passes, and in this form Spark then drops the other tests.
+    """
+    *others, last = faults
+    fault = first_match({name: faults[name] for name in others}, default=last)
+    return f"if({passes}, 'accepted', {fault})"
+
+
 def _price_faults(price: str, rules: Rules) -> dict[str, str]:
     return {
         "missing": f"isnull({price})",
@@ -35,7 +45,8 @@ def _price_faults(price: str, rules: Rules) -> dict[str, str]:
 
 def classify_price(price: str, rules: Rules = DEFAULT_RULES) -> str:
     """The grade of a price: 'accepted' or a key of `PRICE_REASONS`."""
-    return first_match(_price_faults(price, rules), "accepted")
+    passes = f"{price} >= {rules.lowest_price} AND {price} <= {rules.highest_price}"
+    return _grade(passes, _price_faults(price, rules))
 
 
 def explain_price(price: str, rules: Rules = DEFAULT_RULES) -> str:
@@ -51,16 +62,16 @@ def classify_mileage(mileage: str, suspicious_at: int = DEFAULT_RULES.suspicious
         "invalid": f"{mileage} < 0",
         "suspicious": f"{mileage} >= {suspicious_at}",
     }
-    return first_match(faults, "accepted")
+    return _grade(f"{mileage} >= 0 AND {mileage} < {suspicious_at}", faults)
 
 
 def classify_model(model: str, rules: Rules = DEFAULT_RULES) -> str:
     """The grade of a model text: 'missing', 'invalid' (placeholder or sales talk) or 'accepted'."""
     sales_talk = [re.escape(start) for start in rules.model_junk_starts]
-    placeholders = [re.escape(text) + r" *\z" for text in rules.model_placeholders]
-    junk = f"(?iu)^ *(?:{'|'.join(sales_talk + placeholders) or '(?!)'})"
-    faults = {"missing": is_blank(model), "invalid": f"{model} RLIKE {literal(junk)}"}
-    return first_match(faults, "accepted")
+    says_nothing = [re.escape(text) + r" *\z" for text in ("", *rules.model_placeholders)]
+    pattern = f"(?iu)^ *(?:{'|'.join(sales_talk + says_nothing)})"
+    unusable = f"{model} RLIKE {literal(pattern)}"
+    return _grade(f"NOT {unusable}", {"missing": is_blank(model), "invalid": unusable})
 
 
 def fails(grade: str) -> str:
@@ -76,12 +87,16 @@ ISSUES = {
     "price": fails("price_quality_status"),
     "mileage": fails("mileage_quality_status"),
 }
+HAS_ANY_ISSUE = any_of(f"has_{field}_issue = 1" for field in ISSUES)
 
 # What keeps a listing out of the history, by route and field. No route refuses a blank make, so
 # such a listing is queued and admitted at once. Approval overrides doubt but not an unusable value.
 _IDENTITY_BLOCKERS = {"vin": is_blank("vin"), "make": "isnull(make)"}
 BLOCKERS = {
-    "automated": ISSUES | _IDENTITY_BLOCKERS,
+    "automated": {
+        **{field: f"(has_{field}_issue = 1)" for field in ISSUES},
+        "make": "(has_make_issue = 1 AND isnull(make))",
+    },
     "updated": {
         **_IDENTITY_BLOCKERS,
         "model": fails("resolved_model_quality_status"),
@@ -97,11 +112,6 @@ BLOCKERS = {
 }
 
 
-def has_any_issue() -> str:
-    """Whether a graded listing belongs in the audit queue."""
-    return any_of(ISSUES.values())
-
-
 def is_admitted(route: str) -> str:
     """Whether nothing blocks a listing on the route 'automated', 'updated' or 'approved'."""
     return all_of(f"NOT {blocker}" for blocker in BLOCKERS[route].values())

@@ -7,7 +7,7 @@ from forecourt import schemas
 from forecourt.functions.sql import derive, named, rows_of
 from forecourt.functions.times import is_before
 from forecourt.learning.linear import feature_vector, fitted, weighted_sum
-from forecourt.operators.review import flag_issues, keep_flagged
+from forecourt.operators.review import keep_flagged
 from forecourt.scale.ranking import latest_per_key
 from forecourt.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def fit(examples: DataFrame) -> str:
 def learn_review_outcome(graded: DataFrame, reviews: DataFrame, cutoff: str) -> DataFrame:
     """Train on the flagged listings last decided before `cutoff` and score all the others."""
     listings = (
-        flag_issues(keep_flagged(graded))
+        keep_flagged(graded)
         .where("listing_id IS NOT NULL")
         .groupBy("listing_id")
         .agg(*named(**{name: f"max(int({test}))" for name, test in TRAITS.items()}))

@@ -55,17 +55,19 @@ def project_listings(raw: DataFrame) -> DataFrame:
     )
 
 
-def _cased_columns() -> dict[str, str]:
-    upper = {name: f"upper({name})" for name in UPPER_CASE_COLUMNS}
-    titled = {name: title_case(name, usual) for name, usual in TITLE_CASE_COLUMNS.items()}
-    # The make is also tested in filters, where a repeated expression would be evaluated twice.
-    apart = {name: compiled_apart(value) for name, value in titled.items() if name != "make"}
-    return upper | titled | apart
-
-
 def normalize_case(listings: DataFrame) -> DataFrame:
-    """Upper-case the codes and title-case the names. Nothing is trimmed."""
-    return derive(listings, **_cased_columns())
+    """Upper-case the codes and title-case the names. Nothing is trimmed.
+
+    A make that was recovered from the list of makes keeps the list's spelling.
+    """
+    titled = {name: title_case(name, usual) for name, usual in TITLE_CASE_COLUMNS.items()}
+    if "matched_make" in listings.columns:
+        titled["make"] = f"ifnull(matched_make, {titled['make']})"
+    return derive(
+        listings,
+        **{name: f"upper({name})" for name in UPPER_CASE_COLUMNS},
+        **{name: compiled_apart(value) for name, value in titled.items()},
+    )
 
 
 def exclude_titles(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -132,21 +134,16 @@ def repair_make_model(
 ) -> DataFrame:
     """Move a listed make from the start of the model text into a null make, and grade the model.
 
-    Misspelled makes are left for review: a wrong guess would reach shoppers unseen.
-
-    `listings` may be in any letter case. Casing is the dearest step and no rule depends on it, so
-    it comes last, where Spark skips it for the rows and columns that a job doesn't use.
+    `matched_make` tells which rows were repaired. Misspelled makes are left for review: a wrong
+    guess would reach shoppers unseen.
     """
     match = match_longest_manufacturer if rules.clean_lookup else match_manufacturer
-    after_make = "trim(substring(model, char_length(matched_make) + 1))"
-    repaired = derive(match(listings, manufacturers), model=f"ifnull({after_make}, model)")
-    columns = {name: name for name in schemas.LISTING.names} | _cased_columns()
-    make, model = columns.pop("make"), columns.pop("model")
-    return repaired.selectExpr(
-        *(f"{value} AS {name}" for name, value in columns.items()),
-        f"ifnull(matched_make, {make}) AS make",
-        f"{model} AS model",
-        f"{quality.classify_model('model', rules)} AS model_quality_status",
+    model = "ifnull(trim(substring(model, char_length(matched_make) + 1)), model)"
+    return derive(
+        match(listings, manufacturers),
+        make="ifnull(make, matched_make)",
+        model=model,
+        model_quality_status=quality.classify_model(model, rules),
     )
 
 
@@ -163,3 +160,22 @@ def grade_mileage(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """Add the grade of the mileage."""
     grade = quality.classify_mileage("mileage", rules.suspicious_mileage)
     return derive(listings, mileage_quality_status=grade)
+
+
+def flag_issues(listings: DataFrame) -> DataFrame:
+    """Add a 0/1 column `has_<field>_issue` for the VIN, make, model, price and mileage."""
+    flags = {f"has_{field}_issue": f"int({test})" for field, test in quality.ISSUES.items()}
+    return derive(listings, **flags)
+
+
+def grade_listings(
+    raw: DataFrame, manufacturers: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """All of the steps above: raw advertisements in, rows of `schemas.GRADED` out.
+
+    Casing is the dearest step and no rule depends on it. So here it comes last, where Spark skips
+    it for the rows and columns that a job doesn't use.
+    """
+    repaired = repair_make_model(select_listings(raw, rules), manufacturers, rules)
+    flagged = flag_issues(grade_mileage(grade_price(repaired, rules), rules))
+    return normalize_case(flagged).selectExpr(*schemas.GRADED.names)

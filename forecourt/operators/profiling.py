@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.quality import ISSUES, has_any_issue
+from forecourt.functions.quality import HAS_ANY_ISSUE, ISSUES
 from forecourt.functions.sql import derive, literal, named, rows_of
 from forecourt.functions.text import is_blank
 from forecourt.scale.joins import union_all
@@ -117,8 +117,8 @@ def quality_rollup(graded: DataFrame) -> DataFrame:
     """Each kind of problem counted by region, by state and overall."""
     counts = {
         "listings": "count(*)",
-        **{f"{field}_issues": f"sum(int({test}))" for field, test in ISSUES.items()},
-        "flagged": f"sum(int({has_any_issue()}))",
+        **{f"{field}_issues": f"sum(has_{field}_issue)" for field in ISSUES},
+        "flagged": f"count_if({HAS_ANY_ISSUE})",
     }
     per_region = graded.groupBy("state", "region").agg(*named(**counts))
     rolled_up = per_region.rollup("state", "region").agg(

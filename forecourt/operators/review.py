@@ -32,15 +32,9 @@ def latest_review_per_listing(reviews: DataFrame) -> DataFrame:
     return with_default_status(newest_entry_per_listing(reviews))
 
 
-def flag_issues(graded: DataFrame) -> DataFrame:
-    """Add a 0/1 column `has_<field>_issue` for the VIN, make, model, price and mileage."""
-    flags = {f"has_{field}_issue": f"int({test})" for field, test in quality.ISSUES.items()}
-    return derive(graded, **flags)
-
-
 def keep_flagged(graded: DataFrame) -> DataFrame:
     """The listings with at least one issue."""
-    return graded.where(quality.has_any_issue())
+    return graded.where(quality.HAS_ANY_ISSUE)
 
 
 def attach_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -58,8 +52,7 @@ def audit_queue(graded: DataFrame, reviews: DataFrame, rules: Rules = DEFAULT_RU
         reviews = newest_entry_per_listing(reviews)
     if rules.normalize_vins:
         reviews = derive(reviews, corrected_vin=match_key("corrected_vin"))
-    queue = attach_reviews(flag_issues(keep_flagged(graded)), reviews)
-    return queue.selectExpr(*schemas.AUDIT_QUEUE.names)
+    return attach_reviews(keep_flagged(graded), reviews)
 
 
 def quarantine_rejected(queue: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from forecourt import schemas
-from forecourt.functions.quality import BLOCKERS, has_any_issue
+from forecourt.functions.quality import BLOCKERS, HAS_ANY_ISSUE
 from forecourt.functions.sql import derive, first_match, is_in, literal, named, rows_of, struct
 from forecourt.functions.times import micros_between, week_start
 from forecourt.operators.review import CORRECTABLE_FIELDS
@@ -115,7 +115,7 @@ def ineffective_reviews(reviews: DataFrame, raw: DataFrame, graded: DataFrame) -
     sightings = union_all(
         [
             raw.selectExpr("id AS listing_id", "false AS staged", "false AS flagged"),
-            graded.selectExpr("listing_id", "true AS staged", f"{has_any_issue()} AS flagged"),
+            graded.selectExpr("listing_id", "true AS staged", f"{HAS_ANY_ISSUE} AS flagged"),
         ]
     )
     listings = sightings.groupBy("listing_id").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt import schemas
 from forecourt.functions.sql import struct
 from forecourt.operators import inventory, review
-from forecourt.plans.datasets import Datasets
+from forecourt.plans.datasets import Datasets, graded_up_to
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.sources.review_store import ReviewStore
 from forecourt.sources.stored import StoredTable, publish_table, publish_view
@@ -52,19 +52,18 @@ def build_all_datasets(
     def store(name: str, rows: DataFrame) -> DataFrame:
         return publish_table(rows, f"{output_dir}/{name}")
 
-    graded = store("grade_mileage", lazy.grade_mileage)
+    graded = store("graded", lazy.graded)
     queue = store("audit_queue", review.audit_queue(graded, lazy.listing_reviews, rules))
     quarantine = store("quarantine_rejected", review.quarantine_rejected(queue))
     resolved = review.resolve_reviews(queue, rules)
     history = store("listing_fact", inventory.listing_fact(graded, resolved))
     vehicles = store("consumer_inventory", inventory.consumer_inventory(history, rules))
 
-    priced = graded.drop("mileage_quality_status")
     datasets = {
         "stage_listings": lazy.stage_listings,
-        "repair_make_model": priced.drop("price_quality_status", "price_quality_reason"),
-        "grade_price": priced,
-        "grade_mileage": graded,
+        "repair_make_model": graded_up_to(graded, "model_quality_status"),
+        "grade_price": graded_up_to(graded, "price_quality_reason"),
+        "grade_mileage": graded_up_to(graded, "mileage_quality_status"),
         "audit_queue": queue,
         "quarantine_rejected": quarantine,
         "resolve_reviews": resolved,

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt import schemas
 from forecourt.operators import cleaning, inventory, review
 from forecourt.rules import DEFAULT_RULES, Rules
-from forecourt.sources.stored import empty_table
 from forecourt.sources.tables import read_table
 
 DATASET_NAMES = (
@@ -24,6 +23,13 @@ DATASET_NAMES = (
 )
 
 
+def graded_up_to(graded: DataFrame, last_grade: str) -> DataFrame:
+    """Graded listings as an earlier step publishes them, with make and model beside the grades."""
+    unrepaired = [name for name in schemas.LISTING.names if name not in ("make", "model")]
+    grades = schemas.GRADES.names
+    return graded.selectExpr(*unrepaired, "make", "model", *grades[: grades.index(last_grade) + 1])
+
+
 @dataclass(frozen=True, eq=False)
 class Datasets:
     """Each dataset as a lazy DataFrame over the three sources. Nothing is computed or stored."""
@@ -39,39 +45,35 @@ class Datasets:
         sources = ("raw_listings", "manufacturers", "listing_reviews")
         return cls(*(read_table(spark, data_dir, name) for name in sources), rules)
 
-    @classmethod
-    def unreviewed(
-        cls, raw_listings: DataFrame, manufacturers: DataFrame, rules: Rules = DEFAULT_RULES
-    ) -> "Datasets":
-        """The datasets before anyone has reviewed anything."""
-        no_reviews = empty_table(raw_listings.sparkSession, schemas.REVIEWS)
-        return cls(raw_listings, manufacturers, no_reviews, rules)
-
     @cached_property
     def stage_listings(self) -> DataFrame:
         """Advertisements with standard names and letter case, less the excluded titles."""
         return cleaning.stage_listings(self.raw_listings, self.rules)
 
+    @cached_property
+    def graded(self) -> DataFrame:
+        """Listings with all their grades and flags. Everything below is drawn from these."""
+        return cleaning.grade_listings(self.raw_listings, self.manufacturers, self.rules)
+
     @cached_property
     def repair_make_model(self) -> DataFrame:
         """Staged listings with makes recovered and models graded."""
-        listings = cleaning.select_listings(self.raw_listings, self.rules)
-        return cleaning.repair_make_model(listings, self.manufacturers, self.rules)
+        return graded_up_to(self.graded, "model_quality_status")
 
     @cached_property
     def grade_price(self) -> DataFrame:
         """Repaired listings with prices graded."""
-        return cleaning.grade_price(self.repair_make_model, self.rules)
+        return graded_up_to(self.graded, "price_quality_reason")
 
     @cached_property
     def grade_mileage(self) -> DataFrame:
-        """Fully graded listings."""
-        return cleaning.grade_mileage(self.grade_price, self.rules)
+        """Repaired listings with prices and mileages graded."""
+        return graded_up_to(self.graded, "mileage_quality_status")
 
     @cached_property
     def audit_queue(self) -> DataFrame:
         """Problem listings with their flags and reviews."""
-        return review.audit_queue(self.grade_mileage, self.listing_reviews, self.rules)
+        return review.audit_queue(self.graded, self.listing_reviews, self.rules)
 
     @cached_property
     def quarantine_rejected(self) -> DataFrame:
@@ -86,7 +88,7 @@ class Datasets:
     @cached_property
     def listing_fact(self) -> DataFrame:
         """The history: every accepted listing."""
-        return inventory.listing_fact(self.grade_mileage, self.resolve_reviews)
+        return inventory.listing_fact(self.graded, self.resolve_reviews)
 
     @cached_property
     def consumer_inventory(self) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
-from forecourt.operators import inventory, review
-from forecourt.plans.datasets import Datasets
+from forecourt.operators import cleaning, inventory, review
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.stored import StoredTable
@@ -46,8 +45,8 @@ class IncrementalInventory:
         if stopped := set(self._graded.labels()) - {*finished, delivery}:
             raise RuntimeError(f"delivery {stopped.pop()} was stopped; apply it again first")
 
-        arrived = Datasets(listings, self._manufacturers, reviews, self._rules)
-        self._graded.append(arrived.grade_mileage, delivery)
+        arrived = cleaning.grade_listings(listings, self._manufacturers, self._rules)
+        self._graded.append(arrived, delivery)
         self._reviews.append(reviews, delivery)
 
         graded, earlier = self._graded.written(delivery), self._graded.read(before=delivery)

@@ -27,7 +27,7 @@ def depreciation_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each make's usual price range after repeatedly trimming extremes."""
-    return price_bounds.clipped_price_bounds(Datasets.read(spark, data_dir).grade_price)
+    return price_bounds.clipped_price_bounds(Datasets.read(spark, data_dir).graded)
 
 
 def repeat_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ def check_excluded_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, extremes and exact upper quantiles of price and mileage."""
-    return profiling.profile_tails(Datasets.read(spark, data_dir).grade_mileage)
+    return profiling.profile_tails(Datasets.read(spark, data_dir).graded)
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kind of listing problem by region, by state and overall."""
-    return profiling.quality_rollup(Datasets.read(spark, data_dir).grade_mileage)
+    return profiling.quality_rollup(Datasets.read(spark, data_dir).graded)
 
 
 def approx_tail_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def ineffective_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review entries that the build ignores, and why."""
     data = Datasets.read(spark, data_dir)
     return review_reports.ineffective_reviews(
-        data.listing_reviews, data.raw_listings, data.grade_mileage
+        data.listing_reviews, data.raw_listings, data.graded
     )
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt import schemas
 from forecourt.operators import cleaning, inventory, review
 from forecourt.plans.datasets import Datasets
 from forecourt.sources import csv_load
@@ -43,8 +42,7 @@ def match_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """All graded listings with their five issue flags."""
-    graded = Datasets.read(spark, data_dir).grade_mileage
-    return review.flag_issues(graded.selectExpr(*schemas.GRADED.names))
+    return Datasets.read(spark, data_dir).graded
 
 
 def keep_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +68,7 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accept_automatically(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that needed no review."""
-    return inventory.automated_history(Datasets.read(spark, data_dir).grade_mileage)
+    return inventory.automated_history(Datasets.read(spark, data_dir).graded)
 
 
 def release_updated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,18 @@ from forecourt.plans.datasets import Datasets
 def unresolved_make_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading words of models that still lack a make, ranked as additions to the make list."""
     data = Datasets.read(spark, data_dir)
-    return suggestions.unresolved_make_prefixes(data.repair_make_model, data.stage_listings)
+    return suggestions.unresolved_make_prefixes(data.graded, data.stage_listings)
 
 
 def misspelled_make_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed make that each misspelled model text probably starts with."""
     data = Datasets.read(spark, data_dir)
-    return suggestions.misspelled_make_suggestions(data.repair_make_model, data.manufacturers)
+    return suggestions.misspelled_make_suggestions(data.graded, data.manufacturers)
 
 
 def missing_vin_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """VINs for listings that lack one, from advertisements of what looks like the same vehicle."""
-    return suggestions.missing_vin_candidates(Datasets.read(spark, data_dir).grade_mileage)
+    return suggestions.missing_vin_candidates(Datasets.read(spark, data_dir).graded)
 
 
 def vehicle_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def vehicle_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_model_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each make's free-text models, grouped under one name per model."""
-    return model_names.canonical_model_names(Datasets.read(spark, data_dir).repair_make_model)
+    return model_names.canonical_model_names(Datasets.read(spark, data_dir).graded)
 
 
 def learn_missing_make(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-01") -> DataFrame:
@@ -45,4 +45,4 @@ def learn_review_outcome(
 ) -> DataFrame:
     """Each flagged listing's chance of rejection, learned from the decisions before `cutoff`."""
     data = Datasets.read(spark, data_dir)
-    return review_outcome.learn_review_outcome(data.grade_mileage, data.listing_reviews, cutoff)
+    return review_outcome.learn_review_outcome(data.graded, data.listing_reviews, cutoff)

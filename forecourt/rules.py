@@ -43,6 +43,10 @@ class Rules:
     # Rank an undated listing ahead of the dated listings of its vehicle.
     null_dates_first: bool = False
 
+    def __post_init__(self) -> None:
+        if not 0 < self.lowest_price <= self.highest_price:
+            raise ValueError("the accepted prices must be a range above zero")
+
     def require_off(self, *repairs: str) -> None:
         """Raise `ValueError` if any of `repairs`, which the calling job can't honour, is on."""
         if switched_on := [name for name in repairs if getattr(self, name)]:

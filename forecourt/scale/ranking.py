@@ -13,7 +13,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     The result holds `keys` and `order` only. Each task reduces its own rows before the shuffle,
     so a hot key sends one row per task.
     """
-    latest = rows.groupBy(*keys).agg(*named(_latest=f"max({struct(order)})"))
+    packed = rows.selectExpr(*keys, f"{struct(order)} AS _row")
+    latest = packed.groupBy(*keys).agg(*named(_latest="max(_row)"))
     return latest.selectExpr(*keys, "_latest.*")
 
 

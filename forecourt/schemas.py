@@ -110,8 +110,7 @@ LISTING = schema(
     longitude=DOUBLE,
 )
 
-GRADED = schema(
-    LISTING,
+GRADES = schema(
     model_quality_status=TEXT,
     price_quality_status=TEXT,
     price_quality_reason=TEXT,
@@ -126,7 +125,7 @@ ISSUE_FLAGS = schema(
     has_mileage_issue=INT,
 )
 
-AUDIT_QUEUE = schema(GRADED, ISSUE_FLAGS, REVIEWS[1:])
+GRADED = schema(LISTING, GRADES, ISSUE_FLAGS)
 
 # The listing history and the inventory share this schema.
 ACCEPTED_LISTING = schema(LISTING, record_resolution=TEXT)

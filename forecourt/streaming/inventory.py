@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt import schemas
-from forecourt.operators import inventory, review
+from forecourt.operators import cleaning, inventory, review
 from forecourt.plans.datasets import Datasets
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.scale.joins import attach
@@ -58,14 +58,14 @@ class InventoryFromDecisions(StreamJob):
         rules: Rules = DEFAULT_RULES,
     ):
         super().__init__(spark, folder, rules)
-        self._unreviewed = Datasets.unreviewed(listings, manufacturers, rules)
+        self._listings = cleaning.grade_listings(listings, manufacturers, rules)
         self._graded = self.table("graded", schemas.GRADED)
         self._decisions = self.table("decisions", schemas.REVIEWS, ["listing_id"])
         self._releases = self.table("releases", schemas.ACCEPTED_LISTING, ["listing_id"])
         self._inventory = self.table("inventory", schemas.ACCEPTED_LISTING, ["vin"])
 
     def writers(self, reviews: DataFrame) -> dict[str, DataStreamWriter]:
-        self._graded.replace(self._unreviewed.grade_mileage, "start")
+        self._graded.replace(self._listings, "start")
         automated = inventory.automated_history(self._graded.read())
         self._inventory.replace(inventory.consumer_inventory(automated), "start")
         return {"inventory": each_batch(reviews.where("listing_id IS NOT NULL"), self._store)}

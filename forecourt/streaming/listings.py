@@ -8,9 +8,9 @@ from forecourt.functions import quality
 from forecourt.functions.sql import derive, literal, named, struct
 from forecourt.functions.text import is_blank
 from forecourt.functions.times import hours
+from forecourt.operators.cleaning import grade_listings
 from forecourt.operators.inventory import accept_automatically
-from forecourt.operators.review import flag_issues, keep_flagged
-from forecourt.plans.datasets import Datasets
+from forecourt.operators.review import keep_flagged
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.scale.joins import union_all
 from forecourt.sources.upserts import with_stored_rows
@@ -34,10 +34,10 @@ class ListingRouter(StreamJob):
         self._manufacturers = manufacturers
 
     def writers(self, listings: DataFrame) -> dict[str, DataStreamWriter]:
-        graded = Datasets.unreviewed(listings, self._manufacturers, self.rules).grade_mileage
+        graded = grade_listings(listings, self._manufacturers, self.rules)
         routes = {
             "accepted": accept_automatically(graded).selectExpr(*schemas.LISTING.names),
-            "audit": flag_issues(keep_flagged(graded)),
+            "audit": keep_flagged(graded),
         }
         return {
             name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")

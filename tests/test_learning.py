@@ -113,7 +113,7 @@ def test_rejection_chances_ignore_the_reviews_of_the_scored_listings(spark, awkw
     data = Datasets.read(spark, awkward_dir)
     status = f"if(reviewed_at >= TIMESTAMP_NTZ '{CUTOFF}', 'rejected', approval_status)"
     chances = [
-        listed(learn_review_outcome(data.grade_mileage, reviews, CUTOFF).drop("label"))
+        listed(learn_review_outcome(data.graded, reviews, CUTOFF).drop("label"))
         for reviews in (data.listing_reviews, derive(data.listing_reviews, approval_status=status))
     ]
     assert chances[0] == chances[1]
@@ -122,7 +122,7 @@ def test_rejection_chances_ignore_the_reviews_of_the_scored_listings(spark, awkw
 
 def test_rejection_chance_with_one_past_outcome_or_none(spark):
     data = datasets(spark, [ad(1, price=0), ad(2, vin=None), ad(3)], [decision(1, "rejected", PAST)])
-    sources = data.grade_mileage, data.listing_reviews
+    sources = data.graded, data.listing_reviews
     assert listed(learn_review_outcome(*sources, CUTOFF)) == [(2, None, pytest.approx(1, abs=0.01))]
     assert listed(learn_review_outcome(*sources, "2000-01-01")) == [(1, 1, None), (2, None, None)]
 
