@@ -3,6 +3,8 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
+from pathlib import PurePosixPath
 
 from forecourt import queries, schemas
 from forecourt.operators import checks, profiling
@@ -12,25 +14,28 @@ from forecourt.session import start_session
 from forecourt.sources import lookup
 from forecourt.sources.csv_export import MAX_PART_BYTES, CsvExport
 from forecourt.sources.csv_files import read_csv_records
-from forecourt.sources.csv_load import LandingTable
+from forecourt.sources.csv_load import CsvLanding
+from forecourt.sources.review_store import ReviewStore
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import scan
 
 SHOWN_ROWS = 50
+_SOURCE_OPTIONS = ("listings", "manufacturers", "reviews")
 
 
 def build(options: argparse.Namespace) -> int:
     """Build and store all datasets, and show their control totals."""
-    sources = Sources.in_folder(options.data_dir)
-    datasets = build_all_datasets(start_session(), sources, options.output_dir, options.rules)
+    datasets = build_all_datasets(
+        start_session(), _sources(options), options.output_dir, options.rules, options.database
+    )
     profiling.control_totals(datasets).show(truncate=False)
     return 0
 
 
 def check(options: argparse.Namespace) -> int:
     """Run the data tests. The exit status is 1 if any of them fails."""
-    data = Sources.in_folder(options.data_dir).read(start_session(), options.rules)
-    tests = checks.standard_tests(options.rules) + checks.stored_inventory_tests(options.rules)
+    data = _sources(options).read(start_session(), options.rules)
+    tests = checks.standard_tests(options.rules) + checks.extra_inventory_tests(options.rules)
     tested = {test.dataset: getattr(data, test.dataset) for test in tests}
     report = materialize(checks.data_test_report(tested, tests))
     report.orderBy("passed", "dataset").show(len(tests), truncate=False)
@@ -55,17 +60,29 @@ def list_queries(options: argparse.Namespace) -> int:
 
 
 def load_csv(options: argparse.Namespace) -> int:
-    """Load CSV files of advertisements into a landing table, skipping those already loaded."""
+    """Load CSV files of advertisements into stored tables, skipping the files already loaded."""
     spark = start_session()
-    landing = LandingTable(spark, options.table)
+    landing = CsvLanding(spark, options.folder)
     landing.load(read_csv_records(spark, options.files))
-    print(f"{landing.advertisements().count()} loaded, {landing.rejected().count()} rejected in all")
+    loaded, rejected = landing.listings.read().count(), landing.rejected.read().count()
+    print(f"{loaded} loaded, {rejected} rejected in all")
     return 0
 
 
 def load_makes(options: argparse.Namespace) -> int:
     """Replace the stored list of makes with the content of a CSV file."""
-    print(f"{lookup.load_manufacturers(start_session(), options.file, options.table).count()} makes")
+    makes = lookup.load_manufacturers(start_session(), options.file, options.table)
+    print(f"{makes.count()} makes")
+    return 0
+
+
+def add_reviews(options: argparse.Namespace) -> int:
+    """Create the review store if need be, and append each Parquet delivery of decisions once."""
+    spark = start_session()
+    store = ReviewStore(spark, options.store).create()
+    for delivery in options.deliveries:
+        store.append(spark.read.parquet(delivery), PurePosixPath(delivery).name)
+    print(f"{store.read().count()} decisions in all")
     return 0
 
 
@@ -78,6 +95,11 @@ def export_csv(options: argparse.Namespace) -> int:
     return 0
 
 
+def _sources(options: argparse.Namespace) -> Sources:
+    given = {name: getattr(options, name) for name in _SOURCE_OPTIONS if getattr(options, name)}
+    return replace(Sources.in_folder(options.data_dir), **given)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -89,11 +111,12 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument)
         return added
 
-    for with_rules in (
-        command("build", build, "data_dir", "output_dir"),
-        command("check", check, "data_dir"),
-    ):
-        with_rules.add_argument(
+    building = command("build", build, "data_dir", "output_dir")
+    building.add_argument("--database", help="catalog database in which to name the stored tables")
+    for reading in (building, command("check", check, "data_dir")):
+        for name in _SOURCE_OPTIONS:
+            reading.add_argument(f"--{name}", help="PATH, table:NAME or stored:PATH to use instead")
+        reading.add_argument(
             "--strict",
             dest="rules",
             action="store_const",
@@ -101,15 +124,18 @@ def _parser() -> argparse.ArgumentParser:
             default=DEFAULT_RULES,
             help="switch on the repairs that leave one row per listing",
         )
-    run = command("query", query)
-    run.add_argument("name", choices=queries.catalog(), metavar="name")
-    run.add_argument("data_dir")
-    run.add_argument("--output")
+    querying = command("query", query)
+    querying.add_argument("name", choices=queries.catalog(), metavar="name")
+    querying.add_argument("data_dir")
+    querying.add_argument("--output")
     command("list", list_queries)
-    command("load-csv", load_csv, "files", "table")
+    command("load-csv", load_csv, "files", "folder")
     command("load-makes", load_makes, "file", "table")
-    export = command("export-csv", export_csv, "listings", "output_dir")
-    export.add_argument("--max-bytes", type=int, default=MAX_PART_BYTES)
+    command("add-reviews", add_reviews, "store").add_argument(
+        "deliveries", nargs="*", help="a delivery is recognized by its file or folder name"
+    )
+    exporting = command("export-csv", export_csv, "listings", "output_dir")
+    exporting.add_argument("--max-bytes", type=int, default=MAX_PART_BYTES)
     return parser
 
 

@@ -1,6 +1,6 @@
 """Row-level expressions.
 
 Each function takes column names or SQL expressions and returns a Spark SQL expression as text, for
-use in `selectExpr`, `where`, `F.expr` or `spark.sql`. Text reaches the JVM in a single call, whereas
+use in `selectExpr`, `where`, `F.expr` or `spark.sql`. Text reaches the JVM in one call, whereas
 every `Column` operator costs several, which adds up over rules as wide as these.
 """

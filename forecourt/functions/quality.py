@@ -1,4 +1,4 @@
-"""Quality grades and admission gates. Each rule is stated once and serves batch and stream alike."""
+"""Quality grades and admission gates. Each rule is stated once, for batch and stream alike."""
 
 import re
 

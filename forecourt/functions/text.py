@@ -8,7 +8,7 @@ from forecourt.functions.sql import literal
 # Besides the space, words end at ASCII white space and at punctuation other than the apostrophe.
 WORD_BREAKS = "\t\n\v\f\r" + string.punctuation.replace("'", "")
 
-# Java compiles a class of single characters to one table lookup; ranges measure several times slower.
+# Java compiles a class of single characters to one table lookup; ranges can be far slower.
 _BREAK = "[" + "".join(f"\\x{ord(character):02x}" for character in WORD_BREAKS) + "]"
 
 
@@ -40,12 +40,22 @@ def match_key_or_null(text: str) -> str:
     return f"nullif({match_key(text)}, '')"
 
 
+def without_prefix(text: str, prefix: str) -> str:
+    """The trimmed rest of `text` after a `prefix` that begins it; all of it for a null prefix."""
+    return f"ifnull(trim(substring({text}, char_length({prefix}) + 1)), {text})"
+
+
 def words(text: str) -> str:
     """The runs of characters other than the space, as an array."""
     return f"array_remove(split({text}, ' '), '')"
 
 
 def name_words(text: str) -> str:
-    """The lower-cased words of a name, as an array. Words keep inner hyphens, dots and apostrophes."""
+    """The lower-cased words of a name, as an array. Inner hyphens, dots and apostrophes stay."""
     word = r"[\p{L}\p{N}]++(?:[-.\x27][\p{L}\p{N}]++)*+"
     return f"regexp_extract_all(lower({text}), r'{word}', 0)"
+
+
+def word_pairs(words: str) -> str:
+    """Each of an array of words together with the next one; the last stands alone."""
+    return f"transform({words}, (word, i) -> concat_ws(' ', word, get({words}, i + 1)))"

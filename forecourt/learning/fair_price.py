@@ -34,7 +34,8 @@ _NAMES = {
     "model": match_key("model"),
     "family": f"substring_index({match_key('model')}, ' ', 1)",
 }
-_DECADES = f"if(year BETWEEN {OLDEST_MODEL_YEAR} AND {REPORTING_YEAR}, ({REPORTING_YEAR} - year) / 10, NULL)"
+_YEAR_IS_REAL = f"year BETWEEN {OLDEST_MODEL_YEAR} AND {REPORTING_YEAR}"
+_DECADES = f"if({_YEAR_IS_REAL}, ({REPORTING_YEAR} - year) / 10, NULL)"
 _MILES = f"if(mileage BETWEEN 1 AND {DEFAULT_RULES.suspicious_mileage - 1}, mileage / 1e5, NULL)"
 _NUMERIC_FEATURES = (
     "coalesce(decades, 0)",
@@ -61,7 +62,8 @@ class FairPriceModel:
             keys = [f"{name}_key" for name in keys]
             groups = self.models.groupBy(*keys).agg(*named(seen="sum(seen)", total="sum(total)"))
             leaning = f"(coalesce(total, 0) + {prior} * level) / (coalesce(seen, 0) + {prior})"
-            scored = derive(attach(scored, groups, keys, "left"), level=leaning).drop("seen", "total")
+            with_group = attach(scored, groups, keys, "left")
+            scored = derive(with_group, level=leaning).drop("seen", "total")
         price = f"exp(round(level, {DECIMALS}) + {self.attribute_effect})"
         bounded = f"round(least(greatest({price}, 1), 1e9), 2)"
         return scored.selectExpr(*vehicles.columns, f"{bounded} AS fair_price")
@@ -73,7 +75,8 @@ def fit(vehicles: DataFrame) -> FairPriceModel:
     # Teaser prices and extra zeros are pulled in to the accepted range, to limit their leverage.
     low, high = DEFAULT_RULES.lowest_price, DEFAULT_RULES.highest_price
     values = {f"x{number}": feature for number, feature in enumerate(features)}
-    examples = derive(_prepare(vehicles), **values, y=f"ln(least(greatest(listing_price, {low}), {high}))")
+    log_price = f"ln(least(greatest(listing_price, {low}), {high}))"
+    examples = derive(_prepare(vehicles), **values, y=log_price)
 
     keys = [f"{name}_key" for name in HIERARCHY[-1]]
     averages = {f"mean_{name}": f"avg({name})" for name in (*values, "y")}
@@ -106,6 +109,7 @@ def _prepare(vehicles: DataFrame) -> DataFrame:
 
 def _common_values(vehicles: DataFrame) -> list[str]:
     """A test for each of the commonest few values of every category."""
-    counts = vehicles.unpivot([], CATEGORIES, "name", "value").dropna().groupBy("name", "value").count()
+    values = vehicles.unpivot([], CATEGORIES, "name", "value").dropna()
+    counts = values.groupBy("name", "value").count()
     common = top_per_key(counts, ["name"], ["count DESC", "value"], VALUES_PER_CATEGORY)
     return sorted(f"{row.name} <=> {literal(row.value)}" for row in common.collect())

@@ -2,13 +2,13 @@
 
 A text yields clues: itself, its words, its pairs of words and its runs of letters. Training notes
 which make each clue points to and how reliably. A text gets the make of its most reliable clue, so
-trims and sales talk, which occur under all makes, are outvoted, and a typo leaves other clues whole.
+trims and sales talk, which occur under all makes, lose out, and a typo leaves other clues whole.
 """
 
 from pyspark.sql import DataFrame
 
 from forecourt.functions.sql import derive, named
-from forecourt.functions.text import is_blank, match_key_or_null, name_words
+from forecourt.functions.text import is_blank, match_key_or_null, name_words, word_pairs
 from forecourt.functions.times import is_before
 from forecourt.scale.joins import attach
 from forecourt.scale.ranking import most_frequent
@@ -64,7 +64,7 @@ def learn_missing_make(staged: DataFrame, cutoff: str) -> DataFrame:
 
 def _clues(texts: DataFrame) -> DataFrame:
     """Each row once per clue in its model. The empty clue, which all share, is the last resort."""
-    pairs = "transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1)))"
+    pairs = word_pairs("words")
     starts = f"sequence(1, greatest(length(letters) - {LETTERS_PER_RUN - 1}, 1))"
     runs = f"transform({starts}, i -> '#' || substring(letters, i, {LETTERS_PER_RUN}))"
     clues = f"array_distinct(concat(array('', '=' || lower(model)), words, {pairs}, {runs}))"

@@ -1,10 +1,10 @@
-"""How likely a flagged listing is to be rejected, so that review can start with those worth saving."""
+"""How likely a flagged listing is to be rejected, so that review starts with those worth saving."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from forecourt import schemas
-from forecourt.functions.sql import derive, named, rows_of
+from forecourt.functions.sql import named, rows_of
 from forecourt.functions.times import is_before
 from forecourt.learning.linear import feature_vector, fitted, weighted_sum
 from forecourt.operators.review import keep_flagged
@@ -25,7 +25,7 @@ TRAITS = {
     "no_drivetrain": "drivetrain IS NULL",
 }
 
-_LABEL = "CASE approval_status WHEN 'rejected' THEN 1 WHEN 'approved' THEN 0 WHEN 'updated' THEN 0 END"
+_LABEL = "try_element_at(map('rejected', 1, 'approved', 0, 'updated', 0), approval_status)"
 
 
 def fit(examples: DataFrame) -> str:
@@ -53,9 +53,8 @@ def learn_review_outcome(graded: DataFrame, reviews: DataFrame, cutoff: str) ->
         .groupBy("listing_id")
         .agg(*named(**{name: f"max(int({test}))" for name, test in TRAITS.items()}))
     )
-    outcomes = latest_per_key(reviews, ["listing_id"], ["reviewed_at", "approval_status"]).selectExpr(
-        "listing_id", f"{_LABEL} AS label", "reviewed_at"
-    )
+    newest = latest_per_key(reviews, ["listing_id"], ["reviewed_at", "approval_status"])
+    outcomes = newest.selectExpr("listing_id", f"{_LABEL} AS label", "reviewed_at")
     known = materialize(listings.join(outcomes, "listing_id", "left"))
     past = f"(label IS NOT NULL AND {is_before('reviewed_at', cutoff)})"
     training = known.where(past)

@@ -47,7 +47,7 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
         cells = _weighted_cells(points, list(AXES))
         if len(few := cells.select(*AXES).take(segments + 1)) <= segments:
             return [list(point) for point in few]
-    clustering = KMeans(k=segments, weightCol="weight", seed=1, maxIter=100, tol=0.01)
+    clustering = KMeans(k=segments, weightCol="weight", seed=1, maxIter=100, tol=0.02)
     model = clustering.fit(cells.select(feature_vector(AXES), "weight"))
     return [centre.tolist() for centre in model.clusterCenters()]
 

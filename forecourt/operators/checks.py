@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from forecourt.functions.digests import fingerprint
 from forecourt.functions.geo import is_on_earth
 from forecourt.functions.sql import any_of, derive, is_in, literal, named, rows_of
 from forecourt.rules import DEFAULT_RULES, RESOLUTIONS, Rules
@@ -22,7 +23,8 @@ _OFF_THE_MAP = f"NOT {is_on_earth()}"
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that repeat, with their `occurrences` and different rows (`variants`)."""
-    copies = rows.where(f"{column} IS NOT NULL").groupBy(*rows.columns).count()
+    variant = named(variant=fingerprint(rows.columns))
+    copies = rows.where(f"{column} IS NOT NULL").groupBy(column, *variant).count()
     counted = copies.groupBy(column).agg(*named(occurrences="sum(count)", variants="count(*)"))
     return counted.where("occurrences > 1")
 
@@ -39,7 +41,9 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def check_accepted_values(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     """Each non-null `bad_value` outside `values`, with the `column_name` and its `occurrences`."""
     counted = rows.where(f"NOT {is_in(column, values)}").groupBy(column).count()
-    return counted.select(*named(column_name=literal(column), bad_value=column, occurrences="count"))
+    return counted.selectExpr(
+        f"{literal(column)} AS column_name", f"{column} AS bad_value", "count AS occurrences"
+    )
 
 
 def check_positive_price(listings: DataFrame) -> DataFrame:
@@ -93,8 +97,8 @@ def standard_tests(rules: Rules = DEFAULT_RULES) -> list[DataTest]:
     ]
 
 
-def stored_inventory_tests(rules: Rules = DEFAULT_RULES) -> list[DataTest]:
-    """What a fresh build ensures by construction, but an inventory kept up by upserts must prove."""
+def extra_inventory_tests(rules: Rules = DEFAULT_RULES) -> list[DataTest]:
+    """Two further tests, of what shoppers take for granted in the inventory."""
     excluded_title = is_in("title_status", rules.excluded_titles)
     return [
         DataTest("consumer_inventory", "unique", "vin"),

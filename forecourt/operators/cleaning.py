@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.functions import quality
 from forecourt.functions.sql import compiled_apart, derive, named
-from forecourt.functions.text import is_blank, title_case
+from forecourt.functions.text import is_blank, title_case, without_prefix
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.scale.ranking import latest_per_key
 
@@ -138,7 +138,7 @@ def repair_make_model(
     guess would reach shoppers unseen.
     """
     match = match_longest_manufacturer if rules.clean_lookup else match_manufacturer
-    model = "ifnull(trim(substring(model, char_length(matched_make) + 1)), model)"
+    model = without_prefix("model", "matched_make")
     return derive(
         match(listings, manufacturers),
         make="ifnull(make, matched_make)",

@@ -92,7 +92,7 @@ def inventory_with_history(history: DataFrame) -> DataFrame:
 
 
 def alternating_prices(history: DataFrame, within_hours: int = 168) -> DataFrame:
-    """Vehicles whose price goes from A to B and back within a short time, a sign of parallel ads."""
+    """Vehicles whose price soon goes from A to B and back, a sign of parallel advertisements."""
     triples = in_order(
         history.where(_DATED).distinct().selectExpr("vin", *_PRICE_ORDER),
         ["vin"],

@@ -50,4 +50,5 @@ def _links(ads: DataFrame, reviews: DataFrame, listings: DataFrame, max_years: i
         .agg(*named(first_id="min(id)", last_id="max(id)", year_count="size(collect_set(year))"))
         .where(f"first_id < last_id AND year_count <= {max_years}")
     )
-    return attach(held, telling, mark).where("id != first_id").selectExpr("id AS a", "first_id AS b")
+    holders = attach(held, telling, mark)
+    return holders.where("id != first_id").selectExpr("id AS a", "first_id AS b")

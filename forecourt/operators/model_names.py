@@ -14,7 +14,7 @@ Every step is a count or an equi-join on distinct spellings; heads are never com
 from pyspark.sql import DataFrame
 
 from forecourt.functions.sql import derive, named
-from forecourt.functions.text import match_key_or_null, name_words, title_case
+from forecourt.functions.text import match_key_or_null, name_words, title_case, word_pairs
 from forecourt.scale.joins import attach
 from forecourt.scale.ranking import latest_per_key, most_frequent
 from forecourt.sources.scratch import materialize
@@ -81,8 +81,9 @@ def _spellings(repaired: DataFrame) -> DataFrame:
 
 def _with_heads(spellings: DataFrame) -> DataFrame:
     opened = derive(spellings, first="words[0]", second="get(words, 1)")
+    follows_many = f"count(DISTINCT first) >= {TRIM_FOLLOWS_AT_LEAST}"
     trims = opened.groupBy("second").agg(
-        *named(is_trim=f"count(DISTINCT first) >= {TRIM_FOLLOWS_AT_LEAST} AND min(make) < max(make)")
+        *named(is_trim=f"{follows_many} AND min(make) < max(make)")
     )
     marked = derive(attach(opened, trims, ["second"]), ends="second IS NULL OR is_trim")
     first_words = marked.groupBy("make", "first").agg(
@@ -118,7 +119,7 @@ def _typos(heads: DataFrame) -> DataFrame:
 
 
 def _run_together(heads: DataFrame) -> DataFrame:
-    """Heads that begin with a commoner one and go on with letters, as "ca250xr" does with "ca250"."""
+    """Heads that begin with a commoner one and go on with letters, like "ca250xr"."""
     shortest, longest = NAME_LENGTHS
     cuts = derive(heads, cut=f"explode(sequence({shortest}, {longest}))").where(
         r"cut < length(key) - 1 AND substring(key, cut + 1) RLIKE r'\p{L}'"
@@ -133,6 +134,5 @@ def _run_together(heads: DataFrame) -> DataFrame:
 
 def _phrases(spellings: DataFrame) -> DataFrame:
     """The key of every word and every two neighbouring words of each text."""
-    pairs = "transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1)))"
-    phrases = derive(spellings, phrase=f"explode(concat(words, {pairs}))")
+    phrases = derive(spellings, phrase=f"explode(concat(words, {word_pairs('words')}))")
     return derive(phrases, key=_squashed("phrase"))

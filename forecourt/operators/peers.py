@@ -55,7 +55,11 @@ def peer_price_outliers(vehicles: DataFrame, factor: float = 4, min_peers: int =
     keys = ["make", "band"]
     banded = materialize(
         vehicles.where("year IS NOT NULL").selectExpr(
-            "vin", f"{match_key('make')} AS make", "year", "listing_price", "floor(year / 5) AS band"
+            "vin",
+            f"{match_key('make')} AS make",
+            "year",
+            "listing_price",
+            "floor(year / 5) AS band",
         )
     )
     groups = (

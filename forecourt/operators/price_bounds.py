@@ -1,4 +1,4 @@
-"""Each make's usual price range by repeated sigma clipping, to hold against the fixed price rules."""
+"""Each make's usual price range by sigma clipping, to hold against the fixed price rules."""
 
 import numpy as np
 import pandas as pd
@@ -83,7 +83,8 @@ def _clip_by_passes(counts: DataFrame, deviations: float) -> DataFrame:
             )
         )
         spread = "sqrt(greatest(square - shift * shift, 0))"
-        state = materialize(derive(moments, mean="centre + shift", reach=f"{deviations} * {spread}"))
+        reach = f"{deviations} * {spread}"
+        state = materialize(derive(moments, mean="centre + shift", reach=reach))
         finished.append(state.where("settled").select("make", "low", "high"))
         unsettled = state.where("NOT settled").select("make", "mean", "reach", "kept")
         if unsettled.isEmpty():

@@ -100,9 +100,10 @@ def threshold_sensitivity(
         for number, (rule, cutoff) in enumerate(candidates)
     }
     per_vehicle = staged.groupBy("vin").agg(*named(listings="count(*)", **flagged))
+    is_vehicle = f"NOT {is_blank('vin')}"
     totals = per_vehicle.selectExpr(
         *(f"coalesce(sum({name}), 0) AS rows_{name}" for name in flagged),
-        *(f"count_if({name} = listings AND NOT {is_blank('vin')}) AS lost_{name}" for name in flagged),
+        *(f"count_if({name} = listings AND {is_vehicle}) AS lost_{name}" for name in flagged),
     )
     lines = [
         (literal(rule), f"{cutoff}L", f"rows_{name}", f"lost_{name}")
@@ -133,18 +134,17 @@ def quality_rollup(graded: DataFrame) -> DataFrame:
 
 
 def control_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, distinct listing ids, distinct VINs and the sum of prices of each dataset."""
-    rows = union_all(
-        listings.selectExpr(f"{number} AS number", "listing_id", "vin", "listing_price")
-        for number, listings in enumerate(datasets.values())
-    )
-    totals = rows.groupBy("number").agg(
-        *named(
-            row_count="count(*)",
-            listing_ids="count(DISTINCT listing_id)",
-            vins="count(DISTINCT vin)",
-            price_total="sum(listing_price)",
+    """Rows, distinct listing ids, distinct VINs and the sum of prices of each dataset.
+
+    Each is aggregated on its own, so Spark measures views of the same rows only once.
+    """
+    return union_all(
+        listings.selectExpr(
+            f"{literal(name)} AS dataset",
+            "count(*) AS row_count",
+            "count(DISTINCT listing_id) AS listing_ids",
+            "count(DISTINCT vin) AS vins",
+            "coalesce(sum(listing_price), 0) AS price_total",
         )
+        for name, listings in datasets.items()
     )
-    totals = derive(totals, dataset=f"array({', '.join(map(literal, datasets))})[number]")
-    return _for_every_name(totals.drop("number"), "dataset", list(datasets)).fillna(0)

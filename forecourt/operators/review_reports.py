@@ -38,7 +38,7 @@ def issue_combinations(queue: DataFrame) -> DataFrame:
 
 def review_backlog_aging(queue: DataFrame) -> DataFrame:
     """Undecided listings by state and age, counted back from the newest posting in the queue."""
-    # Every row of a listing meets all of its reviews, so `decided` holds for the listing as a whole.
+    # Every row of a listing meets all of its reviews, so `decided` holds for the whole listing.
     items = queue.groupBy("listing_id", "state", "posting_date").agg(
         *named(decided=f"bool_or({_DECIDED})")
     )
@@ -98,7 +98,7 @@ def correction_log(queue: DataFrame) -> DataFrame:
 
 
 def blocked_releases(resolved: DataFrame) -> DataFrame:
-    """Approved or corrected listings that still can't enter the history, with the fields at fault."""
+    """Approved or corrected listings that still can't enter the history, and which fields fail."""
 
     def failing(route: str) -> str:
         names = (f"if({test}, '{field}', NULL)" for field, test in BLOCKERS[route].items())
@@ -130,7 +130,7 @@ def ineffective_reviews(reviews: DataFrame, raw: DataFrame, graded: DataFrame) -
     }
     return (
         attach(reviews, listings, ["listing_id"], "left")
-        .selectExpr("listing_id", "approval_status", "reviewed_at", f"{first_match(reasons)} AS reason")
+        .select("listing_id", "approval_status", "reviewed_at", *named(reason=first_match(reasons)))
         .where("reason IS NOT NULL")
     )
 

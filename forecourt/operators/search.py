@@ -1,4 +1,4 @@
-"""Answers to all saved searches at once, by hash joins that don't test every search on every car."""
+"""Answers to all saved searches at once, by hash joins instead of testing each on every car."""
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +36,8 @@ def _matches(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
         derive(keyed, pattern=f"explode(sequence(0, {sum(bits.values())}))"),
         **{f"{name}_key": f"if(pattern & {bit} = 0, '', {name}_key)" for name, bit in bits.items()},
     )
-    return offered.join(wanted, ["pattern", *(f"{name}_key" for name in bits)]).where(_WITHIN_RANGES)
+    keys = ["pattern", *(f"{name}_key" for name in bits)]
+    return offered.join(wanted, keys).where(_WITHIN_RANGES)
 
 
 def search_inventory(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
@@ -72,6 +73,7 @@ def nearby_inventory(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
     """
     sizes = f"array({', '.join(map(str, GRID_CELLS_KM))})"
     position = geo.position_km()
+    cell = ["cell_km", *position]
     # A straight line is never longer than the way along the surface; a metre covers float error.
     reach = f"least(radius_km, {2 * geo.EARTH_RADIUS_KM}) + 0.001"
     located = searches.where(f"{geo.is_on_earth()} AND radius_km >= 0 AND NOT isnan(radius_km)")
@@ -80,7 +82,7 @@ def nearby_inventory(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
         first, last = (f"floor(({centre} {sign} ({reach})) / cell_km)" for sign in "-+")
         wanted = derive(wanted, **{axis: f"explode(sequence({first}, {last}))"})
     wanted = wanted.selectExpr(
-        "search_id", "radius_km", "latitude AS from_lat", "longitude AS from_long", "cell_km", *position
+        "search_id", "radius_km", "latitude AS from_lat", "longitude AS from_long", *cell
     )
 
     placed = derive(vehicles.where(geo.is_on_earth()), **position)
@@ -89,7 +91,7 @@ def nearby_inventory(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
         **{axis: f"floor({axis} / cell_km)" for axis in position},
     )
     measured = derive(
-        offered.join(wanted, ["cell_km", *position]),
+        offered.join(wanted, cell),
         distance_km=geo.distance_km("from_lat", "from_long", "latitude", "longitude"),
     )
     return measured.where("distance_km <= radius_km").select(

@@ -50,7 +50,7 @@ def vehicle_sketches(raw: DataFrame, precision_bits: int = 15) -> DataFrame:
 
 
 def combine_vehicle_sketches(sketches: DataFrame) -> DataFrame:
-    """Distinct vehicles by month, by state and overall, from the sketches of any number of loads."""
+    """Distinct vehicles by month, by state and overall, from the sketches of one or more loads."""
     combined = sketches.rollup("state", "month_start").agg(
         *named(
             grain="CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'state' ELSE 'all' END",

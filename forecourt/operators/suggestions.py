@@ -1,11 +1,13 @@
-"""Likely makes and VINs for listings that lack them. These are for review and are never applied."""
+"""Likely values for listings that lack them. These are for review and are never applied."""
 
 from pyspark.sql import DataFrame
 
+from forecourt.functions.geo import distance_km, is_on_earth
 from forecourt.functions.sql import derive, named
 from forecourt.functions.text import match_key, words
 from forecourt.scale.joins import attach
 from forecourt.scale.ordered import ROW_NUMBER, in_order
+from forecourt.scale.quantiles import describe
 from forecourt.scale.ranking import latest_per_key
 from forecourt.sources.scratch import materialize
 
@@ -30,7 +32,8 @@ def unresolved_make_prefixes(repaired: DataFrame, staged: DataFrame) -> DataFram
         "coalesce(count, 0) AS supplied_rows",
         "-unresolved_rows AS most_first",
     )
-    return in_order(candidates, [], ["most_first", "first_word"], place=ROW_NUMBER).drop("most_first")
+    ranked = in_order(candidates, [], ["most_first", "first_word"], place=ROW_NUMBER)
+    return ranked.drop("most_first")
 
 
 def misspelled_make_suggestions(
@@ -115,3 +118,30 @@ def missing_vin_candidates(graded: DataFrame) -> DataFrame:
     return counted.selectExpr(
         "listing_id", "candidates", "if(candidates = 1, any_vin, NULL) AS suggested_vin"
     )
+
+
+def coordinate_suggestions(vehicles: DataFrame, near_km: float = 300) -> DataFrame:
+    """A place on the map for each vehicle whose coordinates are missing, impossible or (0, 0).
+
+    A market's centre is the median position of its other vehicles. If the vehicle's coordinates
+    lie near it once exchanged, the `basis` is 'swapped'; otherwise it gets the 'market_centre'.
+    """
+    market = ["state", "region"]
+    usable = f"({is_on_earth()} AND (latitude != 0 OR longitude != 0)) IS TRUE"
+    placed = materialize(vehicles.select("vin", "listing_id", *market, "latitude", "longitude"))
+    located = placed.where(usable).dropna(subset=market)
+    axes = located.unpivot(market, ["latitude", "longitude"], "axis", "at")
+    centres = (
+        describe(axes, [*market, "axis"], "at", {"middle": 0.5})
+        .groupBy(*market)
+        .agg(*named(centre_lat="min_by(middle, axis)", centre_long="max_by(middle, axis)"))
+    )
+    exchanged = ("longitude", "latitude")
+    is_near = f"{distance_km(*exchanged, 'centre_lat', 'centre_long')} <= {near_km}"
+    lost = attach(placed.where(f"NOT {usable}"), centres, market)
+    return derive(lost, swapped=f"{is_on_earth(*exchanged)} AND {is_near}").selectExpr(
+        *placed.columns,
+        "if(swapped, 'swapped', 'market_centre') AS basis",
+        "if(swapped, longitude, centre_lat) AS suggested_latitude",
+        "if(swapped, latitude, centre_long) AS suggested_longitude",
+    )

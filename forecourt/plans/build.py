@@ -39,18 +39,22 @@ class Sources:
 
 
 def build_all_datasets(
-    spark: SparkSession, sources: Sources, output_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    sources: Sources,
+    output_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    database: str | None = None,
 ) -> dict[str, DataFrame]:
     """Build the nine datasets, publish each as a view under its name, and return them by name.
 
     The raw listings are read, repaired and graded once, into a table from which the rest is drawn.
     The inventory is replaced last and in one step, so until then shoppers see the previous one.
-    The sources are only read.
+    The sources are only read. With `database`, the stored tables also appear in the catalog.
     """
     lazy = sources.read(spark, rules)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        return publish_table(rows, f"{output_dir}/{name}")
+        return publish_table(rows, f"{output_dir}/{name}", database and f"{database}.{name}")
 
     graded = store("graded", lazy.graded)
     queue = store("audit_queue", review.audit_queue(graded, lazy.listing_reviews, rules))
@@ -88,7 +92,7 @@ def rebuild_inventory(
 
 
 def inventory_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The vehicles that were 'added', 'changed' in any column or 'removed' between two inventories."""
+    """The vehicles that `new` has 'added', 'changed' in any column or 'removed'."""
     row = struct(inventory.LISTING_ORDER)
     both = old.selectExpr("vin", f"{row} AS old").join(
         new.selectExpr("vin", f"{row} AS new"), "vin", "full"

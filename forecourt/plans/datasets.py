@@ -1,13 +1,15 @@
 """The nine datasets between raw advertisements and the shopper inventory."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
+from forecourt.functions.times import is_before
 from forecourt.operators import cleaning, inventory, review
 from forecourt.rules import DEFAULT_RULES, Rules
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import read_table
 
 DATASET_NAMES = (
@@ -32,7 +34,7 @@ def graded_up_to(graded: DataFrame, last_grade: str) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Datasets:
-    """Each dataset as a lazy DataFrame over the three sources. Nothing is computed or stored."""
+    """Each dataset as a lazy DataFrame over the three sources."""
 
     raw_listings: DataFrame
     manufacturers: DataFrame
@@ -45,6 +47,14 @@ class Datasets:
         sources = ("raw_listings", "manufacturers", "listing_reviews")
         return cls(*(read_table(spark, data_dir, name) for name in sources), rules)
 
+    def as_known_on(self, day: str) -> "Datasets":
+        """The datasets over only what had been loaded and reviewed before `day`."""
+        return replace(
+            self,
+            raw_listings=self.raw_listings.where(is_before("loaded_at", day)),
+            listing_reviews=self.listing_reviews.where(is_before("reviewed_at", day)),
+        )
+
     @cached_property
     def stage_listings(self) -> DataFrame:
         """Advertisements with standard names and letter case, less the excluded titles."""
@@ -98,3 +108,10 @@ class Datasets:
     def vehicles(self, *columns: str) -> DataFrame:
         """`vin` and `columns` of the inventory, at less cost than selecting them from all of it."""
         return inventory.consumer_inventory(self.listing_fact, self.rules, ("vin", *columns))
+
+    def history_and_vehicles(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """`vin` and `columns` of history and inventory, with the history computed only once."""
+        wanted = ("vin", *columns)
+        history = materialize(self.listing_fact.selectExpr("vin", *inventory.listing_order(wanted)))
+        vehicles = inventory.consumer_inventory(history, self.rules, wanted)
+        return history.selectExpr(*wanted), vehicles

@@ -31,7 +31,7 @@ class IncrementalInventory:
         self._graded = StoredTable(spark, f"{folder}/graded", schemas.GRADED)
         self._reviews = StoredTable(spark, f"{folder}/reviews", schemas.REVIEWS)
         self.history = StoredTable(spark, f"{folder}/history", schemas.ACCEPTED_LISTING)
-        self.inventory = StoredTable(spark, f"{folder}/inventory", schemas.ACCEPTED_LISTING, ["vin"])
+        self.inventory = StoredTable(spark, f"{folder}/inventory", self.history.schema, ["vin"])
 
     def finished_deliveries(self) -> list[str]:
         """The deliveries that have reached the inventory, in order."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt import schemas
 from forecourt.functions.sql import derive, literal, named, struct
 from forecourt.operators.cleaning import latest_load_per_listing
-from forecourt.sources.csv_load import COLUMNS, LandingTable
+from forecourt.sources.csv_load import COLUMNS, CsvLanding
 from forecourt.sources.stored import StoredTable
 
 # An advertisement with the delivery that last changed it, and how.
@@ -28,7 +28,8 @@ class AdvertisementTable:
         """Start from the latest load of each id in `raw`, unless the table exists."""
         if not self._table.writes():
             latest = latest_load_per_listing(raw)
-            self._table.replace(derive(latest, delivery="string(NULL)", merge_action="string(NULL)"))
+            undelivered = derive(latest, delivery="string(NULL)", merge_action="string(NULL)")
+            self._table.replace(undelivered)
 
     def merge(self, delivery: str, records: DataFrame) -> None:
         """Insert the new ids of a CSV export and replace the resent ones that differ.
@@ -40,7 +41,7 @@ class AdvertisementTable:
             return
         landing = self._landing(delivery)
         landing.load(records)
-        sent = landing.advertisements("record_id").where("id IS NOT NULL")
+        sent = landing.listings.read().where("id IS NOT NULL")
         row = struct(COLUMNS[1:])
         newest = sent.groupBy("id").agg(*named(new=f"max_by({row}, record_id)"))
         resent = self._table.read().join(sent.select("id"), "id", "left_semi")
@@ -63,11 +64,11 @@ class AdvertisementTable:
 
     def rejected_records(self, delivery: str) -> DataFrame:
         """The records of `delivery` that were set aside as malformed."""
-        return self._landing(delivery).rejected()
+        return self._landing(delivery).rejected.read().drop("record_id")
 
     def rows_without_id(self, delivery: str) -> DataFrame:
         """The rows of `delivery` that were set aside for lack of a readable id."""
-        return self._landing(delivery).advertisements("file_name", "record_no").where("id IS NULL")
+        return self._landing(delivery).listings.read().where("id IS NULL")
 
-    def _landing(self, delivery: str) -> LandingTable:
-        return LandingTable(self._spark, f"{self._folder}/deliveries/{quote(delivery, safe='')}")
+    def _landing(self, delivery: str) -> CsvLanding:
+        return CsvLanding(self._spark, f"{self._folder}/deliveries/{quote(delivery, safe='')}")

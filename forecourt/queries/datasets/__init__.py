@@ -1,5 +1,7 @@
 """The nine datasets, and the jobs that build and refresh them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import profiling
@@ -63,6 +65,18 @@ def consumer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(Datasets.read(spark, data_dir).consumer_inventory, scratch_folder(spark))
 
 
+def inventory_as_known_on(spark: SparkSession, data_dir: str, day: str = "2024-10-01") -> DataFrame:
+    """The inventory that a build at the start of `day` gave, before later loads and reviews."""
+    return Datasets.read(spark, data_dir).as_known_on(day).consumer_inventory
+
+
+def strict_inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles that switching to `STRICT_RULES` would add, change or remove for shoppers."""
+    data = Datasets.read(spark, data_dir)
+    strict = replace(data, rules=STRICT_RULES)
+    return build.inventory_changes(data.consumer_inventory, strict.consumer_inventory)
+
+
 def build_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full build and return the control totals of the nine published datasets."""
     sources = build.Sources.in_folder(data_dir)

@@ -34,7 +34,7 @@ def review_store_append(
 
 def ingest_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the CSV export, loaded into a typed table."""
-    landing = csv_load.LandingTable(spark, scratch_folder(spark))
+    landing = csv_load.CsvLanding(spark, scratch_folder(spark))
     landing.load(read_table(spark, data_dir, "listing_csv_records"))
     return landing.advertisements()
 

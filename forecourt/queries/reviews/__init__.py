@@ -53,16 +53,15 @@ def ineffective_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every raw advertisement."""
     data = Datasets.read(spark, data_dir)
-    return reconciliation.listing_disposition(
-        data.raw_listings, data.audit_queue, data.listing_fact, data.vehicles("listing_id")
-    )
+    published = data.history_and_vehicles("listing_id")
+    return reconciliation.listing_disposition(data.raw_listings, data.audit_queue, *published)
 
 
 def held_back_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles that shoppers see out of date, or not at all, because of the audit queue."""
     data = Datasets.read(spark, data_dir)
-    vehicles = data.vehicles("listing_id", "listing_price", "posting_date")
-    return reconciliation.held_back_vehicles(data.audit_queue, data.listing_fact, vehicles)
+    published = data.history_and_vehicles("listing_id", "listing_price", "posting_date")
+    return reconciliation.held_back_vehicles(data.audit_queue, *published)
 
 
 def excluded_title_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

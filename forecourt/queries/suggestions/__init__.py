@@ -24,6 +24,11 @@ def missing_vin_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.missing_vin_candidates(Datasets.read(spark, data_dir).graded)
 
 
+def coordinate_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A map position for inventory vehicles with missing, swapped or impossible coordinates."""
+    return suggestions.coordinate_suggestions(Datasets.read(spark, data_dir).consumer_inventory)
+
+
 def vehicle_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertisements grouped into physical vehicles through shared VINs and photos."""
     data = Datasets.read(spark, data_dir)

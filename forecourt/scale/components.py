@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _stars_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
-    """Link each node to the `centre` with the lowest `lot` that it reaches within one file split."""
+    """Link each node to the `centre` with the lowest `lot` that it reaches in one file split."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):

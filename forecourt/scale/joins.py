@@ -21,7 +21,7 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how="inner"
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
     no later step relies on the join's partitioning. An aggregate on the same key, before or after
-    the join, would rule that out. Joining on a struct of the key keeps the join independent of both.
+    the join, would rule that out. Joining on a struct of the key keeps the join apart from both.
     """
     values = [name for name in per_key.columns if name not in keys]
     keyed = per_key.selectExpr(f"{struct(keys)} AS _attach_key", *values)

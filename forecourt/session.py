@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -15,10 +14,19 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For many short jobs on one machine, where compiling generated code takes longer than running it.
+SHORT_LOCAL_RUNS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
-def start_session(master: str | None = None, settings: Mapping[str, str] | None = None):
+def start_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Leave `master` unset under spark-submit."""
-    conf = SparkConf().setAppName("forecourt").setAll(list({**SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("forecourt").config(map=SETTINGS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

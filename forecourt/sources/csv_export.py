@@ -61,7 +61,8 @@ class CsvExport:
         written = self._scan(folder).groupBy(
             *named(file="_metadata.file_path", bytes="_metadata.file_size")
         )
-        self._manifest.replace(written.agg(*named(records="count(*)", export_folder=literal(folder))))
+        parts = written.agg(*named(records="count(*)", export_folder=literal(folder)))
+        self._manifest.replace(parts)
         return self.manifest()
 
     def manifest(self) -> DataFrame:
@@ -74,7 +75,7 @@ class CsvExport:
         return self._scan(entry[0]) if entry else empty_table(self._spark, self._schema)
 
     def _scan(self, folder: str) -> DataFrame:
-        # By default "" reads as null too. A null marker that occurs nowhere leaves it as empty text.
+        # By default "" reads as null too. With a null marker that occurs nowhere, it stays text.
         reader = self._spark.read.schema(self._schema).options(**_FORMAT, nullValue=uuid4().hex)
         return reader.csv(folder, header=True, mode="FAILFAST", recursiveFileLookup=True)
 

@@ -42,7 +42,7 @@ def read_csv_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     )
     files = in_order(lines.select("file_name").distinct(), [], ["file_name"], file_no=ROW_NUMBER)
     return attach(records, files, ["file_name"]).selectExpr(
-        f"file_no * {_LINES_PER_FILE} + record_no AS record_id", "file_name", "record_no", "csv_text"
+        f"file_no * {_LINES_PER_FILE} + record_no AS record_id", *records.columns
     )
 
 
@@ -70,7 +70,8 @@ def _assign_to_records(lines: DataFrame) -> DataFrame:
         settled=Shift(f"if({keeps_or_flips}, NULL, int(opens))", -1),
     )
     counted = derive(counted, line_no="position - 1", flips="flips - int(opens AND closes)")
-    last_settled = Running("max", "if(settled IS NULL, NULL, struct(line_no, settled - flips AS base))")
+    settling = "if(settled IS NULL, NULL, struct(line_no, settled - flips AS base))"
+    last_settled = Running("max", settling)
     states = derive(
         in_order(counted, ["file_name"], ["line_no"], last_settled=last_settled),
         continues="(stays OR closes) AND (coalesce(last_settled.base, 0) + flips) % 2 = 1",

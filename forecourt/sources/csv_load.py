@@ -16,42 +16,30 @@ from forecourt.sources.stored import StoredTable
 
 COLUMNS = schemas.ADVERTISEMENT.names
 HEADER = ",".join(COLUMNS)
+ORIGIN = schemas.CSV_RECORDS[:-1]
 
 # `from_csv` takes U+FFFF for a line end and carries what follows it over into the next record. So
 # this character passes through the parser under a stand-in that occurs nowhere.
 _RESERVED = "'\\uFFFF'"
 _STAND_IN = literal(f"<{uuid4().hex}>")
 
-# A record with its origin. The text is kept only if it was rejected; its columns are then null.
-PARSED_RECORDS = schemas.schema(
-    schemas.CSV_RECORDS[:-1],
-    schemas.ADVERTISEMENT,
-    rejected_text=schemas.TEXT,
-    has_unreadable_value=schemas.FLAG,
-)
+_WELL_FORMED = is_well_formed("csv_text", len(COLUMNS))
+_NOT_TEXT = {f.name: f.dataType for f in schemas.ADVERTISEMENT if f.dataType != schemas.TEXT}
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Every record in the form of `PARSED_RECORDS`. Empty and unreadable fields become null."""
-    as_text = ", ".join(f"`{name}` string" for name in COLUMNS)
-    record = F.expr(f"if(well_formed, replace(csv_text, {_RESERVED}, {_STAND_IN}), NULL)")
-    checked = derive(records, well_formed=is_well_formed("csv_text", len(COLUMNS)))
-    typed = derive(
-        checked.withColumn("fields", F.from_csv(record, as_text, DIALECT)),
-        **{
-            field.name: f"replace(fields.{field.name}, {_STAND_IN}, {_RESERVED})"
-            if field.dataType == schemas.TEXT
-            else parse_field(f"fields.{field.name}", field.dataType)
-            for field in schemas.ADVERTISEMENT
-        },
-        rejected_text="if(well_formed, NULL, csv_text)",
-    )
-    unreadable = any_of(
-        f"{field.name} IS NULL AND fields.{field.name} IS NOT NULL"
-        for field in schemas.ADVERTISEMENT
-        if field.dataType != schemas.TEXT
+    """Every record with its origin and either its typed columns or its `rejected_text`.
+
+    Empty and unreadable fields become null; `has_unreadable_value` tells of the latter.
+    """
+    checked = derive(records, well_formed=_WELL_FORMED)
+    unreadable = any_of(f"{name} IS NULL AND fields.{name} IS NOT NULL" for name in _NOT_TEXT)
+    return _read_fields(checked, "if(well_formed, csv_text, NULL)").selectExpr(
+        *ORIGIN.names,
+        *COLUMNS,
+        "if(well_formed, NULL, csv_text) AS rejected_text",
+        f"{unreadable} AS has_unreadable_value",
     )
-    return derive(typed, has_unreadable_value=unreadable).selectExpr(*PARSED_RECORDS.names)
 
 
 def csv_load_report(records: DataFrame) -> DataFrame:
@@ -72,27 +60,38 @@ def csv_load_report(records: DataFrame) -> DataFrame:
     )
 
 
-class LandingTable:
-    """The stored result of loading CSV exports.
+class CsvLanding:
+    """Two stored tables under `folder` that CSV exports are loaded into.
 
-    Typed and rejected records share one table and one write. A file is therefore either loaded
-    with all its rejects on record or not at all, and the table itself tells which files are done.
+    `listings` has the columns of the raw listings, so a build can take it as its source, and tells
+    where each row came from. `rejected` keeps the records that don't have the expected fields.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, PARSED_RECORDS)
+    def __init__(self, spark: SparkSession, folder: str):
+        with_origin = schemas.schema(schemas.RAW_LISTINGS, ORIGIN)
+        self.listings = StoredTable(spark, f"{folder}/listings", with_origin)
+        self.rejected = StoredTable(spark, f"{folder}/rejected", schemas.CSV_RECORDS)
 
     def load(self, records: DataFrame) -> None:
-        """Add the records of the files that aren't loaded yet."""
-        loaded_files = self._table.read().select("file_name").distinct()
-        fresh = attach(records.where("record_no != 0"), loaded_files, ["file_name"], "left_anti")
-        self._table.append(parse_records(fresh))
-
-    def advertisements(self, *origin: str) -> DataFrame:
-        """The typed rows, with any of the `origin` columns record_id, file_name and record_no."""
-        return self._table.read().where("rejected_text IS NULL").selectExpr(*COLUMNS, *origin)
-
-    def rejected(self) -> DataFrame:
-        """The records that could not be split into the expected fields, and where they stood."""
-        rejected = self._table.read().where("rejected_text IS NOT NULL")
-        return rejected.selectExpr("file_name", "record_no", "rejected_text AS csv_text")
+        """Add the records of whole files. Each table skips the files that it already has."""
+        records = records.where("record_no != 0")
+        self.rejected.append(_new_to(self.rejected, records).where(f"NOT {_WELL_FORMED}"))
+        typed = _read_fields(_new_to(self.listings, records).where(_WELL_FORMED), "csv_text")
+        self.listings.append(derive(typed, loaded_at="convert_timezone('UTC', localtimestamp())"))
+
+    def advertisements(self) -> DataFrame:
+        """The loaded rows, in the columns of the export."""
+        return self.listings.read().selectExpr(*COLUMNS)
+
+
+def _new_to(table: StoredTable, records: DataFrame) -> DataFrame:
+    return attach(records, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
+
+
+def _read_fields(records: DataFrame, record: str) -> DataFrame:
+    """Add the text `fields` of the well-formed or null `record`, and a typed column for each."""
+    as_text = ", ".join(f"`{name}` string" for name in COLUMNS)
+    guarded = F.expr(f"replace({record}, {_RESERVED}, {_STAND_IN})")
+    values = {name: f"replace(fields.{name}, {_STAND_IN}, {_RESERVED})" for name in COLUMNS}
+    values |= {name: parse_field(f"fields.{name}", kind) for name, kind in _NOT_TEXT.items()}
+    return derive(records.withColumn("fields", F.from_csv(guarded, as_text, DIALECT)), **values)

@@ -1,12 +1,17 @@
 """The few file operations that Spark has no API for, on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -16,12 +21,15 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in `folder`; none if it doesn't exist."""
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """The URL-safe file names in `folder`; none if it doesn't exist."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+    # Printed as "{path,path}" on the JVM side, the names take one call instead of three each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    printed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.findall(rf"/{re.escape(path.getName())}/([\w.%~-]+)[,}}]", printed)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

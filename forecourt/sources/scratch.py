@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts until the application or the enclosing `scratch_scope` ends."""
+    """A new folder that lasts until the application or the enclosing `scratch_scope` ends."""
     folder = OwnFolder(spark, shared_folder(spark), "forecourt")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)

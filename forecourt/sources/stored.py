@@ -77,6 +77,8 @@ class StoredTable:
         overriding = [write for write in writes[1:] if write.mode == "upsert"]
         if not overriding and writes[0].mode != "upsert":
             return self._scan(writes, self.schema)
+        if not self.key:
+            raise ValueError(f"{self.path} holds upserts and can only be read with its key")
 
         versioned = schemas.schema(self.schema, _write=schemas.LONG, _cleared=schemas.FLAG)
         rows = self._scan(writes, versioned).where("_cleared IS NULL")
@@ -98,7 +100,7 @@ class StoredTable:
 
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
-        markers = (name.split(".", 3) for name in files.list_names(self.spark, self._markers))
+        markers = (name.split(".", 3) for name in files.list_markers(self.spark, self._markers))
         return sorted(
             Write(int(number), mode, folder, unquote(label))
             for number, mode, folder, label in markers
@@ -154,10 +156,17 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def publish_table(rows: DataFrame, path: str) -> DataFrame:
-    """Fully replace the stored table at `path` with `rows`, and return what it now holds."""
-    table = StoredTable(rows.sparkSession, path, rows.schema)
+def publish_table(rows: DataFrame, path: str, catalog_name: str | None = None) -> DataFrame:
+    """Fully replace the stored table at `path` with `rows`, and return what it now holds.
+
+    With `catalog_name`, a lasting view of that name is pointed at the new content, for BI tools.
+    """
+    spark = rows.sparkSession
+    table = StoredTable(spark, path, rows.schema)
     table.replace(rows)
+    if catalog_name:
+        folder = table.current_folders()[0].replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW {catalog_name} AS SELECT * FROM parquet.`{folder}`")
     return table.read()
 
 

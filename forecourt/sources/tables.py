@@ -8,8 +8,10 @@ from pyspark.sql.types import StructType
 from forecourt.functions.times import is_before
 from forecourt.schemas import SOURCE_TABLES
 from forecourt.sources import files
+from forecourt.sources.stored import StoredTable
 
 CATALOG_PREFIX = "table:"
+STORED_PREFIX = "stored:"
 
 
 class MissingColumnsError(ValueError):
@@ -24,11 +26,17 @@ def require_columns(rows: DataFrame, schema: StructType, source: str) -> None:
 
 
 def scan(spark: SparkSession, location: str, schema: StructType, verify: bool = False) -> DataFrame:
-    """Read the declared columns of a Parquet path, or of a catalog table given as "table:NAME".
+    """Read the declared columns of a Parquet path, a catalog's "table:NAME" or a "stored:PATH".
 
     Parquet reads an absent column as nulls. `verify` inspects the files first and fails instead,
     as any job that publishes its result should.
     """
+    if location.startswith(STORED_PREFIX):
+        stored = StoredTable(spark, location.removeprefix(STORED_PREFIX), schema)
+        if not (folders := stored.current_folders()):
+            raise FileNotFoundError(f"there is no stored table at {stored.path}")
+        require_columns(spark.read.parquet(folders[-1]), schema, location)
+        return stored.read()
     if location.startswith(CATALOG_PREFIX):
         table = spark.table(location.removeprefix(CATALOG_PREFIX))
         require_columns(table, schema, location)

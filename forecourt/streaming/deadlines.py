@@ -62,7 +62,7 @@ class ReviewDeadlines(StreamJob):
 
 
 def settle(events: DataFrame, deadline_hours: int) -> DataFrame:
-    """The outcome of each load in `events`. Walking back in time finds its next decision unpaired."""
+    """The outcome of each load in `events`. Walking back in time finds its next decision."""
     walked = in_order(
         events.distinct(),
         ["listing_id"],
@@ -70,9 +70,10 @@ def settle(events: DataFrame, deadline_hours: int) -> DataFrame:
         descending=True,
         next_decision=Running("min", "if(is_decision, happened, NULL)"),
     )
+    timely = f"next_decision <= happened + {hours(deadline_hours)}"
     outcomes = walked.where("NOT is_decision").selectExpr(
         "listing_id",
         "happened AS loaded_at",
-        f"if(next_decision <= happened + {hours(deadline_hours)}, next_decision, NULL) AS decided_at",
+        f"if({timely}, next_decision, NULL) AS decided_at",
     )
     return derive(outcomes, overdue="decided_at IS NULL")

@@ -64,7 +64,8 @@ class RepostEpisodes(StreamJob):
 def unite(spans: DataFrame, gap_hours: int) -> DataFrame:
     """Combine a vehicle's spans of postings that overlap or are at most `gap_hours` apart."""
     so_far = "PARTITION BY vin ORDER BY first_posted, last_posted"
-    previous_end = f"max(last_posted) OVER ({so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    previous_end = f"max(last_posted) OVER ({earlier})"
     marked = derive(spans, after_silence=f"first_posted > {previous_end} + {hours(gap_hours)}")
     numbered = derive(marked, episode=f"count_if(after_silence) OVER ({so_far})")
     return numbered.groupBy("vin", "episode").agg(*named(**_COMBINED)).drop("episode")

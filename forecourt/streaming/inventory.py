@@ -79,7 +79,8 @@ class InventoryFromDecisions(StreamJob):
         changed = self._decisions.written(label)
         changed_ids = changed.select("listing_id")
 
-        resolved = review.resolve_reviews(review.audit_queue(graded, changed, self.rules), self.rules)
+        queue = review.audit_queue(graded, changed, self.rules)
+        resolved = review.resolve_reviews(queue, self.rules)
         withdrawn = self._releases.read(before=label).join(changed_ids, "listing_id", "left_semi")
         self._releases.upsert(inventory.released_history(resolved), label, clear=withdrawn)
 

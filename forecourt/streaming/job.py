@@ -30,7 +30,7 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Process `streams` at the interval `every`, or without it up to what has arrived by now."""
+        """Process `streams` at the interval `every`, or else up to what has arrived by now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt import schemas
 from forecourt.functions import quality
-from forecourt.functions.sql import derive, literal, named, struct
+from forecourt.functions.digests import row_digest
+from forecourt.functions.sql import derive, literal, named
 from forecourt.functions.text import is_blank
 from forecourt.functions.times import hours
 from forecourt.operators.cleaning import grade_listings
@@ -47,7 +48,7 @@ class ListingRouter(StreamJob):
     def result(self) -> DataFrame:
         reader = self.spark.read.schema(schemas.LISTING)
         return union_all(
-            reader.parquet(f"{self.folder}/{name}").selectExpr(f"{literal(name)} AS destination", "*")
+            reader.parquet(f"{self.folder}/{name}").select(*named(destination=literal(name)), "*")
             for name in ("accepted", "audit")
         )
 
@@ -71,9 +72,7 @@ class ListingDeduplicator(StreamJob):
         return self._first_seen.read().drop("digest")
 
     def _store(self, batch: DataFrame, label: str) -> None:
-        # As text, a time keeps its microseconds, which JSON's own time format would drop.
-        content = struct(f"string({name})" for name in batch.columns)
-        digested = derive(batch.distinct(), digest=f"unhex(sha2(to_json({content}), 256))")
+        digested = derive(batch.distinct(), digest=row_digest(batch.columns))
         arrivals, seen = with_stored_rows(self._first_seen, digested)
         self._first_seen.append(arrivals.join(seen, "digest", "left_anti"), label)
 

@@ -1,4 +1,4 @@
-"""Made-up source tables that are dense in ties, boundary values, nulls and deliberately broken text."""
+"""Made-up source tables, dense in ties, boundary values, nulls and deliberately broken text."""
 
 import math
 from datetime import datetime, timedelta
@@ -8,26 +8,30 @@ from forecourt import schemas
 from forecourt.sources.csv_load import HEADER
 
 PLACEHOLDER_VIN = "0" * 17
-MAKES = ["Ford", "Ford", "FORD", "Land", "Land Rover", "Haul ", " Kia", "Škoda", "A%_", "", " ", None]
+MAKES = ["Ford", "Ford", "FORD", "Land", "Land Rover", "Haul ", " Kia", "Škoda", "A%_"]
+MAKES += ["", " ", None]
 
 ODD_VINS = [None, "", " ", "\t", "abc", "ABC", " abc", "ñ1", "1" * 17]
-ODD_MAKES = [None] * 8 + ["", " ", " ford ", "FORD", "d'or", "o-v", "škoda", "😀", "￮"]
+ODD_MAKES = [None] * 8 + ["", " ", " ford ", "FORD", "d'or", "o-v", "škoda", "😀", "\uffee"]
 ODD_MODELS = [
-    *(None, "", " ", " ", "-", "--", "---", "/", "n/a", " Na ", "none\n", "UNKNOWN"),
-    *("$99 down", " *new*", "(300)", "\t/x", "ford", "ford ", "ford  n/a", "FORD f-150", " ford ka"),
+    *(None, "", " ", "\u00a0", "-", "--", "---", "/", "n/a", " Na ", "none\n", "UNKNOWN"),
+    *("$99 down", " *new*", "(300)", "\t/x"),
+    *("ford", "ford ", "ford  n/a", "FORD f-150", " ford ka"),
     *("land rover  sport ", "land cruiser", "haul x", "haul  x", " kia rio", "škoda ŽIŽ", "a%_ z"),
     *("axy z", "frod ka", "fordd ka", "lnad rovr x", "skoda x", "a~ b~c", "2.4T d'OR x_y\tz"),
 ]
 ODD_PRICES = [None, -1, 0, 1, 99, 100, 499, 500, 100_001, 1_000_000, 1_000_001, 5_000_000_000]
 ODD_MILEAGES = [None, -1, 0, 300_000, 999_998, 999_999, 1_000_000, 7_000_000_000]
-ODD_TITLES = [None, "", "SALVAGE", "salvage ", "parts only", "parts-only", "Missing", " missing", "lien"]
+ODD_TITLES = [None, "", "SALVAGE", "salvage ", "parts only", "parts-only"]
+ODD_TITLES += ["Missing", " missing", "lien"]
 TEXTS = [
     *(None, "", " ", "plain", " padded\t", "a,b", '"', '""', 'say "hi"', '"a",b', "back\\slash\\"),
     *('\\"', "two\nlines", "two\r\nlines\r\n", "\r", "\n", "#hash", "\\N", "null", "🚗 é", "x" * 70),
 ]
 PLACES = [
     *((None, None), (None, 181.0), (91.0, 0.0), (math.nan, 0.0), (0.0, math.inf), (0.0, 0.0)),
-    *((90.0, -180.0), (89.99, 10.0), (89.99, -170.0), (10.0, 179.99), (10.0, -179.99), (-90.0, 5.0)),
+    *((90.0, -180.0), (89.99, 10.0), (89.99, -170.0)),
+    *((10.0, 179.99), (10.0, -179.99), (-90.0, 5.0)),
 ]
 STATUSES = ["approved", "updated"] * 4 + ["rejected", "rejected", "pending", None, "", "Approved"]
 
@@ -92,7 +96,8 @@ class _Draw(Random):
 
     def time(self) -> datetime:
         """Often exactly a day, a week or two weeks from another, and across a change of clocks."""
-        start = self.choice([datetime(2024, 3, 3, 2, 30), datetime(2024, 9, 24), datetime(2024, 11, 2)])
+        starts = [datetime(2024, 3, 3, 2, 30), datetime(2024, 9, 24), datetime(2024, 11, 2)]
+        start = self.choice(starts)
         days = self.mostly([0, 1, 2, 7, 8, 14, 28, 29], range(-200, 60), share=0.3)
         return start + timedelta(days=days, microseconds=self.mostly([0], [-1, 1], share=0.2))
 
@@ -112,14 +117,18 @@ class _Draw(Random):
             "manufacturer": self.mostly(["ford", "ford", "kia"], ODD_MAKES, share=0.3),
             "model": self.mostly(["ka", "ka", "Ka ", "cr-v"], ODD_MODELS, share=0.3),
             "year": self.mostly([2014, 2015, 2019], [None, -1, 0, 1950, 2025, 2026, 1999]),
-            "odometer": self.mostly([9000, 10_000, 11_001, self.randrange(99) * 1000], ODD_MILEAGES),
+            "odometer": self.mostly(
+                [9000, 10_000, 11_001, self.randrange(99) * 1000], ODD_MILEAGES
+            ),
             "fuel": self.mostly(["gas", "diesel"], [None, "", "GAS", "plug-in hybrid"]),
             "transmission": self.choice(["manual", " manual", None]),
             "drive": self.choice(["fwd", "4wd", None]),
             "paint_color": self.choice(["blue", "OFF-WHITE", None]),
             "condition": self.choice(["like new", "good", None]),
             "title_status": self.mostly(["clean"], ODD_TITLES),
-            "image_url": self.mostly([None, "stock", f"p{self.randrange(900)}"], ["", " ", *self.vins]),
+            "image_url": self.mostly(
+                [None, "stock", f"p{self.randrange(900)}"], ["", " ", *self.vins]
+            ),
             "description": self.choice(TEXTS),
             "posting_date": self.mostly([self.time()], [None]),
             "region": self.mostly(["north", "south bay", "a / b"], [None, "NORTH", ""]),
@@ -155,7 +164,9 @@ class _Draw(Random):
             "state": self.choice([None, None, "co", ""]),
             "latitude": latitude,
             "longitude": longitude,
-            "radius_km": self.mostly([0.0, 5.0, 64.0, 9e3, 2e4], [None, math.nan, math.inf, -1.0], 0.2),
+            "radius_km": self.mostly(
+                [0.0, 5.0, 64.0, 9e3, 2e4], [None, math.nan, math.inf, -1.0], share=0.2
+            ),
             "scenario_id": self.choice([None, None, None, 0, 0, 1, 2, 3, 5, 6, 99]),
         }
 
@@ -169,7 +180,8 @@ class _Draw(Random):
 
         fields = [field(column) for column in schemas.ADVERTISEMENT]
         if self.random() < 0.2:
-            fields[self.choice([0, 4, 19])] = self.choice(['a"b', '"a"b', '"open', "a,b", "a\n", ' "a"'])
+            broken = self.choice(['a"b', '"a"b', '"open', "a,b", "a\n", ' "a"'])
+            fields[self.choice([0, 4, 19])] = broken
         return self.mostly([",".join(fields)], ["", HEADER, "1,2", "," * 19], share=0.05)
 
     def csv_records(self, count: int) -> list[dict]:

@@ -47,7 +47,9 @@ def ad(id: int | None, **changes) -> dict:
     } | changes
 
 
-def decision(listing_id: int | None, status: str | None, at: datetime | None = None, **fixes) -> dict:
+def decision(
+    listing_id: int | None, status: str | None, at: datetime | None = None, **fixes
+) -> dict:
     """A review; `fixes` are its corrections, named without the prefix."""
     corrections = {f"corrected_{name}": value for name, value in fixes.items()}
     return {"listing_id": listing_id, "approval_status": status, "reviewed_at": at, **corrections}

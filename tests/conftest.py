@@ -3,7 +3,7 @@ import os
 import pytest
 
 from forecourt.scale.ordered import ROWS_PER_SLICE_SETTING
-from forecourt.session import start_session
+from forecourt.session import SHORT_LOCAL_RUNS, start_session
 from tests import awkward_tables
 from tests.builders import write_data_folder
 
@@ -13,13 +13,12 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = start_session("local[*]", settings)
+    session = start_session("local[*]", SHORT_LOCAL_RUNS | settings)
     yield session
     session.stop()
 

@@ -14,7 +14,16 @@ from forecourt.sources.csv_load import HEADER
 from forecourt.sources.review_store import ReviewStore
 from forecourt.sources.stored import StoredTable
 from forecourt.sources.tables import MissingColumnsError
-from tests.builders import MAKES, ad, bag, decision, frame, listed, stop_before_commit, write_data_folder
+from tests.builders import (
+    MAKES,
+    ad,
+    bag,
+    decision,
+    frame,
+    listed,
+    stop_before_commit,
+    write_data_folder,
+)
 
 SEPTEMBER, OCTOBER, NOVEMBER = (datetime(2024, month, 1) for month in (9, 10, 11))
 
@@ -44,7 +53,7 @@ def test_a_stopped_build_leaves_the_previous_inventory(spark, tmp_path):
     assert listed(shown.read(), "vin") == [("V2",)]
 
 
-def test_a_source_without_its_columns_stops_the_build_before_any_write(spark, awkward_dir, tmp_path):
+def test_a_missing_column_stops_the_build_before_any_write(spark, awkward_dir, tmp_path):
     sources = Sources.in_folder(awkward_dir)
     with pytest.raises(MissingColumnsError, match="approval_status"):
         build_all_datasets(spark, replace(sources, reviews=sources.listings), str(tmp_path))
@@ -64,13 +73,16 @@ def test_a_rebuild_reports_vehicles_that_a_revised_decision_removes(spark, tmp_p
 
 def test_deliveries_touch_only_their_vehicles_and_survive_a_stop_at_any_step(spark, tmp_path):
     def reopen():
-        return IncrementalInventory(spark, str(tmp_path), frame(spark, schemas.MANUFACTURERS, MAKES))
+        makes = frame(spark, schemas.MANUFACTURERS, MAKES)
+        return IncrementalInventory(spark, str(tmp_path), makes)
 
     def apply(name, ads, reviews):
-        reopen().apply(name, frame(spark, schemas.RAW_LISTINGS, ads), frame(spark, schemas.REVIEWS, reviews))
+        listings = frame(spark, schemas.RAW_LISTINGS, ads)
+        reopen().apply(name, listings, frame(spark, schemas.REVIEWS, reviews))
 
     # Listing 2 is decided after it arrives and listing 4 before; listing 5 is a late, older one.
-    first = [ad(1, vin="a", posting_date=OCTOBER), ad(2, vin=None), ad(3)], [decision(4, "approved")]
+    first_ads = [ad(1, vin="a", posting_date=OCTOBER), ad(2, vin=None), ad(3)]
+    first = first_ads, [decision(4, "approved")]
     second = [ad(4, price=1), ad(5, vin="a")], [decision(2, "updated", vin="B")]
     apply("first", *first)
     for table in ("graded", "reviews", "history", "inventory"):
@@ -86,12 +98,14 @@ def test_deliveries_touch_only_their_vehicles_and_survive_a_stop_at_any_step(spa
     stored = reopen()
     assert listed(stored.history.read(), "listing_id") == [(1,), (2,), (3,), (4,), (5,)]
     assert listed(stored.inventory.written("second"), "vin") == [("B",), ("V4",)]
-    assert listed(stored.inventory.read(), "vin", "listing_id") == [("A", 1), ("B", 2), ("V3", 3), ("V4", 4)]
+    shown = listed(stored.inventory.read(), "vin", "listing_id")
+    assert shown == [("A", 1), ("B", 2), ("V3", 3), ("V4", 4)]
 
 
 def test_rules_that_can_withdraw_history_need_a_full_build(spark, tmp_path):
+    makes = frame(spark, schemas.MANUFACTURERS, [])
     with pytest.raises(ValueError, match="latest_review_only"):
-        IncrementalInventory(spark, str(tmp_path), frame(spark, schemas.MANUFACTURERS, []), STRICT_RULES)
+        IncrementalInventory(spark, str(tmp_path), makes, STRICT_RULES)
 
 
 def test_the_check_command_tells_whether_all_tests_passed(spark, tmp_path):
@@ -100,18 +114,32 @@ def test_the_check_command_tells_whether_all_tests_passed(spark, tmp_path):
     assert cli.main(["check", data_dir, "--strict"]) == 0
 
 
-def test_commands_build_query_export_and_load(spark, tmp_path, capsys):
+def test_commands_list_query_and_export(spark, tmp_path, capsys):
     data_dir = write_data_folder(tmp_path, raw_listings=[ad(1), ad(2, price=0)])
-    (tmp_path / "makes.csv").write_text("manufacturer\nKia\n")
-    (tmp_path / "ads.csv").write_text(f"{HEADER}\n7{',' * 19}\ntoo,short\n")
     printed = {
         ("list",): "consumer_inventory",
-        ("build", data_dir, f"{tmp_path}/out"): "quarantine_rejected",
         ("query", "audit_queue", data_dir): "invalid_nonpositive",
         ("export-csv", f"{data_dir}/raw_listings.parquet", f"{tmp_path}/export"): ".csv",
-        ("load-makes", f"{tmp_path}/makes.csv", f"{tmp_path}/makes"): "1 makes",
-        ("load-csv", f"{tmp_path}/ads.csv", f"{tmp_path}/landing"): "1 loaded, 1 rejected",
     }
     for arguments, expected in printed.items():
         assert cli.main(arguments) == 0
         assert expected in capsys.readouterr().out
+
+
+def test_commands_lead_from_csv_files_to_an_inventory_in_the_catalog(spark, tmp_path, capsys):
+    home = write_data_folder(tmp_path, listing_reviews=[decision(7, "approved")])
+    (tmp_path / "makes.csv").write_text("manufacturer\nKia\n")
+    records = [HEADER, "7,99,v7,,kia rio,,0,,,,,,clean,,,,,,,", "too,short"]
+    (tmp_path / "ads.csv").write_text("\n".join(records))
+    printed = {
+        f"load-csv {home}/ads.csv {home}/landing": "1 loaded, 1 rejected",
+        f"load-makes {home}/makes.csv {home}/makes": "1 makes",
+        f"add-reviews {home}/reviews {home}/listing_reviews.parquet": "1 decisions",
+        f"build {home} {home}/out --database default --listings stored:{home}/landing/listings"
+        f" --manufacturers stored:{home}/makes --reviews stored:{home}/reviews": "listing_fact",
+    }
+    for command, expected in printed.items():
+        assert cli.main(command.split()) == 0
+        assert expected in capsys.readouterr().out
+    shown = spark.newSession().table("default.consumer_inventory")
+    assert listed(shown, "vin", "make", "record_resolution") == [("V7", "Kia", "approved")]

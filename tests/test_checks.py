@@ -27,13 +27,13 @@ def report_on(spark, rows, tests):
     return checks.data_test_report(dict.fromkeys(checks.REQUIRED_COLUMNS, table), tests)
 
 
-@pytest.mark.parametrize("tests", [checks.standard_tests(), checks.stored_inventory_tests()])
+@pytest.mark.parametrize("tests", [checks.standard_tests(), checks.extra_inventory_tests()])
 def test_clean_data_passes(spark, tests):
     assert checks.all_passed(report_on(spark, [CLEAN], tests))
 
 
 def test_every_test_finds_its_one_violation(spark):
-    tests = checks.standard_tests() + checks.stored_inventory_tests()
+    tests = checks.standard_tests() + checks.extra_inventory_tests()
     report = report_on(spark, [CLEAN, CLEAN | WRONG, {}], tests)
     assert listed(report, "violations", "passed") == [(1, False)] * 18
     assert not checks.all_passed(report)

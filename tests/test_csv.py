@@ -11,7 +11,7 @@ from forecourt import schemas
 from forecourt.plans.merge import AdvertisementTable
 from forecourt.sources.csv_export import CsvExport
 from forecourt.sources.csv_files import read_csv_records
-from forecourt.sources.csv_load import COLUMNS, HEADER, LandingTable
+from forecourt.sources.csv_load import COLUMNS, HEADER, CsvLanding
 from forecourt.sources.tables import read_table
 from tests.awkward_tables import csv_field
 from tests.builders import ad, bag, frame, listed, session_with, stop_before_commit
@@ -24,37 +24,40 @@ def record(**fields) -> str:
 def delivery(spark, **files):
     rows = [(name, *line) for name, texts in files.items() for line in enumerate([HEADER, *texts])]
     names = schemas.CSV_RECORDS.names
-    return frame(spark, schemas.CSV_RECORDS, [dict(zip(names, (i, *row))) for i, row in enumerate(rows)])
+    numbered = [dict(zip(names, (number, *row))) for number, row in enumerate(rows)]
+    return frame(spark, schemas.CSV_RECORDS, numbered)
 
 
-def tricky_texts(count: int, characters: str = 'ab""",,\\ \t\n\n\r#é🚗\0﻿￿') -> list[str]:
+def tricky_texts(count: int, characters: str = 'ab""",,\\ \t\n\n\r#é🚗\0\ufeff\uffff') -> list[str]:
     draw = Random(1)
     return ["".join(draw.choices(characters, k=draw.randint(1, 7))) for _ in range(count)]
 
 
 def test_any_text_is_loaded_exactly(spark, tmp_path):
     texts = [*tricky_texts(3000), 'a "long" one,\n' * 20_000]
-    landing = LandingTable(spark, str(tmp_path))
-    landing.load(delivery(spark, a=[record(id=id, description=text) for id, text in enumerate(texts)]))
+    landing = CsvLanding(spark, str(tmp_path))
+    records = [record(id=id, description=text) for id, text in enumerate(texts)]
+    landing.load(delivery(spark, a=records))
     assert listed(landing.advertisements(), "id", "description") == list(enumerate(texts))
 
 
 def test_no_file_is_loaded_twice_and_rejects_are_kept(spark, tmp_path):
-    landing = LandingTable(spark, f"{tmp_path}/landing")
+    landing = CsvLanding(spark, f"{tmp_path}/landing")
     files = {"a": [record(id=1), '2,"cut off', record(id=1)], "only_rejects": [""]}
     with stop_before_commit("landing"):
         landing.load(delivery(spark, **files))
     landing.load(delivery(spark, **files))
     landing.load(delivery(spark, **files, b=[record(id=3)]))
     assert listed(landing.advertisements(), "id") == [(1,), (1,), (3,)]
-    assert listed(landing.rejected()) == [("a", 2, '2,"cut off'), ("only_rejects", 1, "")]
+    rejected = listed(landing.rejected.read(), "file_name", "record_no", "csv_text")
+    assert rejected == [("a", 2, '2,"cut off'), ("only_rejects", 1, "")]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_file_is_cut_into_records_by_many_tasks(strained, tmp_path, line_end):
     texts = tricky_texts(1500, 'ab""",,\\ \n\n\r#é')
     records = [HEADER] + [",".join(map(csv_field, texts[at : at + 3])) for at in range(0, 1500, 3)]
-    (tmp_path / "a.csv").write_bytes(("﻿" + line_end.join(records)).encode())
+    (tmp_path / "a.csv").write_bytes(("\ufeff" + line_end.join(records)).encode())
     (tmp_path / "b.csv").write_bytes(f"{HEADER}{line_end}last{line_end}".encode())
     settings = {"spark.sql.files.maxPartitionBytes": 2000, "spark.forecourt.rowsPerSlice": 300}
     found = listed(read_csv_records(session_with(strained, settings), str(tmp_path)))
@@ -72,12 +75,14 @@ def test_a_stray_or_unclosed_quote_harms_no_other_record(spark, tmp_path):
 def test_exported_parts_are_full_valid_and_within_the_cap(spark, awkward_dir, tmp_path):
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 70})
     extra = [ad(0, description=text) for text in [*tricky_texts(2000), "é" * 10_000, "é" * 10_000]]
-    rows = read_table(session, awkward_dir, "raw_listings").union(frame(session, schemas.RAW_LISTINGS, extra))
+    rows = read_table(session, awkward_dir, "raw_listings")
+    rows = rows.union(frame(session, schemas.RAW_LISTINGS, extra))
     export = CsvExport(session, str(tmp_path))
     manifest = export.write(rows.coalesce(2), max_bytes=20_000).collect()
 
     assert bag(export.read()) == bag(rows)
-    assert {Path(part.file.removeprefix("file:")) for part in manifest} == set(tmp_path.rglob("*.csv"))
+    named_files = {Path(part.file.removeprefix("file:")) for part in manifest}
+    assert named_files == set(tmp_path.rglob("*.csv"))
     for part in manifest:
         content = Path(part.file.removeprefix("file:")).read_bytes()
         header, *records = csv.reader(io.StringIO(content.decode(), newline=""), strict=True)
@@ -100,7 +105,8 @@ def test_a_new_export_replaces_the_old_one_only_once_finished(spark, tmp_path):
 
 def test_a_merge_can_be_stopped_rerun_and_repeated(spark, tmp_path):
     table = AdvertisementTable(spark, str(tmp_path))
-    table.initialize(frame(spark, schemas.RAW_LISTINGS, [{"id": id, "price": 5} for id in (1, 2, 3)]))
+    stored = [{"id": id, "price": 5} for id in (1, 2, 3)]
+    table.initialize(frame(spark, schemas.RAW_LISTINGS, stored))
     sent = [record(id=2, price=5), record(id=3, price=9), record(id=3), record(id=4), record(), "x"]
     with stop_before_commit("advertisements"):
         table.merge("monday", delivery(spark, a=sent))

@@ -45,6 +45,7 @@ def test_makes_are_recovered_without_guessing(spark):
 
 
 FIXED_PRICE = {"listing_price": 22_000}
+BAD_TITLE = {"title_status": "Salvage"}
 
 # The faults of a listing and its reviews; then its rows in the queue, the quarantine and the
 # resolved listings, and the ways in which it enters the history.
@@ -55,7 +56,7 @@ ROUTES = [
     ({"price": 0}, [(None, {})], (1, 0, 0), []),
     ({"price": 0}, [("rejected", {})], (1, 1, 0), []),
     ({"price": 0}, [("updated", FIXED_PRICE)], (1, 0, 1), ["updated"]),
-    ({"price": 0}, [("updated", FIXED_PRICE | {"title_status": "Salvage"})], (1, 0, 1), ["updated"]),
+    ({"price": 0}, [("updated", FIXED_PRICE | BAD_TITLE)], (1, 0, 1), ["updated"]),
     ({"price": 0}, [("approved", FIXED_PRICE)], (1, 0, 1), []),
     ({"price": 1_000_001}, [("approved", {})], (1, 0, 1), ["approved"]),
     ({"price": 100}, [("Approved", {})], (1, 0, 0), []),
@@ -78,7 +79,9 @@ ROUTES = [
 def routed(spark):
     ads = [ad(id, **route[0]) for id, route in enumerate(ROUTES)]
     reviews = [
-        decision(id, status, **fixes) for id, route in enumerate(ROUTES) for status, fixes in route[1]
+        decision(id, status, **fixes)
+        for id, route in enumerate(ROUTES)
+        for status, fixes in route[1]
     ]
     data = datasets(spark, ads, reviews)
     steps = (data.audit_queue, data.quarantine_rejected, data.resolve_reviews)
@@ -137,7 +140,10 @@ EFFECTS = {
     "keep_null_titles": ([], [(2, "V2", "Ford")]),
     "clean_lookup": ([(3, "V3", "Mazda"), (5, "V5", "Land")], [(4, "V4", "Freightliner")]),
     "blank_make_is_null": ([(6, "V6", " ")], [(6, "V6", "BMW")]),
-    "normalize_vins": ([(7, " V7 ", "Ford"), (8, "v8", "Ford")], [(7, "V7", "Ford"), (8, "V8", "Ford")]),
+    "normalize_vins": (
+        [(7, " V7 ", "Ford"), (8, "v8", "Ford")],
+        [(7, "V7", "Ford"), (8, "V8", "Ford")],
+    ),
     "latest_review_only": ([(9, "V9", "Ford")], []),
 }
 

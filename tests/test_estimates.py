@@ -1,4 +1,4 @@
-"""Sketches stay within their stated error, and the price index equals a direct least-squares fit."""
+"""Sketches stay within their stated error, and the price index equals a direct fit."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -51,11 +51,12 @@ def test_distinct_vehicles_are_within_five_percent(spark, data_dir):
     seen = defaultdict(list)
     for row in raw_rows(data_dir):
         if key(row["vin"]) and row["posting_date"]:
-            state, month = row["state"] and row["state"].upper(), row["posting_date"].date().replace(day=1)
+            state = row["state"] and row["state"].upper()
+            month = row["posting_date"].date().replace(day=1)
             for group in [("month", state, month), ("state", state, None), ("all", None, None)]:
                 seen[group].append(key(row["vin"]))
     estimates = listed(quality.approx_distinct_vehicles(spark, data_dir))
-    assert {row[:3]: row[3] for row in estimates} == {group: len(vins) for group, vins in seen.items()}
+    assert {row[:3]: row[3] for row in estimates} == {at: len(vins) for at, vins in seen.items()}
     for *group, _, vehicles in estimates:
         assert vehicles == pytest.approx(len(set(seen[tuple(group)])), rel=0.05, abs=2)
 
@@ -70,23 +71,26 @@ def assert_frequent_vins(reported, counts: dict, total: int):
     assert all(row.total_listings == total for row in reported)
     assert all(abs(row.listings - counts[row.vin]) <= 0.0002 * total for row in reported)
     assert all(counts[row.vin] >= 0.0003 * total for row in reported)
-    assert {vin for vin, count in counts.items() if count >= 0.0005 * total} <= {r.vin for r in reported}
+    frequent = {vin for vin, count in counts.items() if count >= 0.0005 * total}
+    assert frequent <= {row.vin for row in reported}
 
 
 def test_frequent_vins_are_found(spark, data_dir):
     counts = Counter(filter(None, (key(row["vin"]) for row in raw_rows(data_dir))))
-    assert_frequent_vins(quality.approx_frequent_vins(spark, data_dir).collect(), counts, counts.total())
+    reported = quality.approx_frequent_vins(spark, data_dir).collect()
+    assert_frequent_vins(reported, counts, counts.total())
 
 
 def test_frequent_vins_keep_their_bound_once_the_sketches_overflow(spark):
-    vin = "CASE WHEN id % 3 = 0 THEN '0' WHEN id % 3000 < 30 THEN 'M' || int(sqrt(id % 3000)) ELSE string(id) END"
+    vin = "if(id % 3 = 0, '0', if(id % 3000 < 30, 'M' || int(sqrt(id % 3000)), string(id)))"
     raw = spark.range(0, 600_000, numPartitions=5).selectExpr(f"{vin} AS vin")
     counts = dict(raw.groupBy("vin").count().where("count > 1").collect())
     assert_frequent_vins(sketches.approx_frequent_vins(raw, mergers=2).collect(), counts, 600_000)
 
 
 def test_price_index_equals_least_squares_over_all_pairs(strained, data_dir):
-    timeline = run_sql(f"FROM ({plain_sql.statement('vin_price_timeline')}) ORDER BY 1, 2", data_dir)
+    in_posting_order = f"FROM ({plain_sql.statement('vin_price_timeline')}) ORDER BY 1, 2"
+    timeline = run_sql(in_posting_order, data_dir)
     dated = [
         (row["vin"], row["posting_date"].date().replace(day=1), row["listing_price"])
         for row in timeline.to_pylist()
@@ -113,7 +117,10 @@ def test_price_index_equals_least_squares_over_all_pairs(strained, data_dir):
 def test_price_index_leaves_out_months_that_no_pair_links_to_the_first(spark):
     prices = [("A", 1, 1000), ("A", 3, 500), ("B", 2, 800), ("B", 3, 1600), ("B", 4, 3201)]
     prices += [("C", 5, 900), ("C", 6, 900)]
-    rows = [{"vin": v, "posting_date": datetime(2024, m, 9), "listing_price": p} for v, m, p in prices]
+    rows = [
+        {"vin": vin, "posting_date": datetime(2024, month, 9), "listing_price": price}
+        for vin, month, price in prices
+    ]
     assert listed(repeat_listing_price_index(frame(spark, schemas.ACCEPTED_LISTING, rows))) == [
         (date(2024, 1, 1), 1, 1.0),
         (date(2024, 2, 1), 1, pytest.approx(0.25)),

@@ -21,7 +21,7 @@ def test_title_case_breaks_words_at_punctuation_but_not_at_apostrophes(spark):
         "ab-c 2.4T d'OR": "Ab-C 2.4t D'or",
         " a\tb\nc_d ": " A\tB\nC_D ",
         "éCLAIR финал": "Éclair Финал",
-        "no break": "No break",
+        "no\u00a0break": "No\u00a0break",
         "a~ b~c~": "A~ B~C~",
         "$0 \\x": "$0 \\X",
         "": "",
@@ -37,7 +37,7 @@ def test_looking_up_usual_values_changes_no_result(spark):
 
 
 def test_only_spaces_are_blank(spark):
-    cases = {None: True, "": True, "  ": True, "\t": False, " ": False, " a ": False}
+    cases = {None: True, "": True, "  ": True, "\t": False, "\u00a0": False, " a ": False}
     assert_maps(spark, is_blank("x"), cases)
 
 
@@ -56,12 +56,19 @@ def test_price_grades_and_reasons(spark):
 
 
 def test_prices_may_have_cents(spark):
-    cases = {0.01: "suspiciously_low", 499.99: "suspiciously_low", 1_000_000.01: "suspiciously_high"}
+    low, high = "suspiciously_low", "suspiciously_high"
+    cases = {0.01: low, 499.99: low, 1_000_000.01: high}
     assert_maps(spark, quality.classify_price("x"), cases)
 
 
 def test_mileage_grades(spark):
-    cases = {None: "missing", -1: "invalid", 0: "accepted", 999_998: "accepted", 999_999: "suspicious"}
+    cases = {
+        None: "missing",
+        -1: "invalid",
+        0: "accepted",
+        999_998: "accepted",
+        999_999: "suspicious",
+    }
     assert_maps(spark, quality.classify_mileage("x"), cases)
 
 
@@ -102,7 +109,7 @@ def test_distance_holds_across_the_poles_and_the_180th_meridian(spark):
 
 
 def test_csv_numbers_must_be_written_plainly(spark):
-    whole = {"7": 7, "-07.0": -7, "7.00": None, "+7": None, " 7": None, "7\n": None, "2147483648": None}
+    whole = {"7": 7, "-07.0": -7} | dict.fromkeys(["7.00", "+7", " 7", "7\n", "2147483648"])
     assert_maps(spark, csv_fields.parse_field("x", schemas.INT), whole)
     real = {"-1.5E-2": -0.015, "3": 3.0, ".5": None, "NaN": None, "1d": None}
     assert_maps(spark, csv_fields.parse_field("x", schemas.DOUBLE), real)

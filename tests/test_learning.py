@@ -1,4 +1,4 @@
-"""Learned models are accurate on held-out rows, blind to their answers, and defined for odd input."""
+"""Learned models are accurate on held-out rows, blind to their answers, and take odd input."""
 
 import os
 from datetime import datetime
@@ -33,7 +33,8 @@ def stated(name: str, data_dir: str) -> pd.DataFrame:
 
 
 def vehicles(spark, rows):
-    return frame(spark, schemas.ACCEPTED_LISTING, [{"vin": str(i), **row} for i, row in enumerate(rows)])
+    numbered = [{"vin": str(number), **row} for number, row in enumerate(rows)]
+    return frame(spark, schemas.ACCEPTED_LISTING, numbered)
 
 
 @pytest.mark.parametrize("name", [n for n in catalog() if n.startswith(("learn_", "canonical_"))])
@@ -47,15 +48,17 @@ def test_fair_prices_beat_the_median_price_by_far(spark, sample_dir):
     priced = pricing.learn_fair_price(spark, sample_dir).toPandas()
     assert sorted(priced.vin) == sorted(inventory.vin[~past])
     error = np.log(priced.fair_price / priced.listing_price).abs().median()
-    naive_error = np.log(inventory.listing_price[past].median() / priced.listing_price).abs().median()
+    median_price = inventory.listing_price[past].median()
+    naive_error = np.log(median_price / priced.listing_price).abs().median()
     assert error <= 0.4 * naive_error
 
 
 def test_fair_prices_ignore_the_prices_that_they_estimate(spark, awkward_dir):
     inventory = Datasets.read(spark, awkward_dir).consumer_inventory
-    altered = derive(inventory, listing_price=f"if({is_before('posting_date', CUTOFF)}, listing_price, 7)")
+    past = is_before("posting_date", CUTOFF)
+    altered = derive(inventory, listing_price=f"if({past}, listing_price, 7)").repartition(5)
     estimates = listed(learn_fair_price(inventory, CUTOFF), "vin", "fair_price")
-    assert listed(learn_fair_price(altered.repartition(5), CUTOFF), "vin", "fair_price") == estimates
+    assert listed(learn_fair_price(altered, CUTOFF), "vin", "fair_price") == estimates
     assert estimates and all(0 < price < np.inf for _, price in estimates)
 
 
@@ -73,7 +76,8 @@ def test_suggested_makes_are_right_for_held_out_listings(spark, sample_dir):
     others = staged[(staged.label == "") | ~(staged.posting_date < CUTOFF)]
     suggested = suggestions.learn_missing_make(spark, sample_dir).toPandas().set_index("model")
     labelled = others[others.label != ""]
-    assert dict(suggested.labelled_rows + suggested.unlabelled_rows) == dict(others.model.value_counts())
+    rows_per_model = suggested.labelled_rows + suggested.unlabelled_rows
+    assert dict(rows_per_model) == dict(others.model.value_counts())
     assert suggested.labelled_rows.sum() == len(labelled)
     assert suggested.confidence.between(0, 1).all()
     assert (labelled.model.map(suggested.suggested_make) == labelled.label).mean() >= 0.95
@@ -121,7 +125,8 @@ def test_rejection_chances_ignore_the_reviews_of_the_scored_listings(spark, awkw
 
 
 def test_rejection_chance_with_one_past_outcome_or_none(spark):
-    data = datasets(spark, [ad(1, price=0), ad(2, vin=None), ad(3)], [decision(1, "rejected", PAST)])
+    ads = [ad(1, price=0), ad(2, vin=None), ad(3)]
+    data = datasets(spark, ads, [decision(1, "rejected", PAST)])
     sources = data.graded, data.listing_reviews
     assert listed(learn_review_outcome(*sources, CUTOFF)) == [(2, None, pytest.approx(1, abs=0.01))]
     assert listed(learn_review_outcome(*sources, "2000-01-01")) == [(1, 1, None), (2, None, None)]
@@ -180,7 +185,8 @@ def test_model_texts_are_filed_under_their_model(strained):
     ads += [ad(1, model=None), ad(1, manufacturer=" ")]
     names = listed(canonical_model_names(datasets(strained, ads).repair_make_model))
     assert len(names) == len(SPELLINGS)
-    assert {(m.lower(), text.lower()): (n, name, how) for m, text, name, how, n in names} == SPELLINGS
+    found = {(make.lower(), text.lower()): (n, name, how) for make, text, name, how, n in names}
+    assert found == SPELLINGS
 
 
 def test_the_model_list_is_short_and_covers_nearly_all_listings(spark, large_dir):

@@ -20,7 +20,8 @@ def compare(name, session, data_dir) -> int:
 @pytest.fixture(scope="module")
 def comparisons(request):
     """The selected comparisons, started side by side since small queries leave most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(

@@ -90,7 +90,8 @@ def test_counts_within_a_span_equal_all_pairs(strained):
     draw = Random(3)
     keys = skewed_keys(draw, 600)
     times = [datetime(2024, 3, 8) + timedelta(hours=draw.randrange(99)) for _ in keys]
-    counted = count_within(columns(strained, key=keys, time=times), ["key"], "time", "INTERVAL 5 HOURS", "n")
+    table = columns(strained, key=keys, time=times)
+    counted = count_within(table, ["key"], "time", "INTERVAL 5 HOURS", "n")
     rows = list(zip(keys, times))
     assert bag(counted) == Counter(
         (key, time, sum(k == key and abs(t - time) <= timedelta(hours=5) for k, t in rows))
@@ -103,7 +104,8 @@ def test_quantiles_equal_those_of_the_sorted_values(strained):
     keys = skewed_keys(draw, 3000)
     values = [draw.choice([None, 7, draw.randrange(-999, 10**10)]) for _ in keys]
     shares = {"p0": 0, "p50": 0.5, "p999": 0.999, "p100": 1}
-    described = describe(columns(strained, key=keys, value=values), ["key"], "value", shares).collect()
+    table = columns(strained, key=keys, value=values)
+    described = describe(table, ["key"], "value", shares).collect()
     assert {row.key: row.row_count for row in described} == Counter(keys)
     for row in described:
         known = [value for key, value in zip(keys, values) if key == row.key and value is not None]

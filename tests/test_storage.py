@@ -76,7 +76,8 @@ def test_many_upserts_are_compacted_into_plain_parquet(spark, table, pairs, monk
 
 def test_only_arrivals_that_beat_the_stored_row_are_written(table, pairs):
     keep_latest(table, pairs(("a", 5), ("b", 5), ("c", 5)), ["value"], "first")
-    keep_latest(table, pairs(("a", 4), ("b", 5), ("c", 6), ("c", 1), ("d", None)), ["value"], "second")
+    arrivals = pairs(("a", 4), ("b", 5), ("c", 6), ("c", 1), ("d", None))
+    keep_latest(table, arrivals, ["value"], "second")
     assert listed(table.written("second")) == [("c", 6), ("d", None)]
     assert listed(table.read()) == [("a", 5), ("b", 5), ("c", 6), ("d", None)]
 
@@ -100,11 +101,13 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_scans_ignore_extra_columns_and_refuse_missing_ones(spark, tmp_path):
     raw = frame(spark, schemas.RAW_LISTINGS, [ad(1)])
-    for name, rows in {"wider": raw.selectExpr("'x' AS url", "*"), "narrower": raw.drop("vin")}.items():
+    variants = {"wider": raw.selectExpr("'x' AS url", "*"), "narrower": raw.drop("vin")}
+    for name, rows in variants.items():
         rows.write.parquet(f"{tmp_path}/{name}")
         rows.createOrReplaceTempView(name)
     for prefix in (f"{tmp_path}/", "table:"):
-        assert listed(scan(spark, f"{prefix}wider", schemas.RAW_LISTINGS, verify=True)) == listed(raw)
+        scanned = scan(spark, f"{prefix}wider", schemas.RAW_LISTINGS, verify=True)
+        assert listed(scanned) == listed(raw)
         with pytest.raises(MissingColumnsError, match="vin"):
             scan(spark, f"{prefix}narrower", schemas.RAW_LISTINGS, verify=True)
 
@@ -128,7 +131,9 @@ def test_the_review_store_keeps_everything_and_each_delivery_once(spark, tmp_pat
 
 def test_the_make_list_is_loaded_as_spelled_and_replaces_the_old_one(spark, tmp_path):
     csv = tmp_path / "makes.csv"
-    csv.write_bytes('manufacturer\r\nŠkoda\r\nHaul \r\n"A, ""B"""\r\n#1\r\n \r\nKia\r\nKia'.encode())
+    lines = ["manufacturer", "Škoda", "Haul ", '"A, ""B"""', "#1", " ", "Kia", "Kia"]
+    csv.write_bytes("\r\n".join(lines).encode())
     for _ in range(2):
         loaded = lookup.load_manufacturers(spark, str(csv), f"{tmp_path}/makes")
-    assert [name for name, in listed(loaded)] == [" ", "#1", 'A, "B"', "Haul ", "Kia", "Kia", "Škoda"]
+    names = [name for (name,) in listed(loaded)]
+    assert names == [" ", "#1", 'A, "B"', "Haul ", "Kia", "Kia", "Škoda"]
