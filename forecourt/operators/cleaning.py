@@ -12,6 +12,7 @@ from forecourt.functions import quality
 from forecourt.functions.sql import compiled_apart, derive, named
 from forecourt.functions.text import is_blank, title_case, without_prefix
 from forecourt.rules import DEFAULT_RULES, Rules
+from forecourt.scale.joins import broadcast_if_small
 from forecourt.scale.ranking import latest_per_key
 
 # Listing columns that the source calls something else.
@@ -108,7 +109,7 @@ def match_manufacturer(listings: DataFrame, manufacturers: DataFrame) -> DataFra
 
     A listing comes once per matching lookup row, or once with null if there is none.
     """
-    names = manufacturers.selectExpr(
+    names = broadcast_if_small(manufacturers).selectExpr(
         "manufacturer AS matched_make", f"{_first_word('manufacturer')} AS first_word"
     )
     matches = F.expr(f"{_SAME_FIRST_WORD} AND {_begins_model('matched_make')}")
@@ -118,7 +119,8 @@ def match_manufacturer(listings: DataFrame, manufacturers: DataFrame) -> DataFra
 def match_longest_manufacturer(listings: DataFrame, manufacturers: DataFrame) -> DataFrame:
     """Like `match_manufacturer`, but on trimmed names and with the longest match only."""
     names = (
-        manufacturers.selectExpr("trim(manufacturer) AS name")
+        broadcast_if_small(manufacturers)
+        .selectExpr("trim(manufacturer) AS name")
         .where("name != ''")
         .groupBy(*named(first_word=_first_word("name")))
         .agg(*named(longest_first="sort_array(collect_set(struct(-length(name), name))).name"))

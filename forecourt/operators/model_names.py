@@ -5,7 +5,7 @@ There is no list of models to go by, so names are established by how sellers wri
 1. A word that follows many different first words ("sport", "crew") is a trim, not part of a name.
 2. A text's head is its first word, or its first two if that word hardly ever ends a name ("gran").
 3. A head that is a typo of a much commoner head of the same make, or that head run together with
-   more text, is filed under it. The remaining heads are the names.
+   more text, is filed under it. The other heads are the names, unless many makes share them.
 4. A text that opens with sales talk gets the commonest name that it mentions.
 
 Every step is a count or an equi-join on distinct spellings; heads are never compared in all pairs.
@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 
 from forecourt.functions.sql import derive, named
 from forecourt.functions.text import match_key_or_null, name_words, title_case, word_pairs
-from forecourt.scale.joins import attach
+from forecourt.scale.joins import attach, without_keys_of
 from forecourt.scale.ranking import latest_per_key, most_frequent
 from forecourt.sources.scratch import materialize
 
 TRIM_FOLLOWS_AT_LEAST = 3
 NAME_ENDS_AT_LEAST = 0.2
+MAX_MAKES_PER_NAME = 5
 # How many times commoner a head must be to absorb another. Sibling models often differ in a single
 # letter, so a replaced letter takes more evidence than a dropped, doubled or swapped one.
 DOMINANCE = 5
@@ -44,7 +45,9 @@ def canonical_model_names(repaired: DataFrame) -> DataFrame:
         .agg(*named(support="sum(count)", name=title_case(most_frequent("head", "count"))))
     )
     variants = materialize(_typos(heads).unionByName(_run_together(heads)))
-    names = heads.join(variants, ["make", "key"], "left_anti")
+    generic = heads.groupBy("key").count().where(f"count > {MAX_MAKES_PER_NAME}")
+    names = without_keys_of(without_keys_of(heads, variants, ["make", "key"]), generic, ["key"])
+    names = materialize(names)
     as_parents = names.selectExpr("make", "key AS parent", "support", "name")
     filed = latest_per_key(
         attach(variants, as_parents, ["make", "parent"]),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from forecourt.functions.quality import REPORTING_YEAR, is_plausible_vehicle
 from forecourt.functions.sql import derive, first_match, named, rows_of
 from forecourt.functions.text import match_key
-from forecourt.scale.joins import attach
+from forecourt.scale.joins import attach, broadcast_if_small
 from forecourt.scale.ordered import Shift, in_order
 from forecourt.scale.quantiles import describe
 from forecourt.scale.ranking import top_per_key
@@ -71,7 +71,8 @@ def peer_price_outliers(vehicles: DataFrame, factor: float = 4, min_peers: int =
         "high": f"listing_price > median_price * {factor}",
         "low": f"listing_price < median_price / {factor}",
     }
-    judged = derive(attach(banded, groups, keys), direction=first_match(far_off))
+    compared = attach(banded, broadcast_if_small(materialize(groups)), keys)
+    judged = derive(compared, direction=first_match(far_off))
     return judged.where("direction IS NOT NULL").drop("band")
 
 

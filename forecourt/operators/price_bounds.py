@@ -4,12 +4,22 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from forecourt import schemas
 from forecourt.functions.sql import derive, named
 from forecourt.functions.text import match_key_or_null
 from forecourt.scale.joins import attach, union_all
 from forecourt.scale.ordered import split_off_hot_groups
 from forecourt.sources.scratch import materialize
 
+PRICE_BOUNDS = schemas.schema(
+    make=schemas.TEXT,
+    listings=schemas.LONG,
+    kept=schemas.LONG,
+    low_price=schemas.LONG,
+    high_price=schemas.LONG,
+    accepted_but_clipped=schemas.LONG,
+)
+
 # Keeps a price that lies exactly on the limit from being removed by floating-point error.
 _SLACK = 1 + 1e-9
 
@@ -27,10 +37,27 @@ def clipped_price_bounds(priced: DataFrame, deviations: float = 3) -> DataFrame:
         .where("make IS NOT NULL")
     )
     small, large = split_off_hot_groups(counts, ["make"])
-    reports = [_report(small, _clip_within_tasks(small, deviations * _SLACK))]
-    if large is not None:
-        reports.append(_report(large, _clip_by_passes(large, deviations * _SLACK)))
-    return union_all(reports)
+    report = _clip_within_tasks(small, deviations * _SLACK)
+    if large is None:
+        return report
+    return report.unionByName(_report(large, _clip_by_passes(large, deviations * _SLACK)))
+
+
+def _clip_within_tasks(counts: DataFrame, deviations: float) -> DataFrame:
+    def clip(key: tuple, prices: pd.DataFrame) -> pd.DataFrame:
+        kept = prices
+        while len(kept) > 1:
+            offsets = np.log(kept["price"].to_numpy())
+            offsets -= np.average(offsets, weights=kept["count"])
+            reach = deviations * np.sqrt(np.average(offsets**2, weights=kept["count"]))
+            if (near := np.abs(offsets) <= reach).all():
+                break
+            kept = kept[near]
+        clipped = prices["accepted"].sum() - kept["accepted"].sum()
+        bounds = kept["price"].min(), kept["price"].max()
+        return pd.DataFrame([(*key, prices["count"].sum(), kept["count"].sum(), *bounds, clipped)])
+
+    return counts.groupBy("make").applyInPandas(clip, PRICE_BOUNDS)
 
 
 def _report(counts: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -39,30 +66,15 @@ def _report(counts: DataFrame, bounds: DataFrame) -> DataFrame:
         *named(
             listings="sum(count)",
             kept="sum(if(stays, count, 0))",
-            low_price="min(if(stays, price, NULL))",
-            high_price="max(if(stays, price, NULL))",
+            low_price="min(low)",
+            high_price="max(high)",
             accepted_but_clipped="sum(if(stays, 0, accepted))",
         )
     )
 
 
-def _clip_within_tasks(counts: DataFrame, deviations: float) -> DataFrame:
-    def clip(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        prices, weights = group["price"].to_numpy(float), group["count"].to_numpy()
-        while prices.size > 1:
-            offsets = np.log(prices / prices[0])
-            offsets -= np.average(offsets, weights=weights)
-            near = np.abs(offsets) <= deviations * np.sqrt(np.average(offsets**2, weights=weights))
-            if near.all():
-                break
-            prices, weights = prices[near], weights[near]
-        return pd.DataFrame({"make": key, "low": prices.min(), "high": prices.max()})
-
-    by_make = counts.select("make", "price", "count").groupBy("make")
-    return by_make.applyInPandas(clip, "make string, low double, high double")
-
-
 def _clip_by_passes(counts: DataFrame, deviations: float) -> DataFrame:
+    """Each make's `low` and `high` price once a pass over all remaining prices removes none."""
     # Logs are taken around the previous mean, which keeps the variance accurate.
     remaining = derive(counts, mean="0D", kept="0L")
     finished = []
@@ -72,8 +84,8 @@ def _clip_by_passes(counts: DataFrame, deviations: float) -> DataFrame:
             .groupBy("make")
             .agg(
                 *named(
-                    low="double(min(price))",
-                    high="double(max(price))",
+                    low="min(price)",
+                    high="max(price)",
                     settled="sum(count) = max(kept) OR min(price) = max(price)",
                     kept="sum(count)",
                     centre="max(mean)",

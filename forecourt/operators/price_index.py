@@ -15,6 +15,7 @@ from forecourt.operators.inventory import listing_order
 from forecourt.scale.ordered import Shift, in_order
 from forecourt.sources.stored import empty_table
 
+MAX_STEPS_PER_MONTH = 1000
 PRICE_INDEX = schemas.schema(
     month_start=schemas.DATE, pairs=schemas.LONG, price_index=schemas.DOUBLE
 )
@@ -45,33 +46,51 @@ def month_links(history: DataFrame) -> DataFrame:
 def repeat_listing_price_index(history: DataFrame) -> DataFrame:
     """The price level of every month that is linked to the first one, which has index 1.
 
-    Spark reduces the history to the normal equations. These have one unknown per month however
-    many listings there are, and are solved in the application.
+    Spark reduces the history to one row per pair of linked months. The calendar bounds their number
+    however many listings there are, so the remaining equations are solved in the application.
     """
     links = month_links(history).toArrow()
     if links.num_rows == 0:
         return empty_table(history.sparkSession, PRICE_INDEX)
     pairs, change = links["pairs"].to_numpy(), links["log_change"].to_numpy()
-    ends = np.stack([links["earlier"].to_numpy(), links["later"].to_numpy()])
+    ends = np.append(links["earlier"].to_numpy(), links["later"].to_numpy())
     months, numbers = np.unique(ends, return_inverse=True)
-    earlier, later = numbers.reshape(ends.shape)
-
-    between = np.zeros((len(months), len(months)), dtype=np.int64)
-    between[earlier, later] = between[later, earlier] = pairs
-    touching = between.sum(axis=1)
-    net_change = np.bincount(later, change, len(months)) - np.bincount(earlier, change, len(months))
-
-    linked = _linked_to_first(between)
-    unknown = linked[1:]
-    equations = (np.diag(touching) - between)[np.ix_(unknown, unknown)]
-    levels = np.concatenate([[0.0], np.linalg.solve(equations, net_change[unknown])])
-    index = pa.table([months[linked], touching[linked], np.exp(levels)], names=PRICE_INDEX.names)
-    return history.sparkSession.createDataFrame(index, PRICE_INDEX)
-
-
-def _linked_to_first(between: np.ndarray) -> np.ndarray:
-    reached = frontier = np.arange(len(between)) == 0
-    while frontier.any():
-        frontier = between[frontier].any(axis=0) & ~reached
-        reached = reached | frontier
-    return np.flatnonzero(reached)
+    earlier, later = numbers.reshape(2, -1)
+
+    levels = _least_squares_levels(earlier, later, pairs, change)
+    touching = np.bincount(numbers, np.tile(pairs, 2)).astype(np.int64)
+    index = pa.table([months, touching, np.exp(levels - levels[0])], names=PRICE_INDEX.names)
+    linked = index.filter(_linked_to_first(earlier, later))
+    return history.sparkSession.createDataFrame(linked, PRICE_INDEX)
+
+
+def _least_squares_levels(
+    earlier: np.ndarray, later: np.ndarray, pairs: np.ndarray, change: np.ndarray
+) -> np.ndarray:
+    """Each month's log level, up to a constant, by conjugate gradients on the normal equations.
+
+    These are never laid out as a matrix, so stray dates from other centuries cost nothing.
+    """
+    months = later.max() + 1
+
+    def net_inflow(per_link: np.ndarray) -> np.ndarray:
+        return np.bincount(later, per_link, months) - np.bincount(earlier, per_link, months)
+
+    levels = np.zeros(months)
+    direction = residual = net_inflow(change)
+    negligible = 1e-26 * (change @ change)
+    for _ in range(MAX_STEPS_PER_MONTH * months):
+        if (remaining := residual @ residual) <= negligible:
+            return levels
+        response = net_inflow(pairs * (direction[later] - direction[earlier]))
+        step = remaining / (direction @ response)
+        levels, residual = levels + step * direction, residual - step * response
+        direction = residual + (residual @ residual) / remaining * direction
+    raise ArithmeticError("the price index did not converge")
+
+
+def _linked_to_first(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    reached = np.arange(later.max() + 1) == 0
+    while (leaving := reached[earlier] != reached[later]).any():
+        reached[earlier[leaving]] = reached[later[leaving]] = True
+    return reached

@@ -1,11 +1,12 @@
 """Exact profiles of the source, as evidence for trusting a load and for setting thresholds."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from forecourt.functions.quality import HAS_ANY_ISSUE, ISSUES
-from forecourt.functions.sql import derive, literal, named, rows_of
+from forecourt.functions.sql import derive, is_in, literal, named, rows_of
 from forecourt.functions.text import is_blank
 from forecourt.scale.joins import union_all
 from forecourt.scale.quantiles import describe
@@ -49,45 +50,45 @@ def profile_tails(
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Missing, distinct and blank values and the longest text of every column, in one scan.
+    """Missing, distinct and blank values and the longest text of every column.
 
-    Values are counted by (column, value), so the work spreads over the values and not over the
-    columns. Long texts cross the shuffle as SHA-256 digests.
+    Each column is read once. Values are counted by column and value, so the work spreads over the
+    values and not over the columns.
     """
-    types = dict(table.dtypes)
-    slots = {kind: f"slot_{number}" for number, kind in enumerate(dict.fromkeys(types.values()))}
-    cells = [
-        (str(number), *(f"`{name}`" if kind == own else f"CAST(NULL AS {kind})" for kind in slots))
-        for number, (name, own) in enumerate(types.items())
-    ]
-    text = slots.get("string", "CAST(NULL AS string)")
-    others = [slot for kind, slot in slots.items() if kind != "string"]
-    # A digest is 64 characters long and only shorter texts stand for themselves, so none collide.
-    identity = named(
-        text=f"if(octet_length({text}) < 64, {text}, sha2({text}, 256))",
-        length=f"char_length({text})",
-        blank=f"trim({text}) = ''",
+    by_type = defaultdict(list)
+    for name, kind in table.dtypes:
+        by_type[kind].append(name)
+    profile = union_all(
+        _profile_alike_columns(table, names, is_text=kind == "string")
+        for kind, names in by_type.items()
+    )
+    counts = ["row_count", "null_count", "distinct_count", "blank_count"]
+    return derive(
+        _for_every_name(profile, "column_name", table.columns).fillna(0, counts),
+        blank_count=f"if({is_in('column_name', by_type['string'])}, blank_count, NULL)",
     )
-    values = table.selectExpr(rows_of(["number", *slots.values()], cells))
-    counted = values.groupBy("number", *others, *identity).count()
 
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in ["text", *others])
-    column_name = f"array({', '.join(map(literal, types))})[number]"
-    profile = counted.groupBy(*named(column_name=column_name)).agg(
+
+def _profile_alike_columns(table: DataFrame, columns: list[str], is_text: bool) -> DataFrame:
+    traits = {"value": "value", "length": "int(NULL)", "blank": "false"}
+    if is_text:
+        # Long texts cross the shuffle as digests, which are longer than any text left as it is.
+        traits = {
+            "value": "if(octet_length(value) < 64, value, sha2(value, 256))",
+            "length": "char_length(value)",
+            "blank": "trim(value) = ''",
+        }
+    cells = table.unpivot([], columns, "column_name", "value")
+    counted = cells.groupBy("column_name", *named(**traits)).count()
+    return counted.groupBy("column_name").agg(
         *named(
             row_count="sum(count)",
-            null_count=f"sum(if({is_null}, count, 0))",
-            distinct_count=f"count_if(NOT ({is_null}))",
+            null_count="sum(if(value IS NULL, count, 0))",
+            distinct_count="count(value)",
             blank_count="sum(if(blank, count, 0))",
             max_length="bigint(max(length))",
         )
     )
-    text_columns = ", ".join(literal(name) for name, kind in types.items() if kind == "string")
-    counts = ["row_count", "null_count", "distinct_count", "blank_count"]
-    return derive(
-        _for_every_name(profile, "column_name", list(types)).fillna(0, counts),
-        blank_count=f"if(array_contains(array({text_columns}), column_name), blank_count, NULL)",
-    )
 
 
 def threshold_sensitivity(

@@ -6,7 +6,7 @@ from forecourt.functions.quality import is_excluded_title
 from forecourt.functions.sql import derive, first_match, literal, named
 from forecourt.functions.text import match_key
 from forecourt.rules import DEFAULT_RULES, Rules
-from forecourt.scale.joins import attach, union_all
+from forecourt.scale.joins import attach, union_all, without_keys_of
 from forecourt.scale.ranking import top_per_key
 
 # What can become of an advertisement. If its rows fare differently, the first of these counts.
@@ -61,7 +61,7 @@ def held_back_vehicles(queue: DataFrame, history: DataFrame, vehicles: DataFrame
         .groupBy("vin", "listing_id")
         .agg(*named(posted="max(posting_date)"))
     )
-    held = attach(queued, history.select("listing_id").distinct(), ["listing_id"], "left_anti")
+    held = without_keys_of(queued, history, ["listing_id"])
     shown = vehicles.selectExpr(
         "vin",
         "'stale' AS effect",

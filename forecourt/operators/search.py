@@ -6,6 +6,7 @@ from forecourt.functions import geo
 from forecourt.functions.sql import derive
 from forecourt.functions.text import match_key
 from forecourt.operators.financing import FITS_BUDGET, usable_scenarios, with_payment
+from forecourt.scale.joins import broadcast_if_small
 from forecourt.scale.ranking import top_per_key
 
 EXACT_FILTERS = ("make", "model", "state")
@@ -27,7 +28,7 @@ def _matches(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
     """
     bits = {name: 1 << number for number, name in enumerate(EXACT_FILTERS)}
     wanted = derive(
-        searches,
+        broadcast_if_small(searches),
         pattern=" + ".join(f"if({name} IS NULL, 0, {bit})" for name, bit in bits.items()),
         **{f"{name}_key": f"coalesce({match_key(name)}, '')" for name in bits},
     ).drop(*EXACT_FILTERS, "latitude", "longitude")
@@ -77,7 +78,8 @@ def nearby_inventory(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
     # A straight line is never longer than the way along the surface; a metre covers float error.
     reach = f"least(radius_km, {2 * geo.EARTH_RADIUS_KM}) + 0.001"
     located = searches.where(f"{geo.is_on_earth()} AND radius_km >= 0 AND NOT isnan(radius_km)")
-    wanted = derive(located, cell_km=f"array_min(filter({sizes}, size -> size >= {reach}))")
+    smallest_fit = f"array_min(filter({sizes}, size -> size >= {reach}))"
+    wanted = derive(broadcast_if_small(located), cell_km=smallest_fit)
     for axis, centre in position.items():
         first, last = (f"floor(({centre} {sign} ({reach})) / cell_km)" for sign in "-+")
         wanted = derive(wanted, **{axis: f"explode(sequence({first}, {last}))"})

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from forecourt.functions.geo import distance_km, is_on_earth
 from forecourt.functions.sql import derive, named
 from forecourt.functions.text import match_key, words
-from forecourt.scale.joins import attach
+from forecourt.scale.joins import attach, broadcast_if_small
 from forecourt.scale.ordered import ROW_NUMBER, in_order
 from forecourt.scale.quantiles import describe
 from forecourt.scale.ranking import latest_per_key
@@ -45,7 +45,7 @@ def misspelled_make_suggestions(
     changes the length by at most one, so names are joined only to openings of a fitting length.
     """
     names = derive(
-        manufacturers.selectExpr("trim(manufacturer) AS suggested_make").distinct(),
+        broadcast_if_small(manufacturers).selectExpr("trim(manufacturer) AS suggested_make"),
         name=f"array_join({words('lower(suggested_make)')}, ' ')",
         word_count=f"array_size({words('suggested_make')})",
     ).where("word_count > 0")

@@ -28,7 +28,7 @@ class IncrementalInventory:
         rules.require_off("latest_load_only", "latest_review_only", "null_dates_first")
         self._manufacturers = manufacturers
         self._rules = rules
-        self._graded = StoredTable(spark, f"{folder}/graded", schemas.GRADED)
+        self._flagged = StoredTable(spark, f"{folder}/flagged", schemas.GRADED)
         self._reviews = StoredTable(spark, f"{folder}/reviews", schemas.REVIEWS)
         self.history = StoredTable(spark, f"{folder}/history", schemas.ACCEPTED_LISTING)
         self.inventory = StoredTable(spark, f"{folder}/inventory", self.history.schema, ["vin"])
@@ -42,15 +42,15 @@ class IncrementalInventory:
         finished = self.finished_deliveries()
         if delivery in finished:
             return
-        if stopped := set(self._graded.labels()) - {*finished, delivery}:
+        if stopped := set(self._flagged.labels()) - {*finished, delivery}:
             raise RuntimeError(f"delivery {stopped.pop()} was stopped; apply it again first")
 
-        arrived = cleaning.grade_listings(listings, self._manufacturers, self._rules)
-        self._graded.append(arrived, delivery)
+        graded = cleaning.grade_listings(listings, self._manufacturers, self._rules)
+        self._flagged.append(review.keep_flagged(graded), delivery)
         self._reviews.append(reviews, delivery)
 
-        graded, earlier = self._graded.written(delivery), self._graded.read(before=delivery)
-        queue = review.audit_queue(graded, self._reviews.read(), self._rules).unionByName(
+        new, earlier = self._flagged.written(delivery), self._flagged.read(before=delivery)
+        queue = review.audit_queue(new, self._reviews.read(), self._rules).unionByName(
             review.audit_queue(earlier, self._reviews.written(delivery), self._rules)
         )
         resolved = review.resolve_reviews(queue, self._rules)

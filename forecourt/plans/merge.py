@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt import schemas
 from forecourt.functions.sql import derive, literal, named, struct
 from forecourt.operators.cleaning import latest_load_per_listing
+from forecourt.scale.joins import with_keys_of
 from forecourt.sources.csv_load import COLUMNS, CsvLanding
 from forecourt.sources.stored import StoredTable
 
@@ -44,7 +45,7 @@ class AdvertisementTable:
         sent = landing.listings.read().where("id IS NOT NULL")
         row = struct(COLUMNS[1:])
         newest = sent.groupBy("id").agg(*named(new=f"max_by({row}, record_id)"))
-        resent = self._table.read().join(sent.select("id"), "id", "left_semi")
+        resent = with_keys_of(self._table.read(), sent, ["id"])
         changes = (
             newest.join(resent.selectExpr("id", f"{row} AS old"), "id", "left")
             .where("old IS DISTINCT FROM new")

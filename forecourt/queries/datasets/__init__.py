@@ -41,8 +41,8 @@ def audit_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected listings with their flags and the decision, as a view of their own."""
-    return publish_view(Datasets.read(spark, data_dir).quarantine_rejected, "quarantine_rejected")
+    """Rejected listings with their flags and the decision, written as a table of their own."""
+    return publish_table(Datasets.read(spark, data_dir).quarantine_rejected, scratch_folder(spark))
 
 
 def resolve_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

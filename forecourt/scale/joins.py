@@ -6,11 +6,26 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import derive, named, struct
+from forecourt.functions.sql import all_of, derive, named, struct
 
+MAX_BROADCAST_ROWS = 20_000
 MAX_INLINE_OPTIONS = 1000
 
 
+def has_at_most(rows: DataFrame, count: int) -> bool:
+    """Whether there are no more than `count` rows, without reading further than that."""
+    return len(rows.select().take(count + 1)) <= count
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """`lookup`, marked for broadcast if counting shows it to be small, and else left to a shuffle.
+
+    Spark can't size a list that comes from a database or from memory, and would shuffle all
+    listings before finding out that it has 40 rows.
+    """
+    return F.broadcast(lookup) if has_at_most(lookup, MAX_BROADCAST_ROWS) else lookup
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of `parts`, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)
@@ -21,11 +36,21 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how="inner"
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
     no later step relies on the join's partitioning. An aggregate on the same key, before or after
-    the join, would rule that out. Joining on a struct of the key keeps the join apart from both.
+    a plain join, rules that out. A null-safe join is partitioned in its own way, so it qualifies.
     """
-    values = [name for name in per_key.columns if name not in keys]
-    keyed = per_key.selectExpr(f"{struct(keys)} AS _attach_key", *values)
-    return rows.join(keyed, F.expr(f"{struct(keys)} = _attach_key"), how).drop("_attach_key")
+    renamed = per_key.withColumnsRenamed({key: f"_their_{key}" for key in keys})
+    same_key = F.expr(all_of(f"{key} <=> _their_{key}" for key in keys))
+    return rows.join(renamed, same_key, how).drop(*(f"_their_{key}" for key in keys))
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key occurs in `others`. Either side may have a hot key."""
+    return attach(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key does not occur in `others`. Either side may have a hot key."""
+    return attach(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
 def under_each_option(
@@ -36,7 +61,7 @@ def under_each_option(
     Up to `max_inline` options travel with the tasks as one array and `rows` is not shuffled.
     Beyond that, `rows` is sharded on the column `spread_by` and the options go to every shard.
     """
-    if options.limit(max_inline + 1).count() <= max_inline:
+    if has_at_most(options, max_inline):
         packed = options.agg(*named(options=f"collect_list({struct(options.columns)})")).scalar()
         return rows.withColumn("_options", packed).selectExpr(*rows.columns, "inline(_options)")
     shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -10,14 +10,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.functions.sql import derive, named, rows_of, struct
-from forecourt.scale.joins import attach
+from forecourt.scale.joins import attach, with_keys_of
 from forecourt.sources.scratch import materialize
 
 ROWS_PER_SLICE_SETTING = "spark.forecourt.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
-# Slices grow once there would be more than this many, which bounds the list of cut points.
+# Slices grow once there would be more than this many. That bounds the sample, the cut points and
+# the hot keys whatever the size of the data, so they can be broadcast.
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 64
 
@@ -83,7 +85,7 @@ def in_order(
     carried = {name: m for name, m in measures.items() if not isinstance(m, Shift)}
     sliced = _with_overlap(placed, list(carried)) if reach else derive(placed, _role="'own'")
     if carried:
-        hot = attach(placed, cuts.select(*keys).distinct(), keys, "left_semi")
+        hot = with_keys_of(placed, F.broadcast(cuts), keys)
         sliced = sliced.unionByName(_seeds(hot, ordering, carried), allowMissingColumns=True)
     window = ordering.window(within=["_slice"], leading=["_role != 'seed'"])
     return _apply(sliced, window, measures).where("_role = 'own'").selectExpr(*output)
@@ -101,6 +103,7 @@ def split_off_hot_groups(
     hot_keys = materialize(counted.where(f"count > {SAMPLES_PER_SLICE}").select(*keys))
     if hot_keys.isEmpty():
         return stored, None
+    hot_keys = F.broadcast(hot_keys)
     return attach(stored, hot_keys, keys, "left_anti"), attach(stored, hot_keys, keys, "left_semi")
 
 
@@ -174,12 +177,14 @@ def _place_in_slices(rows: DataFrame, cuts: DataFrame, ordering: _Ordering) -> D
     """Add `_passed`, the number of cut points at or before the row, and from it `_slice`."""
     points = f"sort_array(collect_list({ordering.place}), {not ordering.descending})"
     steps = ", ".join(str(1 << bit) for bit in reversed(range(cuts.count().bit_length())))
-    reached = f"get(_points, n + step - 1) {'>=' if ordering.descending else '<='} {ordering.place}"
+    reached = f"get(_points, n + step - 1) {'>=' if ordering.descending else '<='} place"
     binary_search = f"aggregate(array({steps}), 0, (n, step) -> if({reached}, n + step, n))"
-    searched = rows.withColumn("_points", cuts.selectExpr(points).scalar())
-    return derive(derive(searched, _passed=binary_search), _slice="(_passed + 1) DIV 3").drop(
-        "_points"
+    # The points reach each task once, as the result of a subquery, and are not copied into rows.
+    searched = derive(
+        rows.withColumn("_points", cuts.selectExpr(points).scalar()),
+        _passed=f"transform(array({ordering.place}), place -> {binary_search})[0]",
     )
+    return derive(searched.drop("_points"), _slice="(_passed + 1) DIV 3")
 
 
 def _with_overlap(placed: DataFrame, carried: list[str]) -> DataFrame:

@@ -20,11 +20,10 @@ MANIFEST = schemas.schema(
     export_folder=schemas.TEXT, file=schemas.TEXT, bytes=schemas.LONG, records=schemas.LONG
 )
 
-# RFC 4180 with nothing trimmed. Null is written as nothing and empty text as "". Naming the line
-# separator keeps the parser from rewriting line breaks inside fields.
-_FORMAT = {
-    **DIALECT,
-    "lineSep": "\n",
+# Naming the line separator keeps the parser from rewriting line breaks inside fields.
+_READ_FORMAT = DIALECT | {"lineSep": "\n"}
+# Nothing is trimmed and times keep their microseconds. Null is an empty field; empty text is "".
+_WRITE_FORMAT = _READ_FORMAT | {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -53,10 +52,11 @@ class CsvExport:
         names = self._schema.names
         room = max_bytes - len(",".join(names).encode()) - 1
         # The line end takes a byte, and a null that is alone in a record is written as "".
-        width = F.greatest(F.octet_length(F.to_csv(F.struct(*names), _FORMAT)) + 1, F.lit(3))
+        record = F.to_csv(F.struct(*names), _WRITE_FORMAT)
+        width = F.greatest(F.octet_length(record) + 1, F.lit(3))
         folder = f"{self._path}/{uuid4().hex}"
         packed = rows.select(*names, _part_numbers(width, room).alias("part"))
-        packed.write.partitionBy("part").options(**_FORMAT).csv(folder, header=True)
+        packed.write.partitionBy("part").options(**_WRITE_FORMAT).csv(folder, header=True)
 
         written = self._scan(folder).groupBy(
             *named(file="_metadata.file_path", bytes="_metadata.file_size")
@@ -76,8 +76,8 @@ class CsvExport:
 
     def _scan(self, folder: str) -> DataFrame:
         # By default "" reads as null too. With a null marker that occurs nowhere, it stays text.
-        reader = self._spark.read.schema(self._schema).options(**_FORMAT, nullValue=uuid4().hex)
-        return reader.csv(folder, header=True, mode="FAILFAST", recursiveFileLookup=True)
+        reader = self._spark.read.options(**_READ_FORMAT, nullValue=uuid4().hex, mode="FAILFAST")
+        return reader.csv(folder, self._schema, header=True, recursiveFileLookup=True)
 
 
 def _part_numbers(width: Column, room: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.functions.csv_fields import DIALECT, is_well_formed, parse_field
 from forecourt.functions.sql import any_of, derive, literal, named
-from forecourt.scale.joins import attach
+from forecourt.scale.joins import without_keys_of
 from forecourt.sources.stored import StoredTable
 
 COLUMNS = schemas.ADVERTISEMENT.names
@@ -85,7 +85,7 @@ class CsvLanding:
 
 
 def _new_to(table: StoredTable, records: DataFrame) -> DataFrame:
-    return attach(records, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
+    return without_keys_of(records, table.read(), ["file_name"])
 
 
 def _read_fields(records: DataFrame, record: str) -> DataFrame:

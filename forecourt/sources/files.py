@@ -22,14 +22,14 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 
 def list_markers(spark: SparkSession, folder: str) -> list[str]:
-    """The URL-safe file names in `folder`; none if it doesn't exist."""
+    """The URL-safe, unhidden file names in `folder`; none if it doesn't exist."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
     # Printed as "{path,path}" on the JVM side, the names take one call instead of three each.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
     printed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return re.findall(rf"/{re.escape(path.getName())}/([\w.%~-]+)[,}}]", printed)
+    return re.findall(rf"/{re.escape(path.getName())}/(\w[\w.%~-]*)[,}}]", printed)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

@@ -6,11 +6,11 @@ from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
-from forecourt.functions.sql import derive, named, struct
+from forecourt.functions.sql import derive, named
+from forecourt.scale.joins import attach
 from forecourt.sources import files
 
 UPSERTS_PER_COMPACTION = 16
@@ -83,18 +83,17 @@ class StoredTable:
         versioned = schemas.schema(self.schema, _write=schemas.LONG, _cleared=schemas.FLAG)
         rows = self._scan(writes, versioned).where("_cleared IS NULL")
         if overriding:
-            newest = (
-                self._scan(overriding, versioned)
-                .groupBy(*named(_key=struct(self.key)))
-                .agg(*named(_newest="max(_write)"))
-            )
-            outdated = f"{struct(self.key)} = _key AND coalesce(_write, 0) < _newest"
-            rows = rows.join(newest, F.expr(outdated), "left_anti")
-        return rows.drop("_write", "_cleared")
+            changes = self._scan(overriding, versioned)
+            newest = changes.groupBy(*self.key).agg(*named(_newest="max(_write)"))
+            rows = attach(rows, newest, self.key, "left")
+            rows = rows.where("coalesce(_write, 0) >= coalesce(_newest, 0)")
+        return rows.drop("_write", "_cleared", "_newest")
 
     def written(self, label: str) -> DataFrame:
         """The rows that the write labelled `label` brought."""
         writes = [write for write in self.writes() if write.label == label]
+        if not writes:
+            raise KeyError(f"{self.path} has no write labelled {label}")
         marked = self._scan(writes, schemas.schema(self.schema, _cleared=schemas.FLAG))
         return marked.where("_cleared IS NULL").drop("_cleared")
 
@@ -104,7 +103,6 @@ class StoredTable:
         return sorted(
             Write(int(number), mode, folder, unquote(label))
             for number, mode, folder, label in markers
-            if number
         )
 
     def labels(self) -> list[str]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from forecourt.functions.sql import struct
-from forecourt.scale.joins import attach
+from forecourt.scale.joins import attach, with_keys_of
 from forecourt.scale.ranking import latest_per_key
 from forecourt.sources.scratch import materialize
 from forecourt.sources.stored import StoredTable
@@ -20,7 +20,7 @@ def with_stored_rows(table: StoredTable, arrivals: DataFrame) -> tuple[DataFrame
     if not table.writes():
         return arrivals, table.read()
     arrivals = materialize(arrivals)
-    return arrivals, attach(table.read(), arrivals.select(*table.key), table.key, "left_semi")
+    return arrivals, with_keys_of(table.read(), arrivals, table.key)
 
 
 def keep_latest(table: StoredTable, arrivals: DataFrame, order: Sequence[str], label: str) -> None:

@@ -9,6 +9,7 @@ from forecourt.functions.sql import derive, is_in
 from forecourt.functions.times import hours
 from forecourt.operators.cleaning import exclude_titles
 from forecourt.rules import DECIDED_STATUSES, DEFAULT_RULES, Rules
+from forecourt.scale.joins import with_keys_of
 from forecourt.scale.ordered import Running, in_order
 from forecourt.streaming.job import StreamJob, each_batch
 
@@ -57,7 +58,7 @@ class ReviewDeadlines(StreamJob):
     def _store(self, batch: DataFrame, label: str) -> None:
         self._events.append(batch.distinct(), label)
         arrived = self._events.written(label)
-        earlier = self._events.read(before=label).join(arrived, "listing_id", "left_semi")
+        earlier = with_keys_of(self._events.read(before=label), arrived, ["listing_id"])
         self._outcomes.upsert(settle(arrived.unionByName(earlier), self._deadline_hours), label)
 
 

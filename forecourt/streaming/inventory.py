@@ -7,7 +7,7 @@ from forecourt import schemas
 from forecourt.operators import cleaning, inventory, review
 from forecourt.plans.datasets import Datasets
 from forecourt.rules import DEFAULT_RULES, Rules
-from forecourt.scale.joins import attach
+from forecourt.scale.joins import with_keys_of
 from forecourt.sources.scratch import materialize
 from forecourt.sources.upserts import keep_latest
 from forecourt.streaming.job import StreamJob, each_batch
@@ -58,34 +58,38 @@ class InventoryFromDecisions(StreamJob):
         rules: Rules = DEFAULT_RULES,
     ):
         super().__init__(spark, folder, rules)
-        self._listings = cleaning.grade_listings(listings, manufacturers, rules)
-        self._graded = self.table("graded", schemas.GRADED)
+        self._graded = cleaning.grade_listings(listings, manufacturers, rules)
+        self._flagged = self.table("flagged", schemas.GRADED)
+        self._fallbacks = self.table("fallbacks", schemas.ACCEPTED_LISTING)
         self._decisions = self.table("decisions", schemas.REVIEWS, ["listing_id"])
         self._releases = self.table("releases", schemas.ACCEPTED_LISTING, ["listing_id"])
         self._inventory = self.table("inventory", schemas.ACCEPTED_LISTING, ["vin"])
 
     def writers(self, reviews: DataFrame) -> dict[str, DataStreamWriter]:
-        self._graded.replace(self._listings, "start")
-        automated = inventory.automated_history(self._graded.read())
-        self._inventory.replace(inventory.consumer_inventory(automated), "start")
+        self._start_without_reviews()
         return {"inventory": each_batch(reviews.where("listing_id IS NOT NULL"), self._store)}
 
     def result(self) -> DataFrame:
         return self._inventory.read()
 
+    def _start_without_reviews(self) -> None:
+        """Store what decisions can release, and what each vehicle shows if they release nothing."""
+        unreviewed = inventory.consumer_inventory(inventory.automated_history(self._graded))
+        self._flagged.replace(review.keep_flagged(self._graded), "start")
+        self._fallbacks.replace(unreviewed, "start")
+        self._inventory.replace(self._fallbacks.read(), "start")
+
     def _store(self, batch: DataFrame, label: str) -> None:
-        graded = self._graded.read()
         keep_latest(self._decisions, batch, review.REVIEW_ORDER, label)
         changed = self._decisions.written(label)
-        changed_ids = changed.select("listing_id")
 
-        queue = review.audit_queue(graded, changed, self.rules)
-        resolved = review.resolve_reviews(queue, self.rules)
-        withdrawn = self._releases.read(before=label).join(changed_ids, "listing_id", "left_semi")
-        self._releases.upsert(inventory.released_history(resolved), label, clear=withdrawn)
+        queue = review.audit_queue(self._flagged.read(), changed, self.rules)
+        released = inventory.released_history(review.resolve_reviews(queue, self.rules))
+        withdrawn = with_keys_of(self._releases.read(before=label), changed, ["listing_id"])
+        self._releases.upsert(released, label, clear=withdrawn)
 
-        released = self._releases.written(label)
-        touched = materialize(withdrawn.select("vin").union(released.select("vin")).distinct())
-        history = inventory.automated_history(graded).unionByName(self._releases.read())
-        ranked = inventory.consumer_inventory(attach(history, touched, ["vin"], "left_semi"))
+        affected = withdrawn.unionByName(self._releases.written(label))
+        touched = materialize(affected.select("vin").distinct())
+        candidates = self._fallbacks.read().unionByName(self._releases.read())
+        ranked = inventory.consumer_inventory(with_keys_of(candidates, touched, ["vin"]))
         self._inventory.upsert(ranked, label, clear=touched)

@@ -85,7 +85,7 @@ def test_deliveries_touch_only_their_vehicles_and_survive_a_stop_at_any_step(spa
     first = first_ads, [decision(4, "approved")]
     second = [ad(4, price=1), ad(5, vin="a")], [decision(2, "updated", vin="B")]
     apply("first", *first)
-    for table in ("graded", "reviews", "history", "inventory"):
+    for table in ("flagged", "reviews", "history", "inventory"):
         with stop_before_commit(table):
             apply("second", *second)
     assert reopen().finished_deliveries() == ["first"]

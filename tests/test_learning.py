@@ -173,6 +173,7 @@ SPELLINGS = {
     ("jeep", "mustnag sport"): (1, "Mustnag", "name"),
     ("kia", "sedona"): (20, "Sedona", "name"),
     ("kia", "sedova"): (2, "Sedova", "name"),
+    **{(make, "every model"): (1, None, None) for make in ("b", "c", "d", "e", "f", "g")},
 }
 
 

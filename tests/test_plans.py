@@ -6,8 +6,10 @@ import pytest
 
 from forecourt import Datasets
 from forecourt.plans.datasets import DATASET_NAMES
-from forecourt.queries import catalog
+from forecourt.queries import catalog, plain_sql
+from forecourt.scale import joins
 from tests.builders import plan_of, session_with
+from tests.compare import assert_same_table, run_sql
 
 LARGEST_METHOD_THAT_THE_JVM_COMPILES = 8000
 MATCHING_QUERIES = [
@@ -21,9 +23,15 @@ MATCHING_QUERIES = [
 
 
 @pytest.mark.parametrize("name", MATCHING_QUERIES)
-def test_matching_needs_neither_all_pairs_nor_a_broadcast_nor_python(strained, sample_dir, name):
-    plan = plan_of(catalog()[name](strained, sample_dir))
-    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python", plan)
+def test_matching_needs_neither_all_pairs_nor_a_broadcast(strained, awkward_dir, name, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
+    result = catalog()[name](strained, awkward_dir)
+    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python", plan_of(result))
+    assert_same_table(result, run_sql(plain_sql.statement(name), awkward_dir))
+
+
+def test_a_short_list_of_makes_never_causes_a_shuffle(strained, sample_dir):
+    assert "Exchange hashpartitioning" not in plan_of(Datasets.read(strained, sample_dir).graded)
 
 
 def test_the_inventory_takes_one_shuffle_of_rows_that_are_already_reduced(spark, sample_dir):
