@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 
-def fingerprint(columns: Sequence[str]) -> str:
-    """128 fast hash bits, to tell rows apart without shuffling them. Not proof against forgery."""
+def fingerprint(columns: Sequence[str]) -> dict[str, str]:
+    """Two named 64-bit hashes that tell rows apart cheaply. They are no proof against forgery."""
     # Hashing skips nulls, so where they stand is hashed too.
     content = ", ".join([*columns, *(f"isnull({name})" for name in columns)])
-    return f"struct(xxhash64(1, {content}), xxhash64(2, {content}))"
+    return {f"hash_{seed}": f"xxhash64({seed}, {content})" for seed in (1, 2)}
 
 
 def row_digest(columns: Sequence[str]) -> str:

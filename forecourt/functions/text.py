@@ -1,15 +1,14 @@
 """Text normalization. Trimming always means outer U+0020 spaces only."""
 
+import re
 import string
 from collections.abc import Sequence
 
 from forecourt.functions.sql import literal
 
 # Besides the space, words end at ASCII white space and at punctuation other than the apostrophe.
-WORD_BREAKS = "\t\n\v\f\r" + string.punctuation.replace("'", "")
-
 # Java compiles a class of single characters to one table lookup; ranges can be far slower.
-_BREAK = "[" + "".join(f"\\x{ord(character):02x}" for character in WORD_BREAKS) + "]"
+_WORD_BREAK = r"[\t\n\x0b\f\r" + re.escape(string.punctuation.replace("'", "")) + "]"
 
 
 def title_case(text: str, usual: Sequence[str] = ()) -> str:
@@ -18,7 +17,7 @@ def title_case(text: str, usual: Sequence[str] = ()) -> str:
     `initcap` breaks words only at spaces, so every other break is followed by "~ " for the duration
     of the call. A column's `usual` values, plain lower-case words, are looked up instead.
     """
-    cased = f"replace(initcap(regexp_replace({text}, r'{_BREAK}', '$0~ ')), '~ ')"
+    cased = f"replace(initcap(regexp_replace({text}, r'{_WORD_BREAK}', '$0~ ')), '~ ')"
     if not usual:
         return cased
     pairs = ", ".join(f"{literal(value)}, {literal(value.title())}" for value in usual)

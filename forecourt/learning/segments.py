@@ -11,6 +11,9 @@ from forecourt.sources.scratch import materialize
 AXES = {"x": "ln(listing_price)", "y": "double(year)", "z": "double(mileage)"}
 CELLS_PER_DEVIATION = 10
 MIN_CELLS_PER_SEGMENT = 50
+# An unlucky start leaves k-means stuck, so it starts afresh if too much spread stays unexplained.
+GOOD_ENOUGH_SPREAD = 0.25
+MAX_ATTEMPTS = 4
 
 
 def learn_vehicle_segments(vehicles: DataFrame, segments: int = 8) -> DataFrame:
@@ -47,9 +50,18 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
         cells = _weighted_cells(points, list(AXES))
         if len(few := cells.select(*AXES).take(segments + 1)) <= segments:
             return [list(point) for point in few]
-    clustering = KMeans(k=segments, weightCol="weight", seed=1, maxIter=100, tol=0.02)
-    model = clustering.fit(cells.select(feature_vector(AXES), "weight"))
-    return [centre.tolist() for centre in model.clusterCenters()]
+    training = cells.select(feature_vector(AXES), "weight")
+    squared_length = " + ".join(f"{axis} * {axis}" for axis in AXES)
+    total_spread = cells.selectExpr(f"sum(weight * ({squared_length}))").first()[0]
+    attempts = []
+    for seed in range(1, MAX_ATTEMPTS + 1):
+        clustering = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=0.02)
+        model = clustering.fit(training)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        attempts.append((model.summary.trainingCost, centres))
+        if model.summary.trainingCost <= GOOD_ENOUGH_SPREAD * total_spread:
+            break
+    return min(attempts)[1]
 
 
 def _weighted_cells(points: DataFrame, cell: list[str]) -> DataFrame:

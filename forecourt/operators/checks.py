@@ -23,7 +23,7 @@ _OFF_THE_MAP = f"NOT {is_on_earth()}"
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that repeat, with their `occurrences` and different rows (`variants`)."""
-    variant = named(variant=fingerprint(rows.columns))
+    variant = named(**fingerprint(rows.columns))
     copies = rows.where(f"{column} IS NOT NULL").groupBy(column, *variant).count()
     counted = copies.groupBy(column).agg(*named(occurrences="sum(count)", variants="count(*)"))
     return counted.where("occurrences > 1")

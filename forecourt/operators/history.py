@@ -11,14 +11,8 @@ from forecourt.functions.sql import derive, named, rows_of, struct
 from forecourt.functions.text import match_key_or_null
 from forecourt.functions.times import hours, month_start
 from forecourt.operators.inventory import LISTING_ORDER, listing_order
-from forecourt.scale.ordered import (
-    ROW_NUMBER,
-    Running,
-    Shift,
-    count_within,
-    in_order,
-    split_off_hot_groups,
-)
+from forecourt.scale.nearby import count_within
+from forecourt.scale.ordered import ROW_NUMBER, Running, Shift, in_order
 from forecourt.scale.ranking import latest_per_key, most_frequent
 from forecourt.sources.scratch import materialize
 
@@ -180,22 +174,13 @@ def syndicated_listings(history: DataFrame, within_hours: int = 24) -> DataFrame
     Copies are all nearby advertisements less those in the same region, so no pairs are formed.
     """
     columns = ["vin", "listing_id", "posting_date", "region"]
-    span = hours(within_hours)
-    scopes = {"anywhere": ["vin"], "same_region": ["vin", "region"]}
-
-    def nearby(keys: list[str]) -> str:
-        # Two growing frames cost one step per row; a sliding frame is recounted for every row.
-        window = f"PARTITION BY {', '.join(keys)} ORDER BY posting_date"
-        growing = f"{window} RANGE BETWEEN UNBOUNDED PRECEDING AND"
-        too_early = f"INTERVAL '{within_hours}:00:00.000001' HOUR TO SECOND PRECEDING"
-        return f"count(*) OVER ({growing} {span} FOLLOWING) - count(*) OVER ({growing} {too_early})"
-
-    ordinary, hot = split_off_hot_groups(history.select(*columns).dropna().distinct(), ["vin"])
-    counted = derive(ordinary, **{name: nearby(keys) for name, keys in scopes.items()})
-    if hot is not None:
-        for name, keys in scopes.items():
-            hot = count_within(hot, keys, "posting_date", span, name)
-        counted = counted.unionByName(hot)
+    counted = count_within(
+        history.select(*columns).dropna().distinct(),
+        "posting_date",
+        within_hours,
+        anywhere=["vin"],
+        same_region=["vin", "region"],
+    )
     return counted.selectExpr(*columns, "anywhere - same_region AS copies").where("copies > 0")
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from forecourt.functions.digests import fingerprint
 from forecourt.functions.sql import named, rows_of
 from forecourt.functions.text import match_key
 from forecourt.scale.components import connected_components
@@ -34,21 +35,20 @@ def vehicle_identity_clusters(raw: DataFrame, reviews: DataFrame, max_years: int
 
 def _links(ads: DataFrame, reviews: DataFrame, listings: DataFrame, max_years: int) -> DataFrame:
     """An edge from each holder of a telling VIN or photo to its first holder; never all pairs."""
-    mark = ["is_photo", "value"]
-    advertised = ads.selectExpr(
-        "id", rows_of(mark, [("false", match_key("vin")), ("true", "image_url")])
-    )
+    kinds = [("false", match_key("vin")), ("true", "image_url")]
+    advertised = ads.selectExpr("id", rows_of(["is_photo", "value"], kinds))
     corrected = reviews.where("approval_status = 'updated'").selectExpr(
         "listing_id AS id", "false AS is_photo", f"{match_key('corrected_vin')} AS value"
     )
-    held = materialize(
-        attach(advertised.unionByName(corrected).where("value != ''"), listings, ["id"])
-    )
+    # Photo addresses are long and begin alike, so they are slow to shuffle and sort as they are.
+    mark = fingerprint(["is_photo", "value"])
+    marked = advertised.unionByName(corrected).where("value != ''").select("id", *named(**mark))
+    held = materialize(attach(marked, listings, ["id"]))
     telling = (
         held.selectExpr("id", *mark, "explode_outer(years) AS year")
         .groupBy(*mark)
         .agg(*named(first_id="min(id)", last_id="max(id)", year_count="size(collect_set(year))"))
         .where(f"first_id < last_id AND year_count <= {max_years}")
     )
-    holders = attach(held, telling, mark)
+    holders = attach(held, telling, list(mark))
     return holders.where("id != first_id").selectExpr("id AS a", "first_id AS b")

@@ -3,23 +3,40 @@
 from pyspark.sql import DataFrame
 
 from forecourt.functions import geo
-from forecourt.functions.sql import derive
+from forecourt.functions.sql import all_of, derive, literal
 from forecourt.functions.text import match_key
 from forecourt.operators.financing import FITS_BUDGET, usable_scenarios, with_payment
 from forecourt.scale.joins import broadcast_if_small
 from forecourt.scale.ranking import top_per_key
 
 EXACT_FILTERS = ("make", "model", "state")
-_WITHIN_RANGES = """
-    (min_price IS NULL OR listing_price >= min_price)
-    AND (max_price IS NULL OR listing_price <= max_price)
-    AND (max_mileage IS NULL OR mileage <= max_mileage)
-"""
+RANGE_FILTERS = {
+    "min_price": "listing_price >=",
+    "max_price": "listing_price <=",
+    "max_mileage": "mileage <=",
+}
 
 # Edge lengths of the grids for distance searches. The last cell is wider than the Earth.
 GRID_CELLS_KM = (16, 64, 256, 1024, 4096, 16384)
 
 
+def filter_inventory(vehicles: DataFrame, **filters: str | int | None) -> DataFrame:
+    """The vehicles that meet one search, given like `make="ford", max_price=9000`.
+
+    This is a plain filter, so on a stored inventory the ranges reach the Parquet scan.
+    """
+    for name, value in filters.items():
+        if name in EXACT_FILTERS:
+            test = f"{match_key(name)} = {match_key(literal(value))}"
+        elif name in RANGE_FILTERS:
+            test = f"{RANGE_FILTERS[name]} {literal(value)}"
+        else:
+            raise TypeError(f"a search has no filter {name}")
+        if value is not None:
+            vehicles = vehicles.where(test)
+    return vehicles
+
+
 def _matches(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
     """Every vehicle with every search whose filters it meets.
 
@@ -38,7 +55,8 @@ def _matches(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
         **{f"{name}_key": f"if(pattern & {bit} = 0, '', {name}_key)" for name, bit in bits.items()},
     )
     keys = ["pattern", *(f"{name}_key" for name in bits)]
-    return offered.join(wanted, keys).where(_WITHIN_RANGES)
+    in_range = all_of(f"{name} IS NULL OR {test} {name}" for name, test in RANGE_FILTERS.items())
+    return offered.join(wanted, keys).where(in_range)
 
 
 def search_inventory(vehicles: DataFrame, searches: DataFrame) -> DataFrame:

@@ -26,9 +26,9 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if has_at_most(lookup, MAX_BROADCAST_ROWS) else lookup
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of `parts`, with columns matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of `parts`, with columns matched by name. `fill_missing` makes absent ones null."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), parts)
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import derive, named, rows_of, struct
-from forecourt.scale.joins import attach, with_keys_of
+from forecourt.functions.sql import derive, named, struct
+from forecourt.scale.joins import union_all, with_keys_of, without_keys_of
 from forecourt.sources.scratch import materialize
 
 ROWS_PER_SLICE_SETTING = "spark.forecourt.rowsPerSlice"
@@ -81,12 +81,13 @@ def in_order(
     if cuts is None:
         return _apply(rows, ordering.window(), measures).selectExpr(*output)
 
-    placed = _place_in_slices(rows, cuts, ordering)
+    ordinary = derive(without_keys_of(rows, F.broadcast(cuts), keys), _slice="0L", _role="'own'")
+    hot = _place_in_slices(with_keys_of(rows, F.broadcast(cuts), keys), cuts, ordering)
     carried = {name: m for name, m in measures.items() if not isinstance(m, Shift)}
-    sliced = _with_overlap(placed, list(carried)) if reach else derive(placed, _role="'own'")
+    parts = [ordinary, _with_overlap(hot, list(carried)) if reach else derive(hot, _role="'own'")]
     if carried:
-        hot = with_keys_of(placed, F.broadcast(cuts), keys)
-        sliced = sliced.unionByName(_seeds(hot, ordering, carried), allowMissingColumns=True)
+        parts.append(_seeds(hot, ordering, carried))
+    sliced = union_all(parts, fill_missing=True)
     window = ordering.window(within=["_slice"], leading=["_role != 'seed'"])
     return _apply(sliced, window, measures).where("_role = 'own'").selectExpr(*output)
 
@@ -104,25 +105,7 @@ def split_off_hot_groups(
     if hot_keys.isEmpty():
         return stored, None
     hot_keys = F.broadcast(hot_keys)
-    return attach(stored, hot_keys, keys, "left_anti"), attach(stored, hot_keys, keys, "left_semi")
-
-
-def count_within(
-    rows: DataFrame, keys: Sequence[str], time: str, span: str, name: str
-) -> DataFrame:
-    """Add `name`: how many rows of the group, itself included, lie within the interval `span`.
-
-    Each row opens a period one span before its time and closes it one span after. The number of
-    periods open at a row's own time is a running sum, so no pairs of rows are formed.
-    """
-    events = [(f"{time} - {span}", "1"), (time, "0"), (f"{time} + {span}", "-1")]
-    swept = in_order(
-        derive(rows.selectExpr("*", rows_of(["_at", "_opens"], events)), _turn="-_opens"),
-        keys,
-        ["_at", "_turn"],
-        **{name: Running("sum", "bigint(_opens)")},
-    )
-    return swept.where("_opens = 0").selectExpr(*rows.columns, name)
+    return without_keys_of(stored, hot_keys, keys), with_keys_of(stored, hot_keys, keys)
 
 
 @dataclass(frozen=True)

@@ -32,32 +32,26 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Empty and unreadable fields become null; `has_unreadable_value` tells of the latter.
     """
-    checked = derive(records, well_formed=_WELL_FORMED)
-    unreadable = any_of(f"{name} IS NULL AND fields.{name} IS NOT NULL" for name in _NOT_TEXT)
-    return _read_fields(checked, "if(well_formed, csv_text, NULL)").selectExpr(
+    return _judge(records).selectExpr(
         *ORIGIN.names,
         *COLUMNS,
         "if(well_formed, NULL, csv_text) AS rejected_text",
-        f"{unreadable} AS has_unreadable_value",
+        "has_unreadable_value",
     )
 
 
 def csv_load_report(records: DataFrame) -> DataFrame:
     """Per file: whether its header is right, and how many records came, load and are rejected."""
-    is_record = "record_no != 0"
-    files = parse_records(records).groupBy("file_name").agg(
+    by_file = _judge(records).groupBy("file_name")
+    return by_file.agg(
         *named(
-            records=f"count_if({is_record})",
-            loaded=f"count_if({is_record} AND rejected_text IS NULL)",
-            rejected=f"count_if({is_record} AND rejected_text IS NOT NULL)",
-            with_unreadable_value=f"count_if({is_record} AND has_unreadable_value)",
+            header_ok=f"bool_or(record_no = 0 AND csv_text = {literal(HEADER)})",
+            records="count_if(record_no != 0)",
+            loaded="count_if(record_no != 0 AND well_formed)",
+            rejected="count_if(record_no != 0 AND NOT well_formed)",
+            with_unreadable_value="count_if(record_no != 0 AND has_unreadable_value)",
         )
     )
-    headers = records.where(f"record_no = 0 AND csv_text = {literal(HEADER)}")
-    checked = headers.selectExpr("file_name", "true AS header_ok").distinct()
-    return files.join(checked, "file_name", "left").selectExpr(
-        "file_name", "header_ok IS TRUE AS header_ok", *files.columns[1:]
-    )
 
 
 class CsvLanding:
@@ -88,6 +82,13 @@ def _new_to(table: StoredTable, records: DataFrame) -> DataFrame:
     return without_keys_of(records, table.read(), ["file_name"])
 
 
+def _judge(records: DataFrame) -> DataFrame:
+    checked = derive(records, well_formed=_WELL_FORMED)
+    typed = _read_fields(checked, "if(well_formed, csv_text, NULL)")
+    unreadable = any_of(f"{name} IS NULL AND fields.{name} IS NOT NULL" for name in _NOT_TEXT)
+    return derive(typed, has_unreadable_value=unreadable)
+
+
 def _read_fields(records: DataFrame, record: str) -> DataFrame:
     """Add the text `fields` of the well-formed or null `record`, and a typed column for each."""
     as_text = ", ".join(f"`{name}` string" for name in COLUMNS)

@@ -171,4 +171,4 @@ def publish_table(rows: DataFrame, path: str, catalog_name: str | None = None) -
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make `rows` available to the session's SQL under `name` without storing them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from forecourt import Datasets
+from forecourt.operators.search import filter_inventory
 from forecourt.plans.datasets import DATASET_NAMES
 from forecourt.queries import catalog, plain_sql
 from forecourt.scale import joins
-from tests.builders import plan_of, session_with
+from tests.builders import bag, plan_of, session_with
 from tests.compare import assert_same_table, run_sql
 
 LARGEST_METHOD_THAT_THE_JVM_COMPILES = 8000
@@ -52,6 +53,16 @@ def test_only_the_needed_source_columns_are_read(spark, sample_dir):
     assert columns_read(data.vehicles("listing_price")) == ruled_on | {"posting_date"}
 
 
+def test_a_single_search_pushes_its_ranges_into_the_scan(spark, sample_dir):
+    stored = catalog()["consumer_inventory"](spark, sample_dir)
+    state = stored.where("state IS NOT NULL").first().state
+    found = filter_inventory(stored, state=f" {state.lower()}", make=None, max_price=20_000)
+    assert "LessThanOrEqual(listing_price,20000)" in plan_of(found, "formatted")
+    assert bag(found) == bag(stored.where(stored.state == state).where("listing_price <= 20000"))
+    with pytest.raises(TypeError, match="colour"):
+        filter_inventory(stored, colour="red")
+
+
 @pytest.mark.parametrize("name", ["shopper_shortlist", "spot_check_sample"])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(catalog()[name](spark, sample_dir)))

@@ -11,13 +11,13 @@ import pytest
 from forecourt.functions.sql import named
 from forecourt.scale.components import connected_components
 from forecourt.scale.joins import attach, under_each_option
+from forecourt.scale.nearby import count_within
 from forecourt.scale.ordered import (
     ROW_NUMBER,
     ROWS_PER_SLICE_SETTING,
     Running,
     Shift,
     Total,
-    count_within,
     in_order,
     split_off_hot_groups,
 )
@@ -91,7 +91,7 @@ def test_counts_within_a_span_equal_all_pairs(strained):
     keys = skewed_keys(draw, 600)
     times = [datetime(2024, 3, 8) + timedelta(hours=draw.randrange(99)) for _ in keys]
     table = columns(strained, key=keys, time=times)
-    counted = count_within(table, ["key"], "time", "INTERVAL 5 HOURS", "n")
+    counted = count_within(table, "time", 5, n=["key"])
     rows = list(zip(keys, times))
     assert bag(counted) == Counter(
         (key, time, sum(k == key and abs(t - time) <= timedelta(hours=5) for k, t in rows))
