@@ -4,7 +4,7 @@ import re
 
 from forecourt.functions.sql import all_of, any_of, first_match, is_in, literal
 from forecourt.functions.text import is_blank
-from forecourt.rules import DEFAULT_RULES, Rules
+from forecourt.rules import DECIDED_STATUSES, DEFAULT_RULES, Rules
 
 # The model years that market statistics take at face value. Ages count back from the later one.
 OLDEST_MODEL_YEAR = 1950
@@ -88,6 +88,7 @@ ISSUES = {
     "mileage": fails("mileage_quality_status"),
 }
 HAS_ANY_ISSUE = any_of(f"has_{field}_issue = 1" for field in ISSUES)
+IS_DECIDED = is_in("approval_status", DECIDED_STATUSES)
 
 # What keeps a listing out of the history, by route and field. No route refuses a blank make, so
 # such a listing is queued and admitted at once. Approval overrides doubt but not an unusable value.

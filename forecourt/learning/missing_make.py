@@ -37,8 +37,8 @@ def fit(examples: DataFrame) -> DataFrame:
 
 def suggest(texts: DataFrame, decision_list: DataFrame) -> DataFrame:
     """Add `suggested_make` and `confidence` to distinct rows with a `model`."""
-    judged = attach(_clues(texts), decision_list, ["clue"], "left")
-    return judged.groupBy(*texts.columns).agg(
+    pointers = attach(_clues(texts), decision_list, ["clue"], "left")
+    return pointers.groupBy(*texts.columns).agg(
         *named(suggested_make=most_frequent("make", "reliability"), confidence="max(reliability)")
     )
 

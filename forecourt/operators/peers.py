@@ -72,8 +72,8 @@ def peer_price_outliers(vehicles: DataFrame, factor: float = 4, min_peers: int =
         "low": f"listing_price < median_price / {factor}",
     }
     compared = attach(banded, broadcast_if_small(materialize(groups)), keys)
-    judged = derive(compared, direction=first_match(far_off))
-    return judged.where("direction IS NOT NULL").drop("band")
+    directed = derive(compared, direction=first_match(far_off))
+    return directed.where("direction IS NOT NULL").drop("band")
 
 
 def depreciation_by_model(

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from forecourt import schemas
 from forecourt.functions.sql import derive, named
 from forecourt.functions.text import match_key_or_null
+from forecourt.scale.hot_keys import split_off_hot_groups
 from forecourt.scale.joins import attach, union_all
-from forecourt.scale.ordered import split_off_hot_groups
 from forecourt.sources.scratch import materialize
 
 PRICE_BOUNDS = schemas.schema(
@@ -61,8 +61,8 @@ def _clip_within_tasks(counts: DataFrame, deviations: float) -> DataFrame:
 
 
 def _report(counts: DataFrame, bounds: DataFrame) -> DataFrame:
-    judged = derive(attach(counts, bounds, ["make"]), stays="price BETWEEN low AND high")
-    return judged.groupBy("make").agg(
+    marked = derive(attach(counts, bounds, ["make"]), stays="price BETWEEN low AND high")
+    return marked.groupBy("make").agg(
         *named(
             listings="sum(count)",
             kept="sum(if(stays, count, 0))",

@@ -7,6 +7,8 @@ from forecourt.functions import quality
 from forecourt.functions.sql import derive
 from forecourt.functions.text import match_key
 from forecourt.rules import DEFAULT_RULES, Rules
+from forecourt.scale.hot_keys import left_join
+from forecourt.scale.joins import attach
 from forecourt.scale.ranking import latest_per_key
 
 # The fields that a review can change. A corrected title is kept on record but never applied.
@@ -39,7 +41,15 @@ def keep_flagged(graded: DataFrame) -> DataFrame:
 
 def attach_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each listing once per review of it, or once as 'pending' if it has none."""
-    return with_default_status(listings.join(reviews, "listing_id", "left"))
+    return with_default_status(left_join(listings, reviews, ["listing_id"]))
+
+
+def _reviews_that_count(reviews: DataFrame, rules: Rules) -> DataFrame:
+    if rules.latest_review_only:
+        reviews = newest_entry_per_listing(reviews)
+    if rules.normalize_vins:
+        reviews = derive(reviews, corrected_vin=match_key("corrected_vin"))
+    return reviews
 
 
 def audit_queue(graded: DataFrame, reviews: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -48,11 +58,14 @@ def audit_queue(graded: DataFrame, reviews: DataFrame, rules: Rules = DEFAULT_RU
     Clean listings are dropped before the join, so they are never shuffled and their reviews have
     no effect.
     """
-    if rules.latest_review_only:
-        reviews = newest_entry_per_listing(reviews)
-    if rules.normalize_vins:
-        reviews = derive(reviews, corrected_vin=match_key("corrected_vin"))
-    return attach_reviews(keep_flagged(graded), reviews)
+    return attach_reviews(keep_flagged(graded), _reviews_that_count(reviews, rules))
+
+
+def decided_queue(graded: DataFrame, reviews: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The approved, updated and rejected rows of the audit queue, by a cheaper inner join."""
+    decisions = _reviews_that_count(reviews, rules).where(quality.IS_DECIDED)
+    has_id = "listing_id IS NOT NULL"
+    return attach(keep_flagged(graded).where(has_id), decisions.where(has_id), ["listing_id"])
 
 
 def quarantine_rejected(queue: DataFrame) -> DataFrame:

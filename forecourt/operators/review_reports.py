@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from forecourt import schemas
-from forecourt.functions.quality import BLOCKERS, HAS_ANY_ISSUE
+from forecourt.functions.quality import BLOCKERS, HAS_ANY_ISSUE, IS_DECIDED
 from forecourt.functions.sql import derive, first_match, is_in, literal, named, rows_of, struct
 from forecourt.functions.times import micros_between, week_start
 from forecourt.operators.review import CORRECTABLE_FIELDS
@@ -16,7 +16,6 @@ from forecourt.sources.scratch import materialize
 AGE_BANDS = {"0_to_7": 7, "8_to_30": 30, "31_to_90": 90}
 
 MICROS_PER_HOUR = 3_600_000_000
-_DECIDED = is_in("approval_status", DECIDED_STATUSES)
 _UNKNOWN_STATUS = f"NOT {is_in('approval_status', REVIEW_STATUSES)}"
 
 
@@ -40,7 +39,7 @@ def review_backlog_aging(queue: DataFrame) -> DataFrame:
     """Undecided listings by state and age, counted back from the newest posting in the queue."""
     # Every row of a listing meets all of its reviews, so `decided` holds for the whole listing.
     items = queue.groupBy("listing_id", "state", "posting_date").agg(
-        *named(decided=f"bool_or({_DECIDED})")
+        *named(decided=f"bool_or({IS_DECIDED})")
     )
     waits = "listing_id IS NOT NULL AND NOT decided"
     days = materialize(
@@ -61,7 +60,7 @@ def review_backlog_aging(queue: DataFrame) -> DataFrame:
 def review_turnaround(queue: DataFrame) -> DataFrame:
     """Decisions per week and outcome, with the median and 90th percentile hours since posting."""
     decisions = (
-        queue.where(f"{_DECIDED} AND posting_date IS NOT NULL AND reviewed_at IS NOT NULL")
+        queue.where(f"{IS_DECIDED} AND posting_date IS NOT NULL AND reviewed_at IS NOT NULL")
         .select("listing_id", "approval_status", "posting_date", "reviewed_at")
         .distinct()
     )
@@ -137,7 +136,7 @@ def ineffective_reviews(reviews: DataFrame, raw: DataFrame, graded: DataFrame) -
 
 def conflicting_reviews(reviews: DataFrame) -> DataFrame:
     """Listings whose decisions disagree, in their outcome or in their corrections."""
-    decisions = reviews.where(f"listing_id IS NOT NULL AND {_DECIDED}").distinct()
+    decisions = reviews.where(f"listing_id IS NOT NULL AND {IS_DECIDED}").distinct()
     corrections = struct(f"corrected_{name}" for name in CORRECTABLE_FIELDS)
     listings = decisions.groupBy("listing_id").agg(
         *named(

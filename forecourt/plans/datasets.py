@@ -85,15 +85,20 @@ class Datasets:
         """Problem listings with their flags and reviews."""
         return review.audit_queue(self.graded, self.listing_reviews, self.rules)
 
+    @cached_property
+    def decided_queue(self) -> DataFrame:
+        """The part of the audit queue that is approved, updated or rejected."""
+        return review.decided_queue(self.graded, self.listing_reviews, self.rules)
+
     @cached_property
     def quarantine_rejected(self) -> DataFrame:
         """Problem listings that a review rejected."""
-        return review.quarantine_rejected(self.audit_queue)
+        return review.quarantine_rejected(self.decided_queue)
 
     @cached_property
     def resolve_reviews(self) -> DataFrame:
         """Approved and corrected listings, graded again."""
-        return review.resolve_reviews(self.audit_queue, self.rules)
+        return review.resolve_reviews(self.decided_queue, self.rules)
 
     @cached_property
     def listing_fact(self) -> DataFrame:

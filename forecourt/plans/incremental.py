@@ -50,8 +50,8 @@ class IncrementalInventory:
         self._reviews.append(reviews, delivery)
 
         new, earlier = self._flagged.written(delivery), self._flagged.read(before=delivery)
-        queue = review.audit_queue(new, self._reviews.read(), self._rules).unionByName(
-            review.audit_queue(earlier, self._reviews.written(delivery), self._rules)
+        queue = review.decided_queue(new, self._reviews.read(), self._rules).unionByName(
+            review.decided_queue(earlier, self._reviews.written(delivery), self._rules)
         )
         resolved = review.resolve_reviews(queue, self._rules)
         self.history.append(inventory.listing_fact(graded, resolved), delivery)

@@ -29,12 +29,12 @@ def review_backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions per week and outcome, and how long after posting they came."""
-    return review_reports.review_turnaround(Datasets.read(spark, data_dir).audit_queue)
+    return review_reports.review_turnaround(Datasets.read(spark, data_dir).decided_queue)
 
 
 def correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A field-by-field trail of the values that reviews changed."""
-    return review_reports.correction_log(Datasets.read(spark, data_dir).audit_queue)
+    return review_reports.correction_log(Datasets.read(spark, data_dir).decided_queue)
 
 
 def blocked_releases(spark: SparkSession, data_dir: str) -> DataFrame:

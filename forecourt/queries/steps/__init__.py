@@ -58,7 +58,7 @@ def attach_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue rows that a review approved or updated, with their original values."""
-    return review.select_reviewed(Datasets.read(spark, data_dir).audit_queue)
+    return review.select_reviewed(Datasets.read(spark, data_dir).decided_queue)
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,14 +31,14 @@ def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFra
     return reduce(lambda rows, more: rows.unionByName(more, fill_missing), parts)
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
-    """Join `rows` to a table with one row per key. Null keys match each other.
+def attach(rows: DataFrame, others: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
+    """Join `rows` to `others`, which is usually a summary per key. Null keys match each other.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
     no later step relies on the join's partitioning. An aggregate on the same key, before or after
     a plain join, rules that out. A null-safe join is partitioned in its own way, so it qualifies.
     """
-    renamed = per_key.withColumnsRenamed({key: f"_their_{key}" for key in keys})
+    renamed = others.withColumnsRenamed({key: f"_their_{key}" for key in keys})
     same_key = F.expr(all_of(f"{key} <=> _their_{key}" for key in keys))
     return rows.join(renamed, same_key, how).drop(*(f"_their_{key}" for key in keys))
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from forecourt.functions.sql import derive, rows_of
 from forecourt.functions.times import hours
-from forecourt.scale.ordered import Running, in_order, split_off_hot_groups
+from forecourt.scale.hot_keys import split_off_hot_groups
+from forecourt.scale.ordered import Running, in_order
 
 
 def count_within(rows: DataFrame, time: str, span_hours: int, **scopes: Sequence[str]) -> DataFrame:

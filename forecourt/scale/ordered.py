@@ -9,20 +9,14 @@ slice then gives exactly the answers of the plain window. Small groups stay in o
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import derive, named, struct
+from forecourt.scale.hot_keys import SAMPLES_PER_SLICE, planning_sample
 from forecourt.scale.joins import union_all, with_keys_of, without_keys_of
 from forecourt.sources.scratch import materialize
 
-ROWS_PER_SLICE_SETTING = "spark.forecourt.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 250_000
-# Slices grow once there would be more than this many. That bounds the sample, the cut points and
-# the hot keys whatever the size of the data, so they can be broadcast.
-MAX_SLICES = 20_000
-SAMPLES_PER_SLICE = 64
-
 
 @dataclass(frozen=True)
 class Shift:
@@ -51,11 +45,6 @@ Measure = Shift | Running | Total
 ROW_NUMBER = Running("sum", "1L")
 
 
-def rows_per_slice(spark: SparkSession) -> int:
-    """About how many rows of one group a task may be given."""
-    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-
-
 def in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -92,22 +81,6 @@ def in_order(
     return _apply(sliced, window, measures).where("_role = 'own'").selectExpr(*output)
 
 
-def split_off_hot_groups(
-    rows: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups small enough for a plain window, and the others if there are any."""
-    stored = materialize(rows)
-    sample = _sample(stored)
-    if sample is None:
-        return stored, None
-    counted = sample.groupBy(*keys).count()
-    hot_keys = materialize(counted.where(f"count > {SAMPLES_PER_SLICE}").select(*keys))
-    if hot_keys.isEmpty():
-        return stored, None
-    hot_keys = F.broadcast(hot_keys)
-    return without_keys_of(stored, hot_keys, keys), with_keys_of(stored, hot_keys, keys)
-
-
 @dataclass(frozen=True)
 class _Ordering:
     keys: tuple[str, ...]
@@ -125,13 +98,6 @@ class _Ordering:
         return f"PARTITION BY {', '.join([*self.keys, *within])} ORDER BY {', '.join(order)}"
 
 
-def _sample(stored: DataFrame) -> DataFrame | None:
-    """About `SAMPLES_PER_SLICE` rows per slice, to plan the cuts; None if one slice holds all."""
-    count = stored.count()
-    slice_rows = max(rows_per_slice(stored.sparkSession), count // MAX_SLICES, SAMPLES_PER_SLICE)
-    return stored.sample(SAMPLES_PER_SLICE / slice_rows, seed=0) if count > slice_rows else None
-
-
 def _cut_points(stored: DataFrame, ordering: _Ordering, reach: int) -> DataFrame | None:
     """Three rows per cut: where the overlap before it starts, the cut, and where the overlap ends.
 
@@ -139,7 +105,7 @@ def _cut_points(stored: DataFrame, ordering: _Ordering, reach: int) -> DataFrame
     """
     if 2 * reach >= SAMPLES_PER_SLICE:
         raise ValueError(f"cannot shift by {SAMPLES_PER_SLICE // 2} rows or more")
-    sample = _sample(stored)
+    sample = planning_sample(stored)
     if sample is None:
         return None
     place, window = ordering.place, ordering.window()

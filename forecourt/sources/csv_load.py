@@ -32,7 +32,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Empty and unreadable fields become null; `has_unreadable_value` tells of the latter.
     """
-    return _judge(records).selectExpr(
+    return _with_findings(records).selectExpr(
         *ORIGIN.names,
         *COLUMNS,
         "if(well_formed, NULL, csv_text) AS rejected_text",
@@ -42,7 +42,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def csv_load_report(records: DataFrame) -> DataFrame:
     """Per file: whether its header is right, and how many records came, load and are rejected."""
-    by_file = _judge(records).groupBy("file_name")
+    by_file = _with_findings(records).groupBy("file_name")
     return by_file.agg(
         *named(
             header_ok=f"bool_or(record_no = 0 AND csv_text = {literal(HEADER)})",
@@ -82,7 +82,7 @@ def _new_to(table: StoredTable, records: DataFrame) -> DataFrame:
     return without_keys_of(records, table.read(), ["file_name"])
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _with_findings(records: DataFrame) -> DataFrame:
     checked = derive(records, well_formed=_WELL_FORMED)
     typed = _read_fields(checked, "if(well_formed, csv_text, NULL)")
     unreadable = any_of(f"{name} IS NULL AND fields.{name} IS NOT NULL" for name in _NOT_TEXT)

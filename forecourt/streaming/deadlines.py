@@ -5,10 +5,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt import schemas
 from forecourt.functions import quality
-from forecourt.functions.sql import derive, is_in
+from forecourt.functions.sql import derive
 from forecourt.functions.times import hours
 from forecourt.operators.cleaning import exclude_titles
-from forecourt.rules import DECIDED_STATUSES, DEFAULT_RULES, Rules
+from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.scale.joins import with_keys_of
 from forecourt.scale.ordered import Running, in_order
 from forecourt.streaming.job import StreamJob, each_batch
@@ -47,7 +47,7 @@ class ReviewDeadlines(StreamJob):
             .where(f"{quality.fails(price)} OR {quality.fails(mileage)}")
             .selectExpr("id AS listing_id", "loaded_at AS happened", "false AS is_decision")
         )
-        decisions = reviews.where(is_in("approval_status", DECIDED_STATUSES)).selectExpr(
+        decisions = reviews.where(quality.IS_DECIDED).selectExpr(
             "listing_id", "reviewed_at AS happened", "true AS is_decision"
         )
         return {"outcomes": each_batch(loads.unionByName(decisions).dropna(), self._store)}

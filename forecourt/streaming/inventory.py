@@ -83,7 +83,7 @@ class InventoryFromDecisions(StreamJob):
         keep_latest(self._decisions, batch, review.REVIEW_ORDER, label)
         changed = self._decisions.written(label)
 
-        queue = review.audit_queue(self._flagged.read(), changed, self.rules)
+        queue = review.decided_queue(self._flagged.read(), changed, self.rules)
         released = inventory.released_history(review.resolve_reviews(queue, self.rules))
         withdrawn = with_keys_of(self._releases.read(before=label), changed, ["listing_id"])
         self._releases.upsert(released, label, clear=withdrawn)

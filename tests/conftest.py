@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from forecourt.scale.ordered import ROWS_PER_SLICE_SETTING
+from forecourt.scale.hot_keys import ROWS_PER_SLICE_SETTING
 from forecourt.session import SHORT_LOCAL_RUNS, start_session
 from tests import awkward_tables
 from tests.builders import write_data_folder

@@ -10,17 +10,10 @@ import pytest
 
 from forecourt.functions.sql import named
 from forecourt.scale.components import connected_components
+from forecourt.scale.hot_keys import ROWS_PER_SLICE_SETTING, left_join, split_off_hot_groups
 from forecourt.scale.joins import attach, under_each_option
 from forecourt.scale.nearby import count_within
-from forecourt.scale.ordered import (
-    ROW_NUMBER,
-    ROWS_PER_SLICE_SETTING,
-    Running,
-    Shift,
-    Total,
-    in_order,
-    split_off_hot_groups,
-)
+from forecourt.scale.ordered import ROW_NUMBER, Running, Shift, Total, in_order
 from forecourt.scale.quantiles import describe
 from tests.builders import bag, columns, listed, plan_of, session_with
 
@@ -77,6 +70,7 @@ def test_identical_rows_of_one_group_are_spread_over_tasks(spark, keys):
     numbers, tasks = zip(*listed(numbered.selectExpr("number", "spark_partition_id()")))
     assert numbers == tuple(range(1, 20_001))
     assert max(Counter(tasks).values()) < 4000
+    assert "AS _points" not in plan_of(numbered), "the cut points would be copied into every row"
 
 
 def test_only_hot_groups_are_split_off(strained):
@@ -86,6 +80,18 @@ def test_only_hot_groups_are_split_off(strained):
     assert bag(ordinary) + bag(hot) == bag(rows)
 
 
+def test_a_left_join_takes_keys_that_are_hot_on_the_right_through_an_inner_join(strained):
+    left, right = skewed_keys(Random(6), 60), skewed_keys(Random(7), 300)
+    joined = left_join(
+        columns(strained, key=left), columns(strained, key=right, at=list(range(300))), ["key"]
+    )
+    matches = defaultdict(list)
+    for at, key in enumerate(right):
+        matches[key] += [at] if key else []
+    assert bag(joined) == Counter((key, at) for key in left for at in matches[key] or [None])
+    assert "Inner" in plan_of(joined)
+
+
 def test_counts_within_a_span_equal_all_pairs(strained):
     draw = Random(3)
     keys = skewed_keys(draw, 600)
