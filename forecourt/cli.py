@@ -9,6 +9,7 @@ from pathlib import PurePosixPath
 from forecourt import queries, schemas
 from forecourt.operators import checks, profiling
 from forecourt.plans.build import Sources, build_all_datasets
+from forecourt.plans.incremental import IncrementalInventory
 from forecourt.rules import DEFAULT_RULES, STRICT_RULES
 from forecourt.session import start_session
 from forecourt.sources import lookup
@@ -18,6 +19,7 @@ from forecourt.sources.csv_load import CsvLanding
 from forecourt.sources.review_store import ReviewStore
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import scan
+from forecourt.streaming import JOBS
 
 SHOWN_ROWS = 50
 _SOURCE_OPTIONS = ("listings", "manufacturers", "reviews")
@@ -42,6 +44,24 @@ def check(options: argparse.Namespace) -> int:
     return 0 if checks.all_passed(report) else 1
 
 
+def refresh(options: argparse.Namespace) -> int:
+    """Bring a stored inventory up to date with a delivery: a data folder of new rows only."""
+    spark = start_session()
+    delivery = _sources(options).read(spark)
+    stored = IncrementalInventory(spark, options.folder, delivery.manufacturers)
+    name = PurePosixPath(options.data_dir).name
+    stored.apply(name, delivery.raw_listings, delivery.listing_reviews)
+    print(f"{stored.inventory.written(name).count()} vehicles changed by {name}")
+    return 0
+
+
+def stream(options: argparse.Namespace) -> int:
+    """Run a streaming job on the files that arrive in the source tables, from where it stopped."""
+    job = JOBS[options.job]
+    job.run_on(start_session(), options.data_dir, options.folder, options.every).show(SHOWN_ROWS)
+    return 0
+
+
 def query(options: argparse.Namespace) -> int:
     """Run one query, and write its result to a new Parquet folder or show its first rows."""
     result = queries.catalog()[options.name](start_session(), options.data_dir)
@@ -113,10 +133,13 @@ def _parser() -> argparse.ArgumentParser:
 
     building = command("build", build, "data_dir", "output_dir")
     building.add_argument("--database", help="catalog database in which to name the stored tables")
-    for reading in (building, command("check", check, "data_dir")):
+    checking = command("check", check, "data_dir")
+    refreshing = command("refresh", refresh, "data_dir", "folder")
+    for reading in (building, checking, refreshing):
         for name in _SOURCE_OPTIONS:
             reading.add_argument(f"--{name}", help="PATH, table:NAME or stored:PATH to use instead")
-        reading.add_argument(
+    for from_scratch in (building, checking):
+        from_scratch.add_argument(
             "--strict",
             dest="rules",
             action="store_const",
@@ -124,6 +147,11 @@ def _parser() -> argparse.ArgumentParser:
             default=DEFAULT_RULES,
             help="switch on the repairs that leave one row per listing",
         )
+    streaming = command("stream", stream)
+    streaming.add_argument("job", choices=JOBS)
+    streaming.add_argument("data_dir")
+    streaming.add_argument("folder")
+    streaming.add_argument("--every", help='keep running, at an interval like "1 hour"')
     querying = command("query", query)
     querying.add_argument("name", choices=queries.catalog(), metavar="name")
     querying.add_argument("data_dir")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.scratch import scratch_folder
-from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming.deadlines import ReviewDeadlines
 from forecourt.streaming.episodes import RepostEpisodes
 from forecourt.streaming.inventory import InventoryFromDecisions, InventoryFromListings
@@ -12,43 +11,34 @@ from forecourt.streaming.listings import DailyQualityMonitor, ListingDeduplicato
 
 def stream_route_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertisements graded on arrival and sent to the accepted table or the audit table."""
-    job = ListingRouter(spark, scratch_folder(spark), read_table(spark, data_dir, "manufacturers"))
-    return job.catch_up(stream_table(spark, data_dir, "raw_listings"))
+    return ListingRouter.run_on(spark, data_dir, scratch_folder(spark))
 
 
 def stream_dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertisements without those that were delivered again unchanged."""
-    job = ListingDeduplicator(spark, scratch_folder(spark))
-    return job.catch_up(stream_table(spark, data_dir, "raw_listings"))
+    return ListingDeduplicator.run_on(spark, data_dir, scratch_folder(spark))
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults and late arrivals by posting day and state."""
-    job = DailyQualityMonitor(spark, scratch_folder(spark))
-    return job.catch_up(stream_table(spark, data_dir, "raw_listings"))
+    return DailyQualityMonitor.run_on(spark, data_dir, scratch_folder(spark))
 
 
 def stream_repost_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's spells on the market, separated by two weeks of silence."""
-    job = RepostEpisodes(spark, scratch_folder(spark))
-    return job.catch_up(stream_table(spark, data_dir, "raw_listings"))
+    return RepostEpisodes.run_on(spark, data_dir, scratch_folder(spark))
 
 
 def stream_consumer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory, kept current as advertisements arrive."""
-    static = (read_table(spark, data_dir, name) for name in ("manufacturers", "listing_reviews"))
-    job = InventoryFromListings(spark, scratch_folder(spark), *static)
-    return job.catch_up(stream_table(spark, data_dir, "raw_listings"))
+    return InventoryFromListings.run_on(spark, data_dir, scratch_folder(spark))
 
 
 def stream_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory, kept current as decisions are entered and revised."""
-    static = (read_table(spark, data_dir, name) for name in ("raw_listings", "manufacturers"))
-    job = InventoryFromDecisions(spark, scratch_folder(spark), *static)
-    return job.catch_up(stream_table(spark, data_dir, "listing_reviews"))
+    return InventoryFromDecisions.run_on(spark, data_dir, scratch_folder(spark))
 
 
 def stream_review_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doubtful advertisements with their decision, or marked overdue after a week without one."""
-    streams = (stream_table(spark, data_dir, name) for name in ("raw_listings", "listing_reviews"))
-    return ReviewDeadlines(spark, scratch_folder(spark)).catch_up(*streams)
+    return ReviewDeadlines.run_on(spark, data_dir, scratch_folder(spark))

@@ -4,3 +4,18 @@ Advertisements come months late and decisions come before their listings, and al
 So no job sets a watermark. What a job must remember without limit lives in stored tables instead of
 executor state, and each write is labelled with its batch, so that a replayed batch changes nothing.
 """
+
+from forecourt.streaming.deadlines import ReviewDeadlines
+from forecourt.streaming.episodes import RepostEpisodes
+from forecourt.streaming.inventory import InventoryFromDecisions, InventoryFromListings
+from forecourt.streaming.listings import DailyQualityMonitor, ListingDeduplicator, ListingRouter
+
+JOBS = {
+    "route_listings": ListingRouter,
+    "dedupe_listings": ListingDeduplicator,
+    "daily_quality": DailyQualityMonitor,
+    "repost_episodes": RepostEpisodes,
+    "consumer_inventory": InventoryFromListings,
+    "review_decisions": InventoryFromDecisions,
+    "review_deadlines": ReviewDeadlines,
+}

@@ -27,6 +27,8 @@ class ReviewDeadlines(StreamJob):
     matter which side arrives first.
     """
 
+    STREAMED_TABLES = ("raw_listings", "listing_reviews")
+
     def __init__(
         self,
         spark: SparkSession,

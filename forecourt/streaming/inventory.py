@@ -16,6 +16,8 @@ from forecourt.streaming.job import StreamJob, each_batch
 class InventoryFromListings(StreamJob):
     """Keeps each vehicle's last known good listing current as advertisements arrive."""
 
+    STATIC_TABLES = ("manufacturers", "listing_reviews")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -49,6 +51,9 @@ class InventoryFromDecisions(StreamJob):
     have one of them. A vehicle left without any accepted listing is removed.
     """
 
+    STATIC_TABLES = ("raw_listings", "manufacturers")
+    STREAMED_TABLES = ("listing_reviews",)
+
     def __init__(
         self,
         spark: SparkSession,

@@ -10,11 +10,16 @@ from pyspark.sql.types import StructType
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.stored import StoredTable
+from forecourt.sources.tables import read_table, stream_table
 
 
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints in `folder` and resumes from there."""
 
+    # The source tables that the job takes on construction, and those that it takes as streams.
+    STATIC_TABLES: tuple[str, ...] = ()
+    STREAMED_TABLES: tuple[str, ...] = ("raw_listings",)
+
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         rules.require_off("latest_load_only", "null_dates_first")
         self.spark = spark
@@ -37,17 +42,27 @@ class StreamJob(ABC):
             for name, writer in self.writers(*streams).items()
         ]
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        queries = self.start(*streams)
+    def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
+        """`start` the job, wait until it ends or any part of it fails, and return the result."""
+        queries = self.start(*streams, every=every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
         return self.result()
 
+    @classmethod
+    def run_on(
+        cls, spark: SparkSession, data_dir: str, folder: str, every: str | None = None
+    ) -> DataFrame:
+        """`run` the job on the source tables of a data folder."""
+        job = cls(spark, folder, *(read_table(spark, data_dir, name) for name in cls.STATIC_TABLES))
+        streams = (stream_table(spark, data_dir, name) for name in cls.STREAMED_TABLES)
+        return job.run(*streams, every=every)
+
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> StoredTable:
         """One of the job's stored tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)

@@ -24,6 +24,8 @@ class ListingRouter(StreamJob):
     The work is row by row, so each table is a plain file sink, which Spark fills exactly once.
     """
 
+    STATIC_TABLES = ("manufacturers",)
+
     def __init__(
         self,
         spark: SparkSession,

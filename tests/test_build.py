@@ -114,11 +114,13 @@ def test_the_check_command_tells_whether_all_tests_passed(spark, tmp_path):
     assert cli.main(["check", data_dir, "--strict"]) == 0
 
 
-def test_commands_list_query_and_export(spark, tmp_path, capsys):
+def test_commands_on_a_data_folder(spark, tmp_path, capsys):
     data_dir = write_data_folder(tmp_path, raw_listings=[ad(1), ad(2, price=0)])
     printed = {
         ("list",): "consumer_inventory",
         ("query", "audit_queue", data_dir): "invalid_nonpositive",
+        ("refresh", data_dir, f"{tmp_path}/refreshed"): "1 vehicles changed",
+        ("stream", "repost_episodes", data_dir, f"{tmp_path}/live"): "V2",
         ("export-csv", f"{data_dir}/raw_listings.parquet", f"{tmp_path}/export"): ".csv",
     }
     for arguments, expected in printed.items():

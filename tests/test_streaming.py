@@ -11,26 +11,12 @@ import pytest
 from forecourt import schemas
 from forecourt.queries import plain_sql
 from forecourt.sources.tables import read_table, scan_stream, table_path
-from forecourt.streaming.deadlines import ReviewDeadlines
-from forecourt.streaming.episodes import RepostEpisodes
-from forecourt.streaming.inventory import InventoryFromDecisions, InventoryFromListings
-from forecourt.streaming.listings import DailyQualityMonitor, ListingDeduplicator, ListingRouter
+from forecourt.streaming import JOBS, InventoryFromDecisions, RepostEpisodes
 from tests.builders import MAKES, ad, arrow_table, decision, frame, listed, stop_before_commit
 from tests.compare import assert_same_table, run_sql
 
 ADS, REVIEWS = "raw_listings", "listing_reviews"
 
-# Each job, the tables that it takes as static input, and those that it takes as streams.
-JOBS = {
-    "stream_route_listings": (ListingRouter, ["manufacturers"], [ADS]),
-    "stream_dedupe_listings": (ListingDeduplicator, [], [ADS]),
-    "stream_daily_quality": (DailyQualityMonitor, [], [ADS]),
-    "stream_repost_episodes": (RepostEpisodes, [], [ADS]),
-    "stream_consumer_inventory": (InventoryFromListings, ["manufacturers", REVIEWS], [ADS]),
-    "stream_review_decisions": (InventoryFromDecisions, [ADS, "manufacturers"], [REVIEWS]),
-    "stream_review_deadlines": (ReviewDeadlines, [], [ADS, REVIEWS]),
-}
-
 
 class Inbox:
     """A folder in which files of one source table arrive, read one file per batch."""
@@ -56,19 +42,20 @@ def forget_last_batch(job_folder: Path) -> None:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_restarts_and_replays_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
-    job_class, static, streamed = JOBS[name]
-    inboxes = {table: Inbox(spark, tmp_path, table) for table in streamed}
+    static = [read_table(spark, awkward_dir, table) for table in JOBS[name].STATIC_TABLES]
+    inboxes = {table: Inbox(spark, tmp_path, table) for table in JOBS[name].STREAMED_TABLES}
 
     def deliver_and_run(*thirds):
         for table, inbox in inboxes.items():
             for third in thirds:
                 inbox.deliver(pq.read_table(table_path(awkward_dir, table))[third::3])
-        job = job_class(spark, str(tmp_path), *(read_table(spark, awkward_dir, t) for t in static))
-        return job.catch_up(*(inbox.stream for inbox in inboxes.values()))
+        job = JOBS[name](spark, str(tmp_path), *static)
+        return job.run(*(inbox.stream for inbox in inboxes.values()))
 
     deliver_and_run(0, 1)
     forget_last_batch(tmp_path)
-    assert_same_table(deliver_and_run(2), run_sql(plain_sql.statement(name), awkward_dir))
+    all_at_once = run_sql(plain_sql.statement(f"stream_{name}"), awkward_dir)
+    assert_same_table(deliver_and_run(2), all_at_once)
 
 
 def test_newer_decisions_move_and_withdraw_releases_despite_stops(spark, tmp_path):
@@ -79,7 +66,7 @@ def test_newer_decisions_move_and_withdraw_releases_despite_stops(spark, tmp_pat
 
     def shown():
         job = InventoryFromDecisions(spark, str(tmp_path), *static)
-        return listed(job.catch_up(inbox.stream), "vin", "listing_id")
+        return listed(job.run(inbox.stream), "vin", "listing_id")
 
     assert shown() == [("A", 1)]
     inbox.deliver([decision(2, "approved", monday), decision(3, "approved", monday)])
