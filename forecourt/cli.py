@@ -14,7 +14,6 @@ from forecourt.rules import DEFAULT_RULES, STRICT_RULES
 from forecourt.session import start_session
 from forecourt.sources import lookup
 from forecourt.sources.csv_export import MAX_PART_BYTES, CsvExport
-from forecourt.sources.csv_files import read_csv_records
 from forecourt.sources.csv_load import CsvLanding
 from forecourt.sources.review_store import ReviewStore
 from forecourt.sources.scratch import materialize
@@ -81,9 +80,8 @@ def list_queries(options: argparse.Namespace) -> int:
 
 def load_csv(options: argparse.Namespace) -> int:
     """Load CSV files of advertisements into stored tables, skipping the files already loaded."""
-    spark = start_session()
-    landing = CsvLanding(spark, options.folder)
-    landing.load(read_csv_records(spark, options.files))
+    landing = CsvLanding(start_session(), options.folder)
+    landing.load_files(options.files)
     loaded, rejected = landing.listings.read().count(), landing.rejected.read().count()
     print(f"{loaded} loaded, {rejected} rejected in all")
     return 0

@@ -11,28 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.csv_fields import closes_record, opens_field, stays_in_field
 from forecourt.functions.sql import derive, named
-from forecourt.scale.joins import attach
+from forecourt.scale.joins import attach, without_keys_of
 from forecourt.scale.ordered import ROW_NUMBER, Running, Shift, in_order
 from forecourt.sources.scratch import materialize
 
 _LINES_PER_FILE = 2**40
 
 
-def read_csv_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The records of UTF-8 CSV files, in the form that `csv_load` takes.
+def read_csv_records(
+    spark: SparkSession, paths: str | Sequence[str], skip: DataFrame | None = None
+) -> DataFrame:
+    """The records of UTF-8 CSV files as `schemas.CSV_RECORDS`, less any `file_name` in `skip`.
 
     `record_no` is the line on which a record starts, counting the header as 0, and `record_id`
     follows the order of the file names. If a quote is never closed, the lines that it would have
     swallowed stand as records of their own.
     """
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n").selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line_id",
-            "value AS line",
-        )
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line_id",
+        "value AS line",
     )
+    lines = materialize(lines if skip is None else without_keys_of(lines, skip, ["file_name"]))
     joined = "array_join(sort_array(collect_list(struct(line_no, line))).line, '\\n')"
     records = (
         lines.select("line_id", "line")

@@ -1,8 +1,10 @@
 """Loading CSV exports of advertisements, record by record, so that one bad record harms no other.
 
-The input has the columns of `schemas.CSV_RECORDS`: one row per record, with the header as record 0.
+Records have the columns of `schemas.CSV_RECORDS`, with each file's header as its record 0.
 """
 
+import csv
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,13 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.functions.csv_fields import DIALECT, is_well_formed, parse_field
 from forecourt.functions.sql import any_of, derive, literal, named
-from forecourt.scale.joins import without_keys_of
+from forecourt.scale.joins import with_keys_of, without_keys_of
+from forecourt.sources.csv_files import read_csv_records
+from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.stored import StoredTable
+from forecourt.sources.tables import require_columns
 
-COLUMNS = schemas.ADVERTISEMENT.names
+COLUMNS = tuple(schemas.ADVERTISEMENT.names)
 HEADER = ",".join(COLUMNS)
 ORIGIN = schemas.CSV_RECORDS[:-1]
 
@@ -23,10 +28,22 @@ ORIGIN = schemas.CSV_RECORDS[:-1]
 _RESERVED = "'\\uFFFF'"
 _STAND_IN = literal(f"<{uuid4().hex}>")
 
-_WELL_FORMED = is_well_formed("csv_text", len(COLUMNS))
 _NOT_TEXT = {f.name: f.dataType for f in schemas.ADVERTISEMENT if f.dataType != schemas.TEXT}
 
 
+def scan_listings_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """A sound export in many files with the same header, as typed advertisements.
+
+    This is the cheap way in: one task per file and no shuffle, but no check of the records either.
+    For exports that may be damaged, or that come in a few huge files, use `CsvLanding.load_files`.
+    """
+    reader = spark.read.options(**DIALECT, lineSep=_line_end(spark, paths), mode="FAILFAST")
+    fields = reader.csv(paths, header=True, enforceSchema=False)
+    require_columns(fields.columns, schemas.ADVERTISEMENT, str(paths))
+    typed = {name: parse_field(f"`{name}`", kind) for name, kind in _NOT_TEXT.items()}
+    return fields.selectExpr(*(f"{typed.get(name, name)} AS {name}" for name in COLUMNS))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Every record with its origin and either its typed columns or its `rejected_text`.
 
@@ -66,32 +83,66 @@ class CsvLanding:
         self.listings = StoredTable(spark, f"{folder}/listings", with_origin)
         self.rejected = StoredTable(spark, f"{folder}/rejected", schemas.CSV_RECORDS)
 
-    def load(self, records: DataFrame) -> None:
-        """Add the records of whole files. Each table skips the files that it already has."""
+    def load(self, records: DataFrame, layout: Sequence[str] = COLUMNS) -> None:
+        """Add the records of whole files, whose fields are named in order by `layout`.
+
+        Each table skips the files that it already has, so a stopped load can simply be run again.
+        """
         records = records.where("record_no != 0")
-        self.rejected.append(_new_to(self.rejected, records).where(f"NOT {_WELL_FORMED}"))
-        typed = _read_fields(_new_to(self.listings, records).where(_WELL_FORMED), "csv_text")
+        well_formed = is_well_formed("csv_text", len(layout))
+        self.rejected.append(_new_to(self.rejected, records).where(f"NOT {well_formed}"))
+        typed = _read_fields(_new_to(self.listings, records).where(well_formed), "csv_text", layout)
         self.listings.append(derive(typed, loaded_at="convert_timezone('UTC', localtimestamp())"))
 
+    def load_files(self, paths: str | Sequence[str]) -> None:
+        """Load the CSV files at `paths` that aren't loaded yet, taking columns by their header.
+
+        Their order and letter case don't matter and further columns are ignored. If a header lacks
+        a column, nothing is loaded.
+        """
+        with scratch_scope():
+            unread = read_csv_records(self.listings.spark, paths, skip=self.listings.read())
+            records = materialize(unread)
+            headers = records.where("record_no = 0")
+            for header, layout in _layouts(headers).items():
+                alike = headers.where(F.col("csv_text") == header)
+                self.load(with_keys_of(records, alike, ["file_name"]), layout)
+
     def advertisements(self) -> DataFrame:
         """The loaded rows, in the columns of the export."""
         return self.listings.read().selectExpr(*COLUMNS)
 
 
+def _line_end(spark: SparkSession, paths: str | Sequence[str]) -> str:
+    """How the first header ends. Left to find out, Spark rewrites line breaks within fields too."""
+    lines = spark.read.text(paths, lineSep="\n").where("_metadata.file_block_start = 0")
+    return "\r\n" if any(line.value.endswith("\r") for line in lines.take(1)) else "\n"
+
+
+def _layouts(headers: DataFrame) -> dict[str, list[str]]:
+    """The column names in each distinct header. Files without a header fail on the first one."""
+    layouts = {}
+    for header, example in headers.groupBy("csv_text").agg(F.min("file_name")).toLocalIterator():
+        layouts[header] = next(csv.reader([header.lower()]))
+        require_columns(layouts[header], schemas.ADVERTISEMENT, example)
+    return layouts
+
+
 def _new_to(table: StoredTable, records: DataFrame) -> DataFrame:
     return without_keys_of(records, table.read(), ["file_name"])
 
 
 def _with_findings(records: DataFrame) -> DataFrame:
-    checked = derive(records, well_formed=_WELL_FORMED)
-    typed = _read_fields(checked, "if(well_formed, csv_text, NULL)")
+    checked = derive(records, well_formed=is_well_formed("csv_text", len(COLUMNS)))
+    typed = _read_fields(checked, "if(well_formed, csv_text, NULL)", COLUMNS)
     unreadable = any_of(f"{name} IS NULL AND fields.{name} IS NOT NULL" for name in _NOT_TEXT)
     return derive(typed, has_unreadable_value=unreadable)
 
 
-def _read_fields(records: DataFrame, record: str) -> DataFrame:
+def _read_fields(records: DataFrame, record: str, layout: Sequence[str]) -> DataFrame:
     """Add the text `fields` of the well-formed or null `record`, and a typed column for each."""
-    as_text = ", ".join(f"`{name}` string" for name in COLUMNS)
+    wanted = {layout.index(name): name for name in COLUMNS}
+    as_text = ", ".join(f"`{wanted.get(at, f'ignored_{at}')}` string" for at in range(len(layout)))
     guarded = F.expr(f"replace({record}, {_RESERVED}, {_STAND_IN})")
     values = {name: f"replace(fields.{name}, {_STAND_IN}, {_RESERVED})" for name in COLUMNS}
     values |= {name: parse_field(f"fields.{name}", kind) for name, kind in _NOT_TEXT.items()}

@@ -13,7 +13,7 @@ from forecourt.functions.sql import derive, named
 from forecourt.scale.joins import attach
 from forecourt.sources import files
 
-UPSERTS_PER_COMPACTION = 16
+UPSERTS_PER_COMPACTION = 64
 
 
 class Write(NamedTuple):

@@ -18,9 +18,9 @@ class MissingColumnsError(ValueError):
     """A source lacks columns that its schema declares."""
 
 
-def require_columns(rows: DataFrame, schema: StructType, source: str) -> None:
-    """Raise `MissingColumnsError` unless `rows` has every column of `schema`."""
-    present = {name.lower() for name in rows.columns}
+def require_columns(columns: Sequence[str], schema: StructType, source: str) -> None:
+    """Raise `MissingColumnsError` unless the `columns` of `source` include those of `schema`."""
+    present = {name.lower() for name in columns}
     if missing := [name for name in schema.names if name not in present]:
         raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
 
@@ -35,14 +35,14 @@ def scan(spark: SparkSession, location: str, schema: StructType, verify: bool =
         stored = StoredTable(spark, location.removeprefix(STORED_PREFIX), schema)
         if not (folders := stored.current_folders()):
             raise FileNotFoundError(f"there is no stored table at {stored.path}")
-        require_columns(spark.read.parquet(folders[-1]), schema, location)
+        require_columns(spark.read.parquet(folders[-1]).columns, schema, location)
         return stored.read()
     if location.startswith(CATALOG_PREFIX):
         table = spark.table(location.removeprefix(CATALOG_PREFIX))
-        require_columns(table, schema, location)
+        require_columns(table.columns, schema, location)
         return table.to(schema)
     if verify:
-        require_columns(spark.read.parquet(location), schema, location)
+        require_columns(spark.read.parquet(location).columns, schema, location)
     return spark.read.schema(schema).parquet(location)
 
 

@@ -1,7 +1,7 @@
 """Jobs on the stream of advertisements alone: routing, de-duplication and quality monitoring."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt import schemas
 from forecourt.functions import quality
@@ -86,6 +86,7 @@ class DailyQualityMonitor(StreamJob):
     """
 
     LATE_AFTER_HOURS = 48
+    STATE_PARTITIONS = 4
     COUNTS = schemas.schema(
         posting_day=schemas.DATE,
         state=schemas.TEXT,
@@ -100,6 +101,17 @@ class DailyQualityMonitor(StreamJob):
         super().__init__(spark, folder, rules)
         self._counts = self.table("daily_counts", self.COUNTS, ["posting_day", "state"])
 
+    def start(self, listings: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        # A stream gets one state store per shuffle partition at its start, and commits them all in
+        # every batch. A cluster's thousands would cost far more than these few counters.
+        settings = listings.sparkSession.conf
+        usual = settings.get("spark.sql.shuffle.partitions")
+        settings.set("spark.sql.shuffle.partitions", self.STATE_PARTITIONS)
+        try:
+            return super().start(listings, every=every)
+        finally:
+            settings.set("spark.sql.shuffle.partitions", usual)
+
     def writers(self, listings: DataFrame) -> dict[str, DataStreamWriter]:
         price = quality.classify_price("price", self.rules)
         mileage = quality.classify_mileage("odometer", self.rules.suspicious_mileage)

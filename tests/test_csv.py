@@ -11,8 +11,8 @@ from forecourt import schemas
 from forecourt.plans.merge import AdvertisementTable
 from forecourt.sources.csv_export import CsvExport
 from forecourt.sources.csv_files import read_csv_records
-from forecourt.sources.csv_load import COLUMNS, HEADER, CsvLanding
-from forecourt.sources.tables import read_table
+from forecourt.sources.csv_load import COLUMNS, HEADER, CsvLanding, scan_listings_csv
+from forecourt.sources.tables import MissingColumnsError, read_table
 from tests.awkward_tables import csv_field
 from tests.builders import ad, bag, frame, listed, session_with, stop_before_commit
 
@@ -53,6 +53,22 @@ def test_no_file_is_loaded_twice_and_rejects_are_kept(spark, tmp_path):
     assert rejected == [("a", 2, '2,"cut off'), ("only_rejects", 1, "")]
 
 
+def test_files_are_loaded_by_their_own_headers_and_only_once(spark, tmp_path):
+    other_layout = ["url", *(name.upper() for name in reversed(COLUMNS)), "url"]
+    other_record = ",".join({"ID": "2", "VIN": '"b\n"'}.get(name, "") for name in other_layout)
+    landing = CsvLanding(spark, f"{tmp_path}/landing")
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{record(id=1, vin='a')}")
+    landing.load_files(f"{tmp_path}/*.csv")
+    (tmp_path / "b.csv").write_text(f"{','.join(other_layout)}\n{other_record}")
+    (tmp_path / "c.csv").write_text(f"{HEADER}\n{record(id=3, vin='c')}")
+    landing.load_files(f"{tmp_path}/*.csv")
+    assert listed(landing.advertisements(), "id", "vin") == [(1, "a"), (2, "b\n"), (3, "c")]
+
+    (tmp_path / "d.csv").write_text(HEADER.replace("odometer", "miles"))
+    with pytest.raises(MissingColumnsError, match="d.csv lacks the columns odometer"):
+        landing.load_files(f"{tmp_path}/*.csv")
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_file_is_cut_into_records_by_many_tasks(strained, tmp_path, line_end):
     texts = tricky_texts(1500, 'ab""",,\\ \n\n\r#é')
@@ -65,6 +81,18 @@ def test_one_file_is_cut_into_records_by_many_tasks(strained, tmp_path, line_end
     assert [record_no for _, _, record_no, text in found if text == HEADER] == [0, 0]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_sound_parts_are_scanned_as_one_typed_table(spark, tmp_path, line_end):
+    texts = tricky_texts(400)
+    records = [f"x,{record(id=f'{id}.0', description=text)}" for id, text in enumerate(texts)]
+    for part in range(2):
+        lines = [f"url,{HEADER.upper()}", *records[part::2], ""]
+        (tmp_path / f"{part}.csv").write_bytes(line_end.join(lines).encode())
+    scanned = scan_listings_csv(spark, str(tmp_path))
+    assert scanned.schema == schemas.ADVERTISEMENT
+    assert listed(scanned, "id", "description") == list(enumerate(texts))
+
+
 def test_a_stray_or_unclosed_quote_harms_no_other_record(spark, tmp_path):
     records = ["h", '1,18" rims', "2,plain", '3,"cut off', "4,plain", '5,"two\nlines"', '6,"end']
     (tmp_path / "a.csv").write_text("\n".join(records))
