@@ -6,6 +6,7 @@ no component is ever gathered in one place.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from forecourt.functions.sql import derive, named
 from forecourt.scale.joins import attach
 from forecourt.sources.scratch import materialize
 
+# A million edges at the default Arrow batch size, which take about 200 MB to work through.
+BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between the whole numbers `a` and `b`, each `node` with its `component`.
@@ -24,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b").distinct())
     while not merges or not edges.isEmpty():
-        stars = materialize(_stars_within_partitions(edges, seed=len(merges)))
+        stars = materialize(_stars_within_chunks(edges, seed=len(merges)))
         merged = materialize(
             stars.groupBy("node").agg(*named(component="min_by(centre, struct(lot, centre))"))
         )
@@ -40,15 +44,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _stars_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
-    """Link each node to the `centre` with the lowest `lot` that it reaches in one file split."""
+def _stars_within_chunks(edges: DataFrame, seed: int) -> DataFrame:
+    """Link each node to the `centre` with the lowest `lot` that it reaches in one chunk of edges.
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        a, b, lot_a, lot_b = (column.to_numpy() for column in pa.Table.from_batches(batches))
+    This keeps every connection and shortens the paths, so that fewer passes are needed.
+    """
+
+    def stars(chunk: pa.Table) -> pa.Table:
+        a, b, lot_a, lot_b = (column.to_numpy() for column in chunk)
         nodes, seen_at, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
         lots = np.append(lot_a, lot_b)[seen_at]
+        # With nodes numbered by lot, each edge hangs the higher of its two roots under the lower.
         by_lot = np.argsort(lots)
         left, right = np.argsort(by_lot)[ends].reshape(2, -1)
         root = np.arange(len(nodes))
@@ -59,8 +65,11 @@ def _stars_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
             left, right = root[left], root[right]
         nodes, lots = nodes[by_lot], lots[by_lot]
-        stars = pa.table({"node": nodes, "centre": nodes[root], "lot": lots[root]})
-        yield from stars.to_batches(max_chunksize=65_536)
+        return pa.table({"node": nodes, "centre": nodes[root], "lot": lots[root]})
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            yield from stars(pa.Table.from_batches(chunk)).to_batches(max_chunksize=65_536)
 
     drawn = derive(edges, lot_a=f"xxhash64({seed}, a)", lot_b=f"xxhash64({seed}, b)")
     return drawn.mapInArrow(link, "node bigint, centre bigint, lot bigint")

@@ -154,7 +154,11 @@ def test_components_are_found_across_partitions(spark):
         united = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
         groups.update(dict.fromkeys(united, united))
 
-    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 1,
+    }
+    session = session_with(spark, settings)
     found = defaultdict(list)
     starts, ends = map(list, zip(*edges))
     for node, component in listed(connected_components(columns(session, a=starts, b=ends))):
