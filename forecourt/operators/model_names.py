@@ -77,8 +77,8 @@ def _spellings(repaired: DataFrame) -> DataFrame:
     )
     without_year = r"regexp_replace(model, r'^ *(19|20)\d\d\b', '')"
     split = derive(counted, words=name_words(without_year), own=name_words("make"))
-    repeats_make = "slice(words, 1, size(own)) = own"
-    words = f"if({repeats_make}, slice(words, size(own) + 1, size(words)), words)"
+    repeats_make = "slice(words, 1, array_size(own)) = own"
+    words = f"if({repeats_make}, slice(words, array_size(own) + 1, array_size(words)), words)"
     return materialize(derive(split, words=words).drop("own")).dropna(subset=["make", "model"])
 
 

@@ -79,8 +79,9 @@ def approx_frequent_vins(
         *named(seen="count(*)", frequent=f"approx_top_k(vin, {tracked}, {tracked})")
     )
     # The null item carries the exact row count, so that one result serves both needs.
+    with_total = "array_append(frequent, struct(string(NULL) AS item, seen AS count))"
     counts = materialize(
-        sketches.selectExpr("inline(array_append(frequent, struct(NULL AS item, seen AS count)))")
+        sketches.selectExpr(f"inline({with_total})")
         .groupBy(*named(vin="item"))
         .agg(*named(listings="sum(count)"))
     )

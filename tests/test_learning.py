@@ -16,7 +16,7 @@ from forecourt.learning.review_outcome import learn_review_outcome
 from forecourt.learning.segments import learn_vehicle_segments
 from forecourt.operators.model_names import canonical_model_names
 from forecourt.queries import catalog, plain_sql, pricing, suggestions
-from tests.builders import ad, bag, datasets, decision, frame, listed
+from tests.builders import ad, bag, datasets, decision, frame, listed, session_with
 from tests.compare import run_sql
 
 CUTOFF = "2024-10-01"
@@ -42,6 +42,12 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert catalog()[name](spark, empty_dir).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["canonical_model_names", "approx_frequent_vins"])
+def test_results_are_the_same_with_ansi_mode_off(spark, awkward_dir, name):
+    lenient = session_with(spark, {"spark.sql.ansi.enabled": "false"})
+    assert bag(catalog()[name](lenient, awkward_dir)) == bag(catalog()[name](spark, awkward_dir))
+
+
 def test_fair_prices_beat_the_median_price_by_far(spark, sample_dir):
     inventory = stated("consumer_inventory", sample_dir)
     past = inventory.posting_date < CUTOFF
