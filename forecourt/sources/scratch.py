@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.files import OwnFolder
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -49,6 +51,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and the scan has a true size from which Spark can choose a join strategy.
     """
-    location = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def condense(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free the disk space that it took on the way.
+
+    Its scratch tables go at the end, and its shuffle files as soon as their step is stored.
+    """
+    folder, earlier = scratch_folder(spark), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope():
+            return _store(build(), folder)
+    finally:
+        if earlier != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
