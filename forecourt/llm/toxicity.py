@@ -5,7 +5,7 @@ vector of factors, and each pair of terms in a text adds the inner product of th
 log-odds. So an insult can weigh little alone and much beside the mention of a group.
 
 Spark hashes a bounded sample of labelled texts and picks the terms that tell the classes apart.
-The machine is fitted on one bit per sampled text and picked term, and scores texts without a shuffle.
+The machine is fitted on one bit per sampled text and picked term. Scoring needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,7 @@ from forecourt.llm.words import Words
 from forecourt.sources.scratch import materialize, scratch_scope
 
 TERM_BITS = 40
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (5, 7)
 BYTES_PER_BLOCK = 1 << 19
 # Counted for each text on top of its bytes, so that a block of tiny texts has few rows too.
 BYTES_PER_ROW = 1 << 10
@@ -42,11 +42,13 @@ class Training:
     min_evidence: float = 10.83
     """The G statistic that a telling term must reach; this one is significant at 0.1%."""
     factors: int = 8
-    steps: int = 3000
+    steps: int = 1500
     batch_rows: int = 256
     learning_rate: float = 0.1
     prior_strength: float = 0.5
     """How strongly all parameters are drawn to zero, in units of one row's log-likelihood."""
+    dropout: float = 0.5
+    """The share of terms hidden from half of each batch, so that each insult is learned alone."""
     seed: int = 0
 
 
@@ -224,6 +226,7 @@ def _fit(
     for step in range(1, settings.steps + 1):
         rows = random.integers(len(labels), size=settings.batch_rows)
         present = np.unpackbits(bits[rows], axis=1, count=len(terms)).astype(np.float32)
+        present[::2] *= random.random(len(terms)) >= settings.dropout
         errors = (model.probabilities(present) - labels[rows].astype(np.float32)) / len(rows)
         by_term = errors @ present
         by_factor = present.T @ (errors[:, None] * (present @ model.factors))
