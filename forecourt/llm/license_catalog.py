@@ -14,9 +14,9 @@ LEGAL_CUES = (
     "domain",
     "commons",
     "advertising",
-    "cc by",
-    "cc-by",
-    "cc0",
+    "unencumbered",
+    "under ",
+    "gpl",
 )
 
 _GRANT = r"(?:under|governed by|covered by|subject to|license)(?: the| an?)?(?: terms of the)?"
