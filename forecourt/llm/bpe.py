@@ -13,7 +13,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StringType
 
 from forecourt.llm.arrays import as_lists, flat_bytes, flat_lists, portions, small_batches
 from forecourt.llm.rows import readable_text, spare_names
@@ -125,16 +125,18 @@ def _add_column(
     rows: DataFrame, source: Column, name: str, kind: DataType, converter: Callable
 ) -> DataFrame:
     """Add `name`. Each task calls `converter` once, and the function it returns on all `source`."""
-    given, made = spare_names(rows, "given", "made")
+    (made,) = spare_names(rows, "made")
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = converter()
         for batch in batches:
-            rest = batch.drop_columns(given)
-            for values in convert(batch[given]):
-                yield rest[: len(values)].append_column(made, values)
+            rest = batch.drop_columns("given")
+            for values in convert(batch["given"]):
+                yield rest[: len(values)].append_column("made", values)
                 rest = rest[len(values) :]
 
-    schema = StructType(list(rows.schema)).add(made, kind)
-    extended = rows.withColumn(given, source).mapInArrow(extend, schema)
-    return extended.withColumn(name, F.col(made)).drop(made)
+    # The columns pass through under their positions, since not every name can.
+    positions = [f"column_{number}" for number in range(len(rows.columns))]
+    given = rows.select("*", source).toDF(*positions, "given")
+    extended = given.mapInArrow(extend, given.schema[:-1].add("made", kind))
+    return extended.toDF(*rows.columns, made).withColumn(name, F.col(made)).drop(made)

@@ -35,11 +35,6 @@ def spare_names(rows: DataFrame, *names: str) -> list[str]:
     return [prefix + name for name in names]
 
 
-def own_columns(rows: DataFrame) -> list[Column]:
-    """The columns of `rows` by name, whatever characters the names hold."""
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
-
-
 def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """One of `documents` for each `row_key` in the only column of `keys`."""
     (key,) = spare_names(documents, "key")
