@@ -48,8 +48,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def byte_lengths(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The number of bytes in each text; 0 for null."""
-    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    """The number of bytes in each text, or of values in each list; 0 for null."""
+    measure = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    return measure(texts).fill_null(0).to_numpy().astype(np.int64)
 
 
 def small_batches(

@@ -4,19 +4,20 @@ Each task streams its rows through its own transducer. There is no shuffle.
 """
 
 import base64
+import gc
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StringType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
-from forecourt.llm.arrays import as_lists, flat_bytes, flat_lists, portions, small_batches
-from forecourt.llm.rows import readable_text, spare_names
+from forecourt.llm.arrays import as_lists, flat_bytes, flat_lists, small_batches
+from forecourt.llm.rows import readable_text
 from forecourt.llm.transducers import SINGLE_BYTES, LazyTable, MergeTransducer, StreamDecoder
 
 # How the byte-level rank files split a text into pieces: contractions, words, numbers, other
@@ -29,6 +30,8 @@ LONGEST_REMEMBERED_PIECE = 64
 BYTES_PER_BATCH = 1 << 20
 IDS_PER_FEED = 4096
 
+Conversion = Callable[[pa.Array], list[pa.Array]]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -47,96 +50,113 @@ class Vocabulary:
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as lines:
             return cls({base64.b64decode(text): int(rank) for text, rank in map(bytes.split, lines)})
 
-    def tokens_by_id(self) -> np.ndarray:
-        """Each id's bytes. Unused ids, and one more at the end, stand for U+FFFD."""
-        tokens = np.full(max(self.ranks.values()) + 2, "�".encode(), object)
-        for token, rank in self.ranks.items():
-            tokens[rank] = token
-        return tokens
-
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
-    """Add each whole text's `token_ids` and `n_tokens`. No special tokens are recognized.
+    """Replace each whole `text` by its `token_ids` and `n_tokens`. There are no special tokens.
 
     The ids are an array, or if `packed`, the little-endian unsigned 32-bit integers that training
     jobs read. A null or empty text has no tokens. Every row is returned.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    pattern = regex.compile(vocabulary.pattern)
+    pattern = vocabulary.pattern
+    return _convert(
+        documents.withColumn("text", readable_text()),
+        "text",
+        _encoded_columns(packed),
+        lambda: _Encoder(ranks.value, pattern, packed).encode,
+    )
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace `token_ids`, which may be arrays or packed, by the text `decoded` from them.
+
+    No ids give an empty text. A null or unknown id, and bytes that are not UTF-8, give U+FFFD.
+    """
+    ranks = encoded.sparkSession.sparkContext.broadcast(vocabulary.ranks)
+    return _convert(encoded, "token_ids", "decoded string", lambda: _Decoder(ranks.value).decode)
 
-    def encoder() -> Callable[[pa.Array], Iterator[pa.Array]]:
-        transducer = MergeTransducer(ranks.value, TABLE_CAPACITY)
 
-        def transduce(piece: str) -> bytes:
-            return transducer.encode(piece.encode())
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """`encode`, and in the same pass add the text `decoded` and whether it `round_trips`."""
+    ranks = documents.sparkSession.sparkContext.broadcast(vocabulary.ranks)
+    pattern = vocabulary.pattern
 
-        remembered = LazyTable(transduce, TABLE_CAPACITY)
+    def start() -> Conversion:
+        encoder, decoder = _Encoder(ranks.value, pattern, packed), _Decoder(ranks.value)
 
-        def ids_of(text: str) -> bytes:
-            pieces = pattern.findall(text)
-            if max(map(len, pieces), default=0) <= LONGEST_REMEMBERED_PIECE:
-                return b"".join(map(remembered.__getitem__, pieces))
-            return b"".join(remembered.get(piece) or transduce(piece) for piece in pieces)
+        def there_and_back(texts: pa.Array) -> list[pa.Array]:
+            ids, counts = encoder.encode(texts)
+            (decoded,) = decoder.decode(ids)
+            return [ids, counts, decoded, pc.equal(decoded, texts)]
 
-        def convert(texts: pa.Array) -> Iterator[pa.Array]:
-            for batch in small_batches([pa.record_batch({"text": texts})], "text", BYTES_PER_BATCH):
-                ids = pa.array(map(ids_of, batch["text"].to_pylist()), pa.binary())
-                data, offsets = flat_bytes(ids)
-                yield ids if packed else as_lists(data.view("<i4"), offsets // ID_BYTES)
+        return there_and_back
 
-        return convert
+    columns = f"{_encoded_columns(packed)}, decoded string, round_trips boolean"
+    return _convert(documents.withColumn("text", readable_text()), "text", columns, start)
 
-    kind = BinaryType() if packed else ArrayType(IntegerType())
-    encoded = _add_column(documents, readable_text(), "token_ids", kind, encoder)
-    count = F.length("token_ids") / ID_BYTES if packed else F.size("token_ids")
-    return encoded.withColumn("n_tokens", count.cast("long"))
 
+class _Encoder:
+    def __init__(self, ranks: dict[bytes, int], pattern: str, packed: bool):
+        transducer = MergeTransducer(ranks, TABLE_CAPACITY)
+        self._transduce = lambda piece: transducer.encode(piece.encode())
+        self._remembered = LazyTable(self._transduce, TABLE_CAPACITY)
+        self._split, self._packed = regex.compile(pattern).findall, packed
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the text `decoded` from `token_ids`, which may be arrays or packed.
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        ids = pa.array(map(self._ids_of, texts.to_pylist()), pa.binary())
+        data, offsets = flat_bytes(ids)
+        offsets //= ID_BYTES
+        return [ids if self._packed else as_lists(data.view("<i4"), offsets), np.diff(offsets)]
 
-    No ids give an empty text. A null or unknown id, and bytes that are not UTF-8, give U+FFFD.
-    """
-    tokens = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens_by_id())
-    packed = encoded.schema["token_ids"].dataType == BinaryType()
+    def _ids_of(self, text: str) -> bytes:
+        pieces = self._split(text)
+        if max(map(len, pieces), default=0) <= LONGEST_REMEMBERED_PIECE:
+            return b"".join(map(self._remembered.__getitem__, pieces))
+        return b"".join(self._remembered.get(piece) or self._transduce(piece) for piece in pieces)
 
-    def decoder() -> Callable[[pa.Array], Iterator[pa.Array]]:
-        stream, unknown = StreamDecoder(tokens.value), len(tokens.value) - 1
 
-        def text_of(ids: np.ndarray) -> str:
-            ids = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int64)
-            starts = range(0, len(ids), IDS_PER_FEED)
-            return "".join(stream.feed(ids[n : n + IDS_PER_FEED]) for n in starts) + stream.finish()
+class _Decoder:
+    def __init__(self, ranks: dict[bytes, int]):
+        self._unknown = max(ranks.values()) + 1
+        tokens = np.full(self._unknown + 1, "\N{REPLACEMENT CHARACTER}".encode(), object)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self._stream = StreamDecoder(tokens)
 
-        def convert(lists: pa.Array) -> Iterator[pa.Array]:
-            values, offsets = flat_bytes(lists) if packed else flat_lists(lists)
+    def decode(self, lists: pa.Array) -> list[pa.Array]:
+        if pa.types.is_list(lists.type):
+            values, offsets = flat_lists(lists)
             rows = np.split(values, offsets[1:-1])
-            if packed:
-                rows = [np.frombuffer(row, "<u4", len(row) // ID_BYTES) for row in rows]
-            for some in portions(np.diff(offsets), BYTES_PER_BATCH):
-                yield pa.array(map(text_of, rows[some]), pa.string())
-
-        return convert
-
-    return _add_column(encoded, F.col("token_ids"), "decoded", StringType(), decoder)
-
-
-def _add_column(
-    rows: DataFrame, source: Column, name: str, kind: DataType, converter: Callable
-) -> DataFrame:
-    """Add `name`. Each task calls `converter` once, and the function it returns on all `source`."""
-    (made,) = spare_names(rows, "made")
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = converter()
-        for batch in batches:
-            rest = batch.drop_columns("given")
-            for values in convert(batch["given"]):
-                yield rest[: len(values)].append_column("made", values)
-                rest = rest[len(values) :]
-
-    # The columns pass through under their positions, since not every name can.
-    positions = [f"column_{number}" for number in range(len(rows.columns))]
-    given = rows.select("*", source).toDF(*positions, "given")
-    extended = given.mapInArrow(extend, given.schema[:-1].add("made", kind))
-    return extended.toDF(*rows.columns, made).withColumn(name, F.col(made)).drop(made)
+        else:
+            packed = lists.fill_null(b"").to_pylist()
+            rows = (np.frombuffer(row, "<u4", len(row) // ID_BYTES) for row in packed)
+        return [pa.array(map(self._text_of, rows), pa.string())]
+
+    def _text_of(self, ids: np.ndarray) -> str:
+        ids = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown).astype(np.int64)
+        feeds = (ids[start : start + IDS_PER_FEED] for start in range(0, len(ids), IDS_PER_FEED))
+        return "".join(map(self._stream.feed, feeds)) + self._stream.finish()
+
+
+def _encoded_columns(packed: bool) -> str:
+    return f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+
+
+def _convert(rows: DataFrame, source: str, columns: str, start: Callable[[], Conversion]) -> DataFrame:
+    """Replace the column `source` by `columns`, through the conversion that each task `start`s."""
+    made = StructType.fromDDL(columns)
+    others = rows.drop(source, *made.names).schema
+    # The other columns pass through under their positions, since not every name can.
+    passing = [StructField(f"column_{n}", field.dataType) for n, field in enumerate(others)]
+    result = StructType([*passing, *made])
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The tables of the worker's previous task refer to each other, and would linger.
+        gc.collect()
+        conversion = start()
+        for batch in small_batches(batches, source, BYTES_PER_BATCH):
+            yield pa.record_batch([*batch.columns[1:], *conversion(batch[source])], result.names)
+
+    quoted = (f"`{name.replace('`', '``')}`" for name in others.names)
+    given = rows.select(source, *quoted).toDF(source, *(field.name for field in passing))
+    return given.mapInArrow(convert, result).toDF(*others.names, *made.names)

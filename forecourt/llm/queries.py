@@ -115,12 +115,30 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "inherited_rule")
 
 
+# What `url_verdicts` gives for pages without aliases.
+VERDICTS_OF_OWN_RULES_SQL = """
+WITH rules(verdict, domain, prefix) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
+           ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+), addresses AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+FROM addresses
+LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
+"""
+
+
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     vocabulary = bpe.Vocabulary.read(VOCABULARY_FILE)
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode(documents, vocabulary, packed=True).drop("text")
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    return bpe.round_trip(documents, vocabulary, packed=True).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import queries
-from forecourt.llm.bpe import Vocabulary, decode, encode
+from forecourt.llm.bpe import Vocabulary, decode, encode, round_trip
 from forecourt.llm.transducers import SINGLE_BYTES, MergeTransducer, StreamDecoder
 from tests.llm.corpus import ODD_ROWS, assert_own_columns_survive, bag, documents_of
 
@@ -68,10 +68,9 @@ def test_awkward_texts_get_the_ids_of_the_library(spark, name):
     parts = ["'s", "'S", "'ll", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "　", "é", "é"]
     parts += ["漢", "🙂", "12", "½", "the", "<|endoftext|>", "'", "_", "\x00", "﻿", "ส", "й"]
     texts = ["".join(rng.choices(parts, k=40)) for _ in range(300)]
-    coded = decode(encode(documents_of(spark, enumerate(texts)), vocabulary), vocabulary).collect()
+    coded = round_trip(documents_of(spark, enumerate(texts)), vocabulary).orderBy("doc_id").collect()
     expected = library_encoder(vocabulary)
-    assert len(coded) == len(texts)
-    assert all(row.token_ids == expected(row.text) and row.decoded == row.text for row in coded)
+    assert [(row.token_ids, row.decoded) for row in coded] == [(expected(t), t) for t in texts]
 
 
 def test_unknown_ids_and_broken_characters_decode_to_the_replacement_character(spark):
@@ -85,7 +84,9 @@ def test_odd_rows(odd_documents, vocabulary, packed):
     coded, ids = decode(encode(odd_documents, vocabulary, packed), vocabulary), library_encoder(vocabulary)
     expected = Counter((n, len(ids(text or "")), text or "") for n, text, _ in ODD_ROWS)
     assert bag(coded, "doc_id", "n_tokens", "decoded") == expected
-    assert_own_columns_survive(coded, odd_documents, ["token_ids", "n_tokens", "decoded"])
+    added = ["token_ids", "n_tokens", "decoded", "round_trips"]
+    in_one_pass = round_trip(odd_documents.where("doc_id = 4"), vocabulary, packed)
+    assert_own_columns_survive(in_one_pass, odd_documents.drop("text"), added)
 
 
 def test_no_documents(no_documents, vocabulary):
