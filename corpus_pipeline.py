@@ -8,7 +8,6 @@ repeat, and no documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm import bpe, exact_dedup, mixing, near_dedup, queries, toxicity
-from forecourt.llm.rows import readable_text
 from forecourt.sources.scratch import condense
 
 
@@ -36,9 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, and say in `round_trips` whether they decode to it."""
     vocabulary = bpe.Vocabulary.read(queries.VOCABULARY_FILE)
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    checked = decoded.withColumn("round_trips", decoded["decoded"] == readable_text())
-    return checked.drop("text", "decoded")
+    return bpe.round_trip(docs, vocabulary).drop("decoded")
 
 
 STAGES = [
