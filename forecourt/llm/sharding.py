@@ -114,14 +114,20 @@ def _waves(groups: DataFrame, batch_size: int) -> Iterator[DataFrame]:
         else:
             bands.append((octave, octave, count))
 
+    # One batch of each band waits for the others, to even out their remainders.
+    waiting = []
     for lowest, highest, count in bands:
         batches = -(-count // batch_size)
-        wave = groups.where(F.col("octave").between(lowest, highest))
-        wave = derive(wave, batch=f"pmod(xxhash64(key), {batches})")
+        band = groups.where(F.col("octave").between(lowest, highest))
+        band = derive(band, batch=f"pmod(xxhash64(key), {batches})")
         if batches > 1:
-            # One batch goes last, to even out the remainders of all the others.
-            yield wave.where("batch > 0")
-        yield wave.where("batch = 0")
+            if waiting:
+                yield union_all(waiting)
+            yield band.where("batch > 0")
+            waiting = []
+        waiting.append(band.where("batch = 0"))
+    if waiting:
+        yield union_all(waiting)
 
 
 def _place_wave(wave: DataFrame, loads: np.ndarray) -> DataFrame:
