@@ -108,11 +108,12 @@ def _waves(groups: DataFrame, batch_size: int) -> Iterator[DataFrame]:
     groups = derive(groups, octave="length(bin(size))")
     bands = []
     for octave, count in sorted(groups.groupBy("octave").count().collect(), reverse=True):
-        if bands and (bands[-1][2] + count <= batch_size or bands[-1][1] - octave < OCTAVES_PER_WAVE):
-            _, highest, counted = bands.pop()
-            bands.append((octave, highest, counted + count))
-        else:
-            bands.append((octave, octave, count))
+        if bands:
+            _, highest, counted = bands[-1]
+            if counted + count <= batch_size or highest - octave < OCTAVES_PER_WAVE:
+                bands[-1] = octave, highest, counted + count
+                continue
+        bands.append((octave, octave, count))
 
     # One batch of each band waits for the others, to even out their remainders.
     waiting = []
@@ -131,12 +132,15 @@ def _waves(groups: DataFrame, batch_size: int) -> Iterator[DataFrame]:
 
 
 def _place_wave(wave: DataFrame, loads: np.ndarray) -> DataFrame:
-    (total,) = wave.selectExpr("sum(size)").first()
+    (total,) = wave.selectExpr("coalesce(sum(size), 0)").first()
+    # A shard that stays ahead of all that this wave can fill would only distort the spreads.
+    level = min((np.sort(loads).cumsum() + total) / np.arange(1, len(loads) + 1))
+    receiving = np.flatnonzero(loads <= level).astype(np.int32)
 
     def place(batch: pa.Table) -> pa.Table:
         batch = batch.select(["key", "size"]).sort_by("key")
         sizes = batch["size"].to_pylist()
-        own_share = (loads * (sum(sizes) / total)).tolist()
-        return batch.append_column("shard", [largest_differencing(sizes, own_share)])
+        own_share = (loads[receiving] * (sum(sizes) / total)).tolist()
+        return batch.append_column("shard", [receiving[largest_differencing(sizes, own_share)]])
 
     return wave.groupBy("batch").applyInArrow(place, "key binary, size long, shard int")
