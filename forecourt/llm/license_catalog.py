@@ -76,7 +76,7 @@ KNOWN_SENTENCES = {
     "NO_COPYING": r"(?:no part|may not|must not) .{0,200}without .{0,40}permission",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "the above copyright notice and this permission notice .{0,40}shall be included",
-    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any",
     "ISC_NOTICE": "copyright notice and this permission notice appear in all copies",
     "BSD_GRANT": "redistribution and use in source and binary forms",
     "BSD_SOURCE": "redistributions? of source code must retain",

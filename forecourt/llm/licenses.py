@@ -1,8 +1,8 @@
 """Finding the licences that texts declare, by sentence rules (German, Manabe and Inoue, 2010).
 
-A text is split into sentences. Each legal-looking one is normalized and mapped to the identifiers of
-known licence sentences, and ordered rules are matched against the sequence of identifiers. It is
-all one projection of built-in functions, with no shuffle and no Python on the workers.
+A text is split into sentences. Each legal-looking one is normalized and mapped to the identifiers
+of known licence sentences, and ordered rules are matched against the sequence of identifiers. It
+is all one projection of built-in functions, with no shuffle and no Python on the workers.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,6 +18,7 @@ from forecourt.llm.rows import spare_names, whole_text
 SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[ \t\r#*/;-]*\n"
 # Any shorter sentence without a legal cue, such as the number of a clause, interrupts no licence.
 MIN_PROSE_LENGTH = 30
+USUAL_SPELLINGS = {"licenc": "licens", "©": " copyright ", "license-identifier": "license"}
 
 
 def scan_licenses(
@@ -66,7 +67,7 @@ def _looks_legal(text: Column) -> Column:
 
 def _normalize(sentence: Column) -> Column:
     spelled = F.lower(sentence)
-    for variant, usual in ("licenc", "licens"), ("©", " copyright "), ("license-identifier", "license"):
+    for variant, usual in USUAL_SPELLINGS.items():
         spelled = F.replace(spelled, F.lit(variant), F.lit(usual))
     undotted = F.regexp_replace(spelled, r"(?<!\d)\.|\.(?!\d)", " ")
     return F.trim(F.regexp_replace(undotted, r"[^\p{L}\p{N}.]+", " "))

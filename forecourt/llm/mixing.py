@@ -85,8 +85,9 @@ def mixed_stream(
     documents: DataFrame, weights: Weights, slots: int | None = None, block_size: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows that `mix_sources` puts in the mix, unchanged and in the order of the stream."""
-    wrapped = documents.select("doc_id", "source", "text", F.struct("*").dropFields("text"))
-    mixed = mix_sources(wrapped.toDF("doc_id", "source", "text", "rest"), weights, slots, block_size)
+    rest = F.struct("*").dropFields("text").alias("rest")
+    wrapped = documents.select("doc_id", "source", "text", rest)
+    mixed = mix_sources(wrapped, weights, slots, block_size)
     restored = (
         (F.col("text") if name.lower() == "text" else F.col("rest")[name]).alias(name)
         for name in documents.columns

@@ -43,7 +43,7 @@ class Similarity:
     words: int = 5
     smoothing: float = 0.01
     """Shingles in less than about this share of all documents weigh nearly alike. With 0, the
-    plain IDF, the common text of a large group of copies would count for little beside its edits."""
+    plain IDF, the common text of a large group would count for little beside its edits."""
     bands: int = 25
     samples_per_band: int = 5
     """With these two, a pair of similarity 0.8 shares a band with a chance of 99.995%."""
@@ -86,7 +86,8 @@ def weighted_minhash(shingles: np.ndarray, weights: np.ndarray, seeds: np.ndarra
         rank = np.log(clock) - step * (level - phase + 1)
         best = rank.argmin(1)
         better = rank[every, best] < least
-        sample = scramble(shingles[some][best]) + level[every, best].astype(np.int64).view(np.uint64)
+        levels = level[every, best].astype(np.int64).view(np.uint64)
+        sample = scramble(shingles[some][best]) + levels
         samples[better], least[better] = sample[better], rank[every, best][better]
     return samples
 
@@ -197,7 +198,7 @@ def _seats_at_home(bands: DataFrame, block_size: int) -> DataFrame:
 
 def _seats_for_visits(bands: DataFrame, homes: DataFrame, block_size: int) -> DataFrame:
     """Seat every two nodes together that share a band, but neither a class nor a home."""
-    placed = bands.select("band", "node", "load").join(homes.select("node", "block", "root"), "node")
+    placed = bands.drop("leader").join(homes.select("node", "block", "root"), "node")
     divided = (
         placed.groupBy("band", "root")
         .count()

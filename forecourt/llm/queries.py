@@ -1,7 +1,7 @@
 """Each operator with its production settings, as a function of a session and a data folder.
 
-The folder holds `documents`, `labels`, `pages` and `embeddings` as NAME.parquet. Where SQL can state
-a result, a DuckDB statement for it stands beside the query, and the tests compare the two.
+The folder holds `documents`, `labels`, `pages` and `embeddings` as NAME.parquet. Where SQL can
+state a result, a DuckDB statement for it stands beside the query, and the tests compare the two.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,7 +103,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     checked = documents.select("doc_id", "text", F.crc32(whole_text()).alias("text_crc32"))
     return sharding.assign_shards(checked, SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

@@ -3,7 +3,7 @@
 A corpus has about as many distinct shingles as words, so their counts fit in no one place. The text
 is read once and never shuffled:
 
-1. A task cuts its documents into *chunks*. A chunk sends each of its distinct shingles, with its own
+1. A task cuts its documents into *chunks*. A chunk sends each of its distinct shingles, with its
    count, to a *bucket* chosen by hash. However frequent a shingle is, a chunk sends it once.
 2. A bucket adds the counts up, and answers each chunk about the shingles that documents share.
 3. A chunk joins the answers to its *postings*, which say what documents hold its shingles.

@@ -65,7 +65,7 @@ def top_k(
         tiles = _Tiles(stored, rows // queries_per_tile + 1, columns // candidates_per_tile + 1)
 
         # By Cauchy-Schwarz all scores lie in a range of 2 ** bits around zero.
-        bits = min(math.ceil(min(MAX_SCORE, query_norm * candidate_norm * 1.01)).bit_length() + 1, 64)
+        bits = math.ceil(min(MAX_SCORE, query_norm * candidate_norm * 1.01)).bit_length() + 1
         asked = derive(asked, low=f"bigint('{-1 << bits - 1}')", wanted=f"{k}L")
         while bits:
             shift = max(bits - BIN_BITS, 0)

@@ -20,8 +20,9 @@ from forecourt.sources.scratch import condense, materialize
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts are matched first, so that tags inside them are passed over.
 LINKING_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*))"
-CANONICAL_TARGET = r"""(?is)^link(?=.*\srel\s*=\s*["']?canonical\b).*\shref\s*=\s*["']?\s*([^\s"']+)"""
-REFRESH_TARGET = r"""(?is)^meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?\burl\s*=\s*["']?([^\s"']+)"""
+_EQUALS, _VALUE = r"""\s*=\s*["']?\s*""", r"""([^\s"']+)"""
+CANONICAL_TARGET = rf"(?is)^link(?=.*\srel{_EQUALS}canonical\b).*\shref{_EQUALS}{_VALUE}"
+REFRESH_TARGET = rf"(?is)^meta(?=.*\shttp-equiv{_EQUALS}refresh\b).*?\burl{_EQUALS}{_VALUE}"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
@@ -99,8 +100,8 @@ def _address(url: Column) -> Column:
 def _ranked(rules: DataFrame) -> DataFrame:
     """Each rule's `domain` and `prefix`, and a `rule` struct of which the greatest wins."""
     usable = rules.where("host != '' AND path IS NOT NULL AND verdict IN ('allow', 'block')")
-    rule = "struct(length(host || path) AS reach, verdict = 'allow' AS allows, host || path AS name)"
-    lowered = usable.withColumn("host", _lower_ascii(F.col("host")))
+    rule = "struct(length(name) AS reach, verdict = 'allow' AS allows, name)"
+    lowered = derive(usable.withColumn("host", _lower_ascii(F.col("host"))), name="host || path")
     return lowered.select(*named(domain="host", prefix="path", rule=rule))
 
 
@@ -123,7 +124,8 @@ def _rules_of_aliases(links: DataFrame, rules: DataFrame) -> DataFrame:
     edges = materialize(edges.distinct().where("one.host != '' AND other.host != ''"))
     addresses = edges.selectExpr("explode(array(one, other)) AS address").distinct()
     nodes = materialize(derive(addresses, node="monotonically_increasing_id()"))
-    numbered = attach(attach(edges, nodes.toDF("one", "a"), ["one"]), nodes.toDF("other", "b"), ["other"])
+    numbered = attach(edges, nodes.toDF("one", "a"), ["one"])
+    numbered = attach(numbered, nodes.toDF("other", "b"), ["other"])
     members = materialize(nodes.join(connected_components(numbered), "node"))
     decided = (
         members.join(_best_rules(nodes.select("address"), rules), "address")

@@ -70,7 +70,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def assert_own_columns_survive(result: DataFrame, given: DataFrame, added: Iterable[str]) -> None:
     """`result` has the columns of `given` and those `added`, and only the latter are changed."""
     added = set(added)
-    assert sorted(map(str.lower, result.columns)) == sorted({*map(str.lower, given.columns), *added})
+    assert sorted(map(str.lower, result.columns)) == sorted(
+        {*map(str.lower, given.columns), *added}
+    )
     row = result.first().asDict()
     assert {row[name] for name in CLASHING_NAMES if name.lower() not in added} == {"mine"}
 

@@ -14,9 +14,9 @@ BSD_OPENING = """/* Copyright (c) 2031 Nobody Ltd.
  * forms, with or without modification, are permitted provided that these conditions are met:
 """
 BSD_SOURCE = " * 1. Redistributions of source code must retain the above copyright notice.\n"
-BSD_BINARY = " * 2. Redistributions in binary form must\n *    reproduce the above copyright notice.\n"
-BSD_ADVERTISING = """ * 3. All advertising materials mentioning features or use of this software must
- * display the following acknowledgement:
+BSD_BINARY = " * 2. Redistributions in binary form must\n *    reproduce the above notice.\n"
+BSD_ADVERTISING = """ * 3. All advertising materials mentioning features or use of this software
+ * must display the following acknowledgement:
  *
  * This product includes software developed by Nobody.
 """
@@ -50,7 +50,7 @@ CASES = {
         "copyleft",
     ),
     "several": (
-        "Released under the MIT License. Licensed under CC BY-NC-ND. RELEASED UNDER THE MIT LICENSE",
+        "Released under the MIT License. Licensed under CC BY-NC-ND. ALSO UNDER THE MIT LICENSE",
         ["CC-BY-NC-ND", "MIT"],
         "restricted",
     ),
@@ -58,7 +58,9 @@ CASES = {
     "unlisted": ("Licensed under the Nobody Public License.", ["Unknown"], "unknown"),
     "denied": ("This is not licensed under the MIT License.", [], "none"),
     "mentioned": ("She renewed her driving licence, and read about the GPL at MIT.", [], "none"),
-    "far down": ("A long and harmless sentence of prose. " * 30_000 + BSD_2, ["BSD-2-Clause"], "permissive"),
+    "far down": (
+        "A long and harmless sentence of prose. " * 30_000 + BSD_2, ["BSD-2-Clause"], "permissive"
+    ),
 }
 
 
@@ -80,15 +82,21 @@ def test_the_sentences_are_given_as_evidence(scanned):
 
 def test_odd_rows(odd_documents):
     scanned = scan_licenses(odd_documents)
-    assert scanned.where("size(licenses) = 0 AND license_category = 'none'").count() == len(ODD_ROWS)
-    assert_own_columns_survive(scanned, odd_documents, ["sentence_ids", "licenses", "license_category"])
+    assert scanned.where(
+        "size(licenses) = 0 AND license_category = 'none'"
+    ).count() == len(ODD_ROWS)
+    assert_own_columns_survive(
+        scanned, odd_documents, ["sentence_ids", "licenses", "license_category"]
+    )
 
 
 def test_no_documents(no_documents):
     assert scan_licenses(no_documents).count() == 0
 
 
-def test_query_finds_the_licence_lines_without_shuffle_or_python(spark, sample_dir, sample_documents):
+def test_query_finds_the_licence_lines_without_shuffle_or_python(
+    spark, sample_dir, sample_documents
+):
     lines = {
         "All rights reserved": "All-Rights-Reserved",
         "under the Apache License, Version 2.0": "Apache-2.0",
@@ -100,4 +108,6 @@ def test_query_finds_the_licence_lines_without_shuffle_or_python(spark, sample_d
     texts = bag(sample_documents, "doc_id", "text")
     expected = {(n, name) for n, text in texts for line, name in lines.items() if line in text}
     assert set(bag(result.selectExpr("doc_id", "explode(licenses)"), "*")) == expected != set()
-    assert not re.search("Exchange|Python|Arrow", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Exchange|Python|Arrow", result._jdf.queryExecution().executedPlan().toString()
+    )

@@ -55,7 +55,9 @@ def test_documents_fill_blocks_and_blocks_meet_their_deadlines(strained):
     for source in weights:
         own = [row for row in mixed if row.source == source]
         assert [r.source_offset for r in own] == [0, *accumulate(len(r.text) for r in own[:-1])]
-        assert all(r.block == r.source_offset // 100 and r.release <= r.slot < r.deadline for r in own)
+        assert all(
+            r.block == r.source_offset // 100 and r.release <= r.slot < r.deadline for r in own
+        )
 
     stream = {row.slot: row.source for row in mixed if row.in_mix}
     assert_within_one_block(list(stream.values()), weights)

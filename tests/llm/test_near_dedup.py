@@ -63,7 +63,9 @@ def test_words_are_runs_of_letters_and_digits_in_any_case():
 @pytest.mark.parametrize("shingles", [3, 40, 700])
 def test_samples_agree_as_often_as_the_weighted_jaccard_says(shingles):
     rng = np.random.default_rng(shingles)
-    names, seeds = scramble(np.arange(shingles, dtype="u8")), rng.integers(2**64, size=8000, dtype="u8")
+    names, seeds = scramble(
+        np.arange(shingles, dtype="u8")
+    ), rng.integers(2**64, size=8000, dtype="u8")
     one = rng.uniform(0.5, 9, shingles).astype(np.float32)
     for other in one * np.float32(0.8), rng.permuted(one):
         agree = weighted_minhash(names, one, seeds) == weighted_minhash(names, other, seeds)
@@ -72,7 +74,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says(shingles):
 
 
 def test_weights_count_documents_across_all_chunks_and_buckets(spark):
-    texts = [f"{prose(n, 30)} {prose(n % 7, 20)} {prose('all', 8)} {prose('all', 8)}" for n in range(60)]
+    texts = [
+        f"{prose(n, 30)} {prose(n % 7, 20)} {prose('all', 8)} {prose('all', 8)}" for n in range(60)
+    ]
     texts += [texts[0], "two words", "Two words!", "..."]
     vectors, holders = plain_vectors(texts, smoothing=0)
     found = shingle_vectors(documents_of(spark, enumerate(texts)), 5, 0, 0, bytes_per_chunk=1500)

@@ -1,5 +1,3 @@
-from collections import Counter
-
 import pytest
 
 import corpus_pipeline
@@ -16,7 +14,9 @@ def planted_dir(spark, tmp_path_factory):
     labels = [(n, int(n >= 1000)) for n in [*range(0, 200, 2), *range(1000, 1030)]]
     folder = tmp_path_factory.mktemp("planted")
     documents_of(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(
+        labels, "doc_id long, toxic int"
+    ).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

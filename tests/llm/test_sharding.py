@@ -43,7 +43,9 @@ def test_shards_differ_by_no_more_than_the_largest_group(sizes, shards):
 @pytest.mark.parametrize("copies", [400, 2000])
 def test_many_batches_fill_the_gaps_beside_a_large_group(strained, copies):
     rng = random.Random(1)
-    texts = [f"{n} " + "x" * int(rng.lognormvariate(5, 1)) for n in range(4000)] + ["y" * 292] * copies
+    texts = [
+        f"{n} " + "x" * int(rng.lognormvariate(5, 1)) for n in range(4000)
+    ] + ["y" * 292] * copies
     sharded = assign_shards(documents_of(strained, enumerate(texts)), 6, groups_per_batch=200)
     loads = checked_loads(sharded)
     if 300 * copies > sum(loads) / 6:

@@ -37,11 +37,14 @@ def test_many_tiles_with_ties_across_them(strained, k):
     rows += [(n, [rng.gauss(0, 9) for _ in range(3)]) for n in range(-200, 0)]
     rows += [(n, [31.0, 31.0, 31.0]) for n in range(200, 400)]
     rows = [(n, list(map(float, values))) for n, values in rows]
-    assert search(strained, rows, k, queries_per_tile=40, candidates_per_tile=90) == by_sorting(rows, k)
+    assert search(
+        strained, rows, k, queries_per_tile=40, candidates_per_tile=90
+    ) == by_sorting(rows, k)
 
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
-    rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [2.0]), (1, [2.0]), (2, []), (3, [-1.0, 1.0, 5.0])]
+    rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [2.0]), (1, [2.0]), (2, [])]
+    rows += [(3, [-1.0, 1.0, 5.0])]
     rows += [(5, None), (10, [1.0, None]), (15, [math.nan, 1.0]), (6, [math.inf]), (None, [9.0])]
     rows += [(20, [0.0, 0.0]), (25, [1e6 + 0.1, 3e6]), (26, [3e6 + 0.3, 1e6]), (30, [3e38, -3e38])]
     for k in 2, 50:

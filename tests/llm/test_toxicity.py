@@ -31,7 +31,9 @@ def scores(spark, model, texts):
 @pytest.fixture(scope="module")
 def insult_model(spark):
     rows = [(n, mentioning(n, *[INSULTS] * (n % 4 == 0))) for n in range(300)]
-    return train(documents_of(spark, rows), labels_of(spark, [(n, int(n % 4 == 0)) for n in range(300)]))
+    return train(
+        documents_of(spark, rows), labels_of(spark, [(n, int(n % 4 == 0)) for n in range(300)])
+    )
 
 
 @pytest.mark.parametrize("toxic", [(0, 0, 0, 1), (0, 1, 1, 0)], ids=["both", "either but not both"])
@@ -63,9 +65,13 @@ def test_odd_rows(spark, odd_documents, insult_model):
     assert_own_columns_survive(scored, odd_documents, ["score", "predicted"])
     assert_own_columns_survive(drop_toxic(odd_documents, insult_model), odd_documents, [])
 
-    labels = labels_of(spark, [(1, 1), (2, None), (None, 1), (4, 0), (4, 1), (5, 0), (8, 7), (9, 1)])
+    labels = labels_of(
+        spark, [(1, 1), (2, None), (None, 1), (4, 0), (4, 1), (5, 0), (8, 7), (9, 1)]
+    )
     model = train(odd_documents, labels, Training(steps=20))
-    assert score_toxicity(odd_documents, model).where("score BETWEEN 0 AND 1").count() == len(ODD_ROWS)
+    assert score_toxicity(odd_documents, model).where(
+        "score BETWEEN 0 AND 1"
+    ).count() == len(ODD_ROWS)
 
 
 def test_nothing_to_learn_from_or_to_score(spark, no_documents, insult_model):
@@ -86,7 +92,9 @@ def test_held_out_labels_and_other_columns_have_no_effect(spark, sample_dir, tmp
 def test_accuracy_on_held_out_documents(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = queries.toxicity_scores(spark, data_dir).where("held_out")
-    seen = bag(scored.join(queries.read_table(spark, data_dir, "labels"), "doc_id"), "toxic", "predicted")
+    seen = bag(
+        scored.join(queries.read_table(spark, data_dir, "labels"), "doc_id"), "toxic", "predicted"
+    )
     # About one toxic label in 15 of this table is noise: its text holds nothing toxic.
     assert seen[1, 1] / (seen[1, 1] + seen[1, 0]) > 0.9
     assert seen[0, 1] / (seen[0, 1] + seen[0, 0]) < 0.01

@@ -37,7 +37,9 @@ def test_the_longest_fitting_rule_wins(spark):
 
 
 def test_of_two_equal_rules_the_one_that_allows_wins(spark):
-    rules = [("block", "a.test/x"), ("allow", "A.test/x"), ("unsure", "a.test/xy"), (None, "a.test/xy")]
+    rules = [
+        ("block", "a.test/x"), ("allow", "A.test/x"), ("unsure", "a.test/xy"), (None, "a.test/xy")
+    ]
     assert bag(judge(spark, ["http://a.test/xyz"], rules)[1], "verdict") == {("allow",): 1}
 
 
@@ -46,7 +48,9 @@ def test_blocks_reach_all_aliases_unless_one_is_allowed(strained):
     star = [f"http://mirror{n}.test/" for n in range(300)]
     links = [*zip(chain, [*chain[1:], "https://bad.test/unfetched"])]
     links += [(url, "http://HOP.test/7#part") for url in star] * 2
-    links += [("http://both.test/", "http://bad.test/2"), ("http://both.test/", "http://good.test/")]
+    links += [
+        ("http://both.test/", "http://bad.test/2"), ("http://both.test/", "http://good.test/")
+    ]
     links += [("http://a.test/", "http://b.test/"), ("http://b.test/", "http://a.test/")]
     links += [(None, "http://bad.test/3"), ("junk", "http://bad.test/3"), ("http://a.test/", None)]
     expected = dict.fromkeys(chain + star, ("block", "bad.test/")) | {
@@ -88,7 +92,9 @@ def test_no_pages_or_no_rules(spark):
 def test_query_follows_the_links_in_its_pages(spark, sample_dir, tmp_path):
     pages = queries.read_table(spark, sample_dir, "pages")
     alias = (-1, "http://alias.test/", '<link rel="canonical" href="https://example.com/de/1">')
-    pages.union(spark.createDataFrame([alias], pages.schema)).write.parquet(f"{tmp_path}/pages.parquet")
+    pages.union(
+        spark.createDataFrame([alias], pages.schema)
+    ).write.parquet(f"{tmp_path}/pages.parquet")
     judged = queries.url_verdicts(spark, str(tmp_path))
     expected = run_sql(queries.VERDICTS_OF_OWN_RULES_SQL, pages=pages)
     assert_same_table(judged.where("page_id >= 0").drop("inherited_rule"), expected)
