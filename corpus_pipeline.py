@@ -1,8 +1,8 @@
 """From raw documents to a clean, mixed and tokenized training stream.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return rows of their input with its columns. A null text counts as empty, ids may be null or
-repeat, and no documents give no rows.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return rows of their input with its columns. A null text counts as empty, ids may be
+null or repeat, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
