@@ -1,5 +1,6 @@
-SELECT listing.*, coalesce(status, 'missing') AS mileage_quality_status
-FROM @grade_price AS listing
-LEFT JOIN (
-    VALUES (-1e30, -1, 'invalid'), (0, 999998, 'accepted'), (999999, 1e30, 'suspicious')
-) AS band (low, high, status) ON mileage BETWEEN low AND high
+SELECT *,
+       CASE WHEN mileage IS NULL THEN 'missing'
+            WHEN mileage < 0 THEN 'invalid'
+            WHEN mileage >= 999999 THEN 'suspicious'
+            ELSE 'accepted' END AS mileage_quality_status
+FROM @grade_price

@@ -1,2 +1,4 @@
+SELECT *
 FROM @project_listings
-WHERE lower(title_status) NOT SIMILAR TO 'missing|parts only|salvage'
+-- The titles that are dropped for good. A null title fails the test too.
+WHERE lower(title_status) NOT IN ('missing', 'parts only', 'salvage')
