@@ -9,25 +9,29 @@ There is no list of models to go by, so names are established by how sellers wri
 4. A text that opens with sales talk gets the commonest name that it mentions.
 
 Every step is a count or an equi-join on distinct spellings; heads are never compared in all pairs.
+"Many" goes by shares of the listings, so stray advertisements change nothing at any size of data.
 """
 
 from pyspark.sql import DataFrame
 
 from forecourt.functions.sql import derive, named
 from forecourt.functions.text import match_key_or_null, name_words, title_case, word_pairs
-from forecourt.scale.joins import attach, without_keys_of
+from forecourt.scale.joins import attach, with_keys_of, without_keys_of
 from forecourt.scale.ranking import latest_per_key, most_frequent
 from forecourt.sources.scratch import materialize
 
-TRIM_FOLLOWS_AT_LEAST = 3
+# Effective numbers, as `_variety` measures them.
+TRIM_FOLLOWS_AT_LEAST = 2.5
+TRIM_MAKES_AT_LEAST = 1.2
 NAME_ENDS_AT_LEAST = 0.2
 MAX_MAKES_PER_NAME = 5
 # How many times commoner a head must be to absorb another. Sibling models often differ in a single
 # letter, so a replaced letter takes more evidence than a dropped, doubled or swapped one.
 DOMINANCE = 5
 DOMINANCE_FOR_REPLACED_LETTER = 100
-# Shorter heads are too easily confused, and longer ones are no names.
-NAME_LENGTHS = (4, 40)
+# Short heads resemble each other by chance. Each letter under this length takes that much more.
+TELLING_LENGTH = 4
+DOUBT_PER_MISSING_LETTER = 10
 
 
 def canonical_model_names(repaired: DataFrame) -> DataFrame:
@@ -37,15 +41,19 @@ def canonical_model_names(repaired: DataFrame) -> DataFrame:
     no name is found, such as a placeholder.
     """
     spellings = _spellings(repaired)
-    headed = materialize(_with_heads(spellings.where("is_name AND size(words) > 0")))
+    opened = derive(
+        spellings.where("is_name AND size(words) > 0"), first="words[0]", second="get(words, 1)"
+    )
+    trims = materialize(_trims(opened))
+    headed = materialize(_with_heads(opened, trims))
     heads = materialize(
         headed.groupBy("make", "key", "head")
         .agg(*named(count="sum(listings)"))
         .groupBy("make", "key")
         .agg(*named(support="sum(count)", name=title_case(most_frequent("head", "count"))))
     )
-    variants = materialize(_typos(heads).unionByName(_run_together(heads)))
-    generic = heads.groupBy("key").count().where(f"count > {MAX_MAKES_PER_NAME}")
+    variants = materialize(_typos(heads).unionByName(_run_together(heads, trims)))
+    generic = _variety(headed, "key", "make").where(f"variety > {MAX_MAKES_PER_NAME}")
     names = without_keys_of(without_keys_of(heads, variants, ["make", "key"]), generic, ["key"])
     names = materialize(names)
     as_parents = names.selectExpr("make", "key AS parent", "support", "name")
@@ -82,13 +90,24 @@ def _spellings(repaired: DataFrame) -> DataFrame:
     return materialize(derive(split, words=words).drop("own")).dropna(subset=["make", "model"])
 
 
-def _with_heads(spellings: DataFrame) -> DataFrame:
-    opened = derive(spellings, first="words[0]", second="get(words, 1)")
-    follows_many = f"count(DISTINCT first) >= {TRIM_FOLLOWS_AT_LEAST}"
-    trims = opened.groupBy("second").agg(
-        *named(is_trim=f"{follows_many} AND min(make) < max(make)")
+def _variety(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each key's effective number of values: n if n share its listings evenly, and near 1 if one
+    value has nearly all of them, however many others there are."""
+    counts = rows.groupBy(key, value).agg(*named(count="double(sum(listings))"))
+    return counts.groupBy(key).agg(*named(variety="pow(sum(count), 2) / sum(count * count)"))
+
+
+def _trims(opened: DataFrame) -> DataFrame:
+    follows_many = _variety(opened, "second", "first").where(f"variety >= {TRIM_FOLLOWS_AT_LEAST}")
+    across_makes = _variety(opened, "second", "make").where(f"variety >= {TRIM_MAKES_AT_LEAST}")
+    trims = with_keys_of(follows_many, across_makes, ["second"])
+    return trims.selectExpr("second", "true AS is_trim")
+
+
+def _with_heads(opened: DataFrame, trims: DataFrame) -> DataFrame:
+    marked = derive(
+        attach(opened, trims, ["second"], "left"), ends="second IS NULL OR is_trim IS TRUE"
     )
-    marked = derive(attach(opened, trims, ["second"]), ends="second IS NULL OR is_trim")
     first_words = marked.groupBy("make", "first").agg(
         *named(ends_share="sum(if(ends, listings, 0)) / sum(listings)")
     )
@@ -98,13 +117,23 @@ def _with_heads(spellings: DataFrame) -> DataFrame:
     )
 
 
+def _doubt(length: str) -> str:
+    """The factor on the dominance that a head of `length` letters needs."""
+    return f"pow({DOUBT_PER_MISSING_LETTER}, greatest({TELLING_LENGTH} - {length}, 0))"
+
+
+def _with_parent_lengths(heads: DataFrame) -> DataFrame:
+    """Add the `lengths` of the make's heads that are common enough to absorb any other."""
+    common = heads.where(f"support >= {DOMINANCE}").groupBy("make")
+    return attach(heads, common.agg(*named(lengths="collect_set(length(key))")), ["make"])
+
+
 def _typos(heads: DataFrame) -> DataFrame:
     """Heads one slip away from a commoner one. Two such heads agree once a letter is left out."""
-    shortest, longest = NAME_LENGTHS
-    omissions = "transform(sequence(0, length(key)), i -> left(key, i) || substring(key, i + 2))"
+    within_reach = _with_parent_lengths(heads).where("length(key) <= array_max(lengths) + 1")
     shortened = derive(
-        heads.where(f"length(key) BETWEEN {shortest} AND {longest}"),
-        rest=f"explode(array_distinct({omissions}))",
+        derive(within_reach.drop("lengths"), omitted="explode(sequence(0, length(key)))"),
+        rest="left(key, omitted) || substring(key, omitted + 2)",
     )
     shortened = derive(shortened, digits=r"regexp_replace(key, r'\D', '')")
     block = ["make", "digits", "rest"]
@@ -114,23 +143,27 @@ def _typos(heads: DataFrame) -> DataFrame:
     letters = "sort_array(split({}, ''))".format
     replaced = f"length(key) = length(parent) AND {letters('key')} != {letters('parent')}"
     dominance = f"if({replaced}, {DOMINANCE_FOR_REPLACED_LETTER}, {DOMINANCE})"
+    doubt = _doubt("least(length(key), length(parent))")
     return (
         attach(shortened, commonest, block)
-        .where(f"parent_support >= support * {dominance}")
+        .where(f"parent_support >= support * {dominance} * {doubt}")
         .selectExpr("make", "key", "parent", "'typo' AS matched_by")
     )
 
 
-def _run_together(heads: DataFrame) -> DataFrame:
-    """Heads that begin with a commoner one and go on with letters, like "ca250xr"."""
-    shortest, longest = NAME_LENGTHS
-    cuts = derive(heads, cut=f"explode(sequence({shortest}, {longest}))").where(
-        r"cut < length(key) - 1 AND substring(key, cut + 1) RLIKE r'\p{L}'"
+def _run_together(heads: DataFrame, trims: DataFrame) -> DataFrame:
+    """Heads that begin with a commoner one and go on with letters, like "ca250xr".
+
+    If they go on with a known trim, as "rx7sport" does, even a short beginning is no accident.
+    """
+    cuts = derive(_with_parent_lengths(heads), cut="explode(lengths)")
+    cuts = derive(cuts, parent="left(key, cut)", second="substring(key, cut + 1)").where(
+        r"length(second) > 1 AND second RLIKE r'\p{L}'"
     )
     parents = heads.selectExpr("make", "key AS parent", "support AS parent_support")
     return (
-        attach(derive(cuts, parent="left(key, cut)"), parents, ["make", "parent"])
-        .where(f"parent_support >= support * {DOMINANCE}")
+        attach(attach(cuts, parents, ["make", "parent"]), trims, ["second"], "left")
+        .where(f"parent_support >= support * {DOMINANCE} * if(is_trim, 1, {_doubt('cut')})")
         .selectExpr("make", "key", "parent", "'run_together' AS matched_by")
     )
 
