@@ -1,11 +1,13 @@
 """A fair asking price from a vehicle's attributes.
 
-    log price = the level of its model + slopes * (age, mileage, condition, ...)
+    log price = the level of its model + slopes * (age, mileage, effects of condition, fuel, ...)
 
 The slopes are fitted within models, so that dear trucks with huge mileages don't make mileage look
 valuable. A model's level leans on its family, make and the whole market as far as it lacks data.
+Every value of a category has an effect of its own, which shrinks to none as far as it is rare.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression
@@ -18,12 +20,12 @@ from forecourt.functions.times import is_before
 from forecourt.learning.linear import DECIMALS, feature_vector, fitted, weighted_sum
 from forecourt.rules import DEFAULT_RULES
 from forecourt.scale.joins import attach
-from forecourt.scale.ranking import top_per_key
 from forecourt.sources.scratch import materialize
 
 CATEGORIES = ("vehicle_condition", "title_status", "fuel_type", "transmission", "drivetrain")
 COLUMNS = ("listing_price", "posting_date", "make", "model", "year", "mileage", *CATEGORIES)
-VALUES_PER_CATEGORY = 6
+# A value that this many vehicles hold keeps half of its measured effect.
+PRIOR_VEHICLES_PER_VALUE = 10
 
 # From coarse to fine. A group with this many vehicles is trusted as much as the level above it.
 HIERARCHY = (("make",), ("make", "family"), ("make", "family", "model"))
@@ -49,15 +51,17 @@ _NUMERIC_FEATURES = (
 
 @dataclass(frozen=True)
 class FairPriceModel:
-    """The fitted slopes as a SQL expression, and the price levels as a table of any size."""
+    """The fitted slopes as a SQL expression, and the effects and levels as tables of any size."""
 
     attribute_effect: str
     market_level: float
     models: DataFrame
+    effects: DataFrame
 
     def estimate(self, vehicles: DataFrame) -> DataFrame:
         """Add `fair_price`, which is finite and positive even for unseen or missing attributes."""
-        scored = derive(_prepare(vehicles), level=fitted(self.market_level))
+        prepared = _with_effects(_prepare(vehicles), self.effects)
+        scored = derive(prepared, level=fitted(self.market_level))
         for keys, prior in zip(HIERARCHY, PRIOR_VEHICLES):
             keys = [f"{name}_key" for name in keys]
             groups = self.models.groupBy(*keys).agg(*named(seen="sum(seen)", total="sum(total)"))
@@ -70,26 +74,23 @@ class FairPriceModel:
 
 
 def fit(vehicles: DataFrame) -> FairPriceModel:
-    """Learn from `vehicles`, which must not be empty. They are read three times."""
-    features = [f"double({test})" for test in (*_NUMERIC_FEATURES, *_common_values(vehicles))]
+    """Learn from `vehicles`, which must not be empty. They are read several times."""
     # Teaser prices and extra zeros are pulled in to the accepted range, to limit their leverage.
     low, high = DEFAULT_RULES.lowest_price, DEFAULT_RULES.highest_price
-    values = {f"x{number}": feature for number, feature in enumerate(features)}
-    log_price = f"ln(least(greatest(listing_price, {low}), {high}))"
-    examples = derive(_prepare(vehicles), **values, y=log_price)
-
-    keys = [f"{name}_key" for name in HIERARCHY[-1]]
-    averages = {f"mean_{name}": f"avg({name})" for name in (*values, "y")}
-    means = materialize(examples.groupBy(*keys).agg(*named(seen="count(*)", **averages)))
-    within_models = attach(examples, means, keys).select(
-        feature_vector(f"{name} - mean_{name}" for name in values), *named(label="y - mean_y")
-    )
-    slopes = LinearRegression(solver="normal", regParam=0.001).fit(within_models).coefficients
-
-    mean_effect = weighted_sum((f"mean_{name}" for name in values), slopes)
-    models = means.selectExpr(*keys, "seen", f"seen * (mean_y - {mean_effect}) AS total")
+    examples = derive(_prepare(vehicles), y=f"ln(least(greatest(listing_price, {low}), {high}))")
+    features = [f"double({feature})" for feature in _NUMERIC_FEATURES]
+
+    # A value's effect is what age and mileage leave unexplained among the vehicles that hold it.
+    _, _, explained = _regress_within_models(examples, features)
+    shrunk = f"round(sum(residual) / (count(*) + {PRIOR_VEHICLES_PER_VALUE}), {DECIMALS})"
+    by_value = explained.unpivot("residual", CATEGORIES, "name", "value").groupBy("name", "value")
+    effects = materialize(by_value.agg(*named(effect=shrunk)))
+
+    # Fitting again with a slope per category corrects for categories that go together.
+    features += [f"{name}_effect" for name in CATEGORIES]
+    slopes, models, _ = _regress_within_models(_with_effects(examples, effects), features)
     market_level = models.selectExpr("sum(total) / sum(seen)").first()[0]
-    return FairPriceModel(weighted_sum(features, slopes), market_level, models)
+    return FairPriceModel(weighted_sum(features, slopes), market_level, models, effects)
 
 
 def learn_fair_price(vehicles: DataFrame, cutoff: str) -> DataFrame:
@@ -107,9 +108,30 @@ def _prepare(vehicles: DataFrame) -> DataFrame:
     return derive(vehicles, **keys, decades=_DECADES, miles=_MILES)
 
 
-def _common_values(vehicles: DataFrame) -> list[str]:
-    """A test for each of the commonest few values of every category."""
-    values = vehicles.unpivot([], CATEGORIES, "name", "value").dropna()
-    counts = values.groupBy("name", "value").count()
-    common = top_per_key(counts, ["name"], ["count DESC", "value"], VALUES_PER_CATEGORY)
-    return sorted(f"{row.name} <=> {literal(row.value)}" for row in common.collect())
+def _with_effects(vehicles: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add the effect of each category's value; 0 for one that training never saw."""
+    for name in CATEGORIES:
+        own = effects.where(f"name = {literal(name)}").selectExpr(f"value AS {name}", "effect")
+        joined = attach(vehicles, own, [name], "left")
+        vehicles = derive(joined, **{f"{name}_effect": "coalesce(effect, 0)"}).drop("effect")
+    return vehicles
+
+
+def _regress_within_models(
+    examples: DataFrame, features: Sequence[str]
+) -> tuple[Sequence[float], DataFrame, DataFrame]:
+    """The slopes, what they leave of each model's `total` log price, and each row's `residual`."""
+    values = {f"x{number}": feature for number, feature in enumerate(features)}
+    examples = derive(examples, **values)
+    keys = [f"{name}_key" for name in HIERARCHY[-1]]
+    averages = {f"mean_{name}": f"avg({name})" for name in (*values, "y")}
+    means = materialize(examples.groupBy(*keys).agg(*named(seen="count(*)", **averages)))
+
+    centred = derive(attach(examples, means, keys), label="y - mean_y")
+    offsets = [f"({name} - mean_{name})" for name in values]
+    training = centred.select(feature_vector(offsets), "label")
+    slopes = LinearRegression(solver="normal", regParam=0.001).fit(training).coefficients
+
+    mean_effect = weighted_sum((f"mean_{name}" for name in values), slopes)
+    models = means.selectExpr(*keys, "seen", f"seen * (mean_y - {mean_effect}) AS total")
+    return slopes, models, derive(centred, residual=f"label - {weighted_sum(offsets, slopes)}")

@@ -20,10 +20,12 @@ LETTERS_PER_RUN = 5
 def fit(examples: DataFrame) -> DataFrame:
     """From rows of `model`, `label` and `count`, each clue's likeliest make and its reliability.
 
-    A make's own name counts as an example of it, since sellers often type it into the model.
+    A make's own name counts as an example of it, since sellers often type it into the model. The
+    empty clue stands for all texts, and is the last resort.
     """
     own_names = examples.groupBy("label").agg(*named(count="sum(count)", model="label"))
-    votes = _clues(examples.unionByName(own_names)).groupBy("clue", "label")
+    examples = examples.unionByName(own_names)
+    votes = _clues(examples).unionByName(derive(examples, clue="''")).groupBy("clue", "label")
     return (
         votes.agg(*named(count="sum(count)"))
         .groupBy("clue")
@@ -37,9 +39,16 @@ def fit(examples: DataFrame) -> DataFrame:
 
 def suggest(texts: DataFrame, decision_list: DataFrame) -> DataFrame:
     """Add `suggested_make` and `confidence` to distinct rows with a `model`."""
+    decision_list = materialize(decision_list)
     pointers = attach(_clues(texts), decision_list, ["clue"], "left")
-    return pointers.groupBy(*texts.columns).agg(
-        *named(suggested_make=most_frequent("make", "reliability"), confidence="max(reliability)")
+    best = pointers.groupBy(*texts.columns).agg(
+        *named(make=most_frequent("make", "reliability"), reliability="max(reliability)")
+    )
+    last_resort = decision_list.where("clue = ''").selectExpr("max(struct(make, reliability))")
+    return best.withColumn("last_resort", last_resort.scalar()).selectExpr(
+        *texts.columns,
+        "coalesce(make, last_resort.make) AS suggested_make",
+        "coalesce(reliability, last_resort.reliability) AS confidence",
     )
 
 
@@ -63,10 +72,10 @@ def learn_missing_make(staged: DataFrame, cutoff: str) -> DataFrame:
 
 
 def _clues(texts: DataFrame) -> DataFrame:
-    """Each row once per clue in its model. The empty clue, which all share, is the last resort."""
+    """Each row once per clue in its model."""
     pairs = word_pairs("words")
     starts = f"sequence(1, greatest(length(letters) - {LETTERS_PER_RUN - 1}, 1))"
     runs = f"transform({starts}, i -> '#' || substring(letters, i, {LETTERS_PER_RUN}))"
-    clues = f"array_distinct(concat(array('', '=' || lower(model)), words, {pairs}, {runs}))"
+    clues = f"array_distinct(concat(array('=' || lower(model)), words, {pairs}, {runs}))"
     split = derive(derive(texts, words=name_words("model")), letters="'^' || array_join(words, '')")
     return split.selectExpr(*texts.columns, f"explode({clues}) AS clue")

@@ -1,5 +1,8 @@
 """Market segments: k-means over standardized log price, model year and mileage."""
 
+import warnings
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
@@ -9,18 +12,23 @@ from forecourt.learning.linear import feature_vector
 from forecourt.sources.scratch import materialize
 
 AXES = {"x": "ln(listing_price)", "y": "double(year)", "z": "double(mileage)"}
-CELLS_PER_DEVIATION = 10
-MIN_CELLS_PER_SEGMENT = 50
-# An unlucky start leaves k-means stuck, so it starts afresh if too much spread stays unexplained.
-GOOD_ENOUGH_SPREAD = 0.25
-MAX_ATTEMPTS = 4
+
+Centres = Sequence[Sequence[float]]
 
 
-def learn_vehicle_segments(vehicles: DataFrame, segments: int = 8) -> DataFrame:
+def learn_vehicle_segments(
+    vehicles: DataFrame,
+    segments: int = 8,
+    min_settled: float = 0.99,
+    max_spread: float = 0.3,
+    attempts: int = 10,
+) -> DataFrame:
     """Each plausible vehicle with its `segment`, numbered from 0 for the cheapest.
 
-    The iterations run on the weighted centres of a fine grid instead of on every vehicle, so their
-    cost stops growing with the inventory. Each vehicle then goes to the centre nearest to itself.
+    The segments are refined until the share `min_settled` of the vehicles lies nearest to its own
+    segment's mean. An unlucky start leaves k-means stuck, so it starts afresh while more than
+    `max_spread` of the total spread stays within segments. Some inventories allow no such division:
+    after all `attempts` the best one is returned, with a warning.
     """
     shown = ["vin", "listing_price", "year", "mileage"]
     plausible = materialize(vehicles.where(is_plausible_vehicle()).select(*shown))
@@ -29,42 +37,59 @@ def learn_vehicle_segments(vehicles: DataFrame, segments: int = 8) -> DataFrame:
     ).first()
     if scales[0][0] is None:
         return derive(plausible, segment="0")
-    standardized = {
-        axis: f"({value} - {mean!r}D) / {deviation!r}D" if deviation > 1e-12 else "0D"
+    varying = {
+        axis: f"({value} - {mean!r}D) / {deviation!r}D"
         for (axis, value), (mean, deviation) in zip(AXES.items(), scales)
+        if deviation > 1e-12
     }
-    points = derive(plausible, **standardized)
-
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(AXES, centre))
-        for centre in sorted(_centres(points, segments))
-    )
-    return derive(points, distances=f"array({distances})").selectExpr(
-        *shown, "int(array_position(distances, array_min(distances))) - 1 AS segment"
-    )
-
-
-def _centres(points: DataFrame, segments: int) -> list[list[float]]:
-    cells = _weighted_cells(points, [f"floor({axis} * {CELLS_PER_DEVIATION})" for axis in AXES])
-    if cells.count() < segments * MIN_CELLS_PER_SEGMENT:
-        cells = _weighted_cells(points, list(AXES))
-        if len(few := cells.select(*AXES).take(segments + 1)) <= segments:
-            return [list(point) for point in few]
-    training = cells.select(feature_vector(AXES), "weight")
-    squared_length = " + ".join(f"{axis} * {axis}" for axis in AXES)
-    total_spread = cells.selectExpr(f"sum(weight * ({squared_length}))").first()[0]
-    attempts = []
-    for seed in range(1, MAX_ATTEMPTS + 1):
-        clustering = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=0.02)
-        model = clustering.fit(training)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-        attempts.append((model.summary.trainingCost, centres))
-        if model.summary.trainingCost <= GOOD_ENOUGH_SPREAD * total_spread:
+    placed = derive(plausible, **dict.fromkeys(AXES, "0D") | varying)
+    counted = placed.groupBy(*AXES).agg(*named(weight="count(*)"))
+    points = materialize(counted.sortWithinPartitions(*AXES))
+
+    outcomes = []
+    for seed in range(attempts):
+        outcomes.append(_refine(points, _first_centres(points, segments, seed), min_settled))
+        # Each varying axis has a variance of 1.
+        if outcomes[-1][0] <= max_spread * len(varying):
             break
-    return min(attempts)[1]
+    else:
+        warnings.warn(f"no {segments} segments were found that leave {max_spread} of the spread")
+    _, centres = min(outcomes)
+    return placed.selectExpr(*shown, f"{_nearest(centres)} AS segment")
+
+
+def _first_centres(points: DataFrame, segments: int, seed: int) -> Centres:
+    if len(few := points.select(*AXES).take(segments + 1)) <= segments:
+        return [list(point) for point in few]
+    clustering = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=0.02)
+    model = clustering.fit(points.select(feature_vector(AXES), "weight"))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _refine(points: DataFrame, centres: Centres, min_settled: float) -> tuple[float, Centres]:
+    """The mean squared distance within segments, and their centres, once enough have settled."""
+    while True:
+        centres = sorted(centres)
+        assigned = derive(points, segment=_nearest(centres))
+        averages = named(**{axis: f"sum(weight * {axis}) / sum(weight)" for axis in AXES})
+        by_segment = assigned.groupBy("segment").agg(*averages)
+        found = {segment: mean for segment, *mean in by_segment.collect()}
+        means = [found.get(segment, centre) for segment, centre in enumerate(centres)]
+        measured = derive(assigned, distances=_squared_distances(means))
+        settled, spread = measured.selectExpr(
+            "sum(if(distances[segment] <= array_min(distances), weight, 0)) / sum(weight)",
+            "sum(weight * distances[segment]) / sum(weight)",
+        ).first()
+        if settled >= min_settled:
+            return spread, centres
+        centres = means
+
+
+def _squared_distances(centres: Centres) -> str:
+    each = (" + ".join(f"pow({x} - {at!r}D, 2)" for x, at in zip(AXES, c)) for c in centres)
+    return f"array({', '.join(each)})"
 
 
-def _weighted_cells(points: DataFrame, cell: list[str]) -> DataFrame:
-    grouped = points.groupBy(*named(**{f"cell_{axis}": at for axis, at in zip(AXES, cell)}))
-    centres = grouped.agg(*named(weight="count(*)", **{axis: f"avg({axis})" for axis in AXES}))
-    return materialize(centres.select("weight", *AXES).sortWithinPartitions(*AXES))
+def _nearest(centres: Centres) -> str:
+    distances = _squared_distances(centres)
+    return f"int(array_position({distances}, array_min({distances}))) - 1"

@@ -202,3 +202,50 @@ def test_the_model_list_is_short_and_covers_nearly_all_listings(spark, large_dir
     assert not names.duplicated(["make", "model"]).any()
     assert named.listings.sum() >= 0.97 * names.listings.sum()
     assert named.groupby(["make", "canonical_model"]).ngroups <= len(names) / 15
+
+
+def model_names_of(spark, counts: dict[tuple[str, str], int]) -> dict[tuple[str, str], str]:
+    rows = [(make, model, "accepted", count) for (make, model), count in counts.items()]
+    table = spark.createDataFrame(
+        rows, "make string, model string, model_quality_status string, n int"
+    )
+    names = canonical_model_names(derive(table, n="explode(sequence(1, n))")).collect()
+    return {(row.make.lower(), row.model): row.canonical_model for row in names}
+
+
+def test_stray_makes_and_typos_neither_erase_nor_merge_popular_names(spark):
+    long_name = "super" * 9
+    expected = {
+        ("ford", "mustang"): "Mustang",
+        ("jeep", "grand cherokee"): "Grand Cherokee",
+        ("jeep", "grand wagoneer"): "Grand Wagoneer",
+        ("mazda", "rx7"): "Rx7",
+        ("kia", long_name): long_name.title(),
+    }
+    counts = dict.fromkeys(expected, 2000) | {
+        (make, f"{text} sport"): 200 for make, text in expected
+    }
+    # One listing in a hundred of each model has a wrong make, and about as many have a typo.
+    counts |= {(f"stray {n}", text): 1 for _, text in expected for n in range(20)}
+    counts |= {(make, text[:n] + text[n + 1 :]): 5 for make, text in expected for n in range(4)}
+    counts |= {("mazda", "rx7"): 2000, ("jep", "gand cherokee"): 1, ("mazda", "rx7sport"): 100}
+    found = model_names_of(spark, counts)
+    expected |= {("mazda", "rx7sport"): "Rx7", ("kia", long_name[1:]): long_name.title()}
+    assert {spelling: found[spelling] for spelling in expected} == expected
+
+
+def test_every_value_of_a_category_moves_the_fair_price(spark):
+    fuels = enumerate(f"fuel {n}" for n in range(8) for _ in range(60 - n))
+    ads = [ad(n, fuel=fuel, price=20_000 if fuel == "fuel 7" else 10_000) for n, fuel in fuels]
+    ads += [ad(-n, fuel=f"fuel {n}", posting_date=LATER) for n in (6, 7)]
+    priced = learn_fair_price(datasets(spark, ads).consumer_inventory, CUTOFF)
+    assert dict(listed(priced, "vin", "fair_price")) == pytest.approx(
+        {"V-6": 10_000, "V-7": 20_000}, rel=0.02
+    )
+
+
+def test_segments_that_cannot_be_tight_enough_come_with_a_warning(spark):
+    vehicles = datasets(spark, [ad(n, odometer=n) for n in range(40)]).consumer_inventory
+    with pytest.warns(UserWarning, match="spread"):
+        segmented = learn_vehicle_segments(vehicles, segments=2, max_spread=0.1, attempts=2)
+    assert set(bag(segmented, "segment")) == {(0,), (1,)}
