@@ -7,7 +7,7 @@ from forecourt.functions.sql import named, rows_of
 from forecourt.functions.text import match_key
 from forecourt.scale.components import connected_components
 from forecourt.scale.joins import attach
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import condense, materialize
 
 
 def vehicle_identity_clusters(raw: DataFrame, reviews: DataFrame, max_years: int = 5) -> DataFrame:
@@ -21,7 +21,9 @@ def vehicle_identity_clusters(raw: DataFrame, reviews: DataFrame, max_years: int
     years = f"slice(sort_array(collect_set(year)), 1, {max_years + 1})"
     listings = materialize(ads.groupBy("id").agg(*named(years=years)))
 
-    members = materialize(connected_components(_links(ads, reviews, listings, max_years)))
+    members = condense(
+        raw.sparkSession, lambda: connected_components(_links(ads, reviews, listings, max_years))
+    )
     clusters = members.groupBy("component").agg(
         *named(cluster_id="min(node)", cluster_size="count(*)")
     )

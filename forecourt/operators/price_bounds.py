@@ -98,7 +98,12 @@ def _clip_by_passes(counts: DataFrame, deviations: float) -> DataFrame:
         reach = f"{deviations} * {spread}"
         state = materialize(derive(moments, mean="centre + shift", reach=reach))
         finished.append(state.where("settled").select("make", "low", "high"))
-        unsettled = state.where("NOT settled").select("make", "mean", "reach", "kept")
+        unsettled = state.where("NOT settled").select(
+            "make", "mean", "reach", "kept", "low", "high"
+        )
         if unsettled.isEmpty():
             return union_all(finished)
-        remaining = attach(counts, unsettled, ["make"]).where("abs(ln(price) - mean) <= reach")
+        # The bounds of what remained keep a price that was once removed from coming back.
+        remaining = attach(counts, unsettled, ["make"]).where(
+            "price BETWEEN low AND high AND abs(ln(price) - mean) <= reach"
+        )

@@ -16,6 +16,8 @@ from forecourt.scale.ordered import Shift, in_order
 from forecourt.sources.stored import empty_table
 
 MAX_STEPS_PER_MONTH = 1000
+# Enough for all pairs of months in 160 years, and about 50 MB to fetch.
+MAX_MONTH_LINKS = 2_000_000
 PRICE_INDEX = schemas.schema(
     month_start=schemas.DATE, pairs=schemas.LONG, price_index=schemas.DOUBLE
 )
@@ -49,7 +51,9 @@ def repeat_listing_price_index(history: DataFrame) -> DataFrame:
     Spark reduces the history to one row per pair of linked months. The calendar bounds their number
     however many listings there are, so the remaining equations are solved in the application.
     """
-    links = month_links(history).toArrow()
+    links = month_links(history).limit(MAX_MONTH_LINKS + 1).toArrow()
+    if links.num_rows > MAX_MONTH_LINKS:
+        raise ValueError("the posting dates span too many months; filter out the impossible ones")
     if links.num_rows == 0:
         return empty_table(history.sparkSession, PRICE_INDEX)
     pairs, change = links["pairs"].to_numpy(), links["log_change"].to_numpy()

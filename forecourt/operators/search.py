@@ -1,6 +1,7 @@
 """Answers to all saved searches at once, by hash joins instead of testing each on every car."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.functions import geo
 from forecourt.functions.sql import all_of, derive, literal
@@ -37,26 +38,31 @@ def filter_inventory(vehicles: DataFrame, **filters: str | int | None) -> DataFr
     return vehicles
 
 
+def _under_each_value(vehicles: DataFrame, searches: DataFrame, column: str) -> DataFrame:
+    """Each vehicle once for each of the few values that `column` takes in `searches`."""
+    return vehicles.withColumn(column, F.explode(searches.agg(F.collect_set(column)).scalar()))
+
+
 def _matches(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
     """Every vehicle with every search whose filters it meets.
 
     A search's `pattern` has a bit for each exact filter that it sets. A vehicle is offered under
-    all eight patterns, with the values that the pattern doesn't ask about blanked out.
+    each pattern in use, with the values that the pattern doesn't ask about blanked out.
     """
     bits = {name: 1 << number for number, name in enumerate(EXACT_FILTERS)}
     wanted = derive(
-        broadcast_if_small(searches),
+        searches,
         pattern=" + ".join(f"if({name} IS NULL, 0, {bit})" for name, bit in bits.items()),
         **{f"{name}_key": f"coalesce({match_key(name)}, '')" for name in bits},
     ).drop(*EXACT_FILTERS, "latitude", "longitude")
     keyed = derive(vehicles, **{f"{name}_key": match_key(name) for name in bits})
     offered = derive(
-        derive(keyed, pattern=f"explode(sequence(0, {sum(bits.values())}))"),
+        _under_each_value(keyed, wanted, "pattern"),
         **{f"{name}_key": f"if(pattern & {bit} = 0, '', {name}_key)" for name, bit in bits.items()},
     )
     keys = ["pattern", *(f"{name}_key" for name in bits)]
     in_range = all_of(f"{name} IS NULL OR {test} {name}" for name, test in RANGE_FILTERS.items())
-    return offered.join(wanted, keys).where(in_range)
+    return offered.join(broadcast_if_small(wanted), keys).where(in_range)
 
 
 def search_inventory(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def nearby_inventory(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
     reach = f"least(radius_km, {2 * geo.EARTH_RADIUS_KM}) + 0.001"
     located = searches.where(f"{geo.is_on_earth()} AND radius_km >= 0 AND NOT isnan(radius_km)")
     smallest_fit = f"array_min(filter({sizes}, size -> size >= {reach}))"
-    wanted = derive(broadcast_if_small(located), cell_km=smallest_fit)
+    wanted = derive(located, cell_km=smallest_fit)
     for axis, centre in position.items():
         first, last = (f"floor(({centre} {sign} ({reach})) / cell_km)" for sign in "-+")
         wanted = derive(wanted, **{axis: f"explode(sequence({first}, {last}))"})
@@ -107,11 +113,11 @@ def nearby_inventory(vehicles: DataFrame, searches: DataFrame) -> DataFrame:
 
     placed = derive(vehicles.where(geo.is_on_earth()), **position)
     offered = derive(
-        derive(placed, cell_km=f"explode({sizes})"),
+        _under_each_value(placed, wanted, "cell_km"),
         **{axis: f"floor({axis} / cell_km)" for axis in position},
     )
     measured = derive(
-        offered.join(wanted, cell),
+        offered.join(broadcast_if_small(wanted), cell),
         distance_km=geo.distance_km("from_lat", "from_long", "latitude", "longitude"),
     )
     return measured.where("distance_km <= radius_km").select(

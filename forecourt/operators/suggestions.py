@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from forecourt.functions.geo import distance_km, is_on_earth
-from forecourt.functions.sql import derive, named
+from forecourt.functions.sql import derive, named, struct
 from forecourt.functions.text import match_key, words
 from forecourt.scale.joins import attach, broadcast_if_small
 from forecourt.scale.ordered import ROW_NUMBER, in_order
@@ -81,9 +81,9 @@ def misspelled_make_suggestions(
 def missing_vin_candidates(graded: DataFrame) -> DataFrame:
     """For listings without a VIN, how many VINs share their year, mileage, make and model.
 
-    The VIN is suggested only if there is exactly one. VINs are counted per look, not paired with
-    listings. A listing whose rows have several looks starts from the count of its commonest one,
-    and only the VINs of its other looks are listed, to add those not yet counted.
+    The VIN is suggested only if there is exactly one. Listings are never paired with VINs. Both are
+    grouped by their set of looks, and each set of the listings is counted once: it starts from the
+    VINs of its commonest look, and adds the groups of VINs that only its other looks have.
     """
     usable = graded.where(
         "listing_id IS NOT NULL AND make IS NOT NULL AND year IS NOT NULL"
@@ -101,21 +101,27 @@ def missing_vin_candidates(graded: DataFrame) -> DataFrame:
     per_look = offers.groupBy("look").agg(*named(vins="count(*)", any_vin="min(vin)"))
     seekers = materialize(attach(sightings.where("vin IS NULL").drop("vin"), per_look, ["look"]))
 
-    main = latest_per_key(seekers, ["listing_id"], ["vins", "look", "any_vin"])
-    other_looks = attach(
-        seekers, main.selectExpr("listing_id", "look AS main_look"), ["listing_id"]
-    ).where("look != main_look")
+    asking = materialize(_sets_of_looks(seekers, "listing_id"))
+    one_of_each = asking.groupBy("looks").agg(*named(listing_id="min(listing_id)"))
+    wanted = materialize(attach(seekers, one_of_each, ["listing_id"]))
+    main = latest_per_key(wanted, ["looks"], ["vins", "look", "any_vin"])
+    other_looks = attach(wanted, main.selectExpr("looks", "look AS main_look"), ["looks"])
+
+    alike = _sets_of_looks(offers, "vin").groupBy("looks").agg(*named(vin="min(vin)", n="count(*)"))
+    groups = attach(offers, alike.drop("looks"), ["vin"])
     further = (
-        other_looks.join(offers, "look")
-        .selectExpr("listing_id", "main_look AS look", "vin")
-        .join(offers, ["look", "vin"], "left_anti")
-        .groupBy("listing_id")
-        .agg(*named(further_vins="count(DISTINCT vin)"))
+        other_looks.where("look != main_look")
+        .join(groups, "look")
+        .selectExpr("looks", "main_look AS look", "vin", "n")
+        .distinct()
+        .join(groups, ["look", "vin"], "left_anti")
+        .groupBy("looks")
+        .agg(*named(further_vins="sum(n)"))
     )
     counted = derive(
-        main.join(further, "listing_id", "left"), candidates="vins + coalesce(further_vins, 0)"
+        main.join(further, "looks", "left"), candidates="vins + coalesce(further_vins, 0)"
     )
-    return counted.selectExpr(
+    return attach(asking, counted, ["looks"]).selectExpr(
         "listing_id", "candidates", "if(candidates = 1, any_vin, NULL) AS suggested_vin"
     )
 
@@ -145,3 +151,9 @@ def coordinate_suggestions(vehicles: DataFrame, near_km: float = 300) -> DataFra
         "if(swapped, longitude, centre_lat) AS suggested_latitude",
         "if(swapped, latitude, centre_long) AS suggested_longitude",
     )
+
+
+def _sets_of_looks(sightings: DataFrame, holder: str) -> DataFrame:
+    """Each `holder` with a 128-bit name for its `looks`, without ever gathering them."""
+    halves = (f"bit_xor(xxhash64({seed}, look)) AS half_{seed}" for seed in (1, 2))
+    return sightings.groupBy(holder).agg(*named(looks=struct(halves)))

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from itertools import product
+from random import Random
 
 import pytest
 
@@ -121,3 +122,30 @@ def test_clusters_follow_vins_corrections_and_photos_but_not_stock_photos(spark)
     )
     alone = [(id, id, 1) for id in range(10, 16)]
     assert listed(clusters) == [(id, 1, 4) for id in range(1, 5)] + alone
+
+
+def test_a_clipped_price_never_returns_on_either_path(spark, strained):
+    draw = Random(0)
+    prices = (int(draw.lognormvariate(9, draw.choice([0.2, 1]))) for _ in range(1200))
+    ads = [ad(n, manufacturer=f"make {n % 4}", price=price) for n, price in enumerate(prices)]
+    within_tasks, by_passes = (
+        listed(clipped_price_bounds(datasets(session, ads).grade_price, deviations=1.5))
+        for session in (spark, strained)
+    )
+    assert by_passes == within_tasks
+
+
+def test_listings_in_two_hot_looks_are_not_paired_with_their_vins(spark):
+    # Pairing these would take 1.8 billion rows. A third of the VINs have both looks.
+    listings = spark.range(60_000).selectExpr(
+        "id", "NULL AS vin", "explode(array(1, 2)) AS mileage"
+    )
+    offers = spark.range(45_000).selectExpr("id", "lpad(id, 17, 'V')", "explode(array(1, 2)) AS m")
+    graded = listings.union(offers.where("id % 3 != m")).selectExpr(
+        *("id AS listing_id", "vin", "mileage", "'Ford' AS make", "'Ka' AS model", "2015 AS year"),
+        *(f"'accepted' AS {field}_quality_status" for field in ("model", "mileage")),
+    )
+    found = suggestions.missing_vin_candidates(graded).groupBy(
+        "candidates", "suggested_vin"
+    ).count()
+    assert listed(found) == [(45_000, None, 60_000)]
