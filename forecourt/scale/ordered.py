@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import derive, named, struct
-from forecourt.scale.hot_keys import SAMPLES_PER_SLICE, planning_sample
+from forecourt.scale.hot_keys import SAMPLES_PER_SLICE, find_hot_keys, planning_sample
 from forecourt.scale.joins import union_all, with_keys_of, without_keys_of
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import is_stored, materialize
 
 
 @dataclass(frozen=True)
@@ -56,10 +56,33 @@ def in_order(
 
     Nulls sort lowest, and tied rows come in any order. With no keys, all rows form one group.
     `rows` is computed right away into a scratch table, so pass only the columns that are needed.
+    If they are a scan of a table already, only the rows of hot groups are copied.
     """
     output = [*rows.columns, *measures]
     if not keys:
         rows, keys = derive(rows, _everything="true"), ["_everything"]
+    if not is_stored(rows):
+        return _in_slices(rows, keys, order, descending, measures).selectExpr(*output)
+
+    parts = []
+    if (hot_keys := find_hot_keys(rows, keys)) is not None:
+        hot, rows = with_keys_of(rows, hot_keys, keys), without_keys_of(rows, hot_keys, keys)
+        parts.append(_in_slices(hot, keys, order, descending, measures))
+    values = {name: measure.value for name, measure in measures.items()}
+    ordinary = derive(rows, **values, _row="monotonically_increasing_id()")
+    window = _Ordering(tuple(keys), (*order, "_row"), descending).window()
+    parts.append(_apply(ordinary, window, measures))
+    return union_all(part.selectExpr(*output) for part in parts)
+
+
+def _in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    descending: bool,
+    measures: dict[str, Measure],
+) -> DataFrame:
+    output = [*rows.columns, *measures]
     # Once stored, the row id is stable. It lets a cut fall even between identical rows.
     stored = materialize(derive(rows, _row="monotonically_increasing_id()"))
     ordering = _Ordering(tuple(keys), (*order, "_row"), descending)

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -54,6 +55,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether `rows` come from files by row-wise steps alone, so that reading again is cheap."""
+    plan = rows._jdf.queryExecution().analyzed().treeString()
+    steps = re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)
+    return set(steps) <= {"Project", "Filter", "Relation"}
+
+
 def condense(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `build` returns, and free the disk space that it took on the way.
 

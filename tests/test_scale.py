@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 
 from forecourt.functions.sql import named
+from forecourt.scale import ordered
 from forecourt.scale.components import connected_components
 from forecourt.scale.hot_keys import ROWS_PER_SLICE_SETTING, left_join, split_off_hot_groups
 from forecourt.scale.joins import attach, under_each_option
 from forecourt.scale.nearby import count_within
 from forecourt.scale.ordered import ROW_NUMBER, Running, Shift, Total, in_order
 from forecourt.scale.quantiles import describe
+from forecourt.sources import scratch
 from tests.builders import bag, columns, listed, plan_of, session_with
 
 
@@ -164,3 +166,16 @@ def test_components_are_found_across_partitions(spark):
     for node, component in listed(connected_components(columns(session, a=starts, b=ends))):
         found[component].append(node)
     assert sorted(found.values()) == sorted(map(sorted, set(groups.values())))
+
+
+def test_of_a_stored_input_only_the_hot_groups_are_copied(strained, monkeypatch):
+    rows = scratch.materialize(strained.range(600).selectExpr("greatest(id, 199) AS key", "id"))
+    copied = []
+    monkeypatch.setattr(
+        ordered, "materialize", lambda some: copied.append(
+            some.count()
+        ) or scratch.materialize(some)
+    )
+    numbered = in_order(rows, ["key"], ["id"], number=ROW_NUMBER)
+    assert listed(numbered, "id", "number") == [(n, n + 1 if n < 200 else 1) for n in range(600)]
+    assert max(copied) == 200
