@@ -1,89 +1,201 @@
 """Cutting CSV files of any size into records, in parallel.
 
 Quoted fields hold line breaks, so Spark's CSV reader has to give each such file to a single task,
-and one unclosed quote derails it. Here files are split at line ends like any text, and running
-totals over the lines work out which of them belong together.
+and one unclosed quote derails it. Here files are split at line ends like any text. A task can't
+know whether its split starts inside a quoted field, but after a few lines that no longer matters.
+It assembles the records from there on. Only the lines around the *seams* between splits are
+shuffled, to be assembled in the same way.
 """
 
-from collections.abc import Sequence
+import sys
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from forecourt import schemas
 from forecourt.functions.csv_fields import closes_record, opens_field, stays_in_field
-from forecourt.functions.sql import derive, named
+from forecourt.functions.sql import derive
 from forecourt.scale.joins import attach, without_keys_of
-from forecourt.scale.ordered import ROW_NUMBER, Running, Shift, in_order
+from forecourt.scale.ordered import ROW_NUMBER, in_order
 from forecourt.sources.scratch import materialize
 
+# Task code travels with the tasks, so the library need not be installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_RECORD_BYTES = 4 << 20
 _LINES_PER_FILE = 2**40
+_ROWS_PER_BATCH = 2000
+
+# What a task makes of a split. A 'record' is finished. 'head' and 'tail' are lines that belong to
+# the seam before and after it. The last piece counts the lines: 'settled' if the head has ended.
+_PIECES = schemas.schema(
+    file_no=schemas.LONG,
+    split=schemas.LONG,
+    commas=schemas.INT,
+    kind=schemas.TEXT,
+    line_no=schemas.LONG,
+    line=schemas.BYTES,
+)
+
+
+class _Line(NamedTuple):
+    number: int
+    text: bytes
+    opens: bool
+    stays: bool
+    closes: bool
+
+    def commas(self, starts_quoted: bool) -> int:
+        """How many commas stand outside quotes."""
+        return b"".join(self.text.split(b'"')[starts_quoted::2]).count(b",")
 
 
 def read_csv_records(
-    spark: SparkSession, paths: str | Sequence[str], skip: DataFrame | None = None
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    skip: DataFrame | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """The records of UTF-8 CSV files as `schemas.CSV_RECORDS`, less any `file_name` in `skip`.
 
     `record_no` is the line on which a record starts, counting the header as 0, and `record_id`
-    follows the order of the file names. If a quote is never closed, the lines that it would have
-    swallowed stand as records of their own.
+    follows the order of the file names. Several lines make one record only if together they have
+    the header's number of fields and at most `max_record_bytes`. Otherwise the first stands alone
+    and the others are judged afresh, so an unclosed quote swallows no valid record.
     """
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_id",
-        "value AS line",
-    )
-    lines = materialize(lines if skip is None else without_keys_of(lines, skip, ["file_name"]))
-    joined = "array_join(sort_array(collect_list(struct(line_no, line))).line, '\\n')"
-    records = (
-        lines.select("line_id", "line")
-        .join(_assign_to_records(lines), "line_id")
-        .groupBy("file_name", "record_no")
-        .agg(*named(csv_text=rf"regexp_replace({joined}, r'\r\z', '')"))
-    )
-    files = in_order(lines.select("file_name").distinct(), [], ["file_name"], file_no=ROW_NUMBER)
-    return attach(records, files, ["file_name"]).selectExpr(
-        f"file_no * {_LINES_PER_FILE} + record_no AS record_id", *records.columns
-    )
+    headers = first_lines(spark, paths)
+    if skip is not None:
+        headers = without_keys_of(headers, skip, ["file_name"])
+    commas = """length(regexp_replace(line, '"[^"]*"|[^,]', '')) AS commas"""
+    files = in_order(headers.selectExpr("file_name", commas), [], ["file_name"], file_no=ROW_NUMBER)
+    # One row per file, which is less than the listing that Spark holds to plan the scan.
+    files = F.broadcast(materialize(files))
 
+    def cut_split(lines: Iterator[_Line], commas: int) -> Iterator[tuple]:
+        return _cut_split(lines, _Assembler(commas, max_record_bytes))
 
-def _assign_to_records(lines: DataFrame) -> DataFrame:
-    """Each line's `line_no` and `record_no`, worked out without moving the text.
+    def cut_seam(lines: Iterator[_Line], commas: int) -> Iterator[tuple]:
+        assembler = _Assembler(commas, max_record_bytes)
+        for line in lines:
+            yield from assembler.add(line)
+        yield from (("record", line.number, line.text) for line in assembler.held)
 
-    A line either settles whether a quoted field is open after it, or flips that state, or keeps
-    it. So a line starts in the last settled state, flipped once for every flipping line since.
-    """
-    shapes = lines.selectExpr(
-        "file_name",
-        "block",
-        "line_id",
-        f"{opens_field('line')} AS opens",
-        f"{stays_in_field('line')} AS stays",
-        f"{closes_record('line')} AS closes",
-    )
-    keeps_or_flips = "if(opens, closes, stays)"
-    counted = in_order(
-        shapes,
-        ["file_name"],
-        ["block", "line_id"],
-        position=ROW_NUMBER,
-        flips=Running("sum", "bigint(opens AND closes)"),
-        settled=Shift(f"if({keeps_or_flips}, NULL, int(opens))", -1),
+    lines = derive(_lines(spark, paths).join(files, "file_name"), line_no="0L")
+    pieces = materialize(_for_each_split(lines, cut_split))
+
+    so_far = "OVER (PARTITION BY file_no ORDER BY split)"
+    splits = pieces.where("kind IN ('settled', 'unsettled')").selectExpr(
+        "file_no",
+        "split",
+        f"sum(line_no) {so_far} - line_no AS first_line",
+        f"count_if(kind = 'settled') {so_far} - int(kind = 'settled') AS seam",
     )
-    counted = derive(counted, line_no="position - 1", flips="flips - int(opens AND closes)")
-    settling = "if(settled IS NULL, NULL, struct(line_no, settled - flips AS base))"
-    last_settled = Running("max", settling)
-    states = derive(
-        in_order(counted, ["file_name"], ["line_no"], last_settled=last_settled),
-        continues="(stays OR closes) AND (coalesce(last_settled.base, 0) + flips) % 2 = 1",
+    pieces = derive(
+        attach(pieces, materialize(splits), ["file_no", "split"]),
+        line_no="first_line + line_no",
+        split="seam + int(kind = 'tail')",
     )
-    spans = in_order(
-        states.selectExpr("file_name", "line_id", "line_no", "continues", "closes"),
-        ["file_name"],
-        ["line_no"],
-        start=Running("max", "if(continues, NULL, line_no)"),
+    seams = pieces.where("kind IN ('head', 'tail')").repartition("file_no", "split")
+    mended = _for_each_split(seams.sortWithinPartitions("file_no", "line_no"), cut_seam)
+    records = pieces.where("kind = 'record'").select(*_PIECES.names).union(mended)
+    return records.join(files, "file_no").selectExpr(
+        f"file_no * {_LINES_PER_FILE} + line_no AS record_id",
+        "file_name",
+        "line_no AS record_no",
+        r"string(substring(line, 1, length(line) - int(endswith(line, x'0D')))) AS csv_text",
     )
-    closed = spans.where("continues AND closes").selectExpr("file_name", "start", "true AS closed")
-    return attach(spans, closed, ["file_name", "start"], "left").selectExpr(
-        "file_name", "line_id", "line_no", "if(closed, start, line_no) AS record_no"
+
+
+def first_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Each `file_name` with its first `line`, which keeps the CR of a CRLF."""
+
+    def first_of_each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in batches:
+            for name in batch["file_name"].unique():
+                if name != previous:
+                    yield batch.slice(batch["file_name"].index(name).as_py(), 1)
+                previous = name
+
+    opening = _lines(spark, paths).where("split = 0").drop("split")
+    return opening.mapInArrow(first_of_each_file, opening.schema)
+
+
+def _lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    return spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "value AS line"
     )
+
+
+def _for_each_split(lines: DataFrame, cut: Callable[..., Iterable[tuple]]) -> DataFrame:
+    """Stream the lines of each split, which must come in order, through `cut`."""
+    arrow_schema = to_arrow_schema(_PIECES)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = ([values.to_numpy(False).tolist() for values in batch] for batch in batches)
+        rows = (row for table in tables for row in zip(zip(*table[:3]), map(_Line, *table[3:])))
+        pieces = (
+            split + piece
+            for split, own in groupby(rows, key=lambda row: row[0])
+            for piece in cut((line for _, line in own), commas=split[-1])
+        )
+        while some := list(islice(pieces, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    shapes = (shape("string(line)") for shape in (opens_field, stays_in_field, closes_record))
+    shaped = lines.selectExpr("file_no", "split", "commas", "line_no", "binary(line)", *shapes)
+    return shaped.toDF("file_no", "split", "commas", *_Line._fields).mapInArrow(work, _PIECES)
+
+
+class _Assembler:
+    """Takes lines from the start of a record on, and holds those of a record that is still open."""
+
+    def __init__(self, commas: int, max_bytes: int):
+        self.max_bytes = max_bytes
+        self.held: deque[_Line] = deque()
+        self._wanted_commas = commas
+        self._bytes = self._later_commas = 0
+
+    def add(self, line: _Line) -> Iterator[tuple]:
+        """The records that `line` completes, or shows to have been complete."""
+        if self.held:
+            self._later_commas += line.commas(starts_quoted=True)
+        self.held.append(line)
+        self._bytes += len(line.text) + 1
+        while self.held:
+            first = self.held[0]
+            if first.opens and self._bytes <= self.max_bytes:
+                if first is line or line.stays:
+                    return
+                commas = first.commas(starts_quoted=False) + self._later_commas
+                if line.closes and commas == self._wanted_commas:
+                    yield "record", first.number, b"\n".join(part.text for part in self.held)
+                    self.held.clear()
+                    self._bytes = self._later_commas = 0
+                    return
+            yield "record", first.number, self.held.popleft().text
+            self._bytes -= len(first.text) + 1
+            if self.held:
+                self._later_commas -= self.held[0].commas(starts_quoted=True)
+
+
+def _cut_split(lines: Iterator[_Line], assembler: _Assembler) -> Iterator[tuple]:
+    """The pieces of one split. Its head lasts as long as a record might still be open."""
+    settled, bytes_since_opening, count = False, 0, 0
+    for line in lines:
+        if settled:
+            yield from assembler.add(_Line(count, *line[1:]))
+        else:
+            yield "head", count, line.text
+            bytes_since_opening = 0 if line.opens else bytes_since_opening + len(line.text) + 1
+            settled = not (line.opens or line.stays) or bytes_since_opening > assembler.max_bytes
+        count += 1
+    yield from (("tail", line.number, line.text) for line in assembler.held)
+    yield "settled" if settled else "unsettled", count, None

@@ -4,7 +4,10 @@ Records have the columns of `schemas.CSV_RECORDS`, with each file's header as it
 """
 
 import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +16,10 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.functions.csv_fields import DIALECT, is_well_formed, parse_field
 from forecourt.functions.sql import any_of, derive, literal, named
-from forecourt.scale.joins import with_keys_of, without_keys_of
-from forecourt.sources.csv_files import read_csv_records
+from forecourt.scale.joins import union_all, with_keys_of, without_keys_of
+from forecourt.sources.csv_files import first_lines, read_csv_records
 from forecourt.sources.scratch import materialize, scratch_scope
-from forecourt.sources.stored import StoredTable
+from forecourt.sources.stored import StoredTable, empty_table
 from forecourt.sources.tables import require_columns
 
 COLUMNS = tuple(schemas.ADVERTISEMENT.names)
@@ -32,16 +35,24 @@ _NOT_TEXT = {f.name: f.dataType for f in schemas.ADVERTISEMENT if f.dataType !=
 
 
 def scan_listings_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """A sound export in many files with the same header, as typed advertisements.
+    """A sound export in many files as typed advertisements, each by its own header and line end.
 
     This is the cheap way in: one task per file and no shuffle, but no check of the records either.
     For exports that may be damaged, or that come in a few huge files, use `CsvLanding.load_files`.
     """
-    reader = spark.read.options(**DIALECT, lineSep=_line_end(spark, paths), mode="FAILFAST")
-    fields = reader.csv(paths, header=True, enforceSchema=False)
-    require_columns(fields.columns, schemas.ADVERTISEMENT, str(paths))
+    alike = defaultdict(list)
+    for file_name, header in first_lines(spark, paths).collect():
+        alike[header].append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file_name)))
+
     typed = {name: parse_field(f"`{name}`", kind) for name, kind in _NOT_TEXT.items()}
-    return fields.selectExpr(*(f"{typed.get(name, name)} AS {name}" for name in COLUMNS))
+    parts = [empty_table(spark, schemas.ADVERTISEMENT)]
+    for header, locations in alike.items():
+        # Left to find out the line end, Spark rewrites line breaks within fields too.
+        line_end = "\r\n" if header.endswith("\r") else "\n"
+        reader = spark.read.options(**DIALECT, lineSep=line_end, mode="FAILFAST")
+        fields = reader.csv(locations, _as_text(_layout(header, locations[0])), header=True)
+        parts.append(fields.selectExpr(*(f"{typed.get(name, name)} AS {name}" for name in COLUMNS)))
+    return union_all(parts)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -113,19 +124,22 @@ class CsvLanding:
         return self.listings.read().selectExpr(*COLUMNS)
 
 
-def _line_end(spark: SparkSession, paths: str | Sequence[str]) -> str:
-    """How the first header ends. Left to find out, Spark rewrites line breaks within fields too."""
-    lines = spark.read.text(paths, lineSep="\n").where("_metadata.file_block_start = 0")
-    return "\r\n" if any(line.value.endswith("\r") for line in lines.take(1)) else "\n"
-
-
 def _layouts(headers: DataFrame) -> dict[str, list[str]]:
     """The column names in each distinct header. Files without a header fail on the first one."""
-    layouts = {}
-    for header, example in headers.groupBy("csv_text").agg(F.min("file_name")).toLocalIterator():
-        layouts[header] = next(csv.reader([header.lower()]))
-        require_columns(layouts[header], schemas.ADVERTISEMENT, example)
-    return layouts
+    distinct = headers.groupBy("csv_text").agg(F.min("file_name")).toLocalIterator()
+    return {header: _layout(header, example) for header, example in distinct}
+
+
+def _layout(header: str, file_name: str) -> list[str]:
+    layout = next(csv.reader([header.lower()]))
+    require_columns(layout, schemas.ADVERTISEMENT, file_name)
+    return layout
+
+
+def _as_text(layout: Sequence[str]) -> str:
+    """A schema that reads all fields as text, and names the wanted ones."""
+    wanted = {layout.index(name): name for name in COLUMNS}
+    return ", ".join(f"`{wanted.get(at, f'ignored_{at}')}` string" for at in range(len(layout)))
 
 
 def _new_to(table: StoredTable, records: DataFrame) -> DataFrame:
@@ -141,9 +155,8 @@ def _with_findings(records: DataFrame) -> DataFrame:
 
 def _read_fields(records: DataFrame, record: str, layout: Sequence[str]) -> DataFrame:
     """Add the text `fields` of the well-formed or null `record`, and a typed column for each."""
-    wanted = {layout.index(name): name for name in COLUMNS}
-    as_text = ", ".join(f"`{wanted.get(at, f'ignored_{at}')}` string" for at in range(len(layout)))
     guarded = F.expr(f"replace({record}, {_RESERVED}, {_STAND_IN})")
     values = {name: f"replace(fields.{name}, {_STAND_IN}, {_RESERVED})" for name in COLUMNS}
     values |= {name: parse_field(f"fields.{name}", kind) for name, kind in _NOT_TEXT.items()}
-    return derive(records.withColumn("fields", F.from_csv(guarded, as_text, DIALECT)), **values)
+    fields = F.from_csv(guarded, _as_text(layout), DIALECT)
+    return derive(records.withColumn("fields", fields), **values)
