@@ -1,18 +1,21 @@
 """Build, test and query used-vehicle listings."""
 
 import argparse
+import hashlib
 import inspect
 from collections.abc import Sequence
 from dataclasses import replace
-from pathlib import PurePosixPath
+
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import queries, schemas
 from forecourt.operators import checks, profiling
 from forecourt.plans.build import Sources, build_all_datasets
+from forecourt.plans.delivery import Storefront
 from forecourt.plans.incremental import IncrementalInventory
 from forecourt.rules import DEFAULT_RULES, STRICT_RULES
 from forecourt.session import start_session
-from forecourt.sources import lookup
+from forecourt.sources import files, lookup
 from forecourt.sources.csv_export import MAX_PART_BYTES, CsvExport
 from forecourt.sources.csv_load import CsvLanding
 from forecourt.sources.review_store import ReviewStore
@@ -34,13 +37,14 @@ def build(options: argparse.Namespace) -> int:
 
 
 def check(options: argparse.Namespace) -> int:
-    """Run the data tests. The exit status is 1 if any of them fails."""
-    data = _sources(options).read(start_session(), options.rules)
-    tests = checks.standard_tests(options.rules) + checks.extra_inventory_tests(options.rules)
-    tested = {test.dataset: getattr(data, test.dataset) for test in tests}
-    report = materialize(checks.data_test_report(tested, tests))
-    report.orderBy("passed", "dataset").show(len(tests), truncate=False)
-    return 0 if checks.all_passed(report) else 1
+    """Run the data tests on what a build has published. The exit status is 1 if any fails."""
+    spark = start_session()
+    data = _sources(options).read(spark, options.rules)
+    tested = {name: getattr(data, name) for name in checks.REQUIRED_COLUMNS}
+    if options.output_dir:
+        for name in "listing_fact", "consumer_inventory":
+            tested[name] = scan(spark, f"{options.output_dir}/{name}", schemas.ACCEPTED_LISTING)
+    return _show_tests(materialize(checks.published_test_report(tested, options.rules)))
 
 
 def refresh(options: argparse.Namespace) -> int:
@@ -48,12 +52,27 @@ def refresh(options: argparse.Namespace) -> int:
     spark = start_session()
     delivery = _sources(options).read(spark)
     stored = IncrementalInventory(spark, options.folder, delivery.manufacturers)
-    name = PurePosixPath(options.data_dir).name
+    name = _delivery_name(spark, _sources(options).listings, options.edition)
+    if name in stored.finished_deliveries():
+        print(f"skipped {options.data_dir}: it has been taken in before")
+        return 0
     stored.apply(name, delivery.raw_listings, delivery.listing_reviews)
-    print(f"{stored.inventory.written(name).count()} vehicles changed by {name}")
+    print(f"{stored.inventory.written(name).count()} vehicles changed by {options.data_dir}")
     return 0
 
 
+def deliver(options: argparse.Namespace) -> int:
+    """Merge CSV files into the stored advertisements, then build, publish and test."""
+    spark = start_session()
+    data = _sources(options).read(spark)
+    storefront = Storefront(spark, options.folder, data.manufacturers, data.listing_reviews)
+    storefront.initialize(data.raw_listings)
+    name = _delivery_name(spark, options.files, options.edition)
+    vehicles, report = storefront.deliver(name, options.files)
+    vehicles.groupBy("change_type").count().show()
+    return _show_tests(report)
+
+
 def stream(options: argparse.Namespace) -> int:
     """Run a streaming job on the files that arrive in the source tables, from where it stopped."""
     job = JOBS[options.job]
@@ -99,7 +118,9 @@ def add_reviews(options: argparse.Namespace) -> int:
     spark = start_session()
     store = ReviewStore(spark, options.store).create()
     for delivery in options.deliveries:
-        store.append(spark.read.parquet(delivery), PurePosixPath(delivery).name)
+        name = _delivery_name(spark, delivery, options.edition)
+        if not store.append(spark.read.parquet(delivery), name):
+            print(f"skipped {delivery}: it has been taken in before")
     print(f"{store.read().count()} decisions in all")
     return 0
 
@@ -107,12 +128,23 @@ def add_reviews(options: argparse.Namespace) -> int:
 def export_csv(options: argparse.Namespace) -> int:
     """Export raw advertisements as CSV files under a size cap, and show the manifest."""
     spark = start_session()
-    listings = scan(spark, options.listings, schemas.RAW_LISTINGS, verify=True)
+    listings = scan(spark, options.listings, schemas.RAW_LISTINGS)
     manifest = CsvExport(spark, options.output_dir).write(listings, options.max_bytes)
     manifest.select("file", "bytes", "records").show(SHOWN_ROWS, truncate=False)
     return 0
 
 
+def _show_tests(report: DataFrame) -> int:
+    report.orderBy("passed", "dataset").show(SHOWN_ROWS, truncate=False)
+    return 0 if checks.all_passed(report) else 1
+
+
+def _delivery_name(spark: SparkSession, location: str, edition: str) -> str:
+    """A short name that differs for any two locations, and for any two editions at one."""
+    identity = f"{files.full_path(spark, location)}\n{edition}"
+    return hashlib.sha256(identity.encode()).hexdigest()[:32]
+
+
 def _sources(options: argparse.Namespace) -> Sources:
     given = {name: getattr(options, name) for name in _SOURCE_OPTIONS if getattr(options, name)}
     return replace(Sources.in_folder(options.data_dir), **given)
@@ -130,10 +162,20 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     building = command("build", build, "data_dir", "output_dir")
-    building.add_argument("--database", help="catalog database in which to name the stored tables")
+    building.add_argument("--database", help="catalog database in which to name all nine datasets")
     checking = command("check", check, "data_dir")
+    checking.add_argument("output_dir", nargs="?", help="leave out to test a build in advance")
     refreshing = command("refresh", refresh, "data_dir", "folder")
-    for reading in (building, checking, refreshing):
+    delivering = command("deliver", deliver, "files", "data_dir", "folder")
+    reviewing = command("add-reviews", add_reviews, "store")
+    reviewing.add_argument("deliveries", nargs="*")
+    for receiving in (refreshing, delivering, reviewing):
+        receiving.add_argument(
+            "--edition",
+            default="",
+            help="a delivery is known by its full path; name an edition if a path is used again",
+        )
+    for reading in (building, checking, refreshing, delivering):
         for name in _SOURCE_OPTIONS:
             reading.add_argument(f"--{name}", help="PATH, table:NAME or stored:PATH to use instead")
     for from_scratch in (building, checking):
@@ -157,9 +199,6 @@ def _parser() -> argparse.ArgumentParser:
     command("list", list_queries)
     command("load-csv", load_csv, "files", "folder")
     command("load-makes", load_makes, "file", "table")
-    command("add-reviews", add_reviews, "store").add_argument(
-        "deliveries", nargs="*", help="a delivery is recognized by its file or folder name"
-    )
     exporting = command("export-csv", export_csv, "listings", "output_dir")
     exporting.add_argument("--max-bytes", type=int, default=MAX_PART_BYTES)
     return parser

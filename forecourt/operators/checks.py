@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from forecourt.functions.digests import fingerprint
 from forecourt.functions.geo import is_on_earth
-from forecourt.functions.sql import any_of, derive, is_in, literal, named, rows_of
+from forecourt.functions.sql import any_of, derive, is_in, literal, named, rows_of, struct
+from forecourt.operators.inventory import HISTORY_COLUMNS, consumer_inventory
 from forecourt.rules import DEFAULT_RULES, RESOLUTIONS, Rules
 from forecourt.scale.joins import union_all
 
@@ -21,10 +22,15 @@ _NOT_POSITIVE = "listing_price <= 0"
 _OFF_THE_MAP = f"NOT {is_on_earth()}"
 
 
-def check_unique(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that repeat, with their `occurrences` and different rows (`variants`)."""
-    variant = named(**fingerprint(rows.columns))
-    copies = rows.where(f"{column} IS NOT NULL").groupBy(column, *variant).count()
+def check_unique(rows: DataFrame, column: str, within: DataFrame | None = None) -> DataFrame:
+    """The non-null values that repeat, with their `occurrences` and different rows (`variants`).
+
+    The values are found first, so that only their rows are compared. `within` may name a table that
+    is cheaper to search for them, and has each value at least as often.
+    """
+    values = (rows if within is None else within).groupBy(column).count()
+    suspects = rows.join(values.where("count > 1").select(column), column, "left_semi")
+    copies = suspects.groupBy(column, *named(**fingerprint(rows.columns))).count()
     counted = copies.groupBy(column).agg(*named(occurrences="sum(count)", variants="count(*)"))
     return counted.where("occurrences > 1")
 
@@ -120,6 +126,27 @@ def data_test_report(datasets: Mapping[str, DataFrame], tests: Sequence[DataTest
     return derive(union_all(reports), passed="violations = 0")
 
 
+def check_latest(
+    history: DataFrame, vehicles: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each `vin` for which `vehicles` doesn't hold exactly its last row of `history`, once."""
+    row = f"{struct(HISTORY_COLUMNS)} AS listing"
+    due = consumer_inventory(history, rules).selectExpr("vin", row, "true AS due")
+    both = due.union(vehicles.selectExpr("vin", row, "false"))
+    sound = "count(*) = 2 AND bool_or(due) AND min(listing) <=> max(listing)"
+    return both.groupBy("vin").agg(*named(sound=sound)).where("NOT sound").select("vin")
+
+
+def published_test_report(
+    datasets: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The report of all tests, and of one more that a damaged or stale inventory fails."""
+    outdated = check_latest(datasets["listing_fact"], datasets["consumer_inventory"], rules)
+    latest = DataTest("consumer_inventory", "latest", "vin", "true")
+    report = data_test_report(datasets, standard_tests(rules) + extra_inventory_tests(rules))
+    return report.union(data_test_report({latest.dataset: outdated}, [latest]))
+
+
 def all_passed(report: DataFrame) -> bool:
     """Whether every test in a `data_test_report` passed."""
     return report.where("NOT passed").isEmpty()

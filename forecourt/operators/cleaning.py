@@ -49,11 +49,9 @@ def latest_load_per_listing(raw: DataFrame) -> DataFrame:
     return latest.selectExpr(*schemas.RAW_LISTINGS.names)
 
 
-def project_listings(raw: DataFrame) -> DataFrame:
+def project_listings(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The 18 listing columns under their standard names; other source columns are never read."""
-    return raw.selectExpr(
-        *(f"`{SOURCE_NAMES.get(name, name)}` AS {name}" for name in schemas.LISTING.names)
-    )
+    return raw.selectExpr(*_projection(rules))
 
 
 def normalize_case(listings: DataFrame) -> DataFrame:
@@ -61,30 +59,29 @@ def normalize_case(listings: DataFrame) -> DataFrame:
 
     A make that was recovered from the list of makes keeps the list's spelling.
     """
-    titled = {name: title_case(name, usual) for name, usual in TITLE_CASE_COLUMNS.items()}
+    cased = _casing()
     if "matched_make" in listings.columns:
-        titled["make"] = f"ifnull(matched_make, {titled['make']})"
-    return derive(
-        listings,
-        **{name: f"upper({name})" for name in UPPER_CASE_COLUMNS},
-        **{name: compiled_apart(value) for name, value in titled.items()},
-    )
+        cased["make"] = f"ifnull(matched_make, {cased['make']})"
+    # The title is left as it is written, since filters on it would hold its expression twice.
+    apart = (name for name in TITLE_CASE_COLUMNS if name != "title_status")
+    return derive(listings, **cased | {name: compiled_apart(cased[name]) for name in apart})
 
 
 def exclude_titles(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Drop the listings that no review could make fit for shoppers."""
-    excluded = quality.is_excluded_title("title_status", rules)
-    return listings.where(f"{excluded} IS {'NOT TRUE' if rules.keep_null_titles else 'FALSE'}")
+    return listings.where(_has_fit_title(rules))
+
+
+def with_excluded_title(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The advertisements that staging drops for a stated title, in the form of staged ones."""
+    excluded = project_listings(raw).where(quality.is_excluded_title("title_status", rules))
+    return normalize_case(excluded)
 
 
 def select_listings(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows and columns that get staged, still in the source's letter case."""
-    listings = project_listings(latest_load_per_listing(raw) if rules.latest_load_only else raw)
-    if rules.normalize_vins:
-        listings = derive(listings, vin="trim(vin)")
-    if rules.blank_make_is_null:
-        listings = derive(listings, make=f"if({is_blank('make')}, NULL, make)")
-    return exclude_titles(listings, rules)
+    current = latest_load_per_listing(raw) if rules.latest_load_only else raw
+    return exclude_titles(project_listings(current, rules), rules)
 
 
 def stage_listings(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -92,6 +89,34 @@ def stage_listings(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return normalize_case(select_listings(raw, rules))
 
 
+def staging_statement(source: str, rules: Rules = DEFAULT_RULES) -> str:
+    """`stage_listings` as a SQL query over the table `source`, for a lasting view."""
+    rules.require_off("latest_load_only")
+    cased = _casing()
+    columns = ", ".join(f"{cased.get(name, name)} AS {name}" for name in schemas.LISTING.names)
+    projected = f"SELECT {', '.join(_projection(rules))} FROM {source}"
+    return f"SELECT {columns} FROM ({projected}) WHERE {_has_fit_title(rules)}"
+
+
+def _projection(rules: Rules) -> list[str]:
+    values = {name: f"`{SOURCE_NAMES.get(name, name)}`" for name in schemas.LISTING.names}
+    if rules.normalize_vins:
+        values["vin"] = f"trim({values['vin']})"
+    if rules.blank_make_is_null:
+        values["make"] = f"if({is_blank(values['make'])}, NULL, {values['make']})"
+    return [f"{value} AS {name}" for name, value in values.items()]
+
+
+def _casing() -> dict[str, str]:
+    titled = {name: title_case(name, usual) for name, usual in TITLE_CASE_COLUMNS.items()}
+    return {name: f"upper({name})" for name in UPPER_CASE_COLUMNS} | titled
+
+
+def _has_fit_title(rules: Rules) -> str:
+    excluded = quality.is_excluded_title("title_status", rules)
+    return f"{excluded} IS {'NOT TRUE' if rules.keep_null_titles else 'FALSE'}"
+
+
 def _first_word(text: str) -> str:
     return f"lower(substring_index({text}, ' ', 1))"
 

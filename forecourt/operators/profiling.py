@@ -149,3 +149,18 @@ def control_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, listings in datasets.items()
     )
+
+
+def data_dictionary(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Each column of each dataset with its place, its type, and its numbers of rows and nulls."""
+
+    def describe_columns(dataset: str, rows: DataFrame) -> DataFrame:
+        nulls = (f"count_if({name} IS NULL) AS {name}" for name in rows.columns)
+        lines = (
+            (literal(dataset), literal(name), str(number), literal(kind), "_rows", name)
+            for number, (name, kind) in enumerate(rows.dtypes, start=1)
+        )
+        names = "dataset", "column_name", "column_no", "data_type", "row_count", "null_count"
+        return rows.selectExpr("count(*) AS _rows", *nulls).selectExpr(rows_of(names, lines))
+
+    return union_all(describe_columns(name, rows) for name, rows in datasets.items())

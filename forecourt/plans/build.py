@@ -5,13 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
-from forecourt.functions.sql import struct
-from forecourt.operators import inventory, review
+from forecourt.functions.sql import derive, first_match, literal, struct
+from forecourt.operators import cleaning, inventory, review
 from forecourt.plans.datasets import Datasets, graded_up_to
 from forecourt.rules import DEFAULT_RULES, Rules
+from forecourt.sources import files
+from forecourt.sources.published import publish_table, publish_view
 from forecourt.sources.review_store import ReviewStore
-from forecourt.sources.stored import StoredTable, publish_table, publish_view
-from forecourt.sources.tables import scan, table_path
+from forecourt.sources.scratch import materialize
+from forecourt.sources.stored import empty_table
+from forecourt.sources.tables import STORED_PREFIX, scan, sql_name, table_path
 
 
 @dataclass(frozen=True)
@@ -31,9 +34,9 @@ class Sources:
     def read(self, spark: SparkSession, rules: Rules = DEFAULT_RULES) -> Datasets:
         """The lazy datasets over these sources. Fails if a source lacks a declared column."""
         return Datasets(
-            scan(spark, self.listings, schemas.RAW_LISTINGS, verify=True),
-            scan(spark, self.manufacturers, schemas.MANUFACTURERS, verify=True),
-            scan(spark, self.reviews, schemas.REVIEWS, verify=True),
+            scan(spark, self.listings, schemas.RAW_LISTINGS),
+            scan(spark, self.manufacturers, schemas.MANUFACTURERS),
+            scan(spark, self.reviews, schemas.REVIEWS),
             rules,
         )
 
@@ -47,34 +50,66 @@ def build_all_datasets(
 ) -> dict[str, DataFrame]:
     """Build the nine datasets, publish each as a view under its name, and return them by name.
 
+    The sources are only read. With `database`, all nine also get lasting names in the catalog.
+    """
+    data = sources.read(spark, rules)
+    if database:
+        location = literal(files.full_path(spark, f"{output_dir}/database"))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+    datasets = publish_datasets(data, output_dir, database)
+    if database:
+        _name_staging(data, sources.listings, output_dir, database)
+    return {name: publish_view(rows, name) for name, rows in datasets.items()}
+
+
+def publish_datasets(
+    data: Datasets, output_dir: str, database: str | None = None
+) -> dict[str, DataFrame]:
+    """Publish the tables of a build as Parquet folders `output_dir`/NAME, and return all nine.
+
     The raw listings are read, repaired and graded once, into a table from which the rest is drawn.
-    The inventory is replaced last and in one step, so until then shoppers see the previous one.
-    The sources are only read. With `database`, the stored tables also appear in the catalog.
+    The inventory is replaced last, so until then shoppers see the previous one.
     """
-    lazy = sources.read(spark, rules)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return publish_table(rows, f"{output_dir}/{name}", database and f"{database}.{name}")
 
-    graded = store("graded", lazy.graded)
-    queue = store("audit_queue", review.audit_queue(graded, lazy.listing_reviews, rules))
-    quarantine = store("quarantine_rejected", review.quarantine_rejected(queue))
-    resolved = review.resolve_reviews(queue, rules)
-    history = store("listing_fact", inventory.listing_fact(graded, resolved))
-    vehicles = store("consumer_inventory", inventory.consumer_inventory(history, rules))
-
-    datasets = {
-        "stage_listings": lazy.stage_listings,
+    graded = store("graded", data.graded)
+    steps = {
         "repair_make_model": graded_up_to(graded, "model_quality_status"),
         "grade_price": graded_up_to(graded, "price_quality_reason"),
         "grade_mileage": graded_up_to(graded, "mileage_quality_status"),
+    }
+    queue = store("audit_queue", review.audit_queue(graded, data.listing_reviews, data.rules))
+    quarantine = store("quarantine_rejected", review.quarantine_rejected(queue))
+    resolved = review.resolve_reviews(queue, data.rules)
+    if database:
+        resolved = store("resolve_reviews", resolved)
+        for name, rows in steps.items():
+            query = f"SELECT {', '.join(rows.columns)} FROM {database}.graded"
+            rows.sparkSession.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+    history = store("listing_fact", inventory.listing_fact(graded, resolved))
+    vehicles = store("consumer_inventory", inventory.consumer_inventory(history, data.rules))
+    return {
+        "stage_listings": data.stage_listings,
+        **steps,
         "audit_queue": queue,
         "quarantine_rejected": quarantine,
         "resolve_reviews": resolved,
         "listing_fact": history,
         "consumer_inventory": vehicles,
     }
-    return {name: publish_view(rows, name) for name, rows in datasets.items()}
+
+
+def _name_staging(data: Datasets, source: str, output_dir: str, database: str) -> None:
+    """Name staging as a view over its source. Where no row-wise view can state it, store it."""
+    spark, name = data.raw_listings.sparkSession, f"{database}.stage_listings"
+    if source.startswith(STORED_PREFIX) or data.rules.latest_load_only:
+        publish_table(data.stage_listings, f"{output_dir}/staged", f"{database}.staged")
+        query = f"SELECT * FROM {database}.staged"
+    else:
+        query = cleaning.staging_statement(sql_name(spark, source), data.rules)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
 def rebuild_inventory(
@@ -84,25 +119,39 @@ def rebuild_inventory(
     inventory_path: str,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Replace the stored inventory under the decisions so far, and return what that changed."""
-    table = StoredTable(raw.sparkSession, inventory_path, schemas.ACCEPTED_LISTING)
-    before = table.read()
-    table.replace(Datasets(raw, manufacturers, reviews.read(), rules).consumer_inventory)
-    return inventory_changes(before, table.read())
+    """Publish the inventory under the decisions so far, and return what that changed."""
+    spark = raw.sparkSession
+    before = empty_table(spark, schemas.ACCEPTED_LISTING)
+    if files.exists(spark, inventory_path):
+        before = materialize(scan(spark, inventory_path, schemas.ACCEPTED_LISTING))
+    vehicles = Datasets(raw, manufacturers, reviews.read(), rules).consumer_inventory
+    return inventory_changes(before, publish_table(vehicles, inventory_path))
 
 
 def inventory_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The vehicles that `new` has 'added', 'changed' in any column or 'removed'."""
-    row = struct(inventory.LISTING_ORDER)
-    both = old.selectExpr("vin", f"{row} AS old").join(
-        new.selectExpr("vin", f"{row} AS new"), "vin", "full"
-    )
-    return both.where("old IS DISTINCT FROM new").selectExpr(
+    changed = _side_by_side(old, new).where("change_type != 'unchanged'")
+    return changed.selectExpr(
         "vin",
-        "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed')) AS change_type",
+        "change_type",
         "old.listing_id AS old_listing_id",
         "old.listing_price AS old_price",
         "new.listing_id AS new_listing_id",
         "new.listing_price AS new_price",
         "new.record_resolution",
     )
+
+
+def inventory_with_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """All rows of `new` and those 'removed' from `old`, each with its `change_type`."""
+    compared = _side_by_side(old, new).selectExpr("coalesce(new, old) AS shown", "change_type")
+    return compared.select("shown.*", "change_type")
+
+
+def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
+    row = struct(schemas.ACCEPTED_LISTING.names)
+    both = old.selectExpr("vin", f"{row} AS old").join(
+        new.selectExpr("vin", f"{row} AS new"), "vin", "full"
+    )
+    kinds = {"added": "old IS NULL", "removed": "new IS NULL", "unchanged": "old <=> new"}
+    return derive(both, change_type=first_match(kinds, "changed"))

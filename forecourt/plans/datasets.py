@@ -114,6 +114,13 @@ class Datasets:
         """`vin` and `columns` of the inventory, at less cost than selecting them from all of it."""
         return inventory.consumer_inventory(self.listing_fact, self.rules, ("vin", *columns))
 
+    def graded_and_history(self) -> tuple[DataFrame, DataFrame]:
+        """The graded listings and the history as scratch tables, from one scan of the source."""
+        graded = materialize(self.graded)
+        queue = review.decided_queue(graded, self.listing_reviews, self.rules)
+        resolved = review.resolve_reviews(queue, self.rules)
+        return graded, materialize(inventory.listing_fact(graded, resolved))
+
     def history_and_vehicles(self, *columns: str) -> tuple[DataFrame, DataFrame]:
         """`vin` and `columns` of history and inventory, with the history computed only once."""
         wanted = ("vin", *columns)

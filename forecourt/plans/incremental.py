@@ -28,8 +28,9 @@ class IncrementalInventory:
         rules.require_off("latest_load_only", "latest_review_only", "null_dates_first")
         self._manufacturers = manufacturers
         self._rules = rules
-        self._flagged = StoredTable(spark, f"{folder}/flagged", schemas.GRADED)
-        self._reviews = StoredTable(spark, f"{folder}/reviews", schemas.REVIEWS)
+        by_listing = ["listing_id"]
+        self._flagged = StoredTable(spark, f"{folder}/flagged", schemas.GRADED, index=by_listing)
+        self._reviews = StoredTable(spark, f"{folder}/reviews", schemas.REVIEWS, index=by_listing)
         self.history = StoredTable(spark, f"{folder}/history", schemas.ACCEPTED_LISTING)
         self.inventory = StoredTable(spark, f"{folder}/inventory", self.history.schema, ["vin"])
 
@@ -49,9 +50,11 @@ class IncrementalInventory:
         self._flagged.append(review.keep_flagged(graded), delivery)
         self._reviews.append(reviews, delivery)
 
-        new, earlier = self._flagged.written(delivery), self._flagged.read(before=delivery)
-        queue = review.decided_queue(new, self._reviews.read(), self._rules).unionByName(
-            review.decided_queue(earlier, self._reviews.written(delivery), self._rules)
+        new, new_reviews = self._flagged.written(delivery), self._reviews.written(delivery)
+        earlier = self._flagged.lookup(new_reviews, before=delivery)
+        so_far = new_reviews.unionByName(self._reviews.lookup(new, before=delivery))
+        queue = review.decided_queue(new, so_far, self._rules).unionByName(
+            review.decided_queue(earlier, new_reviews, self._rules)
         )
         resolved = review.resolve_reviews(queue, self._rules)
         self.history.append(inventory.listing_fact(graded, resolved), delivery)

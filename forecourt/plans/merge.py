@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt import schemas
 from forecourt.functions.sql import derive, literal, named, struct
 from forecourt.operators.cleaning import latest_load_per_listing
-from forecourt.scale.joins import with_keys_of
 from forecourt.sources.csv_load import COLUMNS, CsvLanding
 from forecourt.sources.stored import StoredTable
 
@@ -32,20 +31,23 @@ class AdvertisementTable:
             undelivered = derive(latest, delivery="string(NULL)", merge_action="string(NULL)")
             self._table.replace(undelivered)
 
-    def merge(self, delivery: str, records: DataFrame) -> None:
+    def merge(self, delivery: str, export: DataFrame | str) -> None:
         """Insert the new ids of a CSV export and replace the resent ones that differ.
 
-        The last record of an id wins. Only changed rows are written, in one step, so a stopped
-        merge leaves the table as it was.
+        The export is a table of records or the path of CSV files. The last record of an id wins.
+        Only changed rows are written, in one step, so a stopped merge leaves the table as it was.
         """
         if self._table.has(delivery):
             return
         landing = self._landing(delivery)
-        landing.load(records)
+        if isinstance(export, str):
+            landing.load_files(export)
+        else:
+            landing.load(export)
         sent = landing.listings.read().where("id IS NOT NULL")
         row = struct(COLUMNS[1:])
         newest = sent.groupBy("id").agg(*named(new=f"max_by({row}, record_id)"))
-        resent = with_keys_of(self._table.read(), sent, ["id"])
+        resent = self._table.lookup(sent)
         changes = (
             newest.join(resent.selectExpr("id", f"{row} AS old"), "id", "left")
             .where("old IS DISTINCT FROM new")
@@ -58,6 +60,10 @@ class AdvertisementTable:
         )
         self._table.upsert(changes, delivery)
 
+    def current(self) -> DataFrame:
+        """All advertisements."""
+        return self._table.read().selectExpr(*COLUMNS)
+
     def read(self, delivery: str) -> DataFrame:
         """All advertisements, with what `delivery` did to them: inserted, updated or unchanged."""
         action = f"if(delivery = {literal(delivery)}, merge_action, 'unchanged')"

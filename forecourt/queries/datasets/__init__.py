@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import profiling
 from forecourt.plans import build
 from forecourt.plans.datasets import Datasets
+from forecourt.plans.delivery import Storefront
 from forecourt.plans.incremental import IncrementalInventory
 from forecourt.rules import STRICT_RULES
+from forecourt.sources.published import publish_table, publish_view
 from forecourt.sources.review_store import ReviewStore
 from forecourt.sources.scratch import scratch_folder
-from forecourt.sources.stored import publish_table, publish_view
 from forecourt.sources.tables import read_table, split_by_time
 
 
@@ -42,7 +43,8 @@ def audit_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected listings with their flags and the decision, written as a table of their own."""
-    return publish_table(Datasets.read(spark, data_dir).quarantine_rejected, scratch_folder(spark))
+    rejected = Datasets.read(spark, data_dir).quarantine_rejected
+    return publish_table(rejected, f"{scratch_folder(spark)}/quarantine_rejected")
 
 
 def resolve_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,8 @@ def strict_listing_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known good listing of each vehicle, written as a table."""
-    return publish_table(Datasets.read(spark, data_dir).consumer_inventory, scratch_folder(spark))
+    vehicles = Datasets.read(spark, data_dir).consumer_inventory
+    return publish_table(vehicles, f"{scratch_folder(spark)}/consumer_inventory")
 
 
 def inventory_as_known_on(spark: SparkSession, data_dir: str, day: str = "2024-10-01") -> DataFrame:
@@ -83,6 +86,14 @@ def build_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.control_totals(build.build_all_datasets(spark, sources, scratch_folder(spark)))
 
 
+def deliver_csv_to_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle with what became of it when the CSV export was merged, built and published."""
+    data = Datasets.read(spark, data_dir)
+    storefront = Storefront(spark, scratch_folder(spark), data.manufacturers, data.listing_reviews)
+    storefront.initialize(data.raw_listings)
+    return storefront.deliver("export", read_table(spark, data_dir, "listing_csv_records")).vehicles
+
+
 def rebuild_after_reviews(
     spark: SparkSession, data_dir: str, since: str = "2024-07-01"
 ) -> DataFrame:

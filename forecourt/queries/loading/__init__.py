@@ -2,23 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt import schemas
 from forecourt.plans.merge import AdvertisementTable
 from forecourt.sources import csv_load
 from forecourt.sources.csv_export import MAX_PART_BYTES, CsvExport
 from forecourt.sources.review_store import ReviewStore
 from forecourt.sources.scratch import scratch_folder
-from forecourt.sources.tables import read_table, scan, split_by_time, table_path
+from forecourt.sources.tables import read_table, split_by_time
 
 
 def scan_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw advertisements, checked against their declared schema."""
-    return scan(spark, table_path(data_dir, "raw_listings"), schemas.RAW_LISTINGS, verify=True)
+    return read_table(spark, data_dir, "raw_listings")
 
 
 def scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review decisions, checked against their declared schema."""
-    return scan(spark, table_path(data_dir, "listing_reviews"), schemas.REVIEWS, verify=True)
+    return read_table(spark, data_dir, "listing_reviews")
 
 
 def review_store_append(
@@ -56,6 +55,6 @@ def export_csv_parts(
     spark: SparkSession, data_dir: str, max_bytes: int = MAX_PART_BYTES
 ) -> DataFrame:
     """The raw advertisements as read back from their export to CSV files of at most `max_bytes`."""
-    export = CsvExport(spark, scratch_folder(spark))
+    export = CsvExport(spark, f"{scratch_folder(spark)}/export")
     export.write(read_table(spark, data_dir, "raw_listings"), max_bytes)
     return export.read()

@@ -2,41 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import checks, cleaning, profiling, sketches
+from forecourt.operators import checks, cleaning, inventory, profiling, sketches
 from forecourt.plans.datasets import Datasets
 from forecourt.rules import RESOLUTIONS, REVIEW_STATUSES
-from forecourt.sources.scratch import scratch_folder
-from forecourt.sources.stored import publish_table
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import read_table
 
 
-def _tested(data: Datasets, vehicles: DataFrame) -> dict[str, DataFrame]:
+def _tested(data: Datasets, history: DataFrame) -> dict[str, DataFrame]:
     return {
         "stage_listings": data.stage_listings,
-        "listing_fact": data.listing_fact,
-        "consumer_inventory": vehicles,
+        "listing_fact": history,
+        "consumer_inventory": inventory.consumer_inventory(history),
     }
 
 
 def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each of the 16 data tests on staging, history and inventory."""
     data = Datasets.read(spark, data_dir)
-    return checks.data_test_report(_tested(data, data.consumer_inventory), checks.standard_tests())
+    _, history = data.graded_and_history()
+    return checks.data_test_report(_tested(data, history), checks.standard_tests())
 
 
 def check_unique_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing ids with more than one row in staging, history or inventory."""
     data = Datasets.read(spark, data_dir)
-    tested = _tested(data, data.consumer_inventory)
+    graded, history = data.graded_and_history()
+    searched = {"stage_listings": graded, "consumer_inventory": history}
     return checks.by_dataset(
-        {name: checks.check_unique(rows, "listing_id") for name, rows in tested.items()}
+        {
+            name: checks.check_unique(rows, "listing_id", searched.get(name))
+            for name, rows in _tested(data, history).items()
+        }
     )
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of staging, history or inventory that lack a required value."""
     data = Datasets.read(spark, data_dir)
-    tested = _tested(data, data.vehicles("listing_id", "listing_price", "posting_date"))
+    _, history = data.graded_and_history()
+    tested = _tested(data, history)
     shown = ["column_name", "listing_id", "vin", "listing_price", "posting_date"]
     return checks.by_dataset(
         {
@@ -81,10 +86,13 @@ def check_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_excluded_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Excluded titles in the source, and any that got into staging or the inventory."""
     data = Datasets.read(spark, data_dir)
+    _, history = data.graded_and_history()
+    # Staging works row by row, so it can only pass on a title that the source has.
+    suspects = materialize(cleaning.with_excluded_title(data.raw_listings))
     tested = {
-        "raw_listings": cleaning.normalize_case(cleaning.project_listings(data.raw_listings)),
-        "stage_listings": data.stage_listings,
-        "consumer_inventory": data.vehicles("listing_id", "title_status"),
+        "raw_listings": suspects,
+        "stage_listings": cleaning.exclude_titles(suspects),
+        "consumer_inventory": inventory.consumer_inventory(history),
     }
     return checks.by_dataset(
         {name: checks.check_excluded_titles(rows) for name, rows in tested.items()}
@@ -119,7 +127,7 @@ def approx_tail_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct vehicles by state and month, from stored sketches that can be combined."""
     summaries = sketches.vehicle_sketches(read_table(spark, data_dir, "raw_listings"))
-    return sketches.combine_vehicle_sketches(publish_table(summaries, scratch_folder(spark)))
+    return sketches.combine_vehicle_sketches(materialize(summaries))
 
 
 def approx_frequent_vins(spark: SparkSession, data_dir: str) -> DataFrame:

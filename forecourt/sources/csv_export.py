@@ -5,20 +5,24 @@ from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Accumulator, AccumulatorParam, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.functions.csv_fields import DIALECT
-from forecourt.functions.sql import literal, named
-from forecourt.sources.stored import StoredTable, empty_table
+from forecourt.functions.sql import literal
+from forecourt.sources import files
+from forecourt.sources.published import PublishedFolder
+from forecourt.sources.stored import empty_table
 
 MAX_PART_BYTES = 240 * 1024 * 1024
 
-MANIFEST = schemas.schema(
-    export_folder=schemas.TEXT, file=schemas.TEXT, bytes=schemas.LONG, records=schemas.LONG
-)
+MANIFEST = schemas.schema(file=schemas.TEXT, bytes=schemas.LONG, records=schemas.LONG)
+_MANIFEST_FOLDER = "_manifest/files"
+_ALL_PARTS = {"recursiveFileLookup": True, "pathGlobFilter": "part-*.csv"}
 
 # Naming the line separator keeps the parser from rewriting line breaks inside fields.
 _READ_FORMAT = DIALECT | {"lineSep": "\n"}
@@ -31,72 +35,100 @@ _WRITE_FORMAT = _READ_FORMAT | {
 
 
 class CsvExport:
-    """The current CSV export of a table with `schema`, kept under `path`.
+    """The current CSV export of a table with `schema`: exactly the CSV files under `path`.
 
-    Each export goes to a folder of its own and takes over when its manifest is published, so a
-    stopped export leaves the earlier one in force.
+    An export takes over as a whole, with its manifest, so a stopped one leaves the earlier one in
+    force. See `PublishedFolder` for what becomes of the earlier one.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = schemas.RAW_LISTINGS):
         self._spark = spark
-        self._path = path
+        self._path = files.full_path(spark, path)
         self._schema = schema
-        self._manifest = StoredTable(spark, f"{path}/manifest", MANIFEST)
 
     def write(self, rows: DataFrame, max_bytes: int = MAX_PART_BYTES) -> DataFrame:
         """Replace the export with `rows` and return its manifest.
 
         Every file has the header and whole records, and stays within `max_bytes` unless a single
-        record is larger. Each task packs its own rows into files, so nothing is shuffled.
+        record is larger. Each task packs its own rows into files, so nothing is shuffled, and
+        counts them as it goes, so nothing is read back.
         """
         names = self._schema.names
         room = max_bytes - len(",".join(names).encode()) - 1
         # The line end takes a byte, and a null that is alone in a record is written as "".
         record = F.to_csv(F.struct(*names), _WRITE_FORMAT)
         width = F.greatest(F.octet_length(record) + 1, F.lit(3))
-        folder = f"{self._path}/{uuid4().hex}"
-        packed = rows.select(*names, _part_numbers(width, room).alias("part"))
-        packed.write.partitionBy("part").options(**_WRITE_FORMAT).csv(folder, header=True)
-
-        written = self._scan(folder).groupBy(
-            *named(file="_metadata.file_path", bytes="_metadata.file_size")
-        )
-        parts = written.agg(*named(records="count(*)", export_folder=literal(folder)))
-        self._manifest.replace(parts)
+        records = _records_per_part(self._spark)
+        packed = rows.select(*names, _part_numbers(width, room, records).alias("part"))
+        with PublishedFolder(self._spark, self._path).publishing() as draft:
+            packed.write.partitionBy("part").options(**_WRITE_FORMAT).csv(draft, header=True)
+            self._describe(draft, records.value).write.parquet(f"{draft}/{_MANIFEST_FOLDER}")
         return self.manifest()
 
     def manifest(self) -> DataFrame:
         """The files of the current export, with their bytes and records."""
-        return self._manifest.read()
+        if not files.exists(self._spark, location := f"{self._path}/{_MANIFEST_FOLDER}"):
+            return empty_table(self._spark, MANIFEST)
+        return self._spark.read.schema(MANIFEST).parquet(location)
 
     def read(self) -> DataFrame:
         """The rows of the current export, exactly as they were written."""
-        entry = self.manifest().select("export_folder").first()
-        return self._scan(entry[0]) if entry else empty_table(self._spark, self._schema)
-
-    def _scan(self, folder: str) -> DataFrame:
+        if not files.exists(self._spark, self._path):
+            return empty_table(self._spark, self._schema)
         # By default "" reads as null too. With a null marker that occurs nowhere, it stays text.
         reader = self._spark.read.options(**_READ_FORMAT, nullValue=uuid4().hex, mode="FAILFAST")
-        return reader.csv(folder, self._schema, header=True, recursiveFileLookup=True)
+        return reader.csv(self._path, self._schema, header=True, **_ALL_PARTS)
+
+    def _describe(self, draft: str, records: dict[int, int]) -> DataFrame:
+        """The manifest of `draft`, with the files named as they will be once it takes over."""
+        if not records:
+            return empty_table(self._spark, MANIFEST)
+        listing = self._spark.read.options(**_ALL_PARTS).load(draft, "binaryFile")
+        counts = pa.table({"part": list(records), "records": list(records.values())})
+        return (
+            listing.selectExpr(
+                f"{literal(self._path)} || '/' || substring_index(path, '/', -2) AS file",
+                "length AS bytes",
+                r"bigint(regexp_extract(path, r'/part=(\d+)/[^/]*$')) AS part",
+            )
+            .join(self._spark.createDataFrame(counts), "part")
+            .select(*MANIFEST.names)
+        )
+
+
+def _records_per_part(spark: SparkSession) -> Accumulator:
+    class LatestValues(AccumulatorParam):
+        """A task that is run again replaces its counts instead of adding to them."""
+
+        def zero(self, value: dict) -> dict:
+            return {}
+
+        def addInPlace(self, known: dict, news: dict) -> dict:
+            known.update(news)
+            return known
+
+    return spark.sparkContext.accumulator({}, LatestValues())
 
 
-def _part_numbers(width: Column, room: int) -> Column:
+def _part_numbers(width: Column, room: int, records: Accumulator) -> Column:
     """Number a task's rows so that consecutive ones fill a part of `room` bytes before the next."""
 
-    @F.pandas_udf("int")
+    @F.pandas_udf("long")
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        part, used = 0, 0
+        part, used, count = TaskContext.get().partitionId() << 32, 0, 0
         for widths in batches:
             ends = np.cumsum(np.append(0, widths.to_numpy(np.int64)))
-            parts = np.empty(len(widths), np.int32)
+            parts = np.empty(len(widths), np.int64)
             start = 0
             while start < len(parts):
                 fitting = np.searchsorted(ends, ends[start] + room - used, side="right") - 1
                 if fitting <= start and used:
-                    part, used = part + 1, 0
+                    part, used, count = part + 1, 0, 0
                     continue
                 stop = max(fitting, start + 1)
                 parts[start:stop] = part
+                count += int(stop - start)
+                records.add({part: count})
                 used, start = used + ends[stop] - ends[start], stop
             yield pd.Series(parts)
 

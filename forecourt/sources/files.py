@@ -1,9 +1,11 @@
 """The few file operations that Spark has no API for, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -21,21 +23,65 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def list_markers(spark: SparkSession, folder: str) -> list[str]:
-    """The URL-safe, unhidden file names in `folder`; none if it doesn't exist."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def full_path(spark: SparkSession, location: str) -> str:
+    """`location` with its scheme, and independent of the working directory."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in `folder`; none if it doesn't exist."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
     # Printed as "{path,path}" on the JVM side, the names take one call instead of three each.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
-    printed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return re.findall(rf"/{re.escape(path.getName())}/(\w[\w.%~-]*)[,}}]", printed)
+    printed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return f",{printed}".split(f",{paths[0].getParent().toString()}/")[1:] if printed else []
+
+
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """The URL-safe, unhidden names in `folder`."""
+    return [name for name in list_names(spark, folder) if re.fullmatch(r"\w[\w.%~-]*", name)]
+
+
+def create_marker(spark: SparkSession, location: str, lines: Sequence[str] = ()) -> None:
+    """Create a small file, failing if it exists."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write("\n".join(lines).encode())
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, failing if it exists."""
+def read_marker(spark: SparkSession, location: str) -> list[str]:
+    """The lines of a small file."""
     file_system, path = _locate(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode().splitlines()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a location that is not taken."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def stored_columns(scan: DataFrame) -> list[str] | None:
+    """The columns of the first file of a Parquet scan, found without a job; None without files."""
+    spark, found = scan.sparkSession, scan._jdf.inputFiles()
+    if not found:
+        return None
+    path = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(found[0]))
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), path)
+    printed = footer.getFileMetaData().getSchema().toString()
+    return re.findall(r"^  \w+ \S+ (\w+)(?: [({=]|;)", printed, re.MULTILINE)
 
 
 class OwnFolder:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
 from forecourt.functions.csv_fields import DIALECT
-from forecourt.sources.stored import publish_table
+from forecourt.sources.published import publish_table
 
 
 def read_manufacturers_csv(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -14,5 +14,5 @@ def read_manufacturers_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def load_manufacturers(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
-    """Replace the stored lookup table with the content of the CSV file, and return it."""
+    """Replace the published lookup table with the content of the CSV file, and return it."""
     return publish_table(read_manufacturers_csv(spark, csv_path), table_path)

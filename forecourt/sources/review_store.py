@@ -24,16 +24,19 @@ class ReviewStore:
             self._table.append(empty_table(self._table.spark, schemas.REVIEWS))
         return self
 
-    def append(self, decisions: DataFrame, delivery: str) -> None:
-        """Add `decisions`, once per `delivery` name however often this is retried.
+    def append(self, decisions: DataFrame, delivery: str) -> bool:
+        """Add `decisions`, unless the named `delivery` is stored already, and say if they are new.
 
         Columns that are left out are stored as null, and an omitted status as 'pending'.
         """
         if unknown := sorted(set(decisions.columns) - set(schemas.REVIEWS.names)):
             raise ValueError(f"decisions have no columns {', '.join(unknown)}")
+        if self._table.has(delivery):
+            return False
         complete = decisions.to(schemas.REVIEWS)
         status = default_review_status("approval_status")
         self._table.append(derive(complete, approval_status=status), delivery)
+        return True
 
     def read(self) -> DataFrame:
         """All decisions so far."""

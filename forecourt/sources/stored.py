@@ -1,4 +1,4 @@
-"""Parquet tables that a stopped or repeated job cannot damage."""
+"""Parquet tables that grow batch by batch, and that a stopped or repeated job cannot damage."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
-from forecourt.functions.sql import derive, named
-from forecourt.scale.joins import attach
+from forecourt.functions.sql import any_of, derive, named
+from forecourt.scale.joins import attach, with_keys_of
 from forecourt.sources import files
 
-UPSERTS_PER_COMPACTION = 64
+FOLDERS_PER_MERGE = 8
+BUCKETS = 1 << 16
+MAX_PUSHED_RANGES = 256
+_FOLDER_ID_LENGTH = 16
 
 
 class Write(NamedTuple):
@@ -23,22 +26,38 @@ class Write(NamedTuple):
     mode: str
     folder: str
     label: str
+    level: int = 0
+    """How many rounds of merging its rows have been through."""
 
 
 class StoredTable:
     """A table kept as one Parquet folder per write.
 
     A write counts once its marker exists in `_finished/`, so a stopped job leaves the table as it
-    was. A write may carry a label, such as a delivery name; repeating a label does nothing, which
-    makes retries safe. Nothing is overwritten or removed, so running readers are never disturbed.
-    Appends may run side by side; `replace` and `upsert` expect one writer at a time.
+    was. A write may carry a label, such as a delivery name. Only the first write of a label counts,
+    which makes retries safe even if they overlap. Nothing is overwritten or removed, so running
+    readers are never disturbed. Appends may run side by side; other writes expect one writer.
+
+    Whenever eight folders of one level have gathered they are merged, so the folders to read and
+    the rewrites of a row both grow with the logarithm of the number of writes. Files are sorted by
+    a hash bucket of the `index` columns, by default the key, which lets `lookup` skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        index: Sequence[str] = (),
+    ):
+        if key and not set(index) <= set(key):
+            raise ValueError("the index of a keyed table must be part of its key")
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = tuple(key)
+        self.index = tuple(index or key)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole content."""
@@ -60,54 +79,47 @@ class StoredTable:
             cleared = clear.selectExpr(*self.key, "true AS _cleared")
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         self._write(changes, "upsert", label)
-        if len(self.current_folders()) > UPSERTS_PER_COMPACTION:
-            self.compact()
 
     def compact(self) -> None:
-        """Rewrite the content as one plain Parquet folder."""
-        self.replace(self.read())
+        """Rewrite the content as one Parquet folder."""
+        self.replace(self._clustered(self.read()))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The content now, or as it was before the write labelled `before` if there is one."""
-        writes = self.writes()
-        labels = [write.label for write in writes]
-        writes = _in_force(writes[: labels.index(before)] if before in labels else writes)
-        if not writes:
-            return empty_table(self.spark, self.schema)
-        overriding = [write for write in writes[1:] if write.mode == "upsert"]
-        if not overriding and writes[0].mode != "upsert":
-            return self._scan(writes, self.schema)
-        if not self.key:
-            raise ValueError(f"{self.path} holds upserts and can only be read with its key")
+        return self._content(self._in_force(before), "true")
+
+    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows of `read` whose index values occur in `keys`, which is computed twice.
 
-        versioned = schemas.schema(self.schema, _write=schemas.LONG, _cleared=schemas.FLAG)
-        rows = self._scan(writes, versioned).where("_cleared IS NULL")
-        if overriding:
-            changes = self._scan(overriding, versioned)
-            newest = changes.groupBy(*self.key).agg(*named(_newest="max(_write)"))
-            rows = attach(rows, newest, self.key, "left")
-            rows = rows.where("coalesce(_write, 0) >= coalesce(_newest, 0)")
-        return rows.drop("_write", "_cleared", "_newest")
+        The buckets of the keys are pushed into the scan, so that Parquet skips the row groups and
+        pages of the others. The fewer the keys, the less is read.
+        """
+        if not (writes := self._in_force(before)):
+            return empty_table(self.spark, self.schema)
+        buckets = sorted(keys.selectExpr(self._bucket).distinct().toArrow()[0].to_pylist())
+        wanted = (f"_bucket >= {low} AND _bucket <= {high}" for low, high in _ranges(buckets))
+        candidates = self._content(writes, any_of(["_bucket IS NULL", *wanted]))
+        return with_keys_of(candidates, keys, self.index)
 
     def written(self, label: str) -> DataFrame:
         """The rows that the write labelled `label` brought."""
         writes = [write for write in self.writes() if write.label == label]
         if not writes:
             raise KeyError(f"{self.path} has no write labelled {label}")
-        marked = self._scan(writes, schemas.schema(self.schema, _cleared=schemas.FLAG))
-        return marked.where("_cleared IS NULL").drop("_cleared")
+        return self._content(writes, "true")
 
     def writes(self) -> list[Write]:
-        """All finished writes, oldest first."""
+        """All finished writes that count, oldest first."""
         markers = (name.split(".", 3) for name in files.list_markers(self.spark, self._markers))
-        return sorted(
-            Write(int(number), mode, folder, unquote(label))
-            for number, mode, folder, label in markers
-        )
+        first_of_label = {}
+        for number, mode, folder, label in sorted(markers):
+            write = Write(int(number), mode, folder, unquote(label))
+            first_of_label.setdefault(label or folder, write)
+        return list(first_of_label.values())
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
-        return [write.label for write in self.writes() if write.label]
+        return [write.label for write in self.writes() if write.label and write.mode != "merge"]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -115,60 +127,117 @@ class StoredTable:
 
     def current_folders(self) -> list[str]:
         """The folders that make up the content: exactly one after `replace` or `compact`."""
-        return [f"{self.path}/{write.folder}" for write in _in_force(self.writes())]
+        return self._folders(self._in_force())
 
     def superseded_folders(self) -> list[str]:
         """Folders that a retention job may remove once their last readers are done."""
         writes = self.writes()
-        outdated = writes[: len(writes) - len(_in_force(writes))]
-        return [f"{self.path}/{write.folder}" for write in outdated]
+        return sorted(set(self._folders(writes)) - set(self._folders(_in_force(writes))))
 
     @property
     def _markers(self) -> str:
         return f"{self.path}/_finished"
 
-    def _scan(self, writes: list[Write], schema: StructType) -> DataFrame:
-        folders = [f"{self.path}/{write.folder}" for write in writes]
-        return self.spark.read.schema(schema).parquet(*folders)
+    @property
+    def _bucket(self) -> str:
+        kinds = {name: self.schema[name].dataType.simpleString() for name in self.index}
+        values = ", ".join(f"CAST({name} AS {kind})" for name, kind in kinds.items())
+        return f"int(pmod(xxhash64({values}), {BUCKETS}))"
+
+    def _folders(self, writes: list[Write]) -> list[str]:
+        return [f"{self.path}/{write.folder}" for write in writes]
+
+    def _in_force(self, before: str | None = None) -> list[Write]:
+        writes = self.writes()
+        labels = [write.label for write in writes]
+        return _in_force(writes[: labels.index(before)] if before in labels else writes)
+
+    def _content(self, writes: list[Write], condition: str) -> DataFrame:
+        if not writes:
+            return empty_table(self.spark, self.schema)
+        standing = self._not_overridden(writes, condition)
+        return standing.where("_cleared IS NULL").drop("_write", "_cleared", "_bucket")
+
+    def _not_overridden(self, writes: list[Write], condition: str) -> DataFrame:
+        """The rows and clearings of `writes` that no later upsert among them overrides."""
+        stored = schemas.schema(
+            self.schema, _write=schemas.LONG, _cleared=schemas.FLAG, _bucket=schemas.INT
+        )
+
+        def scan(some: list[Write]) -> DataFrame:
+            return self.spark.read.schema(stored).parquet(*self._folders(some)).where(condition)
+
+        if not self.key and any(write.mode == "upsert" for write in writes):
+            raise ValueError(f"{self.path} holds upserts and can only be read with its key")
+        if not (overriding := [write for write in writes[1:] if write.mode == "upsert"]):
+            return scan(writes)
+        newest = scan(overriding).groupBy(*self.key).agg(*named(_newest="max(_write)"))
+        rows = attach(scan(writes), newest, self.key, "left")
+        return rows.where("coalesce(_write, 0) >= coalesce(_newest, 0)").drop("_newest")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """`rows` divided so that each file gets a range of buckets."""
+        return rows.repartitionByRange(*named(_bucket=self._bucket)) if self.index else rows
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         writes = self.writes()
         if label and any(write.label == label for write in writes):
             return
-        number, folder = writes[-1].number + 1 if writes else 1, uuid4().hex
+        while due := _due_for_merge(_in_force(writes)):
+            merged = self._clustered(self._not_overridden(due, "true"))
+            self._commit(merged, writes[-1].number + 1, "merge", "-".join(map(_folder_id, due)))
+            writes = self.writes()
+        number = writes[-1].number + 1 if writes else 1
         if self.key and mode != "replace":
             rows = derive(rows, _write=f"{number}L")
+        self._commit(rows, number, mode, label)
+
+    def _commit(self, rows: DataFrame, number: int, mode: str, label: str) -> None:
+        folder = uuid4().hex
+        if self.index:
+            rows = derive(rows, _bucket=self._bucket).sortWithinPartitions("_bucket")
         rows.write.parquet(f"{self.path}/{folder}")
         marker = f"{number:08d}.{mode}.{folder}.{quote(label, safe='')}"
         files.create_marker(self.spark, f"{self._markers}/{marker}")
 
 
+def _folder_id(write: Write) -> str:
+    return write.folder[:_FOLDER_ID_LENGTH]
+
+
 def _in_force(writes: list[Write]) -> list[Write]:
-    replacements = [index for index, write in enumerate(writes) if write.mode == "replace"]
-    return writes[max(replacements, default=0) :]
+    """The writes to read. A merge stands in for the folders that its label names, if all stand."""
+    standing = []
+    for write in writes:
+        if write.mode != "merge":
+            standing = [write] if write.mode == "replace" else [*standing, write]
+            continue
+        ids = write.label.split("-")
+        parts = [part for part in standing if _folder_id(part) in ids]
+        if len(parts) == len(ids):
+            first = parts[0]
+            standing[standing.index(first)] = write._replace(mode=first.mode, level=first.level + 1)
+            standing = [part for part in standing if part not in parts]
+    return standing
+
+
+def _due_for_merge(standing: list[Write]) -> list[Write]:
+    """The first run of enough folders that are alike in mode and level; none if there is none."""
+    for start in range(len(standing) - FOLDERS_PER_MERGE + 1):
+        run = standing[start : start + FOLDERS_PER_MERGE]
+        if len({(write.mode, write.level) for write in run}) == 1:
+            return run
+    return []
+
+
+def _ranges(buckets: list[int]) -> list[tuple[int, int]]:
+    """Few enough ranges that cover the ascending `buckets`, leaving out the widest gaps."""
+    by_gap = sorted(range(1, len(buckets)), key=lambda at: buckets[at - 1] - buckets[at])
+    cuts = [0, *sorted(by_gap[: MAX_PUSHED_RANGES - 1]), len(buckets)] if buckets else []
+    return [(buckets[start], buckets[end - 1]) for start, end in zip(cuts, cuts[1:])]
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-
-
-def publish_table(rows: DataFrame, path: str, catalog_name: str | None = None) -> DataFrame:
-    """Fully replace the stored table at `path` with `rows`, and return what it now holds.
-
-    With `catalog_name`, a lasting view of that name is pointed at the new content, for BI tools.
-    """
-    spark = rows.sparkSession
-    table = StoredTable(spark, path, rows.schema)
-    table.replace(rows)
-    if catalog_name:
-        folder = table.current_folders()[0].replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW {catalog_name} AS SELECT * FROM parquet.`{folder}`")
-    return table.read()
-
-
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Make `rows` available to the session's SQL under `name` without storing them."""
-    rows.createOrReplaceTempView(name)
-    return rows

@@ -25,11 +25,11 @@ def require_columns(columns: Sequence[str], schema: StructType, source: str) ->
         raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
 
 
-def scan(spark: SparkSession, location: str, schema: StructType, verify: bool = False) -> DataFrame:
+def scan(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read the declared columns of a Parquet path, a catalog's "table:NAME" or a "stored:PATH".
 
-    Parquet reads an absent column as nulls. `verify` inspects the files first and fails instead,
-    as any job that publishes its result should.
+    Parquet would read an absent column as nulls, and a job would then publish nonsense without
+    complaint. So a file is inspected first, and a missing column raises `MissingColumnsError`.
     """
     if location.startswith(STORED_PREFIX):
         stored = StoredTable(spark, location.removeprefix(STORED_PREFIX), schema)
@@ -41,15 +41,27 @@ def scan(spark: SparkSession, location: str, schema: StructType, verify: bool =
         table = spark.table(location.removeprefix(CATALOG_PREFIX))
         require_columns(table.columns, schema, location)
         return table.to(schema)
-    if verify:
-        require_columns(spark.read.parquet(location).columns, schema, location)
-    return spark.read.schema(schema).parquet(location)
+    rows = spark.read.schema(schema).parquet(location)
+    if (columns := files.stored_columns(rows)) is not None:
+        require_columns(columns, schema, location)
+    return rows
+
+
+def sql_name(spark: SparkSession, location: str) -> str:
+    """What the SQL of any session calls a Parquet path or a catalog's "table:NAME"."""
+    if location.startswith(CATALOG_PREFIX):
+        return location.removeprefix(CATALOG_PREFIX)
+    return f"parquet.`{files.full_path(spark, location).replace('`', '``')}`"
 
 
 def scan_stream(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Read the Parquet files that arrive in a folder, or one single file, as a stream."""
+    """Read the Parquet files that arrive in a folder, or one single file, as a stream.
+
+    What has arrived by now is checked as in `scan`.
+    """
+    scan(spark, location, schema)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, location):
         # A file stream takes folders and patterns only, so the file is named by a pattern.

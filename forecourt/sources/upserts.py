@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from forecourt.functions.sql import struct
-from forecourt.scale.joins import attach, with_keys_of
+from forecourt.scale.joins import attach
 from forecourt.scale.ranking import latest_per_key
 from forecourt.sources.scratch import materialize
 from forecourt.sources.stored import StoredTable
@@ -14,13 +14,13 @@ from forecourt.sources.stored import StoredTable
 def with_stored_rows(table: StoredTable, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """`arrivals`, and the stored rows that share a key with them.
 
-    The arrivals are computed once. Knowing their size, Spark broadcasts the keys of a small batch,
-    and the table is then filtered as it is scanned instead of being shuffled.
+    The arrivals are computed once. For a small batch only the buckets of its keys are read, and
+    Spark broadcasts the keys instead of shuffling the table.
     """
     if not table.writes():
         return arrivals, table.read()
     arrivals = materialize(arrivals)
-    return arrivals, with_keys_of(table.read(), arrivals, table.key)
+    return arrivals, table.lookup(arrivals)
 
 
 def keep_latest(table: StoredTable, arrivals: DataFrame, order: Sequence[str], label: str) -> None:

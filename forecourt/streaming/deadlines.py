@@ -9,7 +9,6 @@ from forecourt.functions.sql import derive
 from forecourt.functions.times import hours
 from forecourt.operators.cleaning import exclude_titles
 from forecourt.rules import DEFAULT_RULES, Rules
-from forecourt.scale.joins import with_keys_of
 from forecourt.scale.ordered import Running, in_order
 from forecourt.streaming.job import StreamJob, each_batch
 
@@ -38,7 +37,7 @@ class ReviewDeadlines(StreamJob):
     ):
         super().__init__(spark, folder, rules)
         self._deadline_hours = deadline_hours
-        self._events = self.table("events", EVENTS)
+        self._events = self.table("events", EVENTS, index=["listing_id"])
         self._outcomes = self.table("outcomes", OUTCOMES, ["listing_id"])
 
     def writers(self, listings: DataFrame, reviews: DataFrame) -> dict[str, DataStreamWriter]:
@@ -60,7 +59,7 @@ class ReviewDeadlines(StreamJob):
     def _store(self, batch: DataFrame, label: str) -> None:
         self._events.append(batch.distinct(), label)
         arrived = self._events.written(label)
-        earlier = with_keys_of(self._events.read(before=label), arrived, ["listing_id"])
+        earlier = self._events.lookup(arrived, before=label)
         self._outcomes.upsert(settle(arrived.unionByName(earlier), self._deadline_hours), label)
 
 

@@ -7,7 +7,6 @@ from forecourt import schemas
 from forecourt.operators import cleaning, inventory, review
 from forecourt.plans.datasets import Datasets
 from forecourt.rules import DEFAULT_RULES, Rules
-from forecourt.scale.joins import with_keys_of
 from forecourt.sources.scratch import materialize
 from forecourt.sources.upserts import keep_latest
 from forecourt.streaming.job import StreamJob, each_batch
@@ -64,10 +63,12 @@ class InventoryFromDecisions(StreamJob):
     ):
         super().__init__(spark, folder, rules)
         self._graded = cleaning.grade_listings(listings, manufacturers, rules)
-        self._flagged = self.table("flagged", schemas.GRADED)
-        self._fallbacks = self.table("fallbacks", schemas.ACCEPTED_LISTING)
+        self._flagged = self.table("flagged", schemas.GRADED, index=["listing_id"])
+        self._fallbacks = self.table("fallbacks", schemas.ACCEPTED_LISTING, index=["vin"])
         self._decisions = self.table("decisions", schemas.REVIEWS, ["listing_id"])
-        self._releases = self.table("releases", schemas.ACCEPTED_LISTING, ["listing_id"])
+        self._releases = self.table(
+            "releases", schemas.ACCEPTED_LISTING, ["vin", "listing_id"], index=["vin"]
+        )
         self._inventory = self.table("inventory", schemas.ACCEPTED_LISTING, ["vin"])
 
     def writers(self, reviews: DataFrame) -> dict[str, DataStreamWriter]:
@@ -88,13 +89,16 @@ class InventoryFromDecisions(StreamJob):
         keep_latest(self._decisions, batch, review.REVIEW_ORDER, label)
         changed = self._decisions.written(label)
 
-        queue = review.decided_queue(self._flagged.read(), changed, self.rules)
-        released = inventory.released_history(review.resolve_reviews(queue, self.rules))
-        withdrawn = with_keys_of(self._releases.read(before=label), changed, ["listing_id"])
-        self._releases.upsert(released, label, clear=withdrawn)
+        listings = materialize(self._flagged.lookup(changed))
+
+        def released_by(decisions: DataFrame) -> DataFrame:
+            queue = review.decided_queue(listings, decisions, self.rules)
+            return inventory.released_history(review.resolve_reviews(queue, self.rules))
+
+        withdrawn = released_by(self._decisions.lookup(changed, before=label))
+        self._releases.upsert(released_by(changed), label, clear=withdrawn)
 
         affected = withdrawn.unionByName(self._releases.written(label))
         touched = materialize(affected.select("vin").distinct())
-        candidates = self._fallbacks.read().unionByName(self._releases.read())
-        ranked = inventory.consumer_inventory(with_keys_of(candidates, touched, ["vin"]))
-        self._inventory.upsert(ranked, label, clear=touched)
+        candidates = self._fallbacks.lookup(touched).unionByName(self._releases.lookup(touched))
+        self._inventory.upsert(inventory.consumer_inventory(candidates), label, clear=touched)

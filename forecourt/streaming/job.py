@@ -63,9 +63,11 @@ class StreamJob(ABC):
         streams = (stream_table(spark, data_dir, name) for name in cls.STREAMED_TABLES)
         return job.run(*streams, every=every)
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, schema: StructType, key: Sequence[str] = (), index: Sequence[str] = ()
+    ) -> StoredTable:
         """One of the job's stored tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, index)
 
 
 def each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:

@@ -126,10 +126,10 @@ def stop_before_commit(table: str) -> Iterator[None]:
     """Expect the enclosed job to die once it has written, but not committed, the named table."""
     create_marker = files.create_marker
 
-    def create_or_stop(spark: SparkSession, location: str) -> None:
-        if f"/{table}/" in location:
+    def create_or_stop(spark: SparkSession, location: str, *content) -> None:
+        if f"/{table}/" in location or f"/{table}.versions/" in location:
             raise Stopped(f"stopped at {table}")
-        create_marker(spark, location)
+        create_marker(spark, location, *content)
 
     with patch.object(files, "create_marker", create_or_stop):
         with pytest.raises(Exception, match=f"stopped at {table}"):

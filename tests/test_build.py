@@ -12,7 +12,6 @@ from forecourt.plans.datasets import DATASET_NAMES
 from forecourt.plans.incremental import IncrementalInventory
 from forecourt.sources.csv_load import HEADER
 from forecourt.sources.review_store import ReviewStore
-from forecourt.sources.stored import StoredTable
 from forecourt.sources.tables import MissingColumnsError
 from tests.builders import (
     MAKES,
@@ -44,13 +43,13 @@ def test_a_stopped_build_leaves_the_previous_inventory(spark, tmp_path):
         sources = Sources.in_folder(write_data_folder(tmp_path, raw_listings=[ad(id)]))
         build_all_datasets(spark, sources, f"{tmp_path}/out")
 
-    shown = StoredTable(spark, f"{tmp_path}/out/consumer_inventory", schemas.ACCEPTED_LISTING)
+    shown = f"{tmp_path}/out/consumer_inventory"
     build(1)
     with stop_before_commit("consumer_inventory"):
         build(2)
-    assert listed(shown.read(), "vin") == [("V1",)]
+    assert listed(spark.read.parquet(shown), "vin") == [("V1",)]
     build(2)
-    assert listed(shown.read(), "vin") == [("V2",)]
+    assert listed(spark.read.parquet(shown), "vin") == [("V2",)]
 
 
 def test_a_missing_column_stops_the_build_before_any_write(spark, awkward_dir, tmp_path):
@@ -138,10 +137,26 @@ def test_commands_lead_from_csv_files_to_an_inventory_in_the_catalog(spark, tmp_
         f"load-makes {home}/makes.csv {home}/makes": "1 makes",
         f"add-reviews {home}/reviews {home}/listing_reviews.parquet": "1 decisions",
         f"build {home} {home}/out --database default --listings stored:{home}/landing/listings"
-        f" --manufacturers stored:{home}/makes --reviews stored:{home}/reviews": "listing_fact",
+        f" --manufacturers {home}/makes --reviews stored:{home}/reviews": "listing_fact",
     }
     for command, expected in printed.items():
         assert cli.main(command.split()) == 0
         assert expected in capsys.readouterr().out
     shown = spark.newSession().table("default.consumer_inventory")
     assert listed(shown, "vin", "make", "record_resolution") == [("V7", "Kia", "approved")]
+
+
+def test_deliveries_are_told_apart_by_path_and_edition_and_skips_are_reported(
+    spark, tmp_path_factory, capsys
+):
+    january, february = (
+        write_data_folder(tmp_path_factory.mktemp("month"), listing_reviews=[decision(n, None)])
+        + "/listing_reviews.parquet"
+        for n in (1, 2)
+    )
+    store = str(tmp_path_factory.mktemp("store"))
+    cli.main(["add-reviews", store, january, february, january])
+    skipped, total = capsys.readouterr().out.splitlines()
+    assert skipped.startswith(f"skipped {january}") and total == "2 decisions in all"
+    cli.main(["add-reviews", store, january, "--edition", "second"])
+    assert capsys.readouterr().out == "3 decisions in all\n"

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from pathlib import Path
 from random import Random
 
@@ -72,7 +73,8 @@ def test_files_are_loaded_by_their_own_headers_and_only_once(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_file_is_cut_into_records_by_many_tasks(strained, tmp_path, line_end):
     texts = tricky_texts(1500, 'ab""",,\\ \n\n\r#é')
-    records = [HEADER] + [",".join(map(csv_field, texts[at : at + 3])) for at in range(0, 1500, 3)]
+    records = [",".join(map(csv_field, texts[at : at + 3])) for at in range(0, 1500, 3)]
+    records = [HEADER, *(fields + "," * 17 for fields in records)]
     (tmp_path / "a.csv").write_bytes(("\ufeff" + line_end.join(records)).encode())
     (tmp_path / "b.csv").write_bytes(f"{HEADER}{line_end}last{line_end}".encode())
     settings = {"spark.sql.files.maxPartitionBytes": 2000, "spark.forecourt.rowsPerSlice": 300}
@@ -81,25 +83,56 @@ def test_one_file_is_cut_into_records_by_many_tasks(strained, tmp_path, line_end
     assert [record_no for _, _, record_no, text in found if text == HEADER] == [0, 0]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_sound_parts_are_scanned_as_one_typed_table(spark, tmp_path, line_end):
+@pytest.mark.parametrize("line_ends", [("\n", "\n"), ("\r\n", "\r\n"), ("\r\n", "\n")])
+def test_sound_parts_are_scanned_as_one_typed_table(spark, tmp_path, line_ends):
     texts = tricky_texts(400)
     records = [f"x,{record(id=f'{id}.0', description=text)}" for id, text in enumerate(texts)]
-    for part in range(2):
+    for part, line_end in enumerate(line_ends):
         lines = [f"url,{HEADER.upper()}", *records[part::2], ""]
-        (tmp_path / f"{part}.csv").write_bytes(line_end.join(lines).encode())
+        (tmp_path / f"part [{part}].csv").write_bytes(line_end.join(lines).encode())
     scanned = scan_listings_csv(spark, str(tmp_path))
     assert scanned.schema == schemas.ADVERTISEMENT
     assert listed(scanned, "id", "description") == list(enumerate(texts))
 
 
 def test_a_stray_or_unclosed_quote_harms_no_other_record(spark, tmp_path):
-    records = ["h", '1,18" rims', "2,plain", '3,"cut off', "4,plain", '5,"two\nlines"', '6,"end']
+    records = ["h,h", '1,18" rims', "2,plain", '3,"cut off', "4,plain", '5,"two\nlines"', '6,"end']
     (tmp_path / "a.csv").write_text("\n".join(records))
     found = listed(read_csv_records(spark, str(tmp_path)), "record_no", "csv_text")
     assert found == list(zip([0, 1, 2, 3, 4, 5, 7], records))
 
 
+def test_a_stray_quote_does_not_close_an_unclosed_one_over_valid_records(strained, tmp_path):
+    valid = [record(id=id) for id in range(100)]
+    broken = ['2,"cut off', record(id=3, description="rims").replace("rims", 'rims 18"')]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, broken[0], *valid, broken[1]]))
+    session = session_with(strained, {"spark.sql.files.maxPartitionBytes": 500})
+    landing = CsvLanding(session, f"{tmp_path}/landing")
+    landing.load_files(f"{tmp_path}/a.csv")
+    assert listed(landing.advertisements(), "id") == [(id,) for id in range(100)]
+    assert listed(landing.rejected.read(), "record_no", "csv_text") == list(zip([1, 102], broken))
+
+
+@pytest.mark.parametrize(("split_bytes", "record_bytes"), [(97, 10**6), (211, 30)])
+def test_splits_give_the_records_of_one_pass_over_any_damage(
+    spark, tmp_path, split_bytes, record_bytes
+):
+    lines = ["a,b", *"".join(Random(2).choices('aaa"",\n\n', k=4000)).split("\n"), "end"]
+    field = '(?:"(?:[^"]|"")*"|[^",\\n]*)'
+    expected, start = [], 0
+    while start < len(lines):
+        spans = ("\n".join(lines[start:end]) for end in range(start + 1, start + 60))
+        valid = (s for s in spans if len(s) < record_bytes and re.fullmatch(f"{field},{field}", s))
+        expected.append((start, next(valid, lines[start])))
+        start += expected[-1][1].count("\n") + 1
+
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
+    found = read_csv_records(session, str(tmp_path), max_record_bytes=record_bytes)
+    assert listed(found, "record_no", "csv_text") == expected
+    assert len(expected) < len(lines)
+
+
 def test_exported_parts_are_full_valid_and_within_the_cap(spark, awkward_dir, tmp_path):
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 70})
     extra = [ad(0, description=text) for text in [*tricky_texts(2000), "é" * 10_000, "é" * 10_000]]
@@ -122,13 +155,15 @@ def test_exported_parts_are_full_valid_and_within_the_cap(spark, awkward_dir, tm
 
 
 def test_a_new_export_replaces_the_old_one_only_once_finished(spark, tmp_path):
-    export = CsvExport(spark, str(tmp_path))
+    export = CsvExport(spark, f"{tmp_path}/export")
     export.write(frame(spark, schemas.RAW_LISTINGS, [ad(1)]))
-    with stop_before_commit("manifest"):
+    with stop_before_commit("export"):
         export.write(frame(spark, schemas.RAW_LISTINGS, [ad(2)]))
     assert listed(export.read(), "id") == [(1,)]
     export.write(frame(spark, schemas.RAW_LISTINGS, [ad(3)]))
     assert listed(export.read(), "id") == [(3,)]
+    on_disk = [(f"file:{path}",) for path in tmp_path.glob("export/**/*.csv")]
+    assert on_disk == listed(export.manifest(), "file")
 
 
 def test_a_merge_can_be_stopped_rerun_and_repeated(spark, tmp_path):

@@ -124,3 +124,7 @@ def test_csv_times_become_utc_in_any_session_zone(strained):
         "2024-05-04T12:31:18": None,
     }
     assert_maps(strained, csv_fields.parse_field("x", schemas.TIME), cases)
+
+
+def test_a_first_letter_that_stands_for_two_takes_its_unicode_title_case(spark):
+    assert evaluate(spark, title_case("x"), ["ßeta", "ǆip", "ﬁat"]) == ["Sseta", "ǅip", "Fiat"]

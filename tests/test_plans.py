@@ -9,6 +9,7 @@ from forecourt.operators.search import filter_inventory
 from forecourt.plans.datasets import DATASET_NAMES
 from forecourt.queries import catalog, plain_sql
 from forecourt.scale import joins
+from forecourt.sources import scratch
 from tests.builders import bag, plan_of, session_with
 from tests.compare import assert_same_table, run_sql
 
@@ -74,3 +75,21 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, sample_dir, name):
     code = plan_of(getattr(Datasets.read(session, sample_dir), name), "codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert max(sizes) <= LARGEST_METHOD_THAT_THE_JVM_COMPILES
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "data_test_report",
+        "check_unique_listing_ids",
+        "check_required_values",
+        "check_excluded_titles",
+    ],
+)
+def test_data_tests_scan_the_source_at_most_twice(spark, sample_dir, name, monkeypatch):
+    plans, store = [], scratch._store
+    monkeypatch.setattr(
+        scratch, "_store", lambda rows, folder: plans.append(plan_of(rows)) or store(rows, folder)
+    )
+    plans.append(plan_of(catalog()[name](spark, sample_dir)))
+    assert len(re.findall(r"FileScan parquet \[id#", "".join(plans))) == 2

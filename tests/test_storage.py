@@ -1,17 +1,30 @@
 """Source scans, stored tables, scratch space and the review store."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt import schemas
-from forecourt.sources import lookup, scratch, stored
+from forecourt.queries import catalog
+from forecourt.sources import files, lookup, scratch, stored
 from forecourt.sources.review_store import ReviewStore
 from forecourt.sources.stored import StoredTable
 from forecourt.sources.tables import MissingColumnsError, scan
 from forecourt.sources.upserts import keep_latest
-from tests.builders import ad, columns, decision, frame, listed, stop_before_commit
+from tests.builders import (
+    ad,
+    columns,
+    decision,
+    frame,
+    listed,
+    session_with,
+    stop_before_commit,
+    write_data_folder,
+)
 
 PAIRS = schemas.schema(key=schemas.TEXT, value=schemas.LONG)
 
@@ -63,17 +76,69 @@ def test_rows_appended_after_an_upsert_are_not_hidden_by_it(table, pairs):
     assert listed(table.read()) == [("a", 2), ("a", 3)]
 
 
-def test_many_upserts_are_compacted_into_plain_parquet(spark, table, pairs, monkeypatch):
-    monkeypatch.setattr(stored, "UPSERTS_PER_COMPACTION", 2)
+def test_compacting_leaves_plain_parquet_and_remembers_the_labels(spark, table, pairs):
     for value in range(3):
         table.upsert(pairs(("a", value), (str(value), 0)), f"batch-{value}")
+    table.compact()
     (folder,) = table.current_folders()
-    assert listed(spark.read.parquet(folder)) == [("0", 0), ("1", 0), ("2", 0), ("a", 2)]
+    plain = spark.read.parquet(folder)
+    assert listed(plain, *PAIRS.names) == [("0", 0), ("1", 0), ("2", 0), ("a", 2)]
     assert len(table.superseded_folders()) == 3
     table.upsert(pairs(("a", -1)), "batch-0")
     assert table.current_folders() == [folder]
 
 
+def test_merged_upserts_still_override_and_clear_what_came_before(table, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "FOLDERS_PER_MERGE", 2)
+    table.replace(pairs(*((key, 0) for key in "abcdef")))
+    (start,) = table.current_folders()
+    for value, key in enumerate("bcdez", start=1):
+        table.upsert(pairs(("a", value)), key, clear=pairs((key, 0)))
+    assert listed(table.read()) == [("a", 5), ("f", 0)]
+    assert listed(table.read(before="e")) == [("a", 3), ("e", 0), ("f", 0)]
+    assert listed(table.lookup(pairs(("a", 0), ("b", 0)), before="c")) == [("a", 1)]
+    assert table.labels() == list("bcdez")
+    assert len(table.current_folders()) == 3 and start in table.current_folders()
+
+
+def test_a_hundred_appends_leave_few_folders_to_read(spark, tmp_path):
+    numbers = StoredTable(spark, str(tmp_path), schemas.schema(id=schemas.LONG))
+    for number in range(100):
+        numbers.append(spark.range(number, number + 1, numPartitions=1))
+    assert len(numbers.current_folders()) == 1 + 4 + 4
+    assert listed(numbers.read()) == [(number,) for number in range(100)]
+
+
+def test_a_lookup_reads_only_the_pages_of_its_bucket(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    table = StoredTable(session, str(tmp_path), PAIRS, ["key"])
+    table.replace(session.range(400_000, numPartitions=1).selectExpr("string(id) key", "id value"))
+    found = table.lookup(columns(session, key=["123"]))
+    assert found.collect() == [("123", 123)]
+    scan_of_table = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan_of_table.metrics().apply("numOutputRows").value() <= 20_000
+
+
+def test_more_keys_than_can_be_pushed_one_by_one_are_all_found(spark, table, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PUSHED_RANGES", 4)
+    rows = spark.range(2000).selectExpr("nullif(string(id), '0') AS key", "id AS value")
+    table.append(rows)
+    assert listed(table.lookup(rows.where("value < 300"))) == listed(rows.where("value < 300"))
+
+
+def test_overlapping_appends_of_one_label_land_once(table, pairs, monkeypatch):
+    both_have_written, create_marker = Barrier(2, timeout=120), files.create_marker
+
+    def commit_together(*arguments):
+        both_have_written.wait()
+        create_marker(*arguments)
+
+    monkeypatch.setattr(files, "create_marker", commit_together)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(table.append, [pairs(("a", 1))] * 2, ["monday"] * 2))
+    assert listed(table.read()) == listed(table.written("monday")) == [("a", 1)]
+
+
 def test_only_arrivals_that_beat_the_stored_row_are_written(table, pairs):
     keep_latest(table, pairs(("a", 5), ("b", 5), ("c", 5)), ["value"], "first")
     arrivals = pairs(("a", 4), ("b", 5), ("c", 6), ("c", 1), ("d", None))
@@ -106,10 +171,10 @@ def test_scans_ignore_extra_columns_and_refuse_missing_ones(spark, tmp_path):
         rows.write.parquet(f"{tmp_path}/{name}")
         rows.createOrReplaceTempView(name)
     for prefix in (f"{tmp_path}/", "table:"):
-        scanned = scan(spark, f"{prefix}wider", schemas.RAW_LISTINGS, verify=True)
+        scanned = scan(spark, f"{prefix}wider", schemas.RAW_LISTINGS)
         assert listed(scanned) == listed(raw)
         with pytest.raises(MissingColumnsError, match="vin"):
-            scan(spark, f"{prefix}narrower", schemas.RAW_LISTINGS, verify=True)
+            scan(spark, f"{prefix}narrower", schemas.RAW_LISTINGS)
 
 
 def test_the_review_store_keeps_everything_and_each_delivery_once(spark, tmp_path):
@@ -137,3 +202,29 @@ def test_the_make_list_is_loaded_as_spelled_and_replaces_the_old_one(spark, tmp_
         loaded = lookup.load_manufacturers(spark, str(csv), f"{tmp_path}/makes")
     names = [name for (name,) in listed(loaded)]
     assert names == [" ", "#1", 'A, "B"', "Haul ", "Kia", "Kia", "Škoda"]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("consumer_inventory", "quarantine_rejected", "export_csv_parts", "rebuild_after_reviews"),
+        *("incremental_inventory_refresh", "merge_listing_delivery", "deliver_csv_to_inventory"),
+        *(name for name in catalog() if name.startswith("stream_")),
+    ],
+)
+def test_a_missing_column_stops_every_publishing_and_streaming_job(spark, tmp_path, name):
+    data_dir, raw = write_data_folder(tmp_path), tmp_path / "raw_listings.parquet"
+    pq.write_table(pq.read_table(raw).drop_columns("title_status"), raw)
+    with pytest.raises(MissingColumnsError, match="lacks the columns title_status$"):
+        catalog()[name](spark, data_dir)
+
+
+def test_condensing_keeps_the_result_and_frees_the_steps_to_it(spark, pairs):
+    steps = []
+
+    def build():
+        steps.append(scratch.materialize(pairs(("a", 1), ("a", 2))))
+        return steps[0].groupBy("key").count()
+
+    assert listed(scratch.condense(spark, build)) == [("a", 2)]
+    assert not any(files.exists(spark, name) for name in steps[0].inputFiles())
