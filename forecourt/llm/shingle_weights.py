@@ -20,7 +20,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from forecourt.llm.arrays import (
-    GOLDEN_GAMMA,
     as_lists,
     changes,
     flat_bytes,
@@ -28,11 +27,10 @@ from forecourt.llm.arrays import (
     offsets_of,
     overlapping,
     ranges,
-    scramble,
     small_batches,
 )
 from forecourt.llm.rows import DIGEST_BYTES, digest, readable_text, whole_text
-from forecourt.llm.words import Words
+from forecourt.llm.words import shingle_hashes
 from forecourt.sources.scratch import materialize
 
 BYTES_PER_CHUNK = 8 << 20
@@ -83,20 +81,6 @@ def shingle_vectors(
     return answers.groupBy("chunk").applyInArrow(weigh, VECTORS).dropDuplicates(["content"])
 
 
-def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all shingles in reading order, and how many each text has."""
-    found = Words(texts)
-    counts = np.maximum(found.counts - words + 1, found.counts > 0)
-    # Zeros after each text fill up the only shingle of a short one.
-    starts = offsets_of(found.counts + words)
-    padded = np.zeros(starts[-1], np.uint64)
-    padded[ranges(starts[:-1], found.counts)] = found.hashes()
-    hashes = np.zeros(len(padded) - words + 1, np.uint64)
-    for position in range(words):
-        hashes = (hashes ^ hashes >> 29) * GOLDEN_GAMMA + padded[position : position + len(hashes)]
-    return scramble(hashes[ranges(starts[:-1], counts)]), counts
-
-
 def _requests(chunk: pa.RecordBatch, number: int, words: int, buckets: int) -> pa.RecordBatch:
     """A row for each bucket. The postings ride along in one of them, chosen by the chunk."""
     blocks = small_batches([chunk], "text", BYTES_PER_BLOCK)

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import named
-from forecourt.llm.arrays import as_lists, byte_lengths, changes, portions, small_batches
+from forecourt.llm.arrays import as_lists, byte_lengths, changes, portions, scramble, small_batches
 from forecourt.llm.rows import readable_text
-from forecourt.llm.words import Words
+from forecourt.llm.words import Words, shingle_hashes
 from forecourt.sources.scratch import materialize, scratch_scope
 
 TERM_BITS = 40
 STEM_LENGTHS = (5, 7)
+COPY_SHINGLE_WORDS = 5
+COPY_BANDS = 4
 BYTES_PER_BLOCK = 1 << 19
 # Counted for each text on top of its bytes, so that a block of tiny texts has few rows too.
 BYTES_PER_ROW = 1 << 10
@@ -47,8 +49,9 @@ class Training:
     learning_rate: float = 0.1
     prior_strength: float = 0.5
     """How strongly all parameters are drawn to zero, in units of one row's log-likelihood."""
-    dropout: float = 0.5
-    """The share of terms hidden from half of each batch, so that each insult is learned alone."""
+    dropouts: tuple[float, ...] = (0, 0.5)
+    """Shares of terms to hide from half of each batch. That teaches each insult on its own, but
+    blurs terms that matter only together, so a fifth of the sample decides which share is used."""
     seed: int = 0
 
 
@@ -114,8 +117,8 @@ def train(
 ) -> FactorizationMachine:
     """Fit a model on the `documents` whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
-    Other labels and null ids are ignored. An id counts once, with its greatest label and text.
-    With nothing to learn from, the model gives every text a score of 0.
+    Other labels and null ids are ignored. An id counts once, with its greatest label and text, and
+    so does a group of near copies. Without a toxic example, the model scores every text as 0.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -125,11 +128,11 @@ def train(
         .orderBy(F.xxhash64("doc_id", F.lit(settings.seed)))
         .limit(settings.max_rows)
     )
-    labelled = documents.select("doc_id", readable_text().alias("text")).join(
-        F.broadcast(chosen), "doc_id"
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
     with scratch_scope():
         sample = materialize(labelled.groupBy("doc_id", "label").agg(*named(text="max(text)")))
+        sample = sample.join(F.broadcast(materialize(_first_of_copies(sample))), "doc_id")
         rows, positives = sample.selectExpr("count(*)", "count_if(label = 1)").first()
         if not positives:
             nothing = np.zeros(0)
@@ -137,7 +140,40 @@ def train(
                 nothing.astype(np.int64), nothing, np.zeros((0, 0)), np.array([-np.inf])
             )
         terms = _pick_terms(sample, rows, positives, settings)
-        return _fit(terms, *_gather_bits(sample, terms), settings)
+        bits, answers = _gather_bits(sample, terms)
+    dropout = min(
+        settings.dropouts, key=lambda share: _trial(terms, bits, answers, share, settings)
+    )
+    return _fit(terms, bits, answers, dropout, settings)
+
+
+def _first_of_copies(sample: DataFrame) -> DataFrame:
+    """The ids that come first, among texts of their label, in each of a few MinHash bands.
+
+    Otherwise the harmless words of one widely copied toxic text would crowd out the real insults.
+    """
+    seeds = scramble(np.arange(2 * COPY_BANDS, dtype=np.uint64))[:, None] | 1
+
+    def bands_of(shingles: np.ndarray) -> np.ndarray:
+        lowest = (seeds * shingles).min(1, initial=np.iinfo(np.uint64).max)
+        return lowest.reshape(COPY_BANDS, 2).sum(1).view(np.int64)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", BYTES_PER_BLOCK):
+            hashes, counts = shingle_hashes(batch["text"], COPY_SHINGLE_WORDS)
+            bands = pa.array(map(bands_of, np.split(hashes, counts.cumsum()[:-1])))
+            yield batch.drop_columns("text").append_column("bands", bands)
+
+    return (
+        sample.mapInArrow(sign, "doc_id long, label int, bands array<long>")
+        .selectExpr("doc_id", "label", "posexplode(bands) AS (number, band)")
+        .groupBy("label", "number", "band")
+        .agg(*named(doc_id="min(doc_id)"))
+        .groupBy("doc_id")
+        .count()
+        .where(f"count = {COPY_BANDS}")
+        .select("doc_id")
+    )
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -208,15 +244,25 @@ def _gather_bits(sample: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.n
     return bits.reshape(len(packed), -(-len(terms) // 8)), packed["label"].to_numpy()
 
 
+def _trial(
+    terms: np.ndarray, bits: np.ndarray, labels: np.ndarray, dropout: float, settings: Training
+) -> float:
+    """The log-loss on a random fifth of the rows, of a model fitted on the others."""
+    aside = np.random.default_rng(settings.seed).permutation(len(labels)) % 5 == 4
+    model = _fit(terms, bits[~aside], labels[~aside], dropout, settings)
+    chances = model.probabilities(np.unpackbits(bits[aside], axis=1, count=len(terms)))
+    return -np.log(np.where(labels[aside], chances, 1 - chances) + 1e-6).sum()
+
+
 def _fit(
-    terms: np.ndarray, bits: np.ndarray, labels: np.ndarray, settings: Training
+    terms: np.ndarray, bits: np.ndarray, labels: np.ndarray, dropout: float, settings: Training
 ) -> FactorizationMachine:
     """Minimize the log-loss plus a Laplace prior, by Adam with a rate that falls to zero."""
     random = np.random.default_rng(settings.seed)
     model = FactorizationMachine(
         terms,
         weights=np.zeros(len(terms), np.float32),
-        factors=random.normal(0, 0.01, (len(terms), settings.factors)).astype(np.float32),
+        factors=random.normal(0, 0.05, (len(terms), settings.factors)).astype(np.float32),
         bias=np.log([(labels.sum() + 1) / ((1 - labels).sum() + 1)], dtype=np.float32),
     )
     # A factor takes part in one product per other term, so it moves and is trusted less.
@@ -226,7 +272,7 @@ def _fit(
     for step in range(1, settings.steps + 1):
         rows = random.integers(len(labels), size=settings.batch_rows)
         present = np.unpackbits(bits[rows], axis=1, count=len(terms)).astype(np.float32)
-        present[::2] *= random.random(len(terms)) >= settings.dropout
+        present[::2] *= random.random(len(terms)) >= dropout
         errors = (model.probabilities(present) - labels[rows].astype(np.float32)) / len(rows)
         by_term = errors @ present
         by_factor = present.T @ (errors[:, None] * (present @ model.factors))

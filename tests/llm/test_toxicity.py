@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import queries
 from forecourt.llm.toxicity import FactorizationMachine, Training, drop_toxic, score_toxicity, train
-from tests.llm.corpus import ODD_ROWS, assert_own_columns_survive, bag, documents_of, prose
+from tests.llm.corpus import ODD_ROWS, assert_own_columns_survive, bag, documents_of, edited, prose
 
 # Insults and names of groups, all made up for the tests.
 INSULTS = ["grobnik", "slurf", "wazzle"]
@@ -45,6 +45,16 @@ def test_pairs_of_terms_are_learned_even_where_no_sum_of_weights_fits(spark, tox
     assert ((scores(spark, model, texts[2000:]) >= 0.3) == np.tile(toxic, 100)).mean() > 0.98
 
 
+def test_a_widely_copied_toxic_text_does_not_crowd_out_rare_insults(spark):
+    popular = f"{prose('popular', 900)} {INSULTS[0]}"
+    texts = [mentioning(n, *[INSULTS] * (n < 40)) for n in range(600)]
+    texts += [edited(popular, n, 10) for n in range(300)]
+    labels = labels_of(spark, [(n, int(not 40 <= n < 600)) for n in range(len(texts))])
+    model = train(documents_of(spark, enumerate(texts)), labels, Training(telling_terms=50))
+    clean, toxic = scores(spark, model, [prose("long", 20_000), mentioning(-1, INSULTS[1:])])
+    assert clean < 0.3 < toxic
+
+
 def test_the_end_of_a_very_long_text_counts(spark, insult_model):
     long = prose("long", 100_000)
     clean, toxic = scores(spark, insult_model, [long, f"{long} Grobnik!"])
