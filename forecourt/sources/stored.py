@@ -27,7 +27,7 @@ class Write(NamedTuple):
     folder: str
     label: str
     level: int = 0
-    """How many rounds of merging its rows have been through."""
+    """How often its rows have been merged."""
 
 
 class StoredTable:
