@@ -47,17 +47,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     addressed = pages.withColumn(address, _address(F.col("url")))
     rules = broadcast_if_small(_ranked(rules))
     inherited = condense(pages.sparkSession, lambda: _rules_of_aliases(links, rules))
-    for name, found in (own, _best_rules(addressed.select(address), rules)), (shared, inherited):
-        same = F.col(address).eqNullSafe(F.col(other))
-        addressed = addressed.join(found.toDF(other, name), same, "left").drop(other)
+    found = _best_rules(addressed.select(address), rules).join(inherited, "address", "full")
+    same = F.col(address).eqNullSafe(F.col(other))
     return derive(
-        addressed,
+        addressed.join(found.toDF(other, own, shared), same, "left"),
         host=f"{address}.host",
         path=f"{address}.path",
         rule=f"{own}.name",
         verdict=f"if(coalesce({own}.allows, {shared}.allows, true), 'allow', 'block')",
         inherited_rule=f"if({own} IS NULL, {shared}.name, NULL)",
-    ).drop(address, own, shared)
+    ).drop(address, other, own, shared)
 
 
 def links_in_pages(pages: DataFrame) -> DataFrame:
@@ -69,22 +68,22 @@ def links_in_pages(pages: DataFrame) -> DataFrame:
     return written.withColumn("target", _resolve(F.col("url"), F.col("target")))
 
 
-def _resolve(base: Column, reference: Column) -> Column:
-    """A reference made absolute. Dot segments stay as they are, except a leading "./"."""
+def _resolve(base: Column, link: Column) -> Column:
+    """A link made absolute. Dot segments stay as they are, except a leading "./"."""
 
     def after(kept_of_base: str) -> Column:
-        rest = F.regexp_replace(reference, r"^\./", "")
+        rest = F.regexp_replace(link, r"^\./", "")
         return F.concat(F.regexp_extract(base, kept_of_base, 0), rest)
 
     origin = r"^[^?#]*?://[^/?#]*"
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), after(r"^[^:/?#]*:"))
-        .when(reference.startswith("/"), after(origin))
-        .when(reference.startswith("?"), after(r"^[^?#]*"))
-        .when(reference.startswith("#"), base)
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), after(r"^[^:/?#]*:"))
+        .when(link.startswith("/"), after(origin))
+        .when(link.startswith("?"), after(r"^[^?#]*"))
+        .when(link.startswith("#"), base)
         .when(base.rlike(origin + "/"), after(r"^[^?#]*/"))
-        .otherwise(F.concat(F.regexp_extract(base, origin, 0), F.lit("/"), reference))
+        .otherwise(F.concat(F.regexp_extract(base, origin, 0), F.lit("/"), link))
     )
 
 
