@@ -27,6 +27,7 @@ from forecourt.llm.arrays import (
     offsets_of,
     overlapping,
     ranges,
+    scramble,
     small_batches,
 )
 from forecourt.llm.rows import DIGEST_BYTES, digest, readable_text, whole_text
@@ -105,7 +106,7 @@ def _requests(chunk: pa.RecordBatch, number: int, words: int, buckets: int) -> p
     offsets = np.append(firsts, len(hashes))
     low_bytes = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
     buffers = map(pa.py_buffer, ((offsets * HASH_BYTES).astype(np.int32), low_bytes))
-    carrier = hashes[:1] % np.uint64(max(len(firsts), 1))
+    carrier = scramble(np.array([number], np.uint64)) % max(len(firsts), 1)
     return pa.record_batch(
         {
             "chunk": np.full(len(firsts), number),
