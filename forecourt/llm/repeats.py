@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.sql import named
 from forecourt.llm.arrays import (
     GOLDEN_GAMMA,
+    as_lists,
     changes,
     flat_bytes,
     ranges,
@@ -38,7 +39,6 @@ from forecourt.sources.scratch import condense, materialize
 SEGMENTS_PER_ANCHOR = 256
 WINDOWS_PER_SEGMENT = 1024
 BYTES_PER_BLOCK = 1 << 16
-SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 def remove_repeats(
@@ -57,39 +57,43 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 1")
     data = whole_text().cast("binary")
     pieces = documents.select(row_key().alias("piece"), data.alias("data"))
-
-    def spans_by_document() -> DataFrame:
-        runs = _repeated_windows(pieces, min_bytes, 3 * min_bytes // 4, segments_per_anchor)
-        span = f"struct(start, start + windows + {min_bytes - 1} AS end)"
-        return runs.groupBy("piece").agg(*named(spans=f"sort_array(collect_list({span}))"))
-
-    key, spans, cut = spare_names(documents, "key", "spans", "cut")
-    found = condense(documents.sparkSession, spans_by_document).toDF(key, spans)
-    cut_out = F.arrow_udf(_cut_out, f"removed: {SPANS}, kept: binary")
+    found = condense(
+        documents.sparkSession,
+        lambda: _repeated_spans(pieces, min_bytes, 3 * min_bytes // 4, segments_per_anchor),
+    )
+    key, spans = spare_names(documents, "key", "spans")
     return (
         documents.withColumn(key, row_key())
-        .join(found, key, "left")
-        .withColumn(cut, cut_out(data, spans))
-        .withColumns({"removed_spans": F.col(cut).removed, "kept_bytes": F.col(cut).kept})
-        .drop(key, spans, cut)
+        .join(found.toDF(key, spans), key, "left")
+        .withColumn("removed_spans", F.coalesce(spans, F.array()))
+        .withColumn("kept_bytes", F.arrow_udf(_cut_out, "binary")(data, "removed_spans"))
+        .drop(key, spans)
     )
 
 
-def _repeated_windows(pieces: DataFrame, width: int, slack: int, crowd: int) -> DataFrame:
-    """Runs of repeated windows as `piece, start, windows`. Anchors are `slack` bytes shorter."""
+def _repeated_spans(pieces: DataFrame, width: int, slack: int, crowd: int) -> DataFrame:
+    """Each `piece` with the `spans` that repeated windows cover. Anchors are `slack` shorter."""
     places = condense(pieces.sparkSession, lambda: _shared_segments(pieces, width, slack))
     segments = materialize(_distinct_segments(pieces, places, width))
     crowded = F.col("variants") > crowd if slack else F.lit(False)
 
     found = [_search(segments.where(~crowded), width)]
     if not (left_over := segments.where(crowded)).isEmpty():
-        smaller = left_over.selectExpr("segment AS piece", "data", "least(copies, 2) AS copies")
-        smaller = smaller.selectExpr("piece", "explode(array_repeat(data, int(copies))) AS data")
-        found.append(_repeated_windows(smaller, width, slack // 16, crowd))
-    runs = union_all(found).toDF("segment", "skipped", "repeated")
-    return attach(places, runs, ["segment"]).selectExpr(
-        "piece", "start + skipped AS start", "repeated AS windows"
+        twice_at_most = "explode(array_repeat(data, int(least(copies, 2))))"
+        smaller = left_over.selectExpr("segment AS piece", f"{twice_at_most} AS data")
+        found.append(_repeated_spans(smaller, width, slack // 16, crowd))
+
+    shifted = "transform(spans, s -> struct(start + s.start AS start, start + s.end AS end))"
+    gathered = (
+        attach(places, union_all(found).toDF("segment", "spans"), ["segment"])
+        .groupBy("piece")
+        .agg(*named(spans=f"sort_array(flatten(collect_set({shifted})))"))
     )
+    # Spans that start later also end later, so those that overlap or touch are neighbours.
+    starts = "filter(spans, (span, n) -> n = 0 OR get(spans, n - 1).end < span.start).start"
+    ends = "filter(spans, (span, n) -> coalesce(span.end < get(spans, n + 1).start, true)).end"
+    merged = f"zip_with({starts}, {ends}, (a, b) -> struct(a AS start, b AS end))"
+    return gathered.selectExpr("piece", f"{merged} AS spans")
 
 
 def _shared_segments(pieces: DataFrame, width: int, slack: int) -> DataFrame:
@@ -130,7 +134,7 @@ def _distinct_segments(pieces: DataFrame, places: DataFrame, width: int) -> Data
 
 
 def _search(segments: DataFrame, width: int) -> DataFrame:
-    """Build suffix arrays over blocks of whole anchors, and return the repeated windows."""
+    """Build suffix arrays over blocks of whole anchors, and return the spans of each segment."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -143,7 +147,7 @@ def _search(segments: DataFrame, width: int) -> DataFrame:
         yield from (_repeats_in_block(block, width) for block in held)
 
     dealt = segments.drop("variants").repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(search, "piece binary, start long, windows long")
+    return dealt.mapInArrow(search, "piece binary, spans array<struct<start: long, end: long>>")
 
 
 def _slide(values: np.ndarray, length: int, combine) -> np.ndarray:
@@ -169,7 +173,7 @@ def _cut_into_segments(pieces: pa.RecordBatch, width: int, slack: int) -> pa.Rec
     outlives = np.append(hashes[: len(lowest) - 1] == lowest[1:], False)
     recurs = np.logical_or.reduceat(outlives, edges[:-1])
     owners = np.searchsorted(offsets, edges[:-1], side="right") - 1
-    counts = np.where(edges[:-1] < window_ends[owners], -(-np.diff(edges) // WINDOWS_PER_SEGMENT), 0)
+    counts = -(-np.diff(edges) // WINDOWS_PER_SEGMENT) * (edges[:-1] < window_ends[owners])
 
     run = np.repeat(np.arange(len(counts)), counts)
     starts = edges[run] + ranges(0, counts) * WINDOWS_PER_SEGMENT
@@ -203,29 +207,19 @@ def _repeats_in_block(segments: pa.RecordBatch, width: int) -> pa.RecordBatch:
     occurrences = np.bincount(string[starts], segments["copies"].to_numpy()[owners])
     repeated = occurrences[string[starts]] > 1
     starts, owners = starts[repeated], owners[repeated]
-    runs = np.flatnonzero(changes(starts - np.arange(len(starts)), owners))
-    return pa.record_batch(
-        {
-            "piece": segments["segment"].take(owners[runs]),
-            "start": starts[runs] - offsets[owners[runs]],
-            "windows": np.diff(runs, append=len(starts)),
-        }
-    )
+    firsts = np.flatnonzero(changes(owners) | (np.diff(starts, prepend=0) > width))
+    lasts = firsts + np.diff(firsts, append=len(starts)) - 1
+    starts -= offsets[owners]
+    spans = pa.StructArray.from_arrays([starts[firsts], starts[lasts] + width], ["start", "end"])
+    affected, bounds = np.unique(owners[firsts], return_index=True)
+    spans = as_lists(spans, np.append(bounds, len(firsts)))
+    return pa.record_batch({"piece": segments["segment"].take(affected), "spans": spans})
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Merge each text's sorted `spans` where they overlap or touch, and join what lies between."""
-    removed, kept = [], []
-    for text, found in zip(texts, spans):
-        merged = []
-        for span in found.as_py() or ():
-            if merged and span["start"] <= merged[-1]["end"]:
-                merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-            else:
-                merged.append(span)
+    def between_spans(text: pa.Scalar, removed: pa.Scalar) -> bytes:
         data = text.as_py()
-        edges = [0, *(edge for span in merged for edge in span.values()), len(data)]
-        kept.append(b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2])))
-        removed.append(merged)
-    columns = [pa.array(removed, spans.type), pa.array(kept, texts.type)]
-    return pa.StructArray.from_arrays(columns, ["removed", "kept"])
+        edges = [0, *(edge for span in removed.as_py() for edge in span.values()), len(data)]
+        return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+    return pa.array(map(between_spans, texts, spans), texts.type)
