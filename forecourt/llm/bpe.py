@@ -1,10 +1,9 @@
 """Byte-level BPE over a corpus, with the ids that tiktoken gives for the same ranks.
 
-Each task streams its rows through its own transducer. There is no shuffle.
+Each worker streams its rows through its own transducer. There is no shuffle.
 """
 
 import base64
-import gc
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -24,7 +23,7 @@ from forecourt.llm.transducers import SINGLE_BYTES, LazyTable, MergeTransducer,
 # symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
-# The size of each of a task's tables, which together then take about 150 MB.
+# The size of each of a worker's tables, which together then take about 150 MB.
 TABLE_CAPACITY = 300_000
 LONGEST_REMEMBERED_PIECE = 64
 BYTES_PER_BATCH = 1 << 20
@@ -48,7 +47,8 @@ class Vocabulary:
     def read(cls, name: str, folder: str | None = None) -> "Vocabulary":
         """Read a .tiktoken file in the local `folder`, by default the one in TOKENIZER_DIR."""
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as lines:
-            return cls({base64.b64decode(text): int(rank) for text, rank in map(bytes.split, lines)})
+            entries = map(bytes.split, lines)
+            return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
@@ -57,14 +57,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -
     The ids are an array, or if `packed`, the little-endian unsigned 32-bit integers that training
     jobs read. A null or empty text has no tokens. Every row is returned.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    pattern = vocabulary.pattern
-    return _convert(
-        documents.withColumn("text", readable_text()),
-        "text",
-        _encoded_columns(packed),
-        lambda: _Encoder(ranks.value, pattern, packed).encode,
-    )
+
+    def prepare(vocabulary: Vocabulary) -> Conversion:
+        return _Encoder(vocabulary, packed).encode
+
+    texts = documents.withColumn("text", readable_text())
+    return _convert(texts, "text", _encoded_columns(packed), vocabulary, prepare)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -72,17 +70,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No ids give an empty text. A null or unknown id, and bytes that are not UTF-8, give U+FFFD.
     """
-    ranks = encoded.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    return _convert(encoded, "token_ids", "decoded string", lambda: _Decoder(ranks.value).decode)
+
+    def prepare(vocabulary: Vocabulary) -> Conversion:
+        return _Decoder(vocabulary).decode
+
+    return _convert(encoded, "token_ids", "decoded string", vocabulary, prepare)
 
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
     """`encode`, and in the same pass add the text `decoded` and whether it `round_trips`."""
-    ranks = documents.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    pattern = vocabulary.pattern
 
-    def start() -> Conversion:
-        encoder, decoder = _Encoder(ranks.value, pattern, packed), _Decoder(ranks.value)
+    def prepare(vocabulary: Vocabulary) -> Conversion:
+        encoder, decoder = _Encoder(vocabulary, packed), _Decoder(vocabulary)
 
         def there_and_back(texts: pa.Array) -> list[pa.Array]:
             ids, counts = encoder.encode(texts)
@@ -92,15 +91,16 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = Fals
         return there_and_back
 
     columns = f"{_encoded_columns(packed)}, decoded string, round_trips boolean"
-    return _convert(documents.withColumn("text", readable_text()), "text", columns, start)
+    texts = documents.withColumn("text", readable_text())
+    return _convert(texts, "text", columns, vocabulary, prepare)
 
 
 class _Encoder:
-    def __init__(self, ranks: dict[bytes, int], pattern: str, packed: bool):
-        transducer = MergeTransducer(ranks, TABLE_CAPACITY)
+    def __init__(self, vocabulary: Vocabulary, packed: bool):
+        transducer = MergeTransducer(vocabulary.ranks, TABLE_CAPACITY)
         self._transduce = lambda piece: transducer.encode(piece.encode())
         self._remembered = LazyTable(self._transduce, TABLE_CAPACITY)
-        self._split, self._packed = regex.compile(pattern).findall, packed
+        self._split, self._packed = regex.compile(vocabulary.pattern).findall, packed
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         ids = pa.array(map(self._ids_of, texts.to_pylist()), pa.binary())
@@ -116,10 +116,10 @@ class _Encoder:
 
 
 class _Decoder:
-    def __init__(self, ranks: dict[bytes, int]):
-        self._unknown = max(ranks.values()) + 1
+    def __init__(self, vocabulary: Vocabulary):
+        self._unknown = max(vocabulary.ranks.values()) + 1
         tokens = np.full(self._unknown + 1, "\N{REPLACEMENT CHARACTER}".encode(), object)
-        for token, rank in ranks.items():
+        for token, rank in vocabulary.ranks.items():
             tokens[rank] = token
         self._stream = StreamDecoder(tokens)
 
@@ -142,8 +142,15 @@ def _encoded_columns(packed: bool) -> str:
     return f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
 
 
-def _convert(rows: DataFrame, source: str, columns: str, start: Callable[[], Conversion]) -> DataFrame:
-    """Replace the column `source` by `columns`, through the conversion that each task `start`s."""
+def _convert(
+    rows: DataFrame,
+    source: str,
+    columns: str,
+    vocabulary: Vocabulary,
+    prepare: Callable[[Vocabulary], Conversion],
+) -> DataFrame:
+    """Replace the column `source` by `columns`, through a conversion that workers `prepare`."""
+    shared = rows.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
     made = StructType.fromDDL(columns)
     others = rows.drop(source, *made.names).schema
     # The other columns pass through under their positions, since not every name can.
@@ -151,9 +158,10 @@ def _convert(rows: DataFrame, source: str, columns: str, start: Callable[[], Con
     result = StructType([*passing, *made])
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The tables of the worker's previous task refer to each other, and would linger.
-        gc.collect()
-        conversion = start()
+        # A worker holds its copy of a broadcast from task to task, and with it the built tables.
+        if "conversion" not in shared.value:
+            shared.value["conversion"] = prepare(Vocabulary(**shared.value["vocabulary"]))
+        conversion = shared.value["conversion"]
         for batch in small_batches(batches, source, BYTES_PER_BATCH):
             yield pa.record_batch([*batch.columns[1:], *conversion(batch[source])], result.names)
 

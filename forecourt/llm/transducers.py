@@ -6,6 +6,9 @@ from collections.abc import Callable, Mapping
 import numpy as np
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
+# Two ids are kept as one number in this base. The last id is unused, and ranks after all others.
+PAIR_BASE = 1 << 31
+NO_TOKEN = PAIR_BASE - 1
 # By its value, a byte of UTF-8 announces this many continuation bytes, or is one itself (None).
 BYTES_TO_FOLLOW = [0] * 0x80 + [None] * 0x40 + [1] * 0x20 + [2] * 0x10 + [3] * 0x08 + [0] * 0x08
 
@@ -36,6 +39,8 @@ class MergeTransducer:
 
     def __init__(self, ranks: Mapping[bytes, int], capacity: int):
         self._ranks = ranks
+        self._tokens = {rank: token for token, rank in ranks.items()} | {NO_TOKEN: b""}
+        self._packed = {rank: struct.pack("<I", rank) for rank in ranks.values()}
         self._trie = {token[:end] for token in ranks for end in range(len(token))}
         self._longest = max(map(len, ranks))
         self.transitions = LazyTable(self._transition, capacity)
@@ -45,45 +50,49 @@ class MergeTransducer:
     def encode(self, piece: bytes) -> bytes:
         """The ids of one piece of a split text, as little-endian unsigned 32-bit integers."""
         if piece in self._ranks:
-            return self._pack((piece,))
+            return self._packed[self._ranks[piece]]
         output, pending, transitions = [], b"", self.transitions
         for byte in piece:
             emitted, pending = transitions[pending + SINGLE_BYTES[byte]]
             output.append(emitted)
         return b"".join(output) + self._pack(self._final_outputs[pending])
 
-    def _pack(self, tokens: tuple[bytes, ...]) -> bytes:
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.get, tokens))
+    def _pack(self, ids: tuple[int, ...]) -> bytes:
+        return b"".join(map(self._packed.get, ids))
 
     def _transition(self, pending: bytes) -> tuple[bytes, bytes]:
         """The ids that are certain whatever follows `pending`, and the next state."""
-        certain = self._final_outputs[pending]
+        certain, cut = self._final_output(pending), len(pending)
         for start in range(max(len(pending) - self._longest, 0), len(pending)):
-            if pending[start:] in self._trie:
+            if cut and pending[start:] in self._trie:
                 guess = self._final_outputs[pending[:start]]
                 while certain != guess[: len(certain)]:
-                    certain = certain[:-1]
-        return self._pack(certain), pending[sum(map(len, certain)) :]
+                    certain, cut = certain[:-1], cut - len(self._tokens[certain[-1]])
+        return self._pack(certain), pending[cut:]
 
-    def _final_output(self, pending: bytes) -> tuple[bytes, ...]:
-        """The tokens of `pending` if the piece ends here. Exactly one guess can be completed."""
+    def _final_output(self, pending: bytes) -> tuple[int, ...]:
+        """The ids of `pending` if the piece ends here. Exactly one guess can be completed."""
         for start in range(max(len(pending) - self._longest, 0), len(pending)):
-            if (last := pending[start:]) in self._ranks:
-                tokens = (*self._final_outputs[pending[:start]], last)
-                if self._stable[tokens[-2:]]:
-                    return tokens
+            if (last := self._ranks.get(pending[start:])) is not None:
+                earlier = self._final_outputs[pending[:start]]
+                if self._stable[(earlier[-1] if earlier else NO_TOKEN) * PAIR_BASE + last]:
+                    return (*earlier, last)
         return ()
 
-    def _survives_merging(self, tokens: tuple[bytes, ...]) -> bool:
-        """Whether merging the bytes of one or two tokens by rank gives these very tokens."""
-        parts = [SINGLE_BYTES[byte] for byte in b"".join(tokens)]
-        while True:
-            ranks = map(self._ranks.get, map(bytes.__add__, parts, parts[1:]))
-            merges = [(rank, place) for place, rank in enumerate(ranks) if rank is not None]
-            if not merges:
-                return tuple(parts) == tokens
-            _, place = min(merges)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    def _survives_merging(self, pair: int) -> bool:
+        """Whether merging the bytes of a pair of tokens by rank gives these very tokens."""
+        left, right = map(self._tokens.get, divmod(pair, PAIR_BASE))
+        data, rank_of = left + right, self._ranks.get
+        cuts = list(range(len(data) + 1))
+        merges = [rank_of(data[start : start + 2], NO_TOKEN) for start in cuts[:-2]]
+        while (rank := min(merges, default=NO_TOKEN)) != NO_TOKEN:
+            place = merges.index(rank)
+            if cuts.pop(place + 1) == len(left):
+                return False
+            del merges[place]
+            for changed in range(max(place - 1, 0), min(place + 1, len(merges))):
+                merges[changed] = rank_of(data[cuts[changed] : cuts[changed + 2]], NO_TOKEN)
+        return len(merges) == bool(left)
 
 
 class StreamDecoder:
