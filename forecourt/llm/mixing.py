@@ -1,29 +1,25 @@
-"""Interleaving sources so that every prefix of the stream meets target weights (Pfair).
+"""Interleaving sources so that every prefix of the stream meets target weights.
 
-Each source is shuffled and cut into blocks of equal size. With a share `s` of the stream, its block
-`j` is released at slot floor(j / s) and is due before slot ceil((j + 1) / s). Each slot goes to the
-released block with the earliest deadline. That meets all deadlines, so no source is ever a whole
-block ahead of or behind its share (Baruah, Cohen, Plaxton and Varvel, 1996).
-
-With whole-number weights the order repeats after as many slots as their sum. Only that one period
-is worked out in sequence. Spark numbers the blocks and looks up each one's slot in it.
+Each source is shuffled and cut into blocks of equal size. `pfair` gives every block a slot, such
+that no source is ever a whole block ahead of or behind its share. Weights are never rounded, so
+this holds for a stream of any length.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import derive
+from forecourt.llm.pfair import Supply, assign_slots
 from forecourt.llm.rows import spare_names, whole_text, with_offset
+from forecourt.sources.scratch import materialize
 
 BLOCK_BYTES = 8192
-# Bounds the one table that is broadcast, and with it the number of sources.
-MAX_PERIOD = 100_000
+# Weights are a mapping in memory. More sources than this are refused.
+MAX_SOURCES = 100_000
 
 Weights = Mapping[str | None, float]
 
@@ -42,43 +38,34 @@ def mix_sources(
     holds this start, the block's `release`, `deadline` and `slot`, and `in_mix`. Read the stream in
     the order of slot and offset. `size` is the text's bytes unless given, and counts as at least 1.
 
-    `in_mix` marks the first `slots` slots; by default, those before any source runs dry. After
-    that a dry source's slots stay idle, so the others keep their proportions. Weights are relative,
+    `in_mix` marks the first `slots` slots; by default, those until the first source is dry. After
+    that its share of slots stays idle, so the others keep their proportions. Weights are relative,
     and those of absent sources are ignored. Null is a source like any other. Every row is returned;
     one whose source has no positive weight has no slot and is not in the mix.
     """
     size = _size(size)
     blocks = count_blocks(documents, block_size, size)
     sources = sorted((s for s in blocks if weights.get(s, 0) > 0), key=lambda s: (s is None, s))
-    turns = earliest_deadline_first(whole_weights([weights[source] for source in sources]))
-    period = sum(map(len, turns))
+    shares = whole_weights([weights[source] for source in sources])
+    supply = Supply(sources, shares, [blocks[source] for source in sources])
     if slots is None:
-        dry = ((divmod(blocks[source], len(own)), own) for source, own in zip(sources, turns))
-        slots = min((laps * period + own[turn] for (laps, turn), own in dry), default=0)
-
-    named, turn, weight, first_slot = spare_names(documents, "source", "turn", "weight", "slot")
-    columns = {
-        named: pa.array([s for s, own in zip(sources, turns) for _ in own], pa.string()),
-        turn: pa.array([number for own in turns for number in range(len(own))], pa.int64()),
-        first_slot: pa.array([slot for own in turns for slot in own], pa.int64()),
-    }
-    one_period = documents.sparkSession.createDataFrame(pa.table(columns))
-    shares = one_period.groupBy(named).agg(F.count("*").alias(weight))
+        slots = min(supply.last_deadlines(), default=0)
 
+    schedule = materialize(assign_slots(documents.sparkSession, supply))
+    theirs = spare_names(documents, *schedule.columns)
+    named, block, release, deadline, slot = theirs
     source = F.col("source").cast("string")
     lot = F.xxhash64(F.lit(seed), "doc_id", whole_text())
     placed = with_offset(documents, "source_offset", source, lot, size)
-    placed = placed.join(F.broadcast(shares), source.eqNullSafe(F.col(named)), "left").drop(named)
     placed = derive(placed, block=f"source_offset DIV {block_size}")
-    its_turn = source.eqNullSafe(F.col(named)) & F.expr(f"block % {weight} = {turn}")
-    scheduled = derive(
-        placed.join(F.broadcast(one_period), its_turn, "left"),
-        release=f"block * {period} DIV {weight}",
-        deadline=f"((block + 1) * {period} + {weight} - 1) DIV {weight}",
-        slot=f"(block DIV {weight}) * {period} + {first_slot}",
-    )
-    marked = derive(scheduled, in_mix=f"coalesce(slot < {slots}, false)")
-    return marked.drop(named, turn, weight, first_slot)
+    its_block = source.eqNullSafe(F.col(named)) & (F.col("block") == F.col(block))
+    return derive(
+        placed.join(schedule.toDF(*theirs), its_block, "left"),
+        release=release,
+        deadline=deadline,
+        slot=slot,
+        in_mix=f"coalesce({slot} < {slots}, false)",
+    ).drop(*theirs)
 
 
 def mixed_stream(
@@ -113,37 +100,19 @@ def count_blocks(
 ) -> dict[str | None, int]:
     """The number of blocks in each source, the last of which may be part full."""
     totals = documents.groupBy(F.col("source").cast("string")).agg(F.sum(_size(size)))
-    found = totals.limit(MAX_PERIOD + 1).collect()
-    if len(found) > MAX_PERIOD:
-        raise ValueError(f"cannot weigh more than {MAX_PERIOD} sources; group them first")
+    found = totals.limit(MAX_SOURCES + 1).collect()
+    if len(found) > MAX_SOURCES:
+        raise ValueError(f"cannot weigh more than {MAX_SOURCES} sources; group them first")
     return {source: -(-total // block_size) for source, total in found}
 
 
-def whole_weights(weights: Sequence[float], max_period: int = MAX_PERIOD) -> list[int]:
-    """Positive whole numbers in the proportions of `weights`, rounded only if their sum demands."""
+def whole_weights(weights: Sequence[float]) -> list[int]:
+    """The least whole numbers in the exact proportions of positive `weights`, read as decimals."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     shares = [weight / total for weight in exact]
     period = math.lcm(*(share.denominator for share in shares))
-    if period > max_period:
-        period = max_period - len(shares)
-    return [max(math.ceil(share * period), 1) for share in shares]
-
-
-def earliest_deadline_first(weights: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots that it gets in one period of `sum(weights)` slots."""
-    period = sum(weights)
-    turns = [[] for _ in weights]
-    waiting, released = [(0, source) for source in range(len(weights))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(turns[source]) + 1) * period // weights[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        turns[source].append(slot)
-        heapq.heappush(waiting, (len(turns[source]) * period // weights[source], source))
-    return turns
+    return [int(share * period) for share in shares]
 
 
 def _size(size: Column | None) -> Column:

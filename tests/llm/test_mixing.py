@@ -3,18 +3,10 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forecourt.llm import queries
-from forecourt.llm.mixing import (
-    earliest_deadline_first,
-    mix_sources,
-    mixed_stream,
-    tempered_quotas,
-    whole_weights,
-)
+from forecourt.llm.mixing import mix_sources, mixed_stream, tempered_quotas, whole_weights
 from tests.llm.corpus import ODD_ROWS, assert_own_columns_survive, bag, documents_of
 
 
@@ -26,22 +18,10 @@ def assert_within_one_block(stream, weights):
         assert all(abs(served[s] * period - length * w) < period for s, w in weights.items())
 
 
-def test_a_period_worked_out_by_hand():
-    assert earliest_deadline_first([3, 2, 1]) == [[0, 2, 4], [1, 3], [5]]
-
-
-@settings(deadline=None)
-@given(st.lists(st.integers(1, 60), min_size=1, max_size=12))
-def test_no_source_is_ever_a_block_from_its_share(weights):
-    turns = earliest_deadline_first(weights)
-    stream = [source for _, source in sorted((t, s) for s, own in enumerate(turns) for t in own)]
-    assert_within_one_block(stream * 2, dict(enumerate(weights)))
-
-
-def test_weights_are_exact_unless_their_period_is_too_long():
+def test_weights_are_never_rounded():
     assert whole_weights([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert whole_weights([4000, 2000]) == [2, 1]
-    assert whole_weights([1, 2**0.5, 1e-9], max_period=1000) == [413, 585, 1]
+    assert whole_weights([1, 1.5, 1e-9]) == [1_000_000_000, 1_500_000_000, 1]
 
 
 def test_documents_fill_blocks_and_blocks_meet_their_deadlines(strained):
