@@ -25,6 +25,7 @@ from forecourt.scale.joins import attach, union_all
 from forecourt.sources.scratch import condense, materialize, scratch_folder
 
 KEYS_PER_FILTER = 100_000
+KEYS_PER_PROBE = 1_000_000
 BYTES_PER_BATCH = 4 << 20
 MEMBERS = "doc_id long, row_key binary, sha binary, ticket long"
 TEXTS = "key long, sha binary, text binary"
@@ -82,10 +83,16 @@ class Snapshot:
         """Each normalized `text` once, with its `sha` and the 64-bit `key` that filters hold."""
         return self.spark.read.schema(TEXTS).parquet(f"{self.path}/texts")
 
-    def screen(self, incoming: "Snapshot") -> DataFrame:
-        """The keys of `incoming` that may be in this snapshot. No text is read."""
+    def screen(self, incoming: "Snapshot", keys_per_probe: int = KEYS_PER_PROBE) -> DataFrame:
+        """The keys of `incoming` that may be in this snapshot. No text is read.
+
+        However few filters there are, each meets only about `keys_per_probe` keys in one place.
+        """
         filters = self.spark.read.schema(FILTERS).parquet(f"{self.path}/filters")
         (buckets,) = filters.select("buckets").first() or [1]
+        # With a multiple of the buckets, all keys of one probe belong to the same filter.
+        probes = buckets * (incoming.texts.count() // (buckets * keys_per_probe) + 1)
+        copies = derive(filters, bucket=f"explode(sequence(bucket, {probes - 1}, {buckets}))")
 
         def probe(keys: pa.Table, stored: pa.Table) -> pa.Table:
             keys = np.unique(keys["key"].to_numpy())
@@ -95,7 +102,7 @@ class Snapshot:
                 passes |= FuseFilter(row["seed"], row["segment_length"], cells).may_contain(keys)
             return pa.table({"key": keys[passes]})
 
-        together = _in_buckets(incoming.texts, buckets).cogroup(filters.groupBy("bucket"))
+        together = _in_buckets(incoming.texts, probes).cogroup(copies.groupBy("bucket"))
         return together.applyInArrow(probe, "key long")
 
     def holds(self, incoming: "Snapshot") -> DataFrame:

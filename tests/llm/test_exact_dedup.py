@@ -48,6 +48,19 @@ def test_a_delivery_brings_only_new_texts_and_the_filters_stop_nearly_all_of_the
     assert 100 < known.screen(Snapshot(spark, str(tmp_path / "second"))).count() < 130
 
 
+@pytest.mark.parametrize("keys_per_filter", [150, 1000])
+def test_a_large_delivery_meets_few_filters_in_many_tasks(strained, tmp_path, keys_per_filter):
+    def snapshot(count):
+        documents = documents_of(strained, [(n, f"text {n}") for n in range(count)])
+        return Snapshot.write(documents, str(tmp_path / str(count)), keys_per_filter)
+
+    known, incoming = snapshot(200), snapshot(5000)
+    spread = known.screen(incoming, keys_per_probe=100).withColumn("task", F.spark_partition_id())
+    keys, tasks = zip(*spread.collect())
+    assert sorted(keys) == sorted(row.key for row in known.screen(incoming).collect())
+    assert len(keys) >= 200 and max(Counter(tasks).values()) < 0.6 * len(keys)
+
+
 def test_equal_digests_do_not_make_different_bytes_a_copy(spark, tmp_path):
     class WithOtherBytes(Snapshot):
         texts = property(lambda self: Snapshot.texts.fget(self).withColumn("text", F.lit(b"other")))
