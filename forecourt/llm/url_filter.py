@@ -18,6 +18,7 @@ from forecourt.sources.scratch import condense, materialize
 
 # Host, path and query, counted from the first "://".
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+ORIGIN = r"^[^?#]*?://[^/?#]*"
 # Comments and scripts are matched first, so that tags inside them are passed over.
 LINKING_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*))"
 _EQUALS, _VALUE = r"""\s*=\s*["']?\s*""", r"""([^\s"']+)"""
@@ -65,28 +66,45 @@ def links_in_pages(pages: DataFrame) -> DataFrame:
     found = (F.regexp_extract("col", pattern, 1) for pattern in (CANONICAL_TARGET, REFRESH_TARGET))
     written = tags.select("url", F.replace(F.concat(*found), F.lit("&amp;"), F.lit("&")))
     written = written.toDF("url", "target").where("target != ''")
-    return written.withColumn("target", _resolve(F.col("url"), F.col("target")))
+    absolute = written.withColumn("target", _resolve(F.col("url"), F.col("target")))
+    return absolute.withColumn("target", _without_dot_segments(F.col("target")))
 
 
 def _resolve(base: Column, link: Column) -> Column:
-    """A link made absolute. Dot segments stay as they are, except a leading "./"."""
+    """A link made absolute."""
 
     def after(kept_of_base: str) -> Column:
-        rest = F.regexp_replace(link, r"^\./", "")
-        return F.concat(F.regexp_extract(base, kept_of_base, 0), rest)
+        return F.concat(F.regexp_extract(base, kept_of_base, 0), link)
 
-    origin = r"^[^?#]*?://[^/?#]*"
     return (
         F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
         .when(link.startswith("//"), after(r"^[^:/?#]*:"))
-        .when(link.startswith("/"), after(origin))
+        .when(link.startswith("/"), after(ORIGIN))
         .when(link.startswith("?"), after(r"^[^?#]*"))
         .when(link.startswith("#"), base)
-        .when(base.rlike(origin + "/"), after(r"^[^?#]*/"))
-        .otherwise(F.concat(F.regexp_extract(base, origin, 0), F.lit("/"), link))
+        .when(base.rlike(ORIGIN + "/"), after(r"^[^?#]*/"))
+        .otherwise(F.concat(F.regexp_extract(base, ORIGIN, 0), F.lit("/"), link))
     )
 
 
+def _without_dot_segments(url: Column) -> Column:
+    """`url` with each "." and ".." of its path followed, never above the root (RFC 3986)."""
+    parts = rf"(?s)({ORIGIN})/([^?#]*)(.*)"
+    origin, path, rest = (F.regexp_extract(url, parts, n) for n in (1, 2, 3))
+
+    def follow(walked: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == ".", walked)
+            .when(segment == "..", F.regexp_replace(walked, r"/[^/]*\z", ""))
+            .otherwise(F.concat(walked, F.lit("/"), segment))
+        )
+
+    # A path that ends in a dot segment names a folder.
+    segments = F.split(F.regexp_replace(path, r"(?<![^/])\.\.?\z", "$0/"), "/")
+    followed = F.concat(origin, F.aggregate(segments, F.lit(""), follow), rest)
+    return F.when(path.rlike(r"(?<![^/])\.\.?(?![^/])"), followed).otherwise(url)
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -74,6 +74,10 @@ def test_links_are_read_from_canonical_and_refresh_tags(spark):
         "<link\nrel=canonical\nhref=//other.test/x>": "https://other.test/x",
         '<meta http-equiv="Refresh" content="0; URL=./next">': "https://site.test/a/next",
         "<meta content='5;url=?page=2' http-equiv=refresh>": "https://site.test/a/b?page=2",
+        "<link rel=canonical href=../de/./1?up=/../>": "https://site.test/de/1?up=/../",
+        "<link rel=canonical href=../../../top>": "https://site.test/top",
+        "<link rel=canonical href=c/d/..>": "https://site.test/a/c/",
+        "<link rel=canonical href=http://x.test/a//../.../..b>": "http://x.test/a/.../..b",
         '<link rel="stylesheet" href="/style.css"><meta name="url" content="url=/no">': None,
         '<!-- <link rel="canonical" href="/commented"> -->': None,
         "<script>write('<link rel=canonical href=/scripted>')</script>": None,
