@@ -68,9 +68,8 @@ def test_awkward_texts_get_the_ids_of_the_library(spark, name):
     parts = ["'s", "'S", "'ll", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "　", "é", "é"]
     parts += ["漢", "🙂", "12", "½", "the", "<|endoftext|>", "'", "_", "\x00", "﻿", "ส", "й"]
     texts = ["".join(rng.choices(parts, k=40)) for _ in range(300)]
-    coded = round_trip(
-        documents_of(spark, enumerate(texts)), vocabulary
-    ).orderBy("doc_id").collect()
+    documents = documents_of(spark, enumerate(texts))
+    coded = round_trip(documents, vocabulary).orderBy("doc_id").collect()
     expected = library_encoder(vocabulary)
     assert [(row.token_ids, row.decoded) for row in coded] == [(expected(t), t) for t in texts]
 
@@ -78,16 +77,14 @@ def test_awkward_texts_get_the_ids_of_the_library(spark, name):
 def test_unknown_ids_and_broken_characters_decode_to_the_replacement_character(spark):
     cases = [(None, ""), ([], ""), ([97, None, 999, -1], "a���"), ([0xC3], "�")]
     rows = spark.createDataFrame(cases, "token_ids array<int>, expected string").coalesce(1)
-    assert all(
-        row.decoded == row.expected for row in decode(rows, Vocabulary(BYTE_RANKS)).collect()
-    )
+    decoded = decode(rows, Vocabulary(BYTE_RANKS)).collect()
+    assert all(row.decoded == row.expected for row in decoded)
 
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows(odd_documents, vocabulary, packed):
-    coded, ids = decode(
-        encode(odd_documents, vocabulary, packed), vocabulary
-    ), library_encoder(vocabulary)
+    coded = decode(encode(odd_documents, vocabulary, packed), vocabulary)
+    ids = library_encoder(vocabulary)
     expected = Counter((n, len(ids(text or "")), text or "") for n, text, _ in ODD_ROWS)
     assert bag(coded, "doc_id", "n_tokens", "decoded") == expected
     added = ["token_ids", "n_tokens", "decoded", "round_trips"]

@@ -63,9 +63,8 @@ def test_words_are_runs_of_letters_and_digits_in_any_case():
 @pytest.mark.parametrize("shingles", [3, 40, 700])
 def test_samples_agree_as_often_as_the_weighted_jaccard_says(shingles):
     rng = np.random.default_rng(shingles)
-    names, seeds = scramble(
-        np.arange(shingles, dtype="u8")
-    ), rng.integers(2**64, size=8000, dtype="u8")
+    names = scramble(np.arange(shingles, dtype="u8"))
+    seeds = rng.integers(2**64, size=8000, dtype="u8")
     one = rng.uniform(0.5, 9, shingles).astype(np.float32)
     for other in one * np.float32(0.8), rng.permuted(one):
         agree = weighted_minhash(names, one, seeds) == weighted_minhash(names, other, seeds)

@@ -31,9 +31,8 @@ def scores(spark, model, texts):
 @pytest.fixture(scope="module")
 def insult_model(spark):
     rows = [(n, mentioning(n, *[INSULTS] * (n % 4 == 0))) for n in range(300)]
-    return train(
-        documents_of(spark, rows), labels_of(spark, [(n, int(n % 4 == 0)) for n in range(300)])
-    )
+    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(300)])
+    return train(documents_of(spark, rows), labels)
 
 
 @pytest.mark.parametrize("toxic", [(0, 0, 0, 1), (0, 1, 1, 0)], ids=["both", "either but not both"])
@@ -75,13 +74,10 @@ def test_odd_rows(spark, odd_documents, insult_model):
     assert_own_columns_survive(scored, odd_documents, ["score", "predicted"])
     assert_own_columns_survive(drop_toxic(odd_documents, insult_model), odd_documents, [])
 
-    labels = labels_of(
-        spark, [(1, 1), (2, None), (None, 1), (4, 0), (4, 1), (5, 0), (8, 7), (9, 1)]
-    )
-    model = train(odd_documents, labels, Training(steps=20))
-    assert score_toxicity(odd_documents, model).where(
-        "score BETWEEN 0 AND 1"
-    ).count() == len(ODD_ROWS)
+    labels = [(1, 1), (2, None), (None, 1), (4, 0), (4, 1), (5, 0), (8, 7), (9, 1)]
+    model = train(odd_documents, labels_of(spark, labels), Training(steps=20))
+    scored = score_toxicity(odd_documents, model)
+    assert scored.where("score BETWEEN 0 AND 1").count() == len(ODD_ROWS)
 
 
 def test_nothing_to_learn_from_or_to_score(spark, no_documents, insult_model):

@@ -96,9 +96,8 @@ def test_no_pages_or_no_rules(spark):
 def test_query_follows_the_links_in_its_pages(spark, sample_dir, tmp_path):
     pages = queries.read_table(spark, sample_dir, "pages")
     alias = (-1, "http://alias.test/", '<link rel="canonical" href="https://example.com/de/1">')
-    pages.union(
-        spark.createDataFrame([alias], pages.schema)
-    ).write.parquet(f"{tmp_path}/pages.parquet")
+    with_alias = pages.union(spark.createDataFrame([alias], pages.schema))
+    with_alias.write.parquet(f"{tmp_path}/pages.parquet")
     judged = queries.url_verdicts(spark, str(tmp_path))
     expected = run_sql(queries.VERDICTS_OF_OWN_RULES_SQL, pages=pages)
     assert_same_table(judged.where("page_id >= 0").drop("inherited_rule"), expected)
