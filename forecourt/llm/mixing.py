@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.sql import derive
 from forecourt.llm.pfair import Supply, assign_slots
-from forecourt.llm.rows import spare_names, whole_text, with_offset
+from forecourt.llm.rows import spare_names, whole_row_key, whole_text, with_offset
 from forecourt.sources.scratch import materialize
 
 BLOCK_BYTES = 8192
@@ -43,43 +43,29 @@ def mix_sources(
     and those of absent sources are ignored. Null is a source like any other. Every row is returned;
     one whose source has no positive weight has no slot and is not in the mix.
     """
-    size = _size(size)
-    blocks = count_blocks(documents, block_size, size)
-    sources = sorted((s for s in blocks if weights.get(s, 0) > 0), key=lambda s: (s is None, s))
-    shares = whole_weights([weights[source] for source in sources])
-    supply = Supply(sources, shares, [blocks[source] for source in sources])
-    if slots is None:
-        slots = min(supply.last_deadlines(), default=0)
-
-    schedule = materialize(assign_slots(documents.sparkSession, supply))
-    theirs = spare_names(documents, *schedule.columns)
-    named, block, release, deadline, slot = theirs
-    source = F.col("source").cast("string")
-    lot = F.xxhash64(F.lit(seed), "doc_id", whole_text())
-    placed = with_offset(documents, "source_offset", source, lot, size)
-    placed = derive(placed, block=f"source_offset DIV {block_size}")
-    its_block = source.eqNullSafe(F.col(named)) & (F.col("block") == F.col(block))
-    return derive(
-        placed.join(schedule.toDF(*theirs), its_block, "left"),
-        release=release,
-        deadline=deadline,
-        slot=slot,
-        in_mix=f"coalesce({slot} < {slots}, false)",
-    ).drop(*theirs)
+    return _place(documents, weights, slots, block_size, _size(size), _lot(seed))
 
 
 def mixed_stream(
-    documents: DataFrame, weights: Weights, slots: int | None = None, block_size: int = BLOCK_BYTES
+    documents: DataFrame,
+    weights: Weights,
+    slots: int | None = None,
+    block_size: int = BLOCK_BYTES,
+    seed: int = 0,
 ) -> DataFrame:
-    """The rows that `mix_sources` puts in the mix, unchanged and in the order of the stream."""
-    rest = F.struct("*").dropFields("text").alias("rest")
-    wrapped = documents.select("doc_id", "source", "text", rest)
-    mixed = mix_sources(wrapped, weights, slots, block_size)
-    restored = (
-        (F.col("text") if name.lower() == "text" else F.col("rest")[name]).alias(name)
-        for name in documents.columns
+    """The rows that `mix_sources` puts in the mix, unchanged and in the order of the stream.
+
+    The stream is planned on a few bytes per row, and the texts join it at the end. A row that
+    repeats travels once until then, and fills each of the places that its copies were given.
+    """
+    key, slot, offset = spare_names(documents, "key", "slot", "offset")
+    tickets = documents.select(
+        whole_row_key().alias("key"), "source", _lot(seed).alias("lot"), _size(None).alias("size")
     )
-    return mixed.where("in_mix").orderBy("slot", "source_offset").select(*restored)
+    plan = _place(materialize(tickets), weights, slots, block_size, F.col("size"), F.col("lot"))
+    places = plan.where("in_mix").select("key", "slot", "source_offset").toDF(key, slot, offset)
+    distinct = documents.withColumn(key, whole_row_key()).dropDuplicates([key])
+    return distinct.join(places, key).orderBy(slot, offset).drop(key, slot, offset)
 
 
 def tempered_quotas(
@@ -115,5 +101,40 @@ def whole_weights(weights: Sequence[float]) -> list[int]:
     return [int(share * period) for share in shares]
 
 
+def _place(
+    documents: DataFrame,
+    weights: Weights,
+    slots: int | None,
+    block_size: int,
+    size: Column,
+    lot: Column,
+) -> DataFrame:
+    blocks = count_blocks(documents, block_size, size)
+    sources = sorted((s for s in blocks if weights.get(s, 0) > 0), key=lambda s: (s is None, s))
+    shares = whole_weights([weights[source] for source in sources])
+    supply = Supply(sources, shares, [blocks[source] for source in sources])
+    if slots is None:
+        slots = min(supply.last_deadlines(), default=0)
+
+    schedule = materialize(assign_slots(documents.sparkSession, supply))
+    theirs = spare_names(documents, *schedule.columns)
+    named, block, release, deadline, slot = theirs
+    source = F.col("source").cast("string")
+    placed = with_offset(documents, "source_offset", source, lot, size)
+    placed = derive(placed, block=f"source_offset DIV {block_size}")
+    its_block = source.eqNullSafe(F.col(named)) & (F.col("block") == F.col(block))
+    return derive(
+        placed.join(schedule.toDF(*theirs), its_block, "left"),
+        release=release,
+        deadline=deadline,
+        slot=slot,
+        in_mix=f"coalesce({slot} < {slots}, false)",
+    ).drop(*theirs)
+
+
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", whole_text())
+
+
 def _size(size: Column | None) -> Column:
     return F.greatest(F.octet_length(whole_text()) if size is None else size, F.lit(1)).cast("long")

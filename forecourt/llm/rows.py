@@ -5,6 +5,12 @@ from pyspark.sql import functions as F
 
 DIGEST_BYTES = 16
 SLICES_PER_PARTITION = 4
+# By default, JSON leaves out null fields and cuts times to milliseconds.
+EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def whole_text() -> Column:
@@ -27,6 +33,11 @@ def row_key() -> Column:
     return digest(F.concat_ws(":", F.col("doc_id"), F.xxhash64(whole_text())))
 
 
+def whole_row_key() -> Column:
+    """Identifies a row by all its columns, so that rows of one key can stand in for each other."""
+    return digest(F.to_json(F.struct("*").withField("text", F.xxhash64("text")), EXACT_JSON))
+
+
 def spare_names(rows: DataFrame, *names: str) -> list[str]:
     """Names for working columns that no column of `rows` has."""
     taken, prefix = {column.lower() for column in rows.columns}, "_"

@@ -67,6 +67,28 @@ def test_only_sources_above_the_mean_are_cut_down(spark):
     assert_within_one_block(stream, quotas)
 
 
+def test_the_stream_has_the_rows_of_the_mix_in_their_order(strained):
+    rows = [(n % 90, "x" * (n % 45), "ab"[n % 3 == 0]) for n in range(300)]
+    documents, weights = documents_of(strained, rows), {"a": 1, "b": 2}
+    mixed = mix_sources(documents, weights, 40, block_size=50, seed=3).where("in_mix")
+    expected = mixed.orderBy("slot", "source_offset").select(documents.columns).collect()
+    assert 0 < len(expected) < len(rows)
+    assert mixed_stream(documents, weights, 40, block_size=50, seed=3).collect() == expected
+
+
+def test_rows_that_differ_only_in_a_detail_stay_apart_in_the_stream(spark):
+    documents = spark.range(32).selectExpr(
+        "7 AS doc_id",
+        "if(id & 1 = 0, '', NULL) AS text",
+        "'a' AS source",
+        "timestamp_micros(id & 2) AS seen",
+        "timestamp_micros(id & 4)::timestamp_ntz AS fetched",
+        "map('tag', id & 8) AS key",
+    )
+    shown = "text", "seen", "fetched", "key.tag"
+    assert bag(mixed_stream(documents, {"a": 1}), *shown) == bag(documents, *shown)
+
+
 def test_odd_rows(odd_documents):
     weights = {"a": 1, "b": 1, None: 1}
     mixed = mix_sources(odd_documents, weights)
@@ -78,6 +100,7 @@ def test_odd_rows(odd_documents):
 
 def test_no_documents(no_documents):
     assert mix_sources(no_documents, tempered_quotas(no_documents)).count() == 0
+    assert mixed_stream(no_documents, {}).count() == 0
 
 
 def test_query_takes_each_sources_quota(spark, sample_dir, sample_documents):
