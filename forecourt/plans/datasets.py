@@ -115,11 +115,14 @@ class Datasets:
         return inventory.consumer_inventory(self.listing_fact, self.rules, ("vin", *columns))
 
     def graded_and_history(self) -> tuple[DataFrame, DataFrame]:
-        """The graded listings and the history as scratch tables, from one scan of the source."""
+        """The graded listings and the history over scratch tables, from one scan of the source.
+
+        Most of the history is a filter of the graded listings, so only the rest is stored again.
+        """
         graded = materialize(self.graded)
         queue = review.decided_queue(graded, self.listing_reviews, self.rules)
-        resolved = review.resolve_reviews(queue, self.rules)
-        return graded, materialize(inventory.listing_fact(graded, resolved))
+        released = inventory.released_history(review.resolve_reviews(queue, self.rules))
+        return graded, inventory.automated_history(graded).unionByName(materialize(released))
 
     def history_and_vehicles(self, *columns: str) -> tuple[DataFrame, DataFrame]:
         """`vin` and `columns` of history and inventory, with the history computed only once."""
