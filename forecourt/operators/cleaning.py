@@ -12,8 +12,10 @@ from forecourt.functions import quality
 from forecourt.functions.sql import compiled_apart, derive, named
 from forecourt.functions.text import is_blank, title_case, without_prefix
 from forecourt.rules import DEFAULT_RULES, Rules
-from forecourt.scale.joins import broadcast_if_small
+from forecourt.scale.joins import broadcast_if_small, has_at_most
 from forecourt.scale.ranking import latest_per_key
+from forecourt.scale.sieve import MAX_UNSIFTED_ROWS, sift
+from forecourt.sources.scratch import is_stored
 
 # Listing columns that the source calls something else.
 SOURCE_NAMES = {
@@ -43,9 +45,18 @@ TITLE_CASE_COLUMNS = {
 
 
 def latest_load_per_listing(raw: DataFrame) -> DataFrame:
-    """One row per non-null id, from its latest load. Ties go to the greatest row."""
+    """One row per non-null id, from its latest load. Ties go to the greatest row.
+
+    In a large table that is cheap to read again, the repeated ids are found first, so that the
+    other advertisements need not be shuffled.
+    """
     order = ["loaded_at", *schemas.ADVERTISEMENT.names[1:]]
-    latest = latest_per_key(raw.where("id IS NOT NULL"), ["id"], order)
+    loads = raw.where("id IS NOT NULL").selectExpr("id", *order)
+    if is_stored(loads) and not has_at_most(loads, MAX_UNSIFTED_ROWS):
+        repeated, single = sift(loads, loads.groupBy("id").count().where("count > 1"), ["id"])
+        latest = latest_per_key(repeated, ["id"], order).unionByName(single)
+    else:
+        latest = latest_per_key(loads, ["id"], order)
     return latest.selectExpr(*schemas.RAW_LISTINGS.names)
 
 

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
-from forecourt.functions.sql import derive, first_match, literal, struct
+from forecourt.functions.digests import row_digest
+from forecourt.functions.sql import derive, first_match, literal, named, struct
 from forecourt.operators import cleaning, inventory, review
 from forecourt.plans.datasets import Datasets, graded_up_to
 from forecourt.rules import DEFAULT_RULES, Rules
+from forecourt.scale.sieve import sift
 from forecourt.sources import files
 from forecourt.sources.published import publish_table, publish_view
 from forecourt.sources.review_store import ReviewStore
@@ -143,9 +145,26 @@ def inventory_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def inventory_with_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """All rows of `new` and those 'removed' from `old`, each with its `change_type`."""
-    compared = _side_by_side(old, new).selectExpr("coalesce(new, old) AS shown", "change_type")
-    return compared.select("shown.*", "change_type")
+    """All rows of `new` and those 'removed' from `old`, each with its `change_type`.
+
+    Digests are compared first, so that most unchanged rows are not shuffled. Both inventories are
+    read more than once, and should be stored.
+    """
+    differing = _vins_that_may_differ(old, new)
+    doubtful, same = sift(new, differing, ["vin"])
+    both = _side_by_side(sift(old, differing, ["vin"]).candidates, doubtful)
+    compared = both.selectExpr("coalesce(new, old) AS shown", "change_type")
+    unchanged = same.selectExpr(*schemas.ACCEPTED_LISTING.names, "'unchanged' AS change_type")
+    return compared.select("shown.*", "change_type").unionByName(unchanged)
+
+
+def _vins_that_may_differ(old: DataFrame, new: DataFrame) -> DataFrame:
+    digest = row_digest(schemas.ACCEPTED_LISTING.names)
+    both = old.selectExpr("vin", f"{digest} AS old", "NULL AS new").union(
+        new.selectExpr("vin", "NULL", digest)
+    )
+    same = "vin IS NOT NULL AND count(*) = 2 AND max(old) <=> max(new)"
+    return both.groupBy("vin").agg(*named(same=same)).where("NOT same").select("vin")
 
 
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:

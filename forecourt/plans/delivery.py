@@ -11,6 +11,7 @@ from forecourt.plans import build
 from forecourt.plans.datasets import Datasets
 from forecourt.plans.merge import AdvertisementTable
 from forecourt.rules import DEFAULT_RULES, Rules
+from forecourt.scale.splits import small_splits
 from forecourt.sources import files
 from forecourt.sources.published import publish_table
 from forecourt.sources.stored import StoredTable
@@ -51,7 +52,8 @@ class Storefront:
         """Start from the latest load of each id in `raw` and its inventory, unless that is done."""
         self.advertisements.initialize(raw)
         if not files.exists(self._spark, self.inventory_path):
-            publish_table(self._datasets().consumer_inventory, self.inventory_path)
+            with small_splits(self._spark):
+                publish_table(self._datasets().consumer_inventory, self.inventory_path)
 
     def deliver(self, delivery: str, export: DataFrame | str) -> DeliveryOutcome:
         """Take the named `delivery`, a table of CSV records or a path of files, through every step.
@@ -60,14 +62,16 @@ class Storefront:
         the same tables and the same outcome, since it compares with the inventory kept at first.
         """
         self._shown_before.replace(self._spark.read.parquet(self.inventory_path), delivery)
-        self.advertisements.merge(delivery, export)
-        published = build.publish_datasets(self._datasets(), self._folder)
-        report = checks.published_test_report(published, self._rules)
+        with small_splits(self._spark):
+            self.advertisements.merge(delivery, export)
+            published = build.publish_datasets(self._datasets(), self._folder)
+            findings = checks.published_test_report(published, self._rules)
+            report = publish_table(findings, f"{self._folder}/data_test_report")
         return DeliveryOutcome(
             build.inventory_with_changes(
                 self._shown_before.written(delivery), published["consumer_inventory"]
             ),
-            publish_table(report, f"{self._folder}/data_test_report"),
+            report,
         )
 
     def _datasets(self) -> Datasets:

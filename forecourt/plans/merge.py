@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt import schemas
 from forecourt.functions.sql import derive, literal, named, struct
 from forecourt.operators.cleaning import latest_load_per_listing
+from forecourt.scale.splits import small_splits
 from forecourt.sources.csv_load import COLUMNS, CsvLanding
 from forecourt.sources.stored import StoredTable
 
@@ -29,7 +30,8 @@ class AdvertisementTable:
         if not self._table.writes():
             latest = latest_load_per_listing(raw)
             undelivered = derive(latest, delivery="string(NULL)", merge_action="string(NULL)")
-            self._table.replace(undelivered)
+            with small_splits(self._spark):
+                self._table.replace(undelivered)
 
     def merge(self, delivery: str, export: DataFrame | str) -> None:
         """Insert the new ids of a CSV export and replace the resent ones that differ.

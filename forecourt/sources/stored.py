@@ -11,11 +11,13 @@ from pyspark.sql.types import StructType
 from forecourt import schemas
 from forecourt.functions.sql import any_of, derive, named
 from forecourt.scale.joins import attach, with_keys_of
+from forecourt.scale.sieve import MAX_UNSIFTED_ROWS, sift
 from forecourt.sources import files
 
 FOLDERS_PER_MERGE = 8
 BUCKETS = 1 << 16
 MAX_PUSHED_RANGES = 256
+MAX_UNSIFTED_UPSERT_BYTES = 4 << 20
 _FOLDER_ID_LENGTH = 16
 
 
@@ -89,16 +91,20 @@ class StoredTable:
         return self._content(self._in_force(before), "true")
 
     def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows of `read` whose index values occur in `keys`, which is computed twice.
+        """The rows of `read` whose index values occur in `keys`, which is computed repeatedly.
 
         The buckets of the keys are pushed into the scan, so that Parquet skips the row groups and
-        pages of the others. The fewer the keys, the less is read.
+        pages of the others. The fewer the keys, the less is read. Keys too many to skip any page
+        sift the table instead, so that most of its other rows stay out of the join.
         """
         if not (writes := self._in_force(before)):
             return empty_table(self.spark, self.schema)
         buckets = sorted(keys.selectExpr(self._bucket).distinct().toArrow()[0].to_pylist())
-        wanted = (f"_bucket >= {low} AND _bucket <= {high}" for low, high in _ranges(buckets))
-        candidates = self._content(writes, any_of(["_bucket IS NULL", *wanted]))
+        if len(buckets) > MAX_UNSIFTED_ROWS:
+            candidates = sift(self._content(writes, "true"), keys, self.index).candidates
+        else:
+            wanted = (f"_bucket >= {low} AND _bucket <= {high}" for low, high in _ranges(buckets))
+            candidates = self._content(writes, any_of(["_bucket IS NULL", *wanted]))
         return with_keys_of(candidates, keys, self.index)
 
     def written(self, label: str) -> DataFrame:
@@ -172,8 +178,17 @@ class StoredTable:
         if not (overriding := [write for write in writes[1:] if write.mode == "upsert"]):
             return scan(writes)
         newest = scan(overriding).groupBy(*self.key).agg(*named(_newest="max(_write)"))
-        rows = attach(scan(writes), newest, self.key, "left")
-        return rows.where("coalesce(_write, 0) >= coalesce(_newest, 0)").drop("_newest")
+
+        def standing(rows: DataFrame) -> DataFrame:
+            compared = attach(rows, newest, self.key, "left")
+            return compared.where("coalesce(_write, 0) >= coalesce(_newest, 0)").drop("_newest")
+
+        upserted = sum(files.size(self.spark, folder) for folder in self._folders(overriding))
+        if upserted <= MAX_UNSIFTED_UPSERT_BYTES:
+            return standing(scan(writes))
+        # Keys too many to broadcast would otherwise shuffle the whole table at every read.
+        contested, untouched = sift(scan(writes), scan(overriding), self.key)
+        return standing(contested).unionByName(untouched)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """`rows` divided so that each file gets a range of buckets."""
@@ -196,7 +211,7 @@ class StoredTable:
         folder = uuid4().hex
         if self.index:
             rows = derive(rows, _bucket=self._bucket).sortWithinPartitions("_bucket")
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(f"{self.path}/{folder}", compression="zstd")
         marker = f"{number:08d}.{mode}.{folder}.{quote(label, safe='')}"
         files.create_marker(self.spark, f"{self._markers}/{marker}")
 
